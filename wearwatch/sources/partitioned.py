@@ -1,0 +1,96 @@
+"""A stored table that is updated by rewriting only the partitions that change."""
+
+import json
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wearwatch.sources import filesystem
+from wearwatch.sources.tables import read_parquet
+from wearwatch.sources.versions import Versions
+
+# A superseded version stays this many commits longer, for readers that are still scanning it.
+_GRACE_COMMITS = 10
+
+
+class PartitionedTable:
+    """Parquet partitions spread over versions; each version lists where all current ones are.
+
+    ``partition`` is an integer expression over the rows with a modest number of values, such as a
+    day or a hash bucket.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, partition: str):
+        self.spark = spark
+        self.versions = Versions(spark, folder)
+        self.partition = f"coalesce({partition}, 0)"
+        self._unused_for: dict[filesystem.OwnFolder, int] = {}
+
+    def exists(self) -> bool:
+        return self.versions.latest() is not None
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones."""
+        listing = self._listing()
+        if listing is None:
+            raise FileNotFoundError(f"no table has been stored in {self.versions.folder}")
+        homes = listing["partitions"]
+        wanted = homes if partitions is None else homes.keys() & map(str, partitions)
+        paths = [f"{self.versions.folder}/{homes[part]}/rows/part={part}" for part in sorted(wanted)]
+        return read_parquet(self.spark, StructType.fromJson(listing["schema"]), paths)
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        return [row.part for row in rows.selectExpr(f"{self.partition} AS part").distinct().collect()]
+
+    def create_if_absent(self, build: Callable[[], DataFrame]) -> None:
+        if not self.exists():
+            self.replace(build())
+
+    def replace(self, rows: DataFrame, number: int | None = None, **attachments: DataFrame) -> None:
+        """Replace every partition that the rows fall into. Attachments are committed with them."""
+        homes = (self._listing() or {"partitions": {}})["partitions"]
+        with self.versions.publish(number) as version:
+            placed = rows.selectExpr("*", f"{self.partition} AS part").hint("rebalance", "part")
+            placed.write.partitionBy("part").parquet(f"{version.path}/rows")
+            for name, attachment in attachments.items():
+                attachment.write.parquet(f"{version.path}/{name}")
+            for path in filesystem.matching(self.spark, f"{version.path}/rows/part=*"):
+                homes[path.rsplit("=", 1)[1]] = _name(version)
+            listing = {"schema": rows.schema.jsonValue(), "partitions": homes}
+            filesystem.create_text(self.spark, f"{version.path}/_listing.json", json.dumps(listing))
+        self._unused_for[version] = 0
+        self._retire(set(homes.values()))
+
+    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], number: int | None = None) -> None:
+        """Upsert: ``resolve`` reduces stored and new rows together to the rows to keep.
+
+        A merge that names its version ``number`` is applied once, however often it is repeated.
+        """
+        if number is not None and self.versions.has(number):
+            return
+        if self.exists():
+            rows = self.read(self.partitions_of(rows)).unionByName(rows)
+        self.replace(resolve(rows), number)
+
+    def attachment(self, name: str, schema: str) -> DataFrame:
+        """A table that was committed with the current version; empty if there is none."""
+        latest = self.versions.latest()
+        paths = filesystem.matching(self.spark, f"{latest.path}/{name}") if latest else []
+        return read_parquet(self.spark, schema, paths)
+
+    def _listing(self) -> dict | None:
+        latest = self.versions.latest()
+        return json.loads(filesystem.read_text(self.spark, f"{latest.path}/_listing.json")) if latest else None
+
+    def _retire(self, in_use: set[str]) -> None:
+        """Remove the versions written through this object that have long been superseded."""
+        for version in [own for own in self._unused_for if _name(own) not in in_use]:
+            self._unused_for[version] += 1
+            if self._unused_for[version] > _GRACE_COMMITS:
+                version.remove()
+                del self._unused_for[version]
+
+
+def _name(version: filesystem.OwnFolder) -> str:
+    return version.path.rsplit("/", 1)[1]
