@@ -1 +1 @@
-"""Column expressions, written as Spark SQL text so that wide projections stay cheap to build."""
+"""Column expressions as Spark SQL text, which keeps wide projections cheap to build, and small array helpers."""

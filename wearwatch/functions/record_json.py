@@ -1,7 +1,12 @@
-"""The JSON form of a sensor record. Reading is strict: standard JSON only, and nothing is coerced."""
+"""The JSON form of a sensor record. Reading is strict: standard JSON only, and nothing is coerced.
+
+Nearly all messages are spelt the way ``record_text`` writes them. One regular expression proves such
+a message well-formed, and it is then simply split at its commas. Spark's JSON parser, which costs
+several times as much, reads all other spellings.
+"""
 
 from wearwatch.functions.numbers import is_finite
-from wearwatch.functions.times import instant_text, parse_time
+from wearwatch.functions.times import instant_text, parse_time, time_pattern
 from wearwatch.schema import RECORD_FIELDS, RECORD_FLAGS, RECORD_SENSORS
 
 # Machine is read as a variant, because a string field would also accept a number as text.
@@ -16,6 +21,43 @@ _FIELD_TYPES = {
 }
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_unreadable')"
 
+_WHOLE = "-?+(?:0|[1-9][0-9]{0,17}+)"
+_NUMBER = rf"{_WHOLE}(?:\.[0-9]{{1,30}}+)?+(?:E-?[0-9]{{1,2}}+)?+"
+_USUAL_VALUES = {
+    "machine": '"[0-9A-Za-z_-]*+"',
+    "instant": f'"{time_pattern("T", 9)}Z"',
+    "tick": _WHOLE,
+    **dict.fromkeys(RECORD_SENSORS, _NUMBER),
+    **dict.fromkeys(RECORD_FLAGS, "(?:false|true)"),
+}
+
+
+def usual_members(text: str) -> str:
+    """The ``"name":value`` members of a message in the usual spelling; null for any other."""
+    members = ",".join(f'"{name}":{value}' for name, value in _USUAL_VALUES.items())
+    form = rf'\A\{{{members}(?:,"prediction":{_NUMBER})?+\}}\z'
+    return f"if({text} RLIKE r'{form}', split({text}, ','), NULL)"
+
+
+def record_columns(members: str, fields: str) -> dict[str, str]:
+    """The record's values, from its usual members or else from its parsed fields."""
+
+    def value(name: str, skip: int = 0) -> str:
+        place = [*RECORD_FIELDS, "prediction"].index(name)
+        return f"""substring(get({members}, {place}), {len(f'"{name}":') + skip + 1})"""
+
+    usual = {
+        "machine": f"""substring_index({value("machine", skip=2)}, '"', 1)""",
+        "instant": f"try_cast(substring_index({value('instant', skip=1)}, 'Z', 1) AS timestamp_ntz)",
+        "tick": f"try_cast({value('tick')} AS bigint)",
+        **{sensor: f"try_cast({value(sensor)} AS double)" for sensor in RECORD_SENSORS},
+        **{flag: f"contains({members}[{RECORD_FIELDS.index(flag)}], 'true')" for flag in RECORD_FLAGS},
+        "prediction": f"try_cast(substring_index({value('prediction')}, '}}', 1) AS double)",
+    }
+    parsed = {name: f"{fields}.{name}" for name in usual}
+    parsed |= {"machine": f"string({fields}.machine)", "instant": parse_instant(f"{fields}.instant")}
+    return {name: f"if({members} IS NULL, {parsed[name]}, {usual[name]})" for name in usual}
+
 
 def parse_fields(text: str) -> str:
     """A struct of the typed fields; a field of the wrong type is null and marks the struct."""
@@ -50,9 +92,9 @@ def _well_typed(fields: str) -> str:
     )
 
 
-def is_valid(text: str, fields: str, instant: str) -> str:
-    """Whether a message is a record, given its text, its parsed fields and its parsed instant."""
-    return f"coalesce({instant} IS NOT NULL AND {_well_typed(fields)} AND {_nothing_but_an_object(text)}, false)"
+def is_well_formed(text: str, members: str, fields: str) -> str:
+    """Whether a message is a record, provided that its instant names a real time."""
+    return f"({members} IS NOT NULL OR coalesce({_well_typed(fields)} AND {_nothing_but_an_object(text)}, false))"
 
 
 def fault(text: str, fields: str) -> str:

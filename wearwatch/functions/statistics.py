@@ -1,43 +1,30 @@
-"""Means and deviations of the last 12, 24 and 36 values, pooled from three runs of 12.
+"""Means and sample deviations of the last 12, 24 and 36 values, for a whole batch of rows at once.
 
-Pooling visits each value once instead of once per window length. Nothing is ever subtracted from a
-running total, so an extreme value leaves no trace once it is out of the window, and equal values
-give a deviation of exactly zero.
+Offline, live and windowed features all come from this one function, so they agree to the last bit.
 """
 
-from math import gcd
+from collections.abc import Iterable
 
-from wearwatch.schema import SENSORS, WARM_UP, WINDOWS
+import numpy as np
 
-RUN_LENGTH = gcd(*WINDOWS)
-RUNS = range(WARM_UP // RUN_LENGTH)
+from wearwatch.schema import WINDOWS
 
 
-def run_mean(sensor: str, run: int) -> str:
-    """Name of the column with the mean of a run; run 0 holds the newest values."""
-    return f"_{sensor}_run_mean{run}"
+def trailing_statistics(lags: Iterable[np.ndarray]) -> np.ndarray:
+    """The 24 statistics as an array (statistic, row), from 36 arrays (sensor, row), newest values first.
 
-
-def run_squares(sensor: str, run: int) -> str:
-    """Name of the column with a run's sum of squared distances from its own mean."""
-    return f"_{sensor}_run_squares{run}"
-
-
-RUN_COLUMNS = tuple(name(sensor, run) for name in (run_mean, run_squares) for sensor in SENSORS for run in RUNS)
-
-
-def pooled_statistics() -> dict[str, str]:
-    """The 24 statistics in terms of the run columns. A null run makes its windows null."""
-    statistics = {}
-    for length in WINDOWS:
-        runs = range(length // RUN_LENGTH)
-        for sensor in SENSORS:
-            means = [run_mean(sensor, run) for run in runs]
-            shifts = [f"({mean} - {means[0]})" for mean in means]
-            within = " + ".join(run_squares(sensor, run) for run in runs)
-            total_shift = f"({' + '.join(shifts)})"
-            squared_shifts = " + ".join(f"{shift} * {shift}" for shift in shifts)
-            between = f"{RUN_LENGTH} * ({squared_shifts} - {total_shift} * {total_shift} / {len(runs)})"
-            statistics[f"{sensor}_mean{length}"] = f"({' + '.join(means)}) / {len(runs)}"
-            statistics[f"{sensor}_std{length}"] = f"sqrt(({within} + {between}) / {length - 1})"
-    return statistics
+    Each window sums distances from its own newest value. Equal values thus give a deviation of
+    exactly zero, and an extreme value leaves no trace once it is out of the window. NaN spreads to
+    the windows that hold it.
+    """
+    lags = iter(lags)
+    newest = next(lags)
+    total, squares, distance = np.zeros((3, *newest.shape))
+    statistics = []
+    with np.errstate(over="ignore", invalid="ignore"):
+        for count, values in enumerate(lags, 2):
+            total += np.subtract(values, newest, out=distance)
+            squares += np.square(distance, out=distance)
+            if count in WINDOWS:
+                statistics += [newest + total / count, np.sqrt((squares - total * total / count) / (count - 1))]
+    return np.concatenate(statistics)

@@ -1,26 +1 @@
-"""Boosted-tree failure models: training, storage, scoring and inspection.
-
-This is the only package whose code runs in Python workers. It travels with the tasks that use it,
-so executors need NumPy and PyArrow but no installed copy of the library.
-"""
-
-import pickle
-import sys
-
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class _WithCode:
-    def __init__(self, value):
-        self._pickled = cloudpickle.dumps(value)
-
-    def __reduce__(self):
-        return pickle.loads, (self._pickled,)
-
-
-def share(spark: SparkSession, value) -> Broadcast:
-    """Broadcast a value together with the code of its classes, which a plain broadcast leaves behind."""
-    return spark.sparkContext.broadcast(_WithCode(value))
+"""Boosted-tree failure models: training, storage, scoring and inspection."""

@@ -1,15 +1,16 @@
 """Readings since each service and error, in the three ways that models count them.
 
-Every function adds one column per counter, named after its flag with an optional prefix.
+Every function adds one column per counter, named after its flag with an optional prefix. Running
+values given as ``alongside`` are computed in the same pass.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.flags import has_flag
 from wearwatch.operators.frames import aggregate, unpivot
-from wearwatch.operators.timeline import Timeline, after, before, through
+from wearwatch.operators.timeline import Scan, Timeline, after, before, through
 from wearwatch.schema import COUNTERS, WARM_UP
 
 
@@ -17,24 +18,27 @@ def _if_flagged(counter: str, value: str) -> str:
     return f"if({has_flag(counter)}, {value}, NULL)"
 
 
-def with_prior_event_counters(line: Timeline, prefix: str = "") -> Timeline:
+def with_prior_event_counters(line: Timeline, prefix: str = "", alongside: Mapping[str, Scan] | None = None) -> Timeline:
     """Count from the latest strictly earlier flagged row, or from the start. Training uses these."""
     tick = line.position
-    latest = line.scan({prefix + name: before("max", _if_flagged(name, tick)) for name in COUNTERS})
-    return latest.with_columns({prefix + name: f"{tick} - coalesce({prefix}{name}, 0)" for name in COUNTERS})
+    latest = {prefix + name: before("max", _if_flagged(name, tick)) for name in COUNTERS}
+    return line.scan({**latest, **(alongside or {})}).with_columns({name: f"{tick} - coalesce({name}, 0)" for name in latest})
 
 
-def with_legacy_counters(line: Timeline, prefix: str = "") -> Timeline:
+def with_legacy_counters(line: Timeline, prefix: str = "", alongside: Mapping[str, Scan] | None = None) -> Timeline:
     """Count as older models were trained: a machine's final event does not reset its counter.
 
     After that event the counter runs on from the event before it, or stays 0 if there is none.
     """
     tick = line.position
+    line = line.scan({f"_latest_{name}": before("max", _if_flagged(name, tick)) for name in COUNTERS})
     line = line.scan(
-        {f"_latest_{name}": before("max", _if_flagged(name, tick)) for name in COUNTERS}
-        | {f"_next_{name}": after(_if_flagged(name, tick)) for name in COUNTERS}
+        {
+            **{f"_second_{name}": before("max", _if_flagged(name, f"_latest_{name}")) for name in COUNTERS},
+            **{f"_next_{name}": after(_if_flagged(name, tick)) for name in COUNTERS},
+            **(alongside or {}),
+        }
     )
-    line = line.scan({f"_second_{name}": before("max", _if_flagged(name, f"_latest_{name}")) for name in COUNTERS})
     return line.with_columns(
         {
             prefix + name: f"""
@@ -47,23 +51,29 @@ def with_legacy_counters(line: Timeline, prefix: str = "") -> Timeline:
 
 
 def with_serving_counters(
-    line: Timeline, start: int = WARM_UP, seed: Callable[[str], str] = lambda name: "tick", prefix: str = ""
+    line: Timeline,
+    prefix: str = "",
+    alongside: Mapping[str, Scan] | None = None,
+    start: int | str = WARM_UP,
+    seed: Callable[[str], str] | None = None,
+    step: str | None = None,
 ) -> Timeline:
     """Count as the live job does: 1 on a flagged row, else one more than on the row before.
 
-    Counting begins at position ``start`` with the value ``seed(counter)``, whatever flags came up
-    to there. Earlier rows get null.
+    Counting begins at step ``start`` with the value ``seed(counter)``, whatever flags came up to
+    there; earlier rows get null. Step and seed default to the position. A row whose ``step`` is
+    null does not count.
     """
-    position = line.position
+    step = step or line.position
     leads = {
         prefix + name: through(
             "last",
-            f"""CASE WHEN {position} = {start} THEN try_subtract({seed(name)}, {position})
-                     WHEN {position} > {start} AND {has_flag(name)} THEN 1 - {position} END""",
+            f"""CASE WHEN {step} = {start} THEN try_subtract({seed(name) if seed else step}, {step})
+                     WHEN {step} > {start} AND {has_flag(name)} THEN 1 - {step} END""",
         )
         for name in COUNTERS
     }
-    return line.scan(leads).with_columns({name: f"try_add({position}, {name})" for name in leads})
+    return line.scan({**leads, **(alongside or {})}).with_columns({name: f"try_add({step}, {name})" for name in leads})
 
 
 def counter_disagreement(history: Timeline) -> DataFrame:

@@ -1,58 +1,67 @@
 """The 36 features and the look-ahead labels of a machine's history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.flags import has_flag
-from wearwatch.functions.numbers import finite
 from wearwatch.operators.counters import with_prior_event_counters
-from wearwatch.operators.frames import with_columns
-from wearwatch.operators.rolling import with_rolling_statistics
-from wearwatch.operators.timeline import Timeline, after
-from wearwatch.schema import FAILURES, FEATURES, LOOKAHEAD, SENSORS, WARM_UP
-
-FEATURE_VECTOR = f"array({', '.join(f'float({feature})' for feature in FEATURES)})"
+from wearwatch.operators.rolling import rolling_statistics, rolling_vectors
+from wearwatch.operators.timeline import Scan, Timeline, after
+from wearwatch.schema import COUNTERS, FAILURES, FEATURES, LOOKAHEAD, SENSORS, WARM_UP
 
 _FAILURES_BY_SUFFIX = {"": FAILURES} | {str(number): (flag,) for number, flag in enumerate(FAILURES, 1)}
 
 
+def _next_failures(tick: str) -> dict[str, Scan]:
+    return {
+        f"next_failure{suffix}": after(f"if({has_flag(*flags)}, {tick}, NULL)")
+        for suffix, flags in _FAILURES_BY_SUFFIX.items()
+    }
+
+
+def _labels(tick: str, lookahead: int) -> dict[str, str]:
+    columns = {"any_failure": f"int({has_flag(*FAILURES)})"}
+    for suffix, flags in _FAILURES_BY_SUFFIX.items():
+        distance = f"if({has_flag(*flags)}, 0, next_failure{suffix} - {tick})"
+        columns |= {f"ticks_to_failure{suffix}": distance, f"label{suffix}": f"if({distance} <= {lookahead}, 1, 0)"}
+    return columns
+
+
 def with_labels(history: Timeline, lookahead: int = LOOKAHEAD) -> Timeline:
     """Add ``ticks_to_failure`` and ``label``, and the same with the suffixes 1 to 4 per component.
 
     The distance runs to the nearest failure on this or a later row; the label is 1 if it is at
     most ``lookahead``.
     """
+    return history.scan(_next_failures(history.position)).with_columns(_labels(history.position, lookahead))
+
+
+def _with_counters_and_labels(history: Timeline, counters: Callable[..., Timeline], lookahead: int) -> Timeline:
     tick = history.position
-    upcoming, distances, labels = {}, {}, {}
-    for suffix, flags in _FAILURES_BY_SUFFIX.items():
-        distance = f"ticks_to_failure{suffix}"
-        upcoming[distance] = after(f"if({has_flag(*flags)}, {tick}, NULL)")
-        distances[distance] = f"if({has_flag(*flags)}, 0, {distance} - {tick})"
-        labels[f"label{suffix}"] = f"if({distance} <= {lookahead}, 1, 0)"
-    labels["any_failure"] = f"int({has_flag(*FAILURES)})"
-    return history.scan(upcoming).with_columns(distances).with_columns(labels)
-
-
-def feature_rows(
-    history: Timeline,
-    counters: Callable[[Timeline], Timeline] = with_prior_event_counters,
-    last: int | None = None,
-    from_tick: int = WARM_UP,
+    return counters(history, alongside=_next_failures(tick)).with_columns(_labels(tick, lookahead))
+
+
+def training_rows(
+    history: Timeline, counters: Callable[..., Timeline] = with_prior_event_counters, lookahead: int = LOOKAHEAD
+) -> DataFrame:
+    """The training table: each key's rows from the 36th on, with the features in model order and the label."""
+    identity = (*history.keys, history.position)
+    line = _with_counters_and_labels(history, counters, lookahead)
+    rows = rolling_statistics(line, [*identity, *SENSORS, *COUNTERS, "label"], f"{history.position} >= {WARM_UP}")
+    return rows.selectExpr(*identity, *FEATURES, "label")
+
+
+def history_vectors(
+    history: Timeline, keep: Sequence[str], where: str = "true", from_tick: int = WARM_UP, last: int | None = None
 ) -> DataFrame:
-    """The history's rows from ``from_tick`` on, with the 36 features; non-finite sensors become null.
+    """The ``keep`` columns, which may be labels, and the packed ``features`` of the rows that meet a condition.
 
     With ``last``, only that many final rows of each machine are computed.
     """
-    tick = history.position
-    line, wanted = counters(history), f"{tick} >= {from_tick}"
+    line = _with_counters_and_labels(history, with_prior_event_counters, LOOKAHEAD)
+    wanted = f"tick >= {from_tick} AND ({where})"
     if last is not None:
-        line = line.trim(f"{tick} > length - {last + WARM_UP - 1}")
-        wanted += f" AND {tick} > length - {last}"
-    rows = with_rolling_statistics(line).rows.where(wanted)
-    return with_columns(rows, {sensor: finite(sensor) for sensor in SENSORS})
-
-
-def training_rows(history: Timeline) -> DataFrame:
-    """The training table: machineid, tick, the features in model order and the label."""
-    return feature_rows(with_labels(history)).select("machineid", "tick", *FEATURES, "label")
+        line = line.trim(f"tick > length - {last + WARM_UP - 1}")
+        wanted += f" AND tick > length - {last}"
+    return rolling_vectors(line, keep, wanted)

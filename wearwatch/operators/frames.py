@@ -6,10 +6,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.session import source_bytes
+
+# Files this large hold enough row groups to keep a core busy without a shuffle.
+_BYTES_PER_CORE = 64 * 2**20
+
 
 def with_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for expressions given as SQL text."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in columns.items()})
+    named = {name: f"{expression} AS {name}" for name, expression in columns.items()}
+    if named.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *named.values())
+    return rows.selectExpr(*({name: name for name in rows.columns} | named).values())
+
+
+def schema_of(rows: DataFrame, keep: Sequence[str], **added: str) -> str:
+    """The schema of some of a table's columns, followed by new ones of the given types."""
+    types = dict(rows.dtypes) | added
+    return ", ".join(f"{name} {types[name]}" for name in (*keep, *added))
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
@@ -46,10 +60,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int
     return with_columns(rows, {rank: numbered}).where(f"{rank} <= {limit}")
 
 
-def spread(rows: DataFrame, *keys: str, always: bool = False) -> DataFrame:
-    """Ahead of costly parsing, give every core a share of a table that is stored in few files.
-
-    ``always`` also reshuffles a table with enough partitions, for when their sizes may be uneven.
-    """
-    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    return rows.repartition(max(cores, partitions), *keys) if always or partitions * 2 <= cores else rows
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of costly parsing, give every core a share of a table whose files are too small to be split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if source_bytes(rows) < cores * _BYTES_PER_CORE else rows

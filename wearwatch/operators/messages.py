@@ -12,17 +12,17 @@ from wearwatch.schema import MACHINE_NAME, RECORD_FLAGS, RECORD_SENSORS
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message with its record columns; an invalid one keeps its text and gets a ``reason``."""
-    parsed = evaluate_once(messages, {"fields": record_json.parse_fields("msg_value")})
-    parsed = evaluate_once(parsed, {"instant": record_json.parse_instant("fields.instant")})
-    parsed = evaluate_once(parsed, {"valid": record_json.is_valid("msg_value", "fields", "instant")})
-    return parsed.selectExpr(
+    split = with_columns(messages, {"members": record_json.usual_members("msg_value")})
+    parsed = with_columns(split, {"fields": f"if(members IS NULL, {record_json.parse_fields('msg_value')}, NULL)"})
+    record = record_json.record_columns("members", "fields")
+    judged = evaluate_once(parsed, record | {"well_formed": record_json.is_well_formed("msg_value", "members", "fields")})
+    valid = "(well_formed AND instant IS NOT NULL)"
+    return judged.selectExpr(
         *(column for column in messages.columns if column != "msg_value"),
-        "string(fields.machine) AS machine",
-        "instant",
-        *(f"fields.{name}" for name in ("tick", *RECORD_SENSORS, *RECORD_FLAGS, "prediction")),
+        *record,
         f"{period_number('instant', 1000)} AS instant_ms",
-        "valid",
-        "if(valid, NULL, msg_value) AS msg_value",
+        f"{valid} AS valid",
+        f"if({valid}, NULL, msg_value) AS msg_value",
     )
 
 

@@ -1,45 +1,74 @@
-"""Rolling means and sample standard deviations over the last 12, 24 and 36 readings."""
+"""Rolling means and sample standard deviations over the last 12, 24 and 36 readings.
 
+Spark partitions, orders and numbers the rows. Its sliding frames would then aggregate every frame
+afresh, row by row, so this last step streams each sorted partition through NumPy instead.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wearwatch.functions.arrays import pack_vectors, to_matrix, with_matrix
 from wearwatch.functions.numbers import finite
-from wearwatch.functions.statistics import RUN_COLUMNS, RUN_LENGTH, RUNS, pooled_statistics, run_mean, run_squares
-from wearwatch.operators.frames import with_columns
+from wearwatch.functions.statistics import trailing_statistics
+from wearwatch.operators.frames import schema_of
 from wearwatch.operators.timeline import Timeline
-from wearwatch.schema import SENSORS, WARM_UP
-
-
-def with_rolling_statistics(line: Timeline) -> Timeline:
-    """Add the 24 statistics. Each is null unless its window is full of finite values."""
-    return line.nearby(WARM_UP - 1, _rolling_statistics)
-
-
-def _rolling_statistics(rows: DataFrame, window: str) -> DataFrame:
-    frame = f"OVER ({window} ROWS {RUN_LENGTH - 1} PRECEDING)"
-    values, newest, older = {}, {}, {}
-    for sensor in SENSORS:
-        value = f"_{sensor}"
-        values[value] = finite(sensor)
-        is_full = f"count({value}) {frame} = {RUN_LENGTH}"
-        newest[run_mean(sensor, 0)] = f"if({is_full}, sum({value}) {frame} / {RUN_LENGTH}, NULL)"
-        newest[run_squares(sensor, 0)] = f"var_pop({value}) {frame} * {RUN_LENGTH}"
-        for name in (run_mean, run_squares):
-            for run in RUNS[1:]:
-                older[name(sensor, run)] = f"lag({name(sensor, 0)}, {run * RUN_LENGTH}) OVER ({window})"
-    for columns in (values, newest, older, pooled_statistics()):
-        rows = with_columns(rows, columns)
-    return rows.drop(*values, *RUN_COLUMNS)
-
-
-def with_array_statistics(rows: DataFrame, records: str) -> DataFrame:
-    """Add the 24 statistics of a column that holds an array of 36 records, newest first."""
-    means, squares = {}, {}
-    for sensor in SENSORS:
-        for run in RUNS:
-            values = f"slice({records}.{sensor}, {run * RUN_LENGTH + 1}, {RUN_LENGTH})"
-            mean = run_mean(sensor, run)
-            means[mean] = f"aggregate({values}, 0D, (total, x) -> total + x) / {RUN_LENGTH}"
-            squares[run_squares(sensor, run)] = f"aggregate({values}, 0D, (total, x) -> total + pow(x - {mean}, 2))"
-    for columns in (means, squares, pooled_statistics()):
-        rows = with_columns(rows, columns)
-    return rows.drop(*RUN_COLUMNS)
+from wearwatch.schema import COUNTERS, FEATURES, SENSORS, STATISTICS, WARM_UP, WINDOWS
+
+_REACH = WARM_UP - 1
+_WINDOW_OF_STATISTIC = np.repeat(WINDOWS, len(STATISTICS) // len(WINDOWS))
+
+
+def rolling_statistics(line: Timeline, keep: Sequence[str], where: str = "true") -> DataFrame:
+    """The ``keep`` columns and the 24 statistics of the rows that meet a condition.
+
+    A statistic is null unless its window is full of finite values. Other sensor values become null.
+    """
+
+    def as_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, statistics in _roll(batches):
+            yield with_matrix(batch.select(list(keep)), STATISTICS, statistics)
+
+    rows = _readings(line, keep, where)
+    return rows.mapInArrow(as_columns, schema_of(rows, keep, **dict.fromkeys(STATISTICS, "double")))
+
+
+def rolling_vectors(line: Timeline, keep: Sequence[str], where: str = "true") -> DataFrame:
+    """Like ``rolling_statistics`` for rows with counters, but with all 36 ``features`` packed for a model."""
+
+    def as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, statistics in _roll(batches):
+            features = np.concatenate([to_matrix(batch, SENSORS), statistics, to_matrix(batch, COUNTERS)])
+            yield batch.select(list(keep)).append_column("features", pack_vectors(features.T))
+
+    rows = _readings(line, [*keep, *COUNTERS], where)
+    return rows.mapInArrow(as_vectors, schema_of(rows, keep, features="binary"))
+
+
+def packed_features(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of rows that already have the 36 feature columns, and those packed for a model."""
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        return pack_vectors(vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES)))
+
+    return rows.select(*keep, pack(F.expr(f"array({', '.join(FEATURES)})")).alias("features"))
+
+
+def _readings(line: Timeline, columns: Sequence[str], where: str) -> DataFrame:
+    cleaned = line.with_columns({"_position": line.position} | {sensor: finite(sensor) for sensor in SENSORS})
+    return cleaned.in_order(_REACH, list(dict.fromkeys([*columns, *SENSORS, "_position"])), where)
+
+
+def _roll(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch's wanted rows and their statistics. Only 35 readings are held between batches."""
+    values = np.full((len(SENSORS), _REACH), np.nan)
+    for batch in batches:
+        values = np.hstack([values[:, -_REACH:], to_matrix(batch, SENSORS)])
+        statistics = trailing_statistics(values[:, start : start + len(batch)] for start in range(_REACH, -1, -1))
+        statistics[batch["_position"].to_numpy() < _WINDOW_OF_STATISTIC[:, None]] = np.nan
+        wanted = batch["_wanted"].fill_null(False)
+        yield batch.filter(wanted), statistics.compress(wanted.to_numpy(zero_copy_only=False), axis=1)

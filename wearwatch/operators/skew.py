@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.frames import with_columns
-from wearwatch.session import broadcast_rows, group_rows
+from wearwatch.session import broadcast_rows, group_rows, is_small
 from wearwatch.sources.scratch import materialize
 
 # Only this many hot keys are named one by one. Any further key holds under a thousandth of the rows.
@@ -17,11 +17,31 @@ MAX_SALTS = 4096
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
     """The keys that are too large for one task, largest first, each followed by its row count."""
+    if is_small(rows):
+        return []
     sizes = rows.groupBy(*keys).count().where(f"count > {group_rows(rows.sparkSession)}")
     return [tuple(row) for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
-def salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_heat(
+    rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows whose non-null keys are known to fit one task, and all others; None stands for no rows.
+
+    Keys are counted in ``census``, which may be any cheaper table with at least as many rows per key.
+    """
+    hot = hot_keys(rows if census is None else census, keys)
+    if not hot:
+        return rows, None
+    if len(hot) == MAX_HOT_KEYS:
+        return None, rows
+    is_hot = F.col(keys[0]).isin(sorted({key[0] for key in hot}))
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], census: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides of a join.
 
     The rows of a hot key are dealt out over several salts by the task that read them, which also
@@ -29,14 +49,13 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tu
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     limit = group_rows(rows.sparkSession)
-    hot = hot_keys(rows.selectExpr(f"{key_hash} AS _hash"), ["_hash"])
-    salts = rows.sparkSession.createDataFrame(
-        [(hashed, min(ceil(size / limit), MAX_SALTS)) for hashed, size in hot], "_hash bigint, _salts int"
-    )
+    hot = hot_keys((rows if census is None else census).selectExpr(f"{key_hash} AS _hash"), ["_hash"])
+    if not hot:
+        return with_columns(rows, {"_salt": "0"}), with_columns(lookup, {"_salt": "0"})
+    listed = ", ".join(f"({hashed}L, {min(ceil(size / limit), MAX_SALTS)})" for hashed, size in hot)
+    salts = rows.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS salts(_hash, _salts)")
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        if not hot:
-            return with_columns(side, {"_salt": "0"})
         sized = side.join(F.broadcast(salts), F.expr(f"{key_hash} = _hash"), "left")
         return with_columns(sized, {"_salt": salt}).drop("_hash", "_salts")
 
@@ -49,20 +68,19 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tu
 class Lookup:
     """A narrow table with one row per key, ready to be joined to large, skewed tables.
 
-    It is computed and counted once. Within the broadcast limit it is broadcast; beyond it both
-    sides are shuffled, with hot keys salted.
+    It is broadcast if it comes from small files, or if it is stored, counted and found within the
+    broadcast limit. Beyond that both sides are shuffled, and adaptive execution splits the
+    partitions that a hot key swells.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = materialize(table)
-        self.size = self.table.count()
+        small = is_small(table)
+        self.table = table if small else materialize(table)
+        self._fits = small or self.table.count() <= broadcast_rows(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.size <= broadcast_rows(self.table.sparkSession):
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        salted_rows, salted_table = salt_hot_keys(rows, self.table, self.keys)
-        return salted_rows.join(salted_table, [*self.keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(self.table) if self._fits else self.table, self.keys, how)
 
 
 def key_set(rows: DataFrame, key: str) -> Lookup:

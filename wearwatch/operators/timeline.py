@@ -15,13 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.frames import aggregate, union_all, with_columns
-from wearwatch.operators.skew import MAX_HOT_KEYS, hot_keys
+from wearwatch.operators.skew import split_by_heat
+from wearwatch.schema import WARM_UP
 from wearwatch.session import group_rows
 from wearwatch.sources.scratch import materialize
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+# Blocks overlap by at least this much, so that rolling statistics can follow a scan without a shuffle.
+_LEAST_OVERLAP = WARM_UP - 1
+# A key that is only just hot is cut into this many blocks.
+_BLOCKS_PER_GROUP = 50
+
 
 class _Fold(NamedTuple):
     """One running aggregate as SQL: over a window, over a whole block, and joined across a border."""
@@ -70,14 +76,18 @@ def after(value: str) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows numbered from 1 within each key, held as small keys (whole) and hot keys (blocked)."""
+    """Rows numbered from 1 within each key, held as small keys (whole) and hot keys (blocked).
+
+    While ``overlap`` is None, the hot rows come straight from a stored table. Otherwise they have
+    been shuffled into blocks, each led by copies of that many earlier rows.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     position: str
     whole: DataFrame | None
     blocked: DataFrame | None
-    blocked_is_stored: bool = True
+    overlap: int | None = None
 
     @classmethod
     def of(
@@ -93,20 +103,12 @@ class Timeline:
         Keys must not be null. The ``order`` columns ascend, nulls last. Hot keys are found by
         counting ``census``, which may be any cheaper table with at least as many rows per key.
         """
-        hot = hot_keys(rows if census is None else census, keys)
-        if not hot:
-            whole, blocked = rows, None
-        elif len(hot) == MAX_HOT_KEYS:
-            whole, blocked = None, rows
-        else:
-            is_hot = F.col(keys[0]).isin(sorted({key[0] for key in hot}))
-            whole, blocked = rows.where(~is_hot), rows.where(is_hot)
-        line = cls(tuple(keys), tuple(order), position, whole, blocked)
-        return line._apply(line._number_whole, line._number_blocked)
+        line = cls(tuple(keys), tuple(order), position, *split_by_heat(rows, keys, census))
+        return line._apply(line._number_whole, line._number_by_sorting)
 
     @property
     def rows(self) -> DataFrame:
-        return union_all(part for part in (self.whole, self.blocked) if part is not None).drop("_block_rows")
+        return self._apply(lambda rows: rows, lambda rows: self._own_rows(rows).drop("_block_rows"))._together()
 
     def with_columns(self, columns: Mapping[str, str]) -> "Timeline":
         """Add or replace columns that depend on their own row only."""
@@ -117,31 +119,51 @@ class Timeline:
         return self._apply(lambda rows: rows.where(condition))
 
     def where(self, condition: str) -> "Timeline":
-        """Keep the rows that meet a condition and number them afresh, without ``length``."""
-        kept = self._apply(lambda rows: rows.where(condition).drop("length"))
-        return kept.scan({self.position: through("sum", "1")})
+        """Keep the rows that meet a condition and number them afresh."""
+
+        def number_in_blocks(rows: DataFrame) -> DataFrame:
+            serials = with_columns(rows.where(self._is_own), {"_serial": f"row_number() OVER ({self._block_window})"})
+            return self._number_pieces(serials.drop("length").withColumnRenamed("_block", "_piece"))
+
+        kept = self._in_blocks(0)._apply(lambda rows: rows.where(condition))
+        return replace(kept._apply(self._number_whole, number_in_blocks), overlap=None)
 
     def split_by(self, column: str) -> "Timeline":
         """Make each stretch of rows with one value of the column a key; ``where`` then numbers it from 1."""
         return replace(self, keys=(*self.keys, column))
 
     def scan(self, columns: Mapping[str, Scan]) -> "Timeline":
-        """Add running values, made with ``before``, ``through`` and ``after``."""
+        """Add running values, made with ``before``, ``through`` and ``after``.
+
+        Hot keys pay one shuffle per call, so values that do not depend on each other belong in one.
+        """
         windowed = {name: scan.over(self._whole_window) for name, scan in columns.items()}
         line = self._apply(lambda rows: with_columns(rows, windowed), lambda rows: self._scan_blocks(rows, columns))
-        return replace(line, blocked_is_stored=False)
+        return replace(line, overlap=_LEAST_OVERLAP)
+
+    def nearby(self, reach: int, columns: Callable[[str], Mapping[str, str]]) -> "Timeline":
+        """Add ``columns(over)``: aggregates of input columns over each row and the ``reach`` rows before it."""
 
-    def nearby(self, reach: int, compute: Callable[[DataFrame, str], DataFrame]) -> "Timeline":
-        """Apply ``compute(rows, window)``, whose frames look at most ``reach`` rows back."""
+        def compute(window: str) -> Callable[[DataFrame], DataFrame]:
+            return lambda rows: with_columns(rows, columns(f"OVER ({window} ROWS {reach} PRECEDING)"))
 
-        def with_overlap(rows: DataFrame) -> DataFrame:
-            own = self._block(self.position)
-            furthest = self._block(f"{self.position} + {reach}")
-            copied = with_columns(rows, {"_block": f"explode(sequence({own}, {furthest}))"})
-            return compute(copied, self._block_window).where(f"_block = {own}").drop("_block")
+        return self._in_blocks(reach)._apply(compute(self._whole_window), compute(self._block_window))
 
-        line = self._apply(lambda rows: compute(rows, self._whole_window), with_overlap)
-        return replace(line, blocked_is_stored=False)
+    def in_order(self, reach: int, columns: Sequence[str], wanted: str) -> DataFrame:
+        """Columns for a task to walk through: every ``_wanted`` row comes right after the ``reach`` before it.
+
+        Other rows are only context, and only their input columns are meaningful.
+        """
+        order = [F.expr(column).asc_nulls_last() for column in self.order]
+
+        def arrange(rows: DataFrame, condition: str, *within_key) -> DataFrame:
+            return rows.sortWithinPartitions(*self.keys, *within_key).selectExpr(*columns, f"{condition} AS _wanted")
+
+        arranged = self._in_blocks(reach)._apply(
+            lambda rows: arrange(rows, wanted, *order),
+            lambda rows: arrange(rows, f"({wanted}) AND {self._is_own}", "_block", self.position),
+        )
+        return arranged._together()
 
     def _apply(self, on_whole: Callable, on_blocked: Callable | None = None) -> "Timeline":
         return replace(
@@ -150,6 +172,9 @@ class Timeline:
             blocked=None if self.blocked is None else (on_blocked or on_whole)(self.blocked),
         )
 
+    def _together(self) -> DataFrame:
+        return union_all(part for part in (self.whole, self.blocked) if part is not None)
+
     @property
     def _by_key(self) -> str:
         return f"PARTITION BY {', '.join(self.keys)}"
@@ -162,9 +187,26 @@ class Timeline:
     def _block_window(self) -> str:
         return f"{self._by_key}, _block ORDER BY {self.position}"
 
-    @staticmethod
-    def _block(position: str) -> str:
-        return f"(({position}) div _block_rows)"
+    @property
+    def _own_block(self) -> str:
+        return f"({self.position} div _block_rows)"
+
+    @property
+    def _is_own(self) -> str:
+        return f"_block = {self._own_block}"
+
+    def _own_rows(self, rows: DataFrame) -> DataFrame:
+        return rows if self.overlap is None else rows.where(self._is_own).drop("_block")
+
+    def _in_blocks(self, overlap: int) -> "Timeline":
+        if self.overlap is not None and self.overlap >= overlap:
+            return self
+        line = self._apply(lambda rows: rows, lambda rows: self._shuffle_blocks(self._own_rows(rows), overlap))
+        return replace(line, overlap=overlap)
+
+    def _shuffle_blocks(self, rows: DataFrame, overlap: int) -> DataFrame:
+        blocks = f"explode(sequence({self._own_block}, ({self.position} + {overlap}) div _block_rows))"
+        return with_columns(rows, {"_block": blocks}).repartition(*self.keys, "_block")
 
     def _number_whole(self, rows: DataFrame) -> DataFrame:
         all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -176,45 +218,46 @@ class Timeline:
             },
         )
 
-    def _number_blocked(self, rows: DataFrame) -> DataFrame:
-        """Sort into ranges, then shift each range's serial numbers by the rows in earlier ranges.
-
-        The reading task breaks ties, so identical rows are spread too. Range borders come from a
-        sample and differ between runs; storing the sorted rows pins them. A key of n rows gets
-        blocks of about sqrt(n) rows, which keeps both the blocks and their number small.
-        """
+    def _number_by_sorting(self, rows: DataFrame) -> DataFrame:
+        """Sort into ranges. The reading task breaks ties, so identical rows are spread too."""
         order = [F.asc_nulls_last(column) for column in (*self.keys, *self.order)]
         ranges = with_columns(rows, {"_origin": "spark_partition_id()"}).repartitionByRange(*order, "_origin")
-        serials = {"_range": "spark_partition_id()", "_serial": "monotonically_increasing_id()"}
-        stored = materialize(with_columns(ranges.sortWithinPartitions(*order).drop("_origin"), serials))
+        serials = {"_piece": "spark_partition_id()", "_serial": "monotonically_increasing_id()"}
+        return self._number_pieces(with_columns(ranges.sortWithinPartitions(*order).drop("_origin"), serials))
 
-        extents = aggregate(stored, [*self.keys, "_range"], {"_rows": "count(1)", "_last": "max(_serial)"})
+    def _number_pieces(self, rows: DataFrame) -> DataFrame:
+        """Shift the consecutive ``_serial`` numbers of each ``_piece`` by the key's rows in earlier pieces.
+
+        Range borders differ between runs, and storing the rows pins them. A key of n rows gets
+        blocks of about sqrt(n) rows, which keeps both the blocks and their number small.
+        """
+        stored = materialize(rows)
+        extents = aggregate(stored, [*self.keys, "_piece"], {"_rows": "count(1)", "_last": "max(_serial)"})
         shifts = extents.selectExpr(
             *self.keys,
-            "_range",
-            f"sum(_rows) OVER ({self._by_key} ORDER BY _range) - _last AS _shift",
+            "_piece",
+            f"sum(_rows) OVER ({self._by_key} ORDER BY _piece) - _last AS _shift",
             f"sum(_rows) OVER ({self._by_key}) AS length",
         )
-        least_block = group_rows(rows.sparkSession) // 8
+        least_block = group_rows(rows.sparkSession) // _BLOCKS_PER_GROUP
         numbered = with_columns(
-            stored.join(materialize(shifts), [*self.keys, "_range"]),
+            stored.join(materialize(shifts), [*self.keys, "_piece"]),
             {self.position: "_serial + _shift", "_block_rows": f"greatest(ceil(sqrt(length)), {least_block})"},
         )
-        return numbered.drop("_range", "_serial", "_shift")
+        return numbered.drop("_piece", "_serial", "_shift")
 
     def _scan_blocks(self, rows: DataFrame, columns: Mapping[str, Scan]) -> DataFrame:
-        rows = rows if self.blocked_is_stored else materialize(rows)
-        rows = with_columns(rows, {"_block": self._block(self.position)})
+        stored = rows if self.overlap is None else materialize(self._own_rows(rows))
         summaries, carries, inside, combined = {}, {}, {}, {}
         for name, scan in columns.items():
             fold, carried = _FOLDS[scan.fold], f"_carried_{name}"
             other_blocks = after(carried) if scan.fold == "next" else before(scan.fold, carried)
             summaries[carried] = fold.per_block.format(value=scan.value, position=self.position)
             carries[carried] = other_blocks.over(f"{self._by_key} ORDER BY _block")
-            inside[name] = scan.over(self._block_window)
+            inside[name] = scan._replace(value=f"if({self._is_own}, {scan.value}, NULL)").over(self._block_window)
             combined[name] = fold.combined.format(own=name, carried=carried)
 
         block_keys = [*self.keys, "_block"]
-        borders = with_columns(aggregate(rows, block_keys, summaries), carries)
-        joined = with_columns(rows, inside).join(borders, block_keys)
-        return with_columns(joined, combined).drop("_block", *carries)
+        borders = with_columns(aggregate(with_columns(stored, {"_block": self._own_block}), block_keys, summaries), carries)
+        joined = with_columns(self._shuffle_blocks(stored, _LEAST_OVERLAP), inside).join(borders, block_keys, "left")
+        return with_columns(joined, combined).drop(*carries)

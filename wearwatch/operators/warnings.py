@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.times import hours_between
-from wearwatch.operators.frames import aggregate, with_columns
+from wearwatch.operators.frames import aggregate
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import LOOKAHEAD
 from wearwatch.sources.scratch import materialize
@@ -47,17 +47,13 @@ def warning_leads(approaches: DataFrame, lookahead: int = LOOKAHEAD) -> DataFram
     ``approaches`` holds the scored rows with label 1, which are exactly the rows that matter.
     """
 
-    def look_back(rows: DataFrame, window: str) -> DataFrame:
-        frame = f"OVER ({window} ROWS {lookahead} PRECEDING)"
-        return with_columns(
-            rows,
-            {
-                "n_scored": f"count(prediction) {frame}",
-                "n_warnings": f"count(nullif(predicted, 0)) {frame}",
-                "lead_ticks": f"tick - min(if(predicted = 1, tick, NULL)) {frame}",
-                "lead_hours": hours_between(f"min(if(predicted = 1, datetime, NULL)) {frame}", "datetime"),
-            },
-        )
+    def look_back(over: str) -> dict[str, str]:
+        return {
+            "n_scored": f"count(prediction) {over}",
+            "n_warnings": f"count(nullif(predicted, 0)) {over}",
+            "lead_ticks": f"tick - min(if(predicted = 1, tick, NULL)) {over}",
+            "lead_hours": hours_between(f"min(if(predicted = 1, datetime, NULL)) {over}", "datetime"),
+        }
 
     line = Timeline.of(materialize(approaches), ["machineid"], ["tick"]).nearby(lookahead, look_back)
     return line.rows.where("any_failure = 1").select(

@@ -1,13 +1,23 @@
-"""The Spark session and the two size limits that decide how work is distributed."""
+"""The Spark session, and the size limits that decide how work is distributed."""
 
+import pickle
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 GROUP_ROWS = "spark.wearwatch.groupRows"
 BROADCAST_ROWS = "spark.wearwatch.broadcastRows"
+SMALL_BYTES = "spark.wearwatch.smallBytes"
+
+_SQL_DEFAULTS = {
+    # The JVM never compiles a method of more than 8000 bytes, and a fused stage over wide rows exceeds that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a join's skewed partitions even where the next step could have reused its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def start_session(name: str = "wearwatch") -> SparkSession:
@@ -15,9 +25,23 @@ def start_session(name: str = "wearwatch") -> SparkSession:
     return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def job(function: Callable) -> Callable:
+    """Mark a function of a session as a job: the command line offers it, and unset SQL options get our defaults."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options):
+        for name, value in _SQL_DEFAULTS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+        return function(spark, *arguments, **options)
+
+    run.is_job = True
+    return run
+
+
 def group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a task handles in one piece; larger keys are split."""
-    return int(spark.conf.get(GROUP_ROWS, "50000"))
+    return int(spark.conf.get(GROUP_ROWS, "200000"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -25,8 +49,32 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a table, known without running a job. An unknown source counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table comes from so few bytes that it needs no counting to be broadcast or grouped."""
+    return source_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_BYTES, str(10 * 2**20)))
+
+
 def run_together(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+class _WithCode:
+    def __init__(self, value):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, value) -> Broadcast:
+    """Broadcast a value together with the code of its classes, which a plain broadcast leaves behind."""
+    return spark.sparkContext.broadcast(_WithCode(value))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wearwatch.sources import filesystem
-from wearwatch.sources.tables import read_parquet
+from wearwatch.sources.tables import read_parquet, write_parquet
 from wearwatch.sources.versions import Versions
 
 # A superseded version stays this many commits longer, for readers that are still scanning it.
@@ -52,9 +52,9 @@ class PartitionedTable:
         homes = (self._listing() or {"partitions": {}})["partitions"]
         with self.versions.publish(number) as version:
             placed = rows.selectExpr("*", f"{self.partition} AS part").hint("rebalance", "part")
-            placed.write.partitionBy("part").parquet(f"{version.path}/rows")
+            write_parquet(placed, f"{version.path}/rows", "part")
             for name, attachment in attachments.items():
-                attachment.write.parquet(f"{version.path}/{name}")
+                write_parquet(attachment, f"{version.path}/{name}")
             for path in filesystem.matching(self.spark, f"{version.path}/rows/part=*"):
                 homes[path.rsplit("=", 1)[1]] = _name(version)
             listing = {"schema": rows.schema.jsonValue(), "partitions": homes}

@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.sources.filesystem import OwnFolder
+from wearwatch.sources.tables import write_parquet
 
 _SCOPE_PROPERTY = "wearwatch.scratchScope"
 _application_folders: dict[str, str] = {}
@@ -63,5 +64,5 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once and continue from the written table."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -39,6 +39,13 @@ def read_parquet(spark: SparkSession, schema: StructType | str, paths: list[str]
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new table. Measurements hardly ever repeat, so no time is spent on dictionaries for them."""
+    measured = (name for name, kind in rows.dtypes if kind in ("double", "binary"))
+    options = {f"parquet.enable.dictionary#{name}": "false" for name in measured}
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 

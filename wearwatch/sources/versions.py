@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from wearwatch.sources import filesystem
 from wearwatch.sources.scratch import materialize, scratch_path
-from wearwatch.sources.tables import read_parquet
+from wearwatch.sources.tables import read_parquet, write_parquet
 
 _MARKER = "_COMMITTED"
 
@@ -59,7 +59,7 @@ class Versions:
         """Store the rows as the given version, unless an earlier attempt already did."""
         if not self.has(number):
             with self.publish(number) as version:
-                rows.write.parquet(f"{version.path}/rows")
+                write_parquet(rows, f"{version.path}/rows")
 
     def read_all(self, schema: StructType | str | None = None, table: str = "rows") -> DataFrame:
         """The rows of all versions together. Without a schema there must be a version to take it from."""
