@@ -11,12 +11,12 @@ from wearwatch.schema import FEATURES
 _VECTOR = pa.binary(4 * len(FEATURES))
 
 
-def to_matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+def to_matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
     """Numeric columns as an array (column, row), with NaN for null."""
     return np.stack([batch[name].to_numpy(zero_copy_only=False) for name in names])
 
 
-def with_matrix(batch: pa.RecordBatch, names: Sequence[str], matrix: np.ndarray) -> pa.RecordBatch:
+def with_matrix(batch: pa.RecordBatch, names: Sequence[str], matrix: Sequence[np.ndarray]) -> pa.RecordBatch:
     """Append an array (column, row) to a batch, with null for NaN."""
     columns = (pa.array(column, from_pandas=True) for column in matrix)
     return pa.record_batch([*batch.columns, *columns], [*batch.schema.names, *names])
@@ -28,9 +28,16 @@ def pack_vectors(features: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(_VECTOR, len(features), [None, data]).cast(pa.binary())
 
 
-def unpack_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The inverse of ``pack_vectors``."""
-    fixed = vectors.cast(_VECTOR)
+def feature_columns(names: Sequence[str]) -> tuple[str, ...]:
+    """Where a table with these columns keeps its features: packed in ``features``, or else in 36 columns."""
+    return ("features",) if "features" in names else FEATURES
+
+
+def feature_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The features in either form as 32-bit floats (row, feature), with NaN for null."""
+    if "features" not in batch.column_names:
+        return np.ascontiguousarray(to_matrix(batch, FEATURES).T, np.float32)
+    fixed = batch["features"].cast(_VECTOR)
     fixed = fixed.combine_chunks() if isinstance(fixed, pa.ChunkedArray) else fixed
     floats = np.frombuffer(fixed.buffers()[1] or b"", np.float32, (fixed.offset + len(fixed)) * len(FEATURES))
     return floats.reshape(-1, len(FEATURES))[fixed.offset :]
@@ -47,7 +54,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
     held = []
     for batch in filter(len, batches):
         groups = group_numbers(batch, keys)
-        if last_start := int(np.searchsorted(groups, groups[-1])):
+        last_start = int(np.searchsorted(groups, groups[-1]))
+        if last_start or (held and any(held[0][key][0] != batch[key][0] for key in keys)):
             yield pa.concat_batches([*held, batch[:last_start]])
             held = []
         held.append(batch[last_start:])

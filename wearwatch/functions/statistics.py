@@ -1,7 +1,4 @@
-"""Means and sample deviations of the last 12, 24 and 36 values, for a whole batch of rows at once.
-
-Offline, live and windowed features all come from this one function, so they agree to the last bit.
-"""
+"""Means and sample deviations of moving frames, for a whole batch of rows at once."""
 
 from collections.abc import Iterable
 
@@ -15,7 +12,7 @@ def trailing_statistics(lags: Iterable[np.ndarray]) -> np.ndarray:
 
     Each window sums distances from its own newest value. Equal values thus give a deviation of
     exactly zero, and an extreme value leaves no trace once it is out of the window. NaN spreads to
-    the windows that hold it.
+    the windows that hold it. Offline and live features both come from here, so they agree to the last bit.
     """
     lags = iter(lags)
     newest = next(lags)
@@ -28,3 +25,27 @@ def trailing_statistics(lags: Iterable[np.ndarray]) -> np.ndarray:
             if count in WINDOWS:
                 statistics += [newest + total / count, np.sqrt((squares - total * total / count) / (count - 1))]
     return np.concatenate(statistics)
+
+
+def merge_moments(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Combine summaries (count, mean, squared deviations) as in Chan, Golub and LeVeque (1979)."""
+    count, distance = first[0] + second[0], second[1] - first[1]
+    shift = distance * (second[0] / np.maximum(count, 1))
+    return np.stack([count, first[1] + shift, first[2] + second[2] + shift * (distance * first[0])])
+
+
+def pool_moments(parts: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """For each start and stop, the summary of that range of ``parts``, an array (moment, row, sensor).
+
+    A range is merged from runs of 1, 2, 4, ... parts. Nothing is ever subtracted, so equal values give
+    a deviation of exactly zero and values outside of the range leave no trace.
+    """
+    pooled = np.zeros((len(parts), len(starts), parts.shape[2]))
+    lengths, reached = stops - starts, starts.copy()
+    with np.errstate(over="ignore", invalid="ignore"):
+        for run in 2 ** np.arange(int(lengths.max(initial=0)).bit_length()):
+            takers = np.flatnonzero(lengths & run)
+            pooled[:, takers] = merge_moments(pooled.take(takers, axis=1), parts.take(reached[takers], axis=1))
+            reached[takers] += run
+            parts = merge_moments(parts[:, :-run], parts[:, run:])
+    return pooled

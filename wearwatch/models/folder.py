@@ -1,33 +1,36 @@
-"""The model folder: one file ``<machine>.model`` per model, holding a line of JSON per tree.
+"""The model folder, where training publishes models and scoring finds them by machine name.
 
-Training publishes its files together as a numbered release, which becomes visible only when all of
-them are written. A machine's model is its file in the newest release that has one; files placed
-directly in the folder come before all releases. A file whose ``nodes`` are null withdraws a model.
+A training run publishes a numbered release: one table that holds each of its models under the
+machine's name, so that a large fleet does not become millions of tiny files. A release becomes
+visible only when all of it is written. Models from other tools are placed directly in the folder,
+as text dumps named ``<machine>.model``, and count as release 0. A machine's model is the one in the
+newest release that names the machine; a row whose ``nodes`` are null withdraws the model.
 """
 
 import logging
 from collections.abc import Iterator
-from itertools import groupby
-from urllib.parse import quote, urlsplit
-from uuid import uuid4
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.operators.frames import with_columns
-from wearwatch.schema import MODEL_SUFFIX, NODE_SCHEMA, TABLE_SCHEMAS
+from wearwatch.models.dump import from_dump_files
+from wearwatch.operators.frames import union_all, with_columns
+from wearwatch.schema import MODEL_SCHEMA, MODEL_SUFFIX, TABLE_SCHEMAS
 from wearwatch.sources import filesystem
+from wearwatch.sources.scratch import materialize
+from wearwatch.sources.tables import write_parquet
 from wearwatch.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-_LINE_SCHEMA = f"trained_on string, test_error double, nodes array<{NODE_SCHEMA}>"
-_MACHINE = f"substring(file_name, 1, length(file_name) - {len(MODEL_SUFFIX)}) AS machine"
+_HAS_MODEL = "nodes IS NOT NULL"
 
 
 def models_in_files(files: DataFrame) -> DataFrame:
-    """The models (machine, nodes) in a table of (file_name, nodes); other files are ignored."""
-    return files.where(f"endswith(file_name, '{MODEL_SUFFIX}')").selectExpr(_MACHINE, "nodes")
+    """The models (machine, nodes) in a table of (file_name, nodes); files with other endings are ignored."""
+    machine = f"substring(file_name, 1, length(file_name) - {len(MODEL_SUFFIX)}) AS machine"
+    return files.where(f"endswith(file_name, '{MODEL_SUFFIX}')").selectExpr(machine, "nodes")
 
 
 def load_models(spark: SparkSession, location: str) -> DataFrame:
@@ -35,57 +38,74 @@ def load_models(spark: SparkSession, location: str) -> DataFrame:
 
     A missing folder is created, with a warning, and has no models.
     """
-    if location.endswith(".parquet"):
-        return models_in_files(spark.read.schema(TABLE_SCHEMAS["model_files"]).parquet(location))
     if not filesystem.exists(spark, location):
         log.warning("The model folder %s does not exist. It is created empty, so nothing is scored.", location)
         filesystem.make_folder(spark, location)
-    releases = Versions(spark, location).committed()
-    lines = spark.read.schema(_LINE_SCHEMA).json(
-        [location, *(release.path for release in releases)], pathGlobFilter=f"*{MODEL_SUFFIX}", mode="FAILFAST"
-    )
-    placed = lines.selectExpr(
-        "*",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        r"regexp_extract(_metadata.file_path, r'/v([0-9]{10})-[0-9a-f]{8}/[^/]+\z', 1) AS release",
-    )
-    newest = with_columns(placed, {"age": "rank() OVER (PARTITION BY file_name ORDER BY release DESC)"})
-    return newest.where("age = 1 AND nodes IS NOT NULL").selectExpr(_MACHINE, "nodes", "trained_on", "test_error")
-
-
-def current_release(spark: SparkSession, folder: str) -> int:
-    """The number of the folder's newest release, 0 before the first."""
-    latest = Versions(spark, folder).latest()
-    return latest.number if latest else 0
-
-
-def publish_models(models: DataFrame, folder: str) -> None:
-    """Add or replace models, given as (machine, nodes) and optionally the notes trained_on and test_error."""
-    spark = models.sparkSession
-    fields = ", ".join(column for column in models.columns if column != "machine")
-    lines = models.selectExpr("machine", f"to_json(struct({fields})) AS line")
-    with Versions(spark, folder).publish() as release:
-        target = filesystem.qualify(spark, release.path)
-        lines.repartition("machine").sortWithinPartitions("machine", "line").foreachPartition(
-            lambda rows: _write_files(rows, target)
-        )
-
-
-def withdrawals(machines: DataFrame) -> DataFrame:
-    """Rows that, once published, leave the given machines without a model."""
-    return machines.selectExpr("machine", f"cast(NULL AS array<{NODE_SCHEMA}>) AS nodes")
-
-
-def _write_files(rows: Iterator[Row], target: str) -> None:
-    """Write each machine's lines under a private name first, so that a repeated task does no harm."""
-    place = urlsplit(target)
-    scheme = {"s3a": "s3"}.get(place.scheme, place.scheme)
-    system, folder = fs.FileSystem.from_uri(f"{scheme}://{place.netloc}{quote(place.path)}")
-    for machine, lines in groupby(rows, key=lambda row: row.machine):
-        if machine[:1] in "._" or "/" in machine or ":" in machine:
-            raise ValueError(f"{machine!r} cannot be the name of a model file")
-        draft = f"{folder}/_{uuid4().hex}"
-        with system.open_output_stream(draft) as stream:
-            for row in lines:
-                stream.write(f"{row.line}\n".encode())
-        system.move(draft, f"{folder}/{machine}{MODEL_SUFFIX}")
+    if location.endswith(".parquet"):
+        return models_in_files(spark.read.schema(TABLE_SCHEMAS["model_files"]).parquet(location))
+    return ModelFolder(spark, location).models().drop("release")
+
+
+class Draft(NamedTuple):
+    """A release that is not yet visible, with its models as they were read back."""
+
+    number: int
+    path: str
+    models: DataFrame
+
+    def add_notes(self, notes: DataFrame) -> None:
+        """Store rows of (machine, trained_on, test_error) with the release."""
+        write_parquet(with_columns(notes, {"release": f"{self.number}"}), f"{self.path}/notes")
+
+
+class ModelFolder:
+    """The releases and the hand-placed model files of one folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._releases = Versions(spark, path)
+
+    def release_number(self) -> int:
+        """The number of the newest release, 0 before the first."""
+        latest = self._releases.latest()
+        return latest.number if latest else 0
+
+    def models(self) -> DataFrame:
+        """The current models as (machine, nodes, release)."""
+        rows = self._releases.read_all(f"{MODEL_SCHEMA}, release int", "models")
+        if self._has_dumps():
+            texts = self.spark.read.text(self.path, wholetext=True, pathGlobFilter=f"*{MODEL_SUFFIX}")
+            name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+            dumps = models_in_files(from_dump_files(texts.selectExpr(name, "value AS file_text")))
+            rows = rows.unionByName(with_columns(dumps, {"release": "0"}))
+        if self.release_number() + self._has_dumps() > 1:
+            aged = with_columns(rows, {"age": "rank() OVER (PARTITION BY machine ORDER BY release DESC)"})
+            rows = aged.where("age = 1").drop("age")
+        return rows.where(_HAS_MODEL)
+
+    def notes(self) -> DataFrame:
+        """One row per current model: (machine, release, trained_on, test_error), null where nothing is noted."""
+        noted = self._releases.read_all("machine string, release int, trained_on string, test_error double", "notes")
+        return self.models().select("machine", "release").distinct().join(noted, ["machine", "release"], "left")
+
+    @contextmanager
+    def draft(self, models: DataFrame, replacing: DataFrame | None = None) -> Iterator[Draft]:
+        """Write the models as the next release, and publish it if the block succeeds.
+
+        Any machine in ``replacing`` that is not among the models loses the model it had.
+        """
+        number, rows = self.release_number() + 1, models.select("machine", "nodes")
+        if replacing is not None and (number > 1 or self._has_dumps()):
+            left_out = replacing.select("machine").distinct().join(rows, "machine", "left_anti")
+            rows = union_all([rows, left_out.join(self.models(), "machine", "left_semi")])
+        with self._releases.publish(number) as version:
+            stored = materialize(with_columns(rows, {"release": f"{number}"}), f"{version.path}/models")
+            yield Draft(number, version.path, stored.where(_HAS_MODEL).drop("release"))
+
+    def publish(self, models: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Publish a release at once, and return its models as they were read back."""
+        with self.draft(models, replacing) as draft:
+            return draft.models
+
+    def _has_dumps(self) -> bool:
+        return bool(filesystem.matching(self.spark, f"{self.path}/*{MODEL_SUFFIX}", last=1))

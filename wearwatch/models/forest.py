@@ -1,23 +1,22 @@
 """Decision trees as flat arrays, so that a task can walk a whole Arrow batch of rows at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from wearwatch.functions.arrays import ranges
 from wearwatch.schema import FEATURES
 
-
-def feature_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of feature vectors as a float32 matrix, with NaN for null."""
-    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+YES, NO, MISSING = range(3)
 
 
 class Forest:
     """The nodes of any number of models, sorted by model, tree and node number.
 
     It is built from rows of (machine, nodes). A row holds whole trees, and a model may span rows.
+    Nodes refer to each other by their place in the arrays, and a leaf has the feature -1.
     """
 
     def __init__(self, models: pa.Table | pa.RecordBatch):
@@ -25,8 +24,8 @@ class Forest:
         row_models = [self.index.setdefault(name, len(self.index)) for name in models["machine"].to_pylist()]
         nodes = pc.list_flatten(models["nodes"])
 
-        def field(name: str, default=0) -> np.ndarray:
-            return pc.struct_field(nodes, name).fill_null(default).to_numpy(zero_copy_only=False)
+        def field(name: str) -> np.ndarray:
+            return pc.struct_field(nodes, name).fill_null(0).to_numpy(zero_copy_only=False)
 
         sizes = pc.list_value_length(models["nodes"]).to_numpy(zero_copy_only=False)
         model = np.repeat(np.array(row_models, np.int32), sizes)
@@ -37,12 +36,10 @@ class Forest:
         self.feature = tested.fill_null(-1).to_numpy(zero_copy_only=False)[order]
 
         self.roots = np.flatnonzero(self.number == 0)
-        self.first_root = np.searchsorted(self.model[self.roots], np.arange(len(self.index) + 2))
+        self._first_root = np.searchsorted(self.model[self.roots], np.arange(len(self.index) + 2))
         tree_key = np.cumsum(self.number == 0, dtype=np.int64) << 32
-        self.yes, self.no, self.missing = (
-            np.searchsorted(tree_key + self.number, tree_key + field(child)[order])
-            for child in ("yes_node", "no_node", "missing_node")
-        )
+        children = [tree_key + field(child)[order] for child in ("yes_node", "no_node", "missing_node")]
+        self.children = np.searchsorted(tree_key + self.number, np.column_stack(children))
 
     def models_of(self, machines: pa.Array) -> np.ndarray:
         """Each machine's model number; ``len(index)`` stands for no model, and has no trees."""
@@ -50,23 +47,25 @@ class Forest:
         numbers = [self.index.get(name, len(self.index)) for name in coded.dictionary.to_pylist()]
         return np.array(numbers, np.int64)[coded.indices.to_numpy()]
 
+    def names(self, models: np.ndarray) -> pa.Array:
+        return pa.array(list(self.index), pa.string()).take(models)
+
     def starts(self, models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pair each row with the root of every tree of its model."""
-        counts = np.diff(self.first_root)[models]
-        rows = np.repeat(np.arange(len(models)), counts)
-        tree = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
-        return rows, self.roots[self.first_root[models][rows] + tree]
+        first = self._first_root[models]
+        counts = self._first_root[models + 1] - first
+        return np.repeat(np.arange(len(models)), counts), self.roots[ranges(first, counts)]
 
     def steps(self, rows: np.ndarray, nodes: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
         """Move all (row, node) pairs down to their leaves, yielding (pair, split, child) per level."""
         moving = np.flatnonzero(self.feature[nodes] >= 0)
-        splits = nodes[moving]
+        splits, first_values = nodes[moving], rows * len(FEATURES)
         while len(moving):
-            values = features[rows[moving], self.feature[splits]]
-            known = np.where(values < self.threshold[splits], self.yes[splits], self.no[splits])
-            children = np.where(np.isnan(values), self.missing[splits], known)
+            values = features.take(first_values[moving] + self.feature[splits])
+            sides = NO * (values >= self.threshold[splits]) + MISSING * np.isnan(values)
+            children = self.children.take(3 * splits + sides)
             yield moving, splits, children
-            deeper = self.feature[children] >= 0
+            deeper = np.flatnonzero(self.feature[children] >= 0)
             moving, splits = moving[deeper], children[deeper]
 
     def leaves(self, models: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,23 +76,10 @@ class Forest:
             reached[pairs] = children
         return rows, reached
 
-    def log_odds(self, machines: pa.Array, vectors: pa.Array, tree_limits: Sequence[float]) -> pa.ListArray:
-        """For each row and limit, the sum of its leaves in the trees numbered below it; null without a model."""
-        models = self.models_of(machines)
-        rows, reached = self.leaves(models, feature_matrix(vectors))
-        values, trees = self.leaf[reached], self.tree[reached]
-        sums = np.column_stack([np.bincount(rows, values * (trees < limit), len(models)) for limit in tree_limits])
-        unknown = np.repeat(models == len(self.index), len(tree_limits))
-        offsets = np.arange(len(models) + 1, dtype=np.int32) * len(tree_limits)
-        return pa.ListArray.from_arrays(offsets, pa.array(sums.ravel(), pa.float64(), mask=unknown))
-
     def levels(self) -> list[np.ndarray]:
         """The splits of all trees, level by level from the roots."""
         levels, nodes = [], self.roots
         while len(splits := nodes[self.feature[nodes] >= 0]):
             levels.append(splits)
-            nodes = np.concatenate([self.yes[splits], self.no[splits]])
+            nodes = self.children[splits, :MISSING].ravel()
         return levels
-
-    def names(self, models: np.ndarray) -> pa.Array:
-        return pa.array(list(self.index), pa.string()).take(models)

@@ -1,52 +1,26 @@
 """Score feature rows, each with the model of its own machine."""
 
-from collections.abc import Iterator, Sequence
-from math import inf
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.models import share
+from wearwatch.functions.arrays import feature_columns, feature_matrix, with_matrix
 from wearwatch.models.forest import Forest
-from wearwatch.operators.features import FEATURE_VECTOR
-from wearwatch.operators.frames import union_all
+from wearwatch.operators.frames import schema_of, union_all, unpivot
 from wearwatch.operators.skew import salt_hot_keys
-from wearwatch.session import broadcast_rows
+from wearwatch.session import broadcast_rows, share
 from wearwatch.sources.scratch import materialize, scratch_path
 
-
-def probability(log_odds: str) -> str:
-    return f"(1 / (1 + exp(-{log_odds})))"
-
-
-def beside_models(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Shuffle rows and models together so that each model directly precedes its machine's rows.
-
-    A hot machine's rows are dealt out over many tasks, each of which gets a copy of its model.
-    """
-    together = union_all(salt_hot_keys(rows, models.select("machine", "nodes"), ["machine"]))
-    return together.repartition("machine", "_salt").sortWithinPartitions("machine", "_salt", F.isnull("nodes"))
-
-
-def forests_and_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Forest, pa.Array, pa.RecordBatch]]:
-    """Read a partition of ``beside_models`` batch by batch as (forest, model of each row, rows).
-
-    Only the last machine's model can be needed again, so nothing else is kept between batches.
-    """
-    held = []
-    for batch in batches:
-        names = pc.binary_join_element_wise(batch["machine"], batch["_salt"].cast(batch["machine"].type), "/")
-        is_row = batch["nodes"].is_null()
-        arrived = pa.table({"machine": names, "nodes": batch["nodes"]}).filter(pc.invert(is_row))
-        models = pa.concat_tables([*held, arrived])
-        held = [models.filter(pc.equal(models["machine"], names[-1]))]
-        yield Forest(models), names.filter(is_row), batch.drop_columns(["nodes", "_salt"]).filter(is_row)
+# Computes a batch of results from a forest, the model number of each row, and the batch of rows.
+BatchFunction = Callable[[Forest, np.ndarray, pa.RecordBatch], pa.RecordBatch]
 
 
 class Scorer:
-    """A fixed snapshot of a table of models (machine, nodes).
+    """A fixed snapshot of a table of models (machine, nodes), for rows with ``machine`` and the 36 features.
 
     The nodes are counted first. Within the broadcast limit they go to every executor, and rows are
     scored where they are. Beyond it the models stay a table and meet their rows in a shuffle.
@@ -54,44 +28,81 @@ class Scorer:
 
     def __init__(self, models: DataFrame):
         spark = models.sparkSession
-        self.models = models.select("machine", "nodes")
-        self._forest = None
-        if self.models.selectExpr("coalesce(sum(size(nodes) + 1), 0)").first()[0] <= broadcast_rows(spark):
+        self.models, self._forest = models.select("machine", "nodes"), None
+        if models.selectExpr("coalesce(sum(size(nodes.node) + 1), 0)").first()[0] <= broadcast_rows(spark):
             self._forest = share(spark, Forest(self.models.toArrow()))
         else:
             self.models = materialize(self.models, scratch_path(spark, "models", scoped=False))
 
-    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def score(self, rows: DataFrame, keep: Sequence[str], census: DataFrame | None = None) -> DataFrame:
         """The ``keep`` columns and each row's ``prediction``: its probability of failure, null without a model.
 
-        Rows carry ``machine``, and either the 36 feature columns or their vector ``features``.
+        Where hot machines have to be found, they are counted in ``census``: any table that is cheaper
+        than the rows and names each machine at least as often.
         """
-        scored = self._with_log_odds(rows, keep, [inf])
-        return scored.selectExpr(*keep, f"{probability('log_odds[0]')} AS prediction")
+        return self._predict(rows, keep, {"prediction": np.inf}, census)
 
     def score_in_stages(self, rows: DataFrame, keep: Sequence[str], trees: int) -> DataFrame:
         """Like ``score``, once for each ``n_trees`` from 1 to ``trees``, by that many first trees."""
-        scored = self._with_log_odds(rows, keep, range(1, trees + 1))
-        stages = scored.selectExpr(*keep, "posexplode(log_odds) AS (stage, total)")
-        return stages.selectExpr(*keep, "stage + 1 AS n_trees", f"{probability('total')} AS prediction")
+        limits = {f"after_{count}": count for count in range(1, trees + 1)}
+        stages = [{"n_trees": count, "prediction": column} for column, count in limits.items()]
+        return unpivot(self._predict(rows, keep, limits), keep, stages)
 
-    def _with_log_odds(self, rows: DataFrame, keep: Sequence[str], tree_limits: Sequence[float]) -> DataFrame:
-        vector = "features" if "features" in rows.columns else FEATURE_VECTOR
-        rows = rows.selectExpr(*dict.fromkeys([*keep, "machine"]), f"{vector} AS features")
+    def apply(self, rows: DataFrame, function: BatchFunction, schema: str, census: DataFrame | None) -> DataFrame:
+        """Call the function on every batch of rows, with a forest that holds their models."""
         shared = self._forest
 
-        @F.arrow_udf("array<double>")
-        def score_batch(machines: pa.Array, vectors: pa.Array) -> pa.Array:
-            return shared.value.log_odds(machines, vectors, tree_limits)
+        def with_broadcast_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield function(shared.value, shared.value.models_of(batch["machine"]), batch)
 
-        def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for forest, names, batch in forests_and_rows(batches):
-                log_odds = forest.log_odds(names, batch["features"], tree_limits)
-                yield batch.drop_columns(["features"]).append_column("log_odds", log_odds)
+        def with_shuffled_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for forest, names, batch in _forests_and_rows(batches):
+                yield function(forest, forest.models_of(names), batch)
 
         if shared is not None:
-            # Marking the function nondeterministic keeps Catalyst from running it again in later filters.
-            return rows.withColumn("log_odds", score_batch.asNondeterministic()("machine", "features"))
-        together = beside_models(rows, self.models)
-        result = together.drop("features", "nodes", "_salt").selectExpr("*", "cast(NULL AS array<double>) AS log_odds")
-        return together.mapInArrow(score_partition, result.schema)
+            return rows.mapInArrow(with_broadcast_models, schema)
+        return _beside_models(rows, self.models, census).mapInArrow(with_shuffled_models, schema)
+
+    def _predict(
+        self, rows: DataFrame, keep: Sequence[str], tree_limits: dict[str, float], census: DataFrame | None = None
+    ) -> DataFrame:
+        """Add one probability per limit, from the trees that are numbered below it."""
+
+        def predict(forest: Forest, models: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
+            owners, leaves = forest.leaves(models, feature_matrix(batch))
+            values, trees = forest.leaf[leaves], forest.tree[leaves]
+            log_odds = [np.bincount(owners, values * (trees < limit), len(batch)) for limit in tree_limits.values()]
+            with np.errstate(over="ignore"):
+                chances = np.where(models < len(forest.index), 1 / (1 + np.exp(-np.array(log_odds))), np.nan)
+            return with_matrix(batch.select(list(keep)), list(tree_limits), chances)
+
+        schema = schema_of(rows, keep, **dict.fromkeys(tree_limits, "double"))
+        needed = dict.fromkeys([*keep, "machine", *feature_columns(rows.columns)])
+        return self.apply(rows.selectExpr(*needed), predict, schema, census)
+
+
+def _beside_models(rows: DataFrame, models: DataFrame, census: DataFrame | None) -> DataFrame:
+    """Shuffle rows and models together so that each model directly precedes its machine's rows.
+
+    A hot machine's rows are dealt out over many tasks, each of which gets a copy of its model.
+    """
+    together = union_all(salt_hot_keys(rows, models, "machine", census))
+    return together.repartition("machine", "_salt").sortWithinPartitions("machine", "_salt", F.isnull("nodes"))
+
+
+def _forests_and_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Forest, pa.Array, pa.RecordBatch]]:
+    """Read a partition of ``_beside_models`` batch by batch as (forest, model name of each row, rows).
+
+    Only the last machine's model can be needed again, so nothing else is kept between batches.
+    """
+    held, forest = [], None
+    for batch in batches:
+        text = batch["machine"].type
+        names = pc.binary_join_element_wise(batch["machine"], batch["_salt"].cast(text), pa.scalar("/", text))
+        is_row = batch["nodes"].is_null()
+        if forest is None or is_row.false_count:
+            arrived = pa.table({"machine": names, "nodes": batch["nodes"]}).filter(pc.invert(is_row))
+            models = pa.concat_tables([*held, arrived])
+            held, forest = [models.filter(pc.equal(models["machine"], names[-1]))], Forest(models)
+        yield forest, names.filter(is_row), batch.drop_columns(["nodes", "_salt"]).filter(is_row)

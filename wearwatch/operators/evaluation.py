@@ -15,19 +15,14 @@ ERROR_RATE = ratio("fp + fn", "tp + fp + fn + tn")
 
 # The label and the predicted class of each cell of the confusion matrix.
 _CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+CELL_COUNTS = {
+    cell: f"count_if(label = {label} AND {PREDICTED} = {predicted})" for cell, (label, predicted) in _CELLS.items()
+}
 _LEAST_PROBABILITY = 1e-15
 
 
-def cell_counts(condition: str = "true") -> dict[str, str]:
-    """Aggregates that count the four cells among the rows that meet a condition."""
-    return {
-        cell: f"count_if({condition} AND label = {label} AND {PREDICTED} = {predicted})"
-        for cell, (label, predicted) in _CELLS.items()
-    }
-
-
 def confusion_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return aggregate(scored, keys, cell_counts())
+    return aggregate(scored, keys, CELL_COUNTS)
 
 
 def confusion_cells(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,16 +1,16 @@
 """Order, repeats and health of the decoded feed. Records are grouped by machine, not by key."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.numbers import finite, round_half_away
 from wearwatch.functions.times import SECOND, micros_between
 from wearwatch.operators.frames import aggregate, first_per_group, unpivot, with_columns
-from wearwatch.operators.rolling import with_array_statistics
 from wearwatch.operators.skew import Lookup
 from wearwatch.operators.timeline import Timeline, before
-from wearwatch.schema import MACHINE_NAME, RECORD_FIELDS, SENSORS, STATISTICS, WARM_UP
+from wearwatch.schema import MACHINE_NAME, RECORD_FIELDS, SENSORS, WARM_UP, WINDOWS
 
 # A machine that is silent for longer than this has paused.
 PAUSE = 200 * SECOND
@@ -44,16 +44,12 @@ def recent_records(records: DataFrame, count: int = WARM_UP) -> DataFrame:
 
 def machine_status(records: DataFrame, places: int = 2) -> DataFrame:
     """Each warmed-up machine's newest reading with its current statistics, rounded for display."""
-    newest_first = f"sort_array(collect_list(struct(recency, instant, tick, {', '.join(SENSORS)})))"
-    recent = aggregate(recent_records(records), ["machine"], {"recent": newest_first})
+    status = {name: f"min_by({name}, recency)" for name in ("instant", "tick", *SENSORS)}
+    for length, kind, sensor in product(WINDOWS, ("mean", "std"), SENSORS):
+        status[f"{sensor}_{kind}{length}"] = round_half_away(f"{kind}(if(recency <= {length}, {sensor}, NULL))", places)
     instants = aggregate(records, ["machine"], {"n_instants": "count(DISTINCT instant_ms)"})
-    warm = instants.where(f"n_instants >= {WARM_UP}").join(recent, "machine")
-    return with_array_statistics(warm, "recent").selectExpr(
-        "machine",
-        "n_instants",
-        *(f"recent[0].{name} AS {name}" for name in ("instant", "tick", *SENSORS)),
-        *(f"{round_half_away(name, places)} AS {name}" for name in STATISTICS),
-    )
+    warm = instants.where(f"n_instants >= {WARM_UP}")
+    return warm.join(aggregate(recent_records(records), ["machine"], status), "machine")
 
 
 def feed_health(records: DataFrame) -> DataFrame:

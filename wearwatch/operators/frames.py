@@ -31,9 +31,10 @@ def aggregate(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str])
     return rows.groupBy(*keys).agg(*(F.expr(f"{expression} AS {name}") for name, expression in columns.items()))
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Append tables by column name; a column that one of them lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+def union_all(tables: Iterable[DataFrame | None]) -> DataFrame:
+    """Append tables by column name, skipping None. A column that one of them lacks is null there."""
+    present = (table for table in tables if table is not None)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
 
 
 def unpivot(rows: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str, str]]) -> DataFrame:

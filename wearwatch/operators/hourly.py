@@ -1,142 +1,117 @@
 """Sensor statistics over the last 12, 24 and 36 hours, at any sampling rate.
 
-Spark re-reads a sliding frame for every row. That is cheap for a machine that reads about once an
-hour and quadratic for one that reads many times a second, so dense machines take another way. Time
-is cut into periods of 12 hours, and a frame is pooled from the start of its own period, the end of
-an earlier period and the whole periods between them. These parts are running values of a timeline,
-so the work is linear and spread over many tasks.
+Spark re-reads a sliding frame for every row, which is quadratic for a machine that reads many times
+a second. Here Spark only groups and orders the readings, and tasks pool each frame from a few runs.
+
+A hot machine cannot be cut into stretches of time, since each would need the 36 hours before it. It
+is cut by the time within a 12-hour period instead: one piece might hold its readings from 3:00 to
+3:10 and from 15:00 to 15:10 of every day. Every frame then begins and ends inside its own piece, and
+the rest of each period joins the piece as two summary rows. No reading is copied.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wearwatch.functions.arrays import group_numbers, to_matrix, whole_groups, with_matrix
 from wearwatch.functions.numbers import finite
-from wearwatch.functions.statistics import RUN_LENGTH
+from wearwatch.functions.statistics import pool_moments
 from wearwatch.functions.times import HOUR, epoch_micros, floor_div, from_epoch_micros
-from wearwatch.operators.frames import aggregate, unpivot, with_columns
-from wearwatch.operators.skew import Lookup
-from wearwatch.operators.timeline import Timeline, before, through
+from wearwatch.operators.frames import aggregate, schema_of, union_all, with_columns
+from wearwatch.operators.skew import split_by_heat
+from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import SENSORS, STATISTICS, WINDOWS
 from wearwatch.session import group_rows
-from wearwatch.sources.scratch import materialize
 
-_PERIOD = RUN_LENGTH * HOUR
-_PERIODS_BACK = {length: length // RUN_LENGTH for length in WINDOWS}
-_RESULT = (
-    "machineid",
-    f"{from_epoch_micros('time')} AS datetime",
-    *(f"readings{length}" for length in WINDOWS),
-    *STATISTICS,
-)
+_PERIOD = min(WINDOWS) * HOUR
+_LONGEST_FRAME = max(WINDOWS) * HOUR
+_FRAME_SIZES = tuple(f"readings{length}" for length in WINDOWS)
+_PIECE = ("machineid", "piece")
 
+# A summary holds each sensor's count, mean and squared deviations. A reading only has the means, its values.
+_MOMENTS = (*(f"{sensor}_n" for sensor in SENSORS), *SENSORS, *(f"{sensor}_squares" for sensor in SENSORS))
+_BEFORE, _READING, _AFTER = -1, 0, 1
 
-def statistics_by_hours(telemetry: DataFrame, dense_readings: int = 48) -> DataFrame:
-    """One row per machine and time, with the size and statistics of its three frames.
 
-    A machine is dense if it has more than ``dense_readings`` in any period, or is a hot key.
-    """
+def statistics_by_hours(telemetry: DataFrame) -> DataFrame:
+    """One row per machine and time, with the size and the statistics of its three frames."""
     readings = telemetry.where("machineid IS NOT NULL AND datetime IS NOT NULL").selectExpr(
-        "machineid",
-        f"{epoch_micros('datetime')} AS time",
-        f"{floor_div(epoch_micros('datetime'), _PERIOD)} AS period",
-        *(f"{finite(sensor)} AS {sensor}" for sensor in SENSORS),
-    )
-    is_dense = f"max(count) > {dense_readings} OR sum(count) > {group_rows(telemetry.sparkSession)}"
-    machines = aggregate(readings.groupBy("machineid", "period").count(), ["machineid"], {"dense": is_dense})
-    dense = Lookup(machines.where("dense").drop("dense"), ["machineid"])
-    result = _by_sliding_frames(dense.join(readings, "left_anti"))
-    return result.unionByName(_by_pooled_parts(dense.join(readings, "left_semi"))) if dense.size else result
-
-
-def _by_sliding_frames(readings: DataFrame) -> DataFrame:
-    window = "PARTITION BY machineid ORDER BY time"
-    columns = {"repeated": f"time <=> lag(time) OVER ({window})"}
-    for length in WINDOWS:
-        frame = f"OVER ({window} RANGE {length * HOUR - 1} PRECEDING)"
-        columns[f"readings{length}"] = f"count(1) {frame}"
-        for sensor in SENSORS:
-            columns[f"{sensor}_mean{length}"] = f"avg({sensor}) {frame}"
-            columns[f"{sensor}_std{length}"] = f"stddev_samp({sensor}) {frame}"
-    return with_columns(readings, columns).where("NOT repeated").selectExpr(*_RESULT)
-
-
-def _by_pooled_parts(readings: DataFrame) -> DataFrame:
-    frames = _gather_parts(materialize(_period_parts(readings)))
-    counts, shifts, statistics = {}, {}, {}
-    for length, back in _PERIODS_BACK.items():
-        parts = ["part", *(f"whole{earlier}" for earlier in range(1, back)), f"end{back}"]
-        counts[f"readings{length}"] = _total(parts, "{0}.readings")
-        for sensor in SENSORS:
-            n, base, shift = (f"{sensor}_{name}{length}" for name in ("n", "base", "shift"))
-            distance = f"({{0}}.{sensor}_mean - {base})"
-            counts[n] = _total(parts, f"{{0}}.{sensor}_n")
-            counts[base] = f"coalesce({', '.join(f'{part}.{sensor}_mean' for part in parts)})"
-            shifts[shift] = f"try_divide({_total(parts, f'{{0}}.{sensor}_n * {distance}')}, {n})"
-            squares = _total(parts, f"{{0}}.{sensor}_squares + {{0}}.{sensor}_n * pow({distance} - {shift}, 2)")
-            statistics[f"{sensor}_mean{length}"] = f"{base} + {shift}"
-            statistics[f"{sensor}_std{length}"] = f"if({n} > 1, sqrt(try_divide({squares}, {n} - 1)), NULL)"
-    for columns in (counts, shifts, statistics):
-        frames = with_columns(frames, columns)
-    return frames.selectExpr(*_RESULT)
-
-
-def _total(parts: list[str], term: str) -> str:
-    return " + ".join(f"coalesce({term.format(part)}, 0)" for part in parts)
-
-
-def _period_parts(readings: DataFrame) -> DataFrame:
-    """For each machine and time, summarise its period up to (direction 1) and from (-1) that time.
-
-    Sums are taken of distances from the part's first value, which keeps them precise and makes
-    them exactly zero for equal values.
-    """
-    moments = {"readings": "count(1)"}
-    bases, sums, fields = {}, {"readings": through("sum", "readings")}, ["readings"]
-    for sensor in SENSORS:
-        n, mean, squares, base, shift = (f"{sensor}_{name}" for name in ("n", "mean", "squares", "base", "shift"))
-        moments[n] = f"count({sensor})"
-        moments[mean] = f"if(min({sensor}) = max({sensor}), min({sensor}), avg({sensor}))"
-        moments[squares] = f"var_pop({sensor}) * count({sensor})"
-        bases[base] = through("first", mean)
-        sums[n] = through("sum", n)
-        sums[shift] = through("sum", f"{n} * ({mean} - {base})")
-        sums[squares] = through("sum", f"{squares} + {n} * pow({mean} - {base}, 2)")
-        fields += [
-            n,
-            f"{base} + try_divide({shift}, {n}) AS {mean}",
-            f"greatest({squares} - try_divide({shift} * {shift}, {n}), 0D) AS {squares}",
-        ]
-    points = aggregate(readings, ["machineid", "period", "time"], moments)
-    both_ways = unpivot(points, ["*"], [{"direction": f"{sign}", "step": f"{sign} * time"} for sign in (1, -1)])
-    keys = ["machineid", "period", "direction"]
-    line = Timeline.of(both_ways, keys, ["step"], census=with_columns(readings, {"direction": "1"}))
-    return line.scan(bases).scan(sums).rows.selectExpr(
-        *keys, "time", "position = length AS complete", f"struct({', '.join(fields)}) AS part"
+        "machineid", f"{epoch_micros('datetime')} AS time", *(f"{finite(sensor)} AS {sensor}" for sensor in SENSORS)
     )
+    ordinary, hot = split_by_heat(readings, ["machineid"])
+    parts = [] if ordinary is None else [with_columns(ordinary, {"piece": "0L", "role": f"{_READING}"})]
+    if hot is not None:
+        pieces = _cut_into_pieces(hot)
+        parts += [with_columns(pieces, {"role": f"{_READING}"}), _rest_of_periods(pieces)]
 
+    rows = union_all(parts).repartition(*_PIECE).sortWithinPartitions(*_PIECE, "time", "role")
+    added = dict.fromkeys(_FRAME_SIZES, "bigint") | dict.fromkeys(STATISTICS, "double")
+    frames = rows.mapInArrow(_pool_frames, schema_of(rows, ["machineid", "time"], **added))
+    return frames.selectExpr("machineid", f"{from_epoch_micros('time')} AS datetime", *added)
 
-def _gather_parts(parts: DataFrame) -> DataFrame:
-    """Give each start of a period the earlier whole periods and period ends that its frames hold.
-
-    Ends are moved forward by whole periods. Walking a period backwards in time, a row then meets
-    exactly the ends that begin later than its own time minus the frame's length.
-    """
-    furthest = max(_PERIODS_BACK.values())
-    names = [f"end{back}" for back in _PERIODS_BACK.values()] + [f"whole{back}" for back in range(1, furthest)]
-
-    def move(role: str, back: int, step: str, wanted: str) -> dict[str, str]:
-        return {"role": f"'{role}'", "target": f"period + {back}", "step": step, "wanted": wanted}
-
-    moves = [
-        move("asking", 0, "-time", "direction = 1"),
-        *(move(f"end{back}", back, f"-time - {back * _PERIOD}", "direction = -1") for back in _PERIODS_BACK.values()),
-        *(
-            move(f"whole{back}", back, f"-(period + {back + 1}) * {_PERIOD}", "direction = 1 AND complete")
-            for back in range(1, furthest)
-        ),
-    ]
-    moved = with_columns(
-        unpivot(parts, ["machineid", "time", "part"], moves).where("wanted"), {"offered": "role != 'asking'"}
-    )
-    line = Timeline.of(moved, ["machineid", "target"], ["step", "offered"])
-    gathered = line.scan({name: before("last", f"if(role = '{name}', part, NULL)") for name in names})
-    return gathered.rows.where("NOT offered")
+
+def _cut_into_pieces(readings: DataFrame) -> DataFrame:
+    phased = with_columns(readings, {"phase": f"pmod(time, {_PERIOD})"})
+    piece_rows = f"greatest(ceil(sqrt(length)), {group_rows(readings.sparkSession) // 50})"
+    numbered = Timeline.of(phased, ["machineid"], ["phase", "time"]).rows
+    return numbered.selectExpr("machineid", "time", *SENSORS, f"position div {piece_rows} AS piece")
+
+
+def _rest_of_periods(pieces: DataFrame) -> DataFrame:
+    """For each piece and each period that its frames reach, the summaries of the earlier and the later pieces."""
+    summary = {"start": "min(time)", "end": "max(time)", "readings": "count(1)"}
+    for sensor in SENSORS:
+        summary[f"{sensor}_n"] = f"double(count({sensor}))"
+        summary[sensor] = f"if(min({sensor}) = max({sensor}), min({sensor}), avg({sensor}))"
+        summary[f"{sensor}_squares"] = f"var_pop({sensor}) * count({sensor})"
+    slices = aggregate(with_columns(pieces, {"own_period": floor_div("time", _PERIOD)}), [*_PIECE, "own_period"], summary)
+    reaching = with_columns(slices, {"period": f"explode(sequence(own_period - {_LONGEST_FRAME // _PERIOD}, own_period))"})
+    schema = schema_of(slices, [*_PIECE, "readings"], time="bigint", role="int", **dict.fromkeys(_MOMENTS, "double"))
+    return reaching.groupBy("machineid", "period").applyInArrow(_summarise_other_pieces, schema)
+
+
+def _summarise_other_pieces(group: pa.Table) -> pa.Table:
+    asking = np.unique(group["piece"].to_numpy())
+    slices = group.filter(group["own_period"].to_numpy() == group["period"].to_numpy()).sort_by("piece")
+    earlier, later = (np.searchsorted(slices["piece"].to_numpy(), asking, side) for side in ("left", "right"))
+    starts, stops = np.concatenate([0 * earlier, later]), np.concatenate([earlier, 0 * later + len(slices)])
+    filled = np.flatnonzero(starts < stops)
+    starts, stops, is_before = starts[filled], stops[filled], filled < len(asking)
+    readings, moments = _pool(slices, starts, stops)
+    summaries = {
+        "machineid": np.full(len(filled), group["machineid"][0].as_py()),
+        "piece": np.tile(asking, 2)[filled],
+        "readings": readings,
+        "time": np.where(is_before, slices["end"].to_numpy()[stops - 1], slices["start"].to_numpy()[starts]),
+        "role": np.where(is_before, _BEFORE, _AFTER).astype(np.int32),
+    }
+    return pa.table(with_matrix(pa.record_batch(summaries), _MOMENTS, np.hstack(moments).T))
+
+
+def _pool(rows: pa.RecordBatch | pa.Table, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of readings and the pooled moments in ranges of rows, which are readings or summaries."""
+    values = to_matrix(rows, SENSORS)
+    weights, moments = np.ones(len(rows), np.int64), np.stack([~np.isnan(values), values, np.zeros_like(values)])
+    if "readings" in rows.column_names:
+        given = to_matrix(rows, _MOMENTS).reshape(moments.shape)
+        weights, moments = rows["readings"].fill_null(1).to_numpy(), np.where(np.isnan(given), moments, given)
+    before = np.concatenate([[0], np.cumsum(weights)])
+    return before[stops] - before[starts], pool_moments(np.nan_to_num(moments.transpose(0, 2, 1).copy()), starts, stops)
+
+
+def _pool_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The frames of the last reading at each time. All pieces of a batch share a clock that jumps between them."""
+    for batch in whole_groups(batches, _PIECE):
+        steps = np.minimum(np.diff(batch["time"].to_numpy()), _LONGEST_FRAME)
+        steps = np.append(np.where(np.diff(group_numbers(batch, _PIECE)), _LONGEST_FRAME, steps), _LONGEST_FRAME)
+        clock = np.cumsum(steps) - steps
+        ends = np.flatnonzero((steps > 0) & (batch["role"].to_numpy() == _READING))
+        starts = np.concatenate([np.searchsorted(clock, clock[ends] - length * HOUR, "right") for length in WINDOWS])
+        readings, (count, mean, squares) = _pool(batch, starts, np.tile(ends + 1, len(WINDOWS)))
+
+        deviation = np.where(count > 1, np.sqrt(squares / np.maximum(count - 1, 1)), np.nan)
+        statistics = np.hstack(np.split(np.hstack([np.where(count > 0, mean, np.nan), deviation]), len(WINDOWS)))
+        frames = with_matrix(batch.select(["machineid", "time"]).take(ends), _FRAME_SIZES, np.split(readings, len(WINDOWS)))
+        yield with_matrix(frames, STATISTICS, statistics.T)

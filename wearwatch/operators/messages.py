@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from wearwatch.functions import record_json
-from wearwatch.functions.flags import unpack_flags
+from wearwatch.functions.flags import pack_flags, unpack_flags
 from wearwatch.functions.numbers import is_finite
 from wearwatch.functions.times import period_number
 from wearwatch.operators.frames import evaluate_once, with_columns
-from wearwatch.schema import MACHINE_NAME, RECORD_FLAGS, RECORD_SENSORS
+from wearwatch.schema import MACHINE_NAME, RECORD_FLAGS, RECORD_SENSORS, SENSORS
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -46,6 +46,12 @@ def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     return valid_records(parse_messages(messages), strict)
 
 
+def compact_records(records: DataFrame) -> DataFrame:
+    """Records reduced to what features and scoring need, with their flags packed."""
+    kept = ("machine", "msg_offset", "received_at", "instant", "instant_ms", "tick", *SENSORS, "prediction")
+    return records.selectExpr(*kept, f"{pack_flags({flag: flag for flag in RECORD_FLAGS})} AS flags")
+
+
 def encode_records(records: DataFrame) -> DataFrame:
     """Set ``msg_key`` to each record's machine and ``msg_value`` to its JSON text."""
     return with_columns(records, {"msg_key": "machine", "msg_value": record_json.record_text()})

@@ -9,14 +9,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wearwatch.functions.arrays import pack_vectors, to_matrix, with_matrix
 from wearwatch.functions.numbers import finite
 from wearwatch.functions.statistics import trailing_statistics
 from wearwatch.operators.frames import schema_of
 from wearwatch.operators.timeline import Timeline
-from wearwatch.schema import COUNTERS, FEATURES, SENSORS, STATISTICS, WARM_UP, WINDOWS
+from wearwatch.schema import COUNTERS, SENSORS, STATISTICS, WARM_UP, WINDOWS
 
 _REACH = WARM_UP - 1
 _WINDOW_OF_STATISTIC = np.repeat(WINDOWS, len(STATISTICS) // len(WINDOWS))
@@ -48,16 +47,6 @@ def rolling_vectors(line: Timeline, keep: Sequence[str], where: str = "true") ->
     return rows.mapInArrow(as_vectors, schema_of(rows, keep, features="binary"))
 
 
-def packed_features(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of rows that already have the 36 feature columns, and those packed for a model."""
-
-    @F.arrow_udf("binary")
-    def pack(vectors: pa.Array) -> pa.Array:
-        return pack_vectors(vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES)))
-
-    return rows.select(*keep, pack(F.expr(f"array({', '.join(FEATURES)})")).alias("features"))
-
-
 def _readings(line: Timeline, columns: Sequence[str], where: str) -> DataFrame:
     cleaned = line.with_columns({"_position": line.position} | {sensor: finite(sensor) for sensor in SENSORS})
     return cleaned.in_order(_REACH, list(dict.fromkeys([*columns, *SENSORS, "_position"])), where)

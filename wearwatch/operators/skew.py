@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Finding hot keys, and joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 from math import ceil
@@ -29,6 +29,7 @@ def split_by_heat(
     """The rows whose non-null keys are known to fit one task, and all others; None stands for no rows.
 
     Keys are counted in ``census``, which may be any cheaper table with at least as many rows per key.
+    If there are too many hot keys to name, every key is treated as hot.
     """
     hot = hot_keys(rows if census is None else census, keys)
     if not hot:
@@ -40,23 +41,22 @@ def split_by_heat(
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], census: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, census: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides of a join.
 
     The rows of a hot key are dealt out over several salts by the task that read them, which also
     separates identical rows, and the key's lookup rows are repeated for each of those salts.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
     limit = group_rows(rows.sparkSession)
-    hot = hot_keys((rows if census is None else census).selectExpr(f"{key_hash} AS _hash"), ["_hash"])
+    hot = hot_keys((rows if census is None else census).selectExpr(f"xxhash64({key}) AS _hash"), ["_hash"])
     if not hot:
         return with_columns(rows, {"_salt": "0"}), with_columns(lookup, {"_salt": "0"})
     listed = ", ".join(f"({hashed}L, {min(ceil(size / limit), MAX_SALTS)})" for hashed, size in hot)
     salts = rows.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS salts(_hash, _salts)")
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        sized = side.join(F.broadcast(salts), F.expr(f"{key_hash} = _hash"), "left")
+        sized = side.join(F.broadcast(salts), F.expr(f"xxhash64({key}) = _hash"), "left")
         return with_columns(sized, {"_salt": salt}).drop("_hash", "_salts")
 
     return (
@@ -85,4 +85,4 @@ class Lookup:
 
 def key_set(rows: DataFrame, key: str) -> Lookup:
     """The distinct non-null values of a column, for semi and anti joins."""
-    return Lookup(rows.select(key).dropna().distinct(), [key])
+    return Lookup(rows.select(key).where(f"{key} IS NOT NULL").distinct(), [key])

@@ -173,7 +173,7 @@ class Timeline:
         )
 
     def _together(self) -> DataFrame:
-        return union_all(part for part in (self.whole, self.blocked) if part is not None)
+        return union_all([self.whole, self.blocked])
 
     @property
     def _by_key(self) -> str:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.models.folder import load_models
 from wearwatch.operators import counters, exploration
-from wearwatch.operators.features import FEATURE_VECTOR, feature_rows, training_rows, with_labels
+from wearwatch.operators.features import training_rows, with_labels
 from wearwatch.operators.history_lines import accepted_lines, line_records, parse_lines, rejected_lines
 from wearwatch.operators.hourly import statistics_by_hours
 from wearwatch.operators.machine_log import machine_history
-from wearwatch.operators.rolling import with_rolling_statistics
+from wearwatch.operators.rolling import rolling_statistics
 from wearwatch.operators.split import with_stratified_split
 from wearwatch.operators.timeline import Timeline
-from wearwatch.schema import COUNTERS, FEATURES, STATISTICS, WARM_UP
+from wearwatch.schema import COUNTERS, FEATURES, WARM_UP
+from wearwatch.session import job
 from wearwatch.sources.history_files import read_history_lines
 from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import read_fleet, read_table, table_path
@@ -26,58 +27,69 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(machine_history(read_fleet(spark, data_dir)))
 
 
+@job
 def training_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the training table: 36 features and a look-ahead failure label per machine and tick from 36 on."""
     return save_table(_training_rows(spark, data_dir), output)
 
 
+@job
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each sensor's mean and deviation over each machine's last 12, 24 and 36 readings."""
-    return with_rolling_statistics(_history(spark, data_dir)).rows.select("machineid", "tick", "datetime", *STATISTICS)
+    return rolling_statistics(_history(spark, data_dir), ["machineid", "tick", "datetime"])
 
 
+@job
 def rolling_features_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute sensor statistics over 12, 24 and 36 hours, which suit outages and fast sampling."""
     return statistics_by_hours(read_table(spark, data_dir, "telemetry"))
 
 
+@job
 def time_since_prior_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count readings since each machine's previous service of each component and error of each kind."""
     counted = counters.with_prior_event_counters(_history(spark, data_dir, "machine_errors", "maint"))
     return counted.rows.select("machineid", "tick", *COUNTERS)
 
 
+@job
 def time_since_training_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the legacy event counters, quirks included, for models that were trained on them."""
     counted = counters.with_legacy_counters(_history(spark, data_dir, "machine_errors", "maint"))
     return counted.rows.select("machineid", "tick", *COUNTERS)
 
 
+@job
 def time_since_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute over stored history the event counters that the live job would produce."""
     counted = counters.with_serving_counters(_history(spark, data_dir, "machine_errors", "maint"))
     return counted.rows.where(f"tick >= {WARM_UP}").select("machineid", "tick", *COUNTERS)
 
 
+@job
 def counter_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per machine how far the event counters of training and of serving disagree."""
     return counters.counter_disagreement(_history(spark, data_dir, "machine_errors", "maint"))
 
 
+@job
 def failure_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every reading by whether a failure comes within 84 readings, overall and per component."""
     labels = ("any_failure", "label", "label1", "label2", "label3", "label4", "ticks_to_failure")
     return with_labels(_history(spark, data_dir, "failures")).rows.select("machineid", "tick", *labels)
 
 
+@job
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble each training row's features in model order and single precision, for outside tools."""
+    vector = ", ".join(f"float({feature})" for feature in FEATURES)
     missing = " + ".join(f"int({feature} IS NULL)" for feature in FEATURES)
     return _training_rows(spark, data_dir).selectExpr(
-        "machineid", "tick", f"{FEATURE_VECTOR} AS features", f"{missing} AS n_missing", "label"
+        "machineid", "tick", f"array({vector}) AS features", f"{missing} AS n_missing", "label"
     )
 
 
+@job
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the fleet's labelled rows 80/20 with exact shares per label, and write both parts together."""
     labelled = with_labels(_history(spark, data_dir, "failures")).rows.where(f"tick >= {WARM_UP}")
@@ -87,12 +99,14 @@ def stratified_split(spark: SparkSession, data_dir: str, output: str | None = No
     return train.unionByName(test)
 
 
+@job
 def training_readiness(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Show whether each listed machine has history to train on, and whether a model is deployed."""
     deployed = load_models(spark, models or table_path(data_dir, "model_files"))
     return exploration.readiness(read_table(spark, data_dir, "machines"), _history(spark, data_dir, "failures"), deployed)
 
 
+@job
 def feature_deciles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the deciles of every feature for healthy and soon-failing rows, to see which separate them."""
     return exploration.feature_deciles(_training_rows(spark, data_dir))
@@ -106,6 +120,7 @@ def _accepted_file_lines(spark: SparkSession, location: str, quarantine: str | N
     return accepted_lines(parsed)
 
 
+@job
 def history_file_records(
     spark: SparkSession, data_dir: str, files: str | None = None, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -117,6 +132,7 @@ def history_file_records(
     return line_records(_accepted_file_lines(spark, files or table_path(data_dir, "history_files"), quarantine, strict))
 
 
+@job
 def training_table_from_files(
     spark: SparkSession, data_dir: str, files: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -126,5 +142,4 @@ def training_table_from_files(
     """
     lines = read_history_lines(spark, files or table_path(data_dir, "history_files"))
     history = Timeline.of(materialize(accepted_lines(parse_lines(lines))), ["machine"], ["line_no"])
-    rows = feature_rows(with_labels(history), counters.with_legacy_counters)
-    return save_table(rows.select("machine", "position", *FEATURES, "label"), output)
+    return save_table(training_rows(history, counters.with_legacy_counters), output)

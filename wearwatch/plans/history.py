@@ -8,7 +8,7 @@ from wearwatch.functions.times import instant_text
 from wearwatch.operators import exploration, quality
 from wearwatch.operators.machine_log import as_log, flagged_readings, machine_history, multiplied_log
 from wearwatch.operators.messages import backfill_messages, history_records
-from wearwatch.session import run_together
+from wearwatch.session import job, run_together
 from wearwatch.sources.csv_files import read_history_export, read_raw_csv, write_history_export, write_raw_csv
 from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import Fleet, read_fleet, read_table
@@ -16,6 +16,7 @@ from wearwatch.sources.topics import open_topic
 from wearwatch.sources.versions import load_table, save_table
 
 
+@job
 def load_warehouse(spark: SparkSession, csv_dir: str, warehouse: str) -> DataFrame:
     """Store the five raw CSV sources as tables, and build the machine log from them if it is absent.
 
@@ -28,6 +29,7 @@ def load_warehouse(spark: SparkSession, csv_dir: str, warehouse: str) -> DataFra
     return save_table(multiplied_log(fleet), f"{warehouse}/machine_log") if log is None else log
 
 
+@job
 def machine_log_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Lay the raw tables out as CSV sources, load those into a warehouse, and return its machine log."""
     csv_dir = scratch_path(spark, "csv")
@@ -35,11 +37,13 @@ def machine_log_build(spark: SparkSession, data_dir: str, warehouse: str | None
     return load_warehouse(spark, csv_dir, warehouse or scratch_path(spark, "warehouse"))
 
 
+@job
 def machine_log_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every reading of a listed machine exactly once, however often its events are repeated."""
     return as_log(flagged_readings(read_fleet(spark, data_dir)))
 
 
+@job
 def machine_history_export(
     spark: SparkSession, data_dir: str, output: str | None = None, machines: list[int] | None = None
 ) -> DataFrame:
@@ -49,6 +53,7 @@ def machine_history_export(
     return read_history_export(spark, output)
 
 
+@job
 def history_backfill_messages(
     spark: SparkSession, data_dir: str, output: str | None = None, brokers: str | None = None
 ) -> DataFrame:
@@ -59,57 +64,68 @@ def history_backfill_messages(
     return messages.selectExpr("msg_key", "tick", f"{instant_text('instant')} AS instant_text", "msg_value")
 
 
+@job
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing keys, repeats, unlisted machines and bad values in each raw table."""
     return quality.source_quality(read_fleet(spark, data_dir))
 
 
+@job
 def unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the errors, services and failures that never reach the machine log, and why."""
     return quality.events_without_flag(read_fleet(spark, data_dir))
 
 
+@job
 def log_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the machine and time pairs that the warehouse's log repeats, and what multiplies them."""
     return quality.log_fanout(read_fleet(spark, data_dir))
 
 
+@job
 def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find outages of over an hour, across which row-counted features span more time than intended."""
     return quality.reading_gaps(read_table(spark, data_dir, "telemetry"))
 
 
+@job
 def daily_machine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the machine log up to days: sensor levels, extremes and flagged readings."""
     return exploration.daily_summary(flagged_readings(read_fleet(spark, data_dir)))
 
 
+@job
 def failure_rates_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare failures per day in use across makes and ages, to choose which machines need a model."""
     return exploration.failure_rates(read_fleet(spark, data_dir, "telemetry", "machines", "failures"))
 
 
+@job
 def errors_before_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each kind of error is followed by each component's failure within 84 hours."""
     return exploration.error_consequences(read_fleet(spark, data_dir, "machine_errors", "failures"))
 
 
+@job
 def sensor_profile_before_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the four sensors move during the 84 readings before each component's failures."""
     fleet = read_fleet(spark, data_dir, "telemetry", "machines", "failures")
     return exploration.failure_approach(machine_history(fleet))
 
 
+@job
 def component_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every serviced component until it fails or is serviced again."""
     return exploration.service_lifetimes(read_fleet(spark, data_dir, "maint", "failures"))
 
 
+@job
 def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each machine's normal operating range per sensor."""
     return exploration.operating_ranges(read_table(spark, data_dir, "telemetry"))
 
 
+@job
 def active_machines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many machines reported on each day and in the week ending on it."""
     return exploration.active_machines(read_table(spark, data_dir, "telemetry"))

@@ -4,21 +4,20 @@ A replay feeds the table sensor_messages to the job in ``batches`` micro-batches
 and returns what the job wrote. The number of batches never changes the result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.functions.times import SECOND
-from wearwatch.models.folder import load_models, publish_models
+from wearwatch.models.folder import ModelFolder, load_models
 from wearwatch.models.scoring import Scorer
 from wearwatch.operators.frames import union_all, with_columns
-from wearwatch.operators.history_lines import accepted_lines, line_records, parse_lines
 from wearwatch.operators.machine_log import as_log
-from wearwatch.operators.messages import backfill_messages, decode_messages
+from wearwatch.operators.messages import decode_messages
 from wearwatch.operators.windows import WINDOW_COLUMNS
 from wearwatch.schema import FEATURES, MESSAGE_SCHEMA, RECORD_FIELDS
-from wearwatch.sources.history_files import read_history_lines
+from wearwatch.session import job, run_together
 from wearwatch.sources.scratch import scratch_path
 from wearwatch.sources.tables import read_fleet, read_parquet, read_table, stream_table, table_path
 from wearwatch.sources.topics import FolderTopic, open_topic
@@ -35,11 +34,12 @@ from wearwatch.streaming.job import DEFAULT_INTERVAL, LiveJob, Sink, Step
 from wearwatch.streaming.replay import AT_ONCE, Replay, even_cuts, middle_cut
 from wearwatch.streaming.scoring import (
     Alerts,
+    Preview,
     Scoring,
     ScoringWithUpdates,
     alert_sink,
-    console_sink,
     decode_alerts,
+    print_preview,
     record_sink,
 )
 
@@ -54,6 +54,7 @@ _FEATURE_STEPS: dict[str, Callable[[int], Step]] = {
 }
 
 
+@job
 def serve(
     spark: SparkSession,
     checkpoint: str = "checkpoint",
@@ -75,30 +76,28 @@ def serve(
 
     ``input`` and ``output`` are Kafka topics if ``brokers`` are given, else folders. ``features`` is
     fresh (every fresh record), late (stale records enter later statistics), expiring (idle machines
-    start afresh) or windowed (the newest record of each sliding window). ``follow_models`` picks up
-    new model releases, ``alerts`` publishes only threshold crossings, ``console`` prints predictions
-    instead of publishing them, and ``drain`` stops once the backlog is done.
+    start afresh) or windowed (the newest record of each sliding window). Invalid messages go to the
+    ``quarantine`` folder, or with ``strict`` stop the job. ``follow_models`` picks up new model
+    releases, ``alerts`` publishes only threshold crossings, ``console`` prints the first predictions
+    of each batch instead of publishing them, and ``drain`` stops once the backlog is done.
     """
     if features not in _FEATURE_STEPS:
         raise ValueError(f"features must be one of {', '.join(_FEATURE_STEPS)}")
     if alerts and console:
         raise ValueError("alerts are published, not printed: choose alerts or console")
     step = _FEATURE_STEPS[features](clock_lag_seconds * SECOND)
-    step = ScoringWithUpdates(spark, models, step) if follow_models else Scoring(Scorer(load_models(spark, models)), step)
-    target = open_topic(output, brokers)
-    if alerts:
-        step, sink = Alerts(step), alert_sink(target)
+    if follow_models:
+        step = ScoringWithUpdates(ModelFolder(spark, models), step)
     else:
-        sink = console_sink() if console else record_sink(target)
-    job = LiveJob(spark, open_topic(input, brokers), checkpoint, step, sink, quarantine, strict)
-    return job.start(None if drain else interval)
-
-
-def publish_history_files(spark: SparkSession, files: str, output: str, brokers: str | None = None) -> DataFrame:
-    """Send the lines of per-machine CSV files to a topic as sensor messages, in file order."""
-    messages = backfill_messages(line_records(accepted_lines(parse_lines(read_history_lines(spark, files)))), "line_no")
-    open_topic(output, brokers).write(messages)
-    return messages.select("msg_offset", "msg_key", "msg_value")
+        step = Scoring(Scorer(load_models(spark, models)), step)
+    if console:
+        step, sink = Preview(step), print_preview
+    elif alerts:
+        step, sink = Alerts(step), alert_sink(open_topic(output, brokers))
+    else:
+        sink = record_sink(open_topic(output, brokers))
+    live_job = LiveJob(spark, open_topic(input, brokers), checkpoint, step, sink, quarantine, strict)
+    return live_job.start(None if drain else interval)
 
 
 def _replay(spark: SparkSession, data_dir: str, batches: int) -> Replay:
@@ -106,70 +105,82 @@ def _replay(spark: SparkSession, data_dir: str, batches: int) -> Replay:
     return Replay(messages, "msg_offset", even_cuts(messages, "msg_offset", batches))
 
 
-def _deployed(spark: SparkSession, data_dir: str, models: str | None) -> Scorer:
-    return Scorer(load_models(spark, models or table_path(data_dir, "model_files")))
+def _replay_and_scorer(spark: SparkSession, data_dir: str, models: str | None, batches: int) -> list:
+    deployed = load_models(spark, models or table_path(data_dir, "model_files"))
+    return run_together(spark, lambda: _replay(spark, data_dir, batches), lambda: Scorer(deployed))
 
 
-def _run(spark: SparkSession, replay: Replay, step: Step, sink: Sink, final_step: Step | None = None) -> None:
-    job = LiveJob(spark, replay.topic, scratch_path(spark, "checkpoint"), step, sink)
-    replay.feed(job.start(AT_ONCE))
+def _run(replay: Replay, step: Step, sink: Sink, final_step: Step | None = None) -> None:
+    live_job = LiveJob(replay.spark, replay.topic, scratch_path(replay.spark, "checkpoint"), step, sink)
+    replay.feed(live_job.start(AT_ONCE))
     if final_step:
-        job.close(final_step)
+        live_job.close(final_step)
 
 
-def _results(spark: SparkSession, replay: Replay, step: Step, columns: tuple, final_step: Step | None = None) -> DataFrame:
-    output = Versions(spark, scratch_path(spark, "results"))
-    _run(spark, replay, step, lambda rows, number: output.append_once(number, rows.select(*columns)), final_step)
+def _results(replay: Replay, step: Step, columns: Sequence[str], final_step: Step | None = None) -> DataFrame:
+    output = Versions(replay.spark, scratch_path(replay.spark, "results"))
+    _run(replay, step, lambda rows, number: output.append_once(number, rows.selectExpr(*columns)), final_step)
     return output.read_all()
 
 
+@job
 def stream_features(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Compute the 36 live features of every fresh record, from a machine's 36th on."""
-    return _results(spark, _replay(spark, data_dir, batches), fresh_features, _FEATURE_COLUMNS)
+    return _results(_replay(spark, data_dir, batches), fresh_features, _FEATURE_COLUMNS)
 
 
+@job
 def stream_late_features(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Compute live features in which late and repeated records emit nothing but enter later statistics."""
-    return _results(spark, _replay(spark, data_dir, batches), late_tolerant_features, _FEATURE_COLUMNS)
+    return _results(_replay(spark, data_dir, batches), late_tolerant_features, _FEATURE_COLUMNS)
 
 
+@job
 def stream_state_expiry(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Compute live features that forget a machine after 200 idle seconds, so that it warms up afresh."""
     replay = _replay(spark, data_dir, batches)
-    return _results(spark, replay, ExpiringFeatures(clock_lag=replay.clock_lag()), (*_FEATURE_COLUMNS, "spell_offset"))
+    return _results(replay, ExpiringFeatures(clock_lag=replay.clock_lag()), (*_FEATURE_COLUMNS, "spell_offset"))
 
 
+@job
 def stream_window_features(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Compute sensor statistics over a 200-second window of arrivals that slides every 4 seconds."""
     replay = _replay(spark, data_dir, batches)
     windows = WindowFeatures(clock_lag=replay.clock_lag())
-    return _results(spark, replay, windows, WINDOW_COLUMNS, windows.final())
+    return _results(replay, windows, WINDOW_COLUMNS, windows.final())
 
 
-def stream_watermark_windows(spark: SparkSession, data_dir: str, delay_seconds: int = 30, batches: int = 2) -> DataFrame:
+@job
+def stream_watermark_windows(
+    spark: SparkSession, data_dir: str, delay_seconds: int = 30, batches: int = 2
+) -> DataFrame:
     """Compute event-time sliding windows that close after an allowed delay and drop later records."""
     replay = _replay(spark, data_dir, batches)
     windows = WindowFeatures(allowed_delay=delay_seconds * SECOND, clock_lag=replay.clock_lag())
-    return _results(spark, replay, windows, WINDOW_COLUMNS, windows.final())
+    return _results(replay, windows, WINDOW_COLUMNS, windows.final())
 
 
+@job
 def stream_score_messages(spark: SparkSession, data_dir: str, models: str | None = None, batches: int = 2) -> DataFrame:
     """Score every fresh record with its machine's model, and return the published messages decoded."""
+    replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
     output = FolderTopic(scratch_path(spark, "predictions"))
-    _run(spark, _replay(spark, data_dir, batches), Scoring(_deployed(spark, data_dir, models)), record_sink(output))
+    _run(replay, Scoring(scorer), record_sink(output))
     return decode_messages(output.read(spark)).select("msg_key", *RECORD_FIELDS, "prediction")
 
 
+@job
 def stream_score_windowed(spark: SparkSession, data_dir: str, models: str | None = None, batches: int = 2) -> DataFrame:
     """Score the newest record of each sliding window, and return the published messages decoded."""
-    replay, scorer = _replay(spark, data_dir, batches), _deployed(spark, data_dir, models)
+    replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
     windows = WindowFeatures(clock_lag=replay.clock_lag())
     step, final_step = (Scoring(scorer, NewestInWindow(stage)) for stage in (windows, windows.final()))
     output = FolderTopic(scratch_path(spark, "predictions"))
-    _run(spark, replay, step, record_sink(output), final_step)
+    _run(replay, step, record_sink(output), final_step)
     return decode_messages(output.read(spark)).selectExpr("received_at AS window_end", *RECORD_FIELDS, "prediction")
 
 
+@job
 def stream_score_restart(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Start the scoring service three times on one checkpoint, and tell which run wrote each prediction.
 
@@ -189,52 +200,64 @@ def stream_score_restart(spark: SparkSession, data_dir: str, models: str | None
     return decode_messages(union_all(runs)).select("msg_offset", "machine", "instant", "tick", "prediction", "run_no")
 
 
+@job
 def stream_alerts(spark: SparkSession, data_dir: str, models: str | None = None, batches: int = 2) -> DataFrame:
     """Raise an alert when a machine's live prediction turns to failure, and clear it when it turns back."""
+    replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
     output = FolderTopic(scratch_path(spark, "alerts"))
-    _run(spark, _replay(spark, data_dir, batches), Alerts(Scoring(_deployed(spark, data_dir, models))), alert_sink(output))
+    _run(replay, Alerts(Scoring(scorer)), alert_sink(output))
     return decode_alerts(output.read(spark))
 
 
-def stream_console_preview(spark: SparkSession, data_dir: str, models: str | None = None, batches: int = 2) -> DataFrame:
-    """Print the first ten scored records of every 4-second batch, and return what was printed."""
-    replay, journal = _replay(spark, data_dir, batches), Versions(spark, scratch_path(spark, "preview"))
-    step = Scoring(_deployed(spark, data_dir, models))
-    replay.feed(LiveJob(spark, replay.topic, scratch_path(spark, "checkpoint"), step, console_sink(journal)).start())
+@job
+def stream_console_preview(
+    spark: SparkSession, data_dir: str, models: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Print the first ten scored records of every 4 seconds of arrivals, and return what was printed."""
+    replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
+    journal = Versions(spark, scratch_path(spark, "preview"))
+
+    def print_and_keep(preview: DataFrame, number: int) -> None:
+        run_together(spark, lambda: print_preview(preview, number), lambda: journal.append_once(number, preview))
+
+    _run(replay, Preview(Scoring(scorer)), print_and_keep)
     return journal.read_all()
 
 
-def score_across_releases(messages: DataFrame, releases: list[DataFrame]) -> DataFrame:
+def score_across_releases(messages: DataFrame, releases: Sequence[DataFrame]) -> DataFrame:
     """Replay messages through one running job, publishing the next set of models before each batch."""
     spark = messages.sparkSession
     replay = Replay(messages, "msg_offset", even_cuts(messages, "msg_offset", len(releases)))
-    folder, output = scratch_path(spark, "models"), Versions(spark, scratch_path(spark, "results"))
+    folder, output = ModelFolder(spark, scratch_path(spark, "models")), Versions(spark, scratch_path(spark, "results"))
     columns = ("msg_offset", "machine", "instant", "tick", "has_model", "model_release", "prediction")
-    job = LiveJob(
+    live_job = LiveJob(
         spark,
         replay.topic,
         scratch_path(spark, "checkpoint"),
-        ScoringWithUpdates(spark, folder),
+        ScoringWithUpdates(folder),
         lambda rows, number: output.append_once(number, rows.select(*columns)),
     )
-    replay.feed(job.start(AT_ONCE), before_segment=lambda number: publish_models(releases[number], folder))
+    replay.feed(live_job.start(AT_ONCE), before_segment=lambda number: folder.publish(releases[number]))
     return output.read_all()
 
 
+@job
 def stream_latest_record(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Keep a table of every machine's newest record current as messages arrive."""
     latest = tables.latest_record_table(spark, scratch_path(spark, "latest"))
-    _run(spark, _replay(spark, data_dir, batches), tables.pass_through, latest)
+    _run(_replay(spark, data_dir, batches), tables.pass_through, latest)
     return latest.table.read().drop("instant_ms")
 
 
+@job
 def stream_dedup_archive(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Archive the live feed so that re-deliveries vanish and corrections replace what was stored."""
     archive = tables.archive_table(spark, scratch_path(spark, "archive"))
-    _run(spark, _replay(spark, data_dir, batches), tables.pass_through, archive)
+    _run(_replay(spark, data_dir, batches), tables.pass_through, archive)
     return archive.table.read()
 
 
+@job
 def stream_machine_log(
     spark: SparkSession, data_dir: str, log: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -242,5 +265,6 @@ def stream_machine_log(
     fleet = read_fleet(spark, data_dir)
     stored = Versions(spark, log or scratch_path(spark, "log"))
     arriving = fleet._replace(telemetry=stream_table(spark, data_dir, "telemetry"))
-    tables.log_readings(arriving, stored, checkpoint or f"{stored.folder}/_checkpoint", interval=None).awaitTermination()
+    checkpoint = checkpoint or f"{stored.folder}/_checkpoint"
+    tables.log_readings(arriving, stored, checkpoint, interval=None).awaitTermination()
     return stored.read_all(as_log(with_columns(fleet.telemetry, {"flags": "0"})).schema)

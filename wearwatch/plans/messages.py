@@ -6,8 +6,9 @@ from wearwatch.functions.times import instant_text
 from wearwatch.operators import feed
 from wearwatch.operators.frames import spread
 from wearwatch.operators.messages import decode_messages, encode_records, invalid_messages, parse_messages
-from wearwatch.operators.windows import WINDOW_COLUMNS, time_panes, window_features
+from wearwatch.operators.windows import WINDOW_COLUMNS, in_time_panes, thin_hot_panes, window_features
 from wearwatch.schema import RECORD_FIELDS
+from wearwatch.session import job
 from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import read_table
 from wearwatch.sources.topics import open_topic
@@ -23,16 +24,19 @@ def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(message_decode(spark, data_dir))
 
 
+@job
 def message_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Decode the valid messages into typed records. With ``strict``, an invalid one stops the job."""
     return decode_messages(_messages(spark, data_dir), strict)
 
 
+@job
 def message_quarantine(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Write out every message that cannot be decoded, with the reason."""
     return save_table(invalid_messages(parse_messages(_messages(spark, data_dir))), quarantine)
 
 
+@job
 def message_encode(spark: SparkSession, data_dir: str, output: str | None = None, brokers: str | None = None) -> DataFrame:
     """Republish the records as clean JSON messages keyed by machine."""
     messages = encode_records(_stored_records(spark, data_dir))
@@ -41,37 +45,45 @@ def message_encode(spark: SparkSession, data_dir: str, output: str | None = None
     return messages.selectExpr("msg_offset", "msg_key", instant, "msg_value", "prediction IS NOT NULL AS has_prediction")
 
 
+@job
 def message_dedup_last_arrival(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a clean archive of the feed: per machine and millisecond, the last record to arrive."""
     records = message_decode(spark, data_dir)
     return save_table(feed.newest_record(records, ["machine", "instant_ms"], {"copies": "count(1)"}), output)
 
 
+@job
 def message_drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the records that move their machine's clock forward, in order of arrival."""
     return feed.fresh_records(_stored_records(spark, data_dir))
 
 
+@job
 def last_records_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each machine's 36 newest records, the data behind its current features."""
     return feed.recent_records(message_decode(spark, data_dir)).select("msg_offset", *RECORD_FIELDS, "recency")
 
 
+@job
 def machine_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each warmed-up machine's newest reading with its rolling statistics, rounded for display."""
     return feed.machine_status(_stored_records(spark, data_dir))
 
 
+@job
 def message_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each machine's feed for stale, repeated, lost, delayed and wrongly keyed messages."""
     return feed.feed_health(_stored_records(spark, data_dir))
 
 
+@job
 def sliding_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the sliding-window features by event time, so that late records fall where they belong."""
-    return window_features(time_panes(_stored_records(spark, data_dir), "instant")).select(*WINDOW_COLUMNS)
+    panes = thin_hot_panes(in_time_panes(_stored_records(spark, data_dir), "instant"))
+    return window_features(panes).selectExpr(*WINDOW_COLUMNS)
 
 
+@job
 def live_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each machine's live sensor values still resemble its stored history."""
     return feed.sensor_drift(message_decode(spark, data_dir), read_table(spark, data_dir, "telemetry"))

@@ -3,17 +3,19 @@
 ``models`` names a model folder to use instead of the table model_files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.models import inspection
 from wearwatch.models.folder import load_models
 from wearwatch.models.scoring import Scorer
 from wearwatch.operators import evaluation, warnings
-from wearwatch.operators.features import feature_rows, with_labels
+from wearwatch.operators.features import history_vectors
 from wearwatch.operators.frames import aggregate, with_columns
 from wearwatch.operators.machine_log import machine_history
 from wearwatch.schema import MACHINE_NAME, WARM_UP
-from wearwatch.session import run_together
+from wearwatch.session import job, run_together
 from wearwatch.sources.tables import Fleet, read_fleet, read_table, table_path
 from wearwatch.sources.versions import save_table
 
@@ -35,34 +37,46 @@ def _with_a_model(fleet: Fleet, models: DataFrame) -> Fleet:
     return fleet._replace(machines=_named(fleet.machines).distinct().join(models.select("machine"), "machine", "left_semi"))
 
 
-def _score(fleet: Fleet, models: DataFrame, keep: tuple[str, ...], where: str = "true", **selection) -> DataFrame:
-    scorer, history = run_together(models.sparkSession, lambda: Scorer(models), lambda: machine_history(fleet))
-    rows = feature_rows(with_labels(history), **selection).where(where)
-    return with_columns(scorer.score(_named(rows), keep), {"predicted": evaluation.PREDICTED})
+def _scorer_and_vectors(fleet: Fleet, models: DataFrame, keep: Sequence[str], **selection) -> list:
+    return run_together(
+        models.sparkSession,
+        lambda: Scorer(models),
+        lambda: _named(history_vectors(machine_history(fleet), keep, **selection)),
+    )
+
+
+def _score(fleet: Fleet, models: DataFrame, keep: Sequence[str], **selection) -> DataFrame:
+    scorer, vectors = _scorer_and_vectors(fleet, models, keep, **selection)
+    return with_columns(scorer.score(vectors, keep, _named(fleet.telemetry)), {"predicted": evaluation.PREDICTED})
 
 
 def _judged(spark: SparkSession, data_dir: str, models: str | None, *keep: str, where: str = "true") -> DataFrame:
     """The history rows that have a prediction, each with its label."""
     deployed = _models(spark, data_dir, models)
-    return _score(_with_a_model(read_fleet(spark, data_dir), deployed), deployed, ("machineid", "label", *keep), where)
+    fleet = _with_a_model(read_fleet(spark, data_dir), deployed)
+    return _score(fleet, deployed, ("machineid", "label", *keep), where=where)
 
 
+@job
 def model_registry_load(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Register each deployed model under its machine, with its size, its depth and whether it is listed."""
     listed = _named(read_table(spark, data_dir, "machines")).selectExpr("machine", "true AS listed").distinct()
     return inspection.model_sizes(_models(spark, data_dir, models)).join(listed, "machine", "left").fillna(False)
 
 
+@job
 def feature_importance(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Rate the features of every deployed model by gain, cover and frequency."""
     return inspection.importance(_models(spark, data_dir, models))
 
 
+@job
 def model_leaf_rules(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Unfold every deployed tree into readable rules: the feature ranges that lead to each leaf."""
     return inspection.leaf_rules(_models(spark, data_dir, models))
 
 
+@job
 def batch_score_history(
     spark: SparkSession, data_dir: str, models: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -71,13 +85,16 @@ def batch_score_history(
     return save_table(_score(fleet, _models(spark, data_dir, models), _HISTORY_COLUMNS), output)
 
 
+@job
 def prediction_contributions(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Explain each machine's latest prediction by how much every feature pushed it up or down."""
     deployed = _models(spark, data_dir, models)
-    history = machine_history(_with_a_model(read_fleet(spark, data_dir, *_FEATURE_TABLES), deployed))
-    return inspection.contributions(_named(feature_rows(history, last=1)), deployed)
+    fleet = _with_a_model(read_fleet(spark, data_dir, *_FEATURE_TABLES), deployed)
+    scorer, latest = _scorer_and_vectors(fleet, deployed, ("machineid", "tick"), last=1)
+    return inspection.contributions(latest, scorer, _named(fleet.machines))
 
 
+@job
 def machines_at_risk(spark: SparkSession, data_dir: str, models: str | None = None, count: int = 20) -> DataFrame:
     """List the machines whose latest reading has the highest predicted probability of failure."""
     deployed = _models(spark, data_dir, models)
@@ -85,47 +102,56 @@ def machines_at_risk(spark: SparkSession, data_dir: str, models: str | None = No
     return warnings.riskiest_machines(_score(fleet, deployed, _HISTORY_COLUMNS, last=WARM_UP), count)
 
 
+@job
 def alert_episodes(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Merge consecutive failure predictions into alert episodes, and tell true alarms from false ones."""
     return warnings.warning_episodes(_judged(spark, data_dir, models, "tick", "datetime", "length"))
 
 
+@job
 def failure_warning_lead(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Tell for every failure whether the deployed model warned of it, and how early."""
     keep = (*_HISTORY_COLUMNS, "any_failure")
-    approaches = _score(read_fleet(spark, data_dir), _models(spark, data_dir, models), keep, "label = 1", from_tick=1)
+    fleet, deployed = read_fleet(spark, data_dir), _models(spark, data_dir, models)
+    approaches = _score(fleet, deployed, keep, where="label = 1", from_tick=1)
     after_warm_up = {name: f"if(tick >= {WARM_UP}, {name}, NULL)" for name in ("prediction", "predicted")}
     return warnings.warning_leads(with_columns(approaches, after_warm_up))
 
 
+@job
 def confusion_matrix(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Count each deployed model's right and wrong predictions in a two-by-two table."""
     return evaluation.confusion_cells(_judged(spark, data_dir, models), ["machineid"])
 
 
+@job
 def error_rate_by_day(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Track the deployed models' error rate from day to day."""
     return evaluation.daily_error_rates(_judged(spark, data_dir, models, "datetime"))
 
 
+@job
 def binary_metrics(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Derive accuracy, kappa, sensitivity and related measures, per machine and for 'all' machines."""
     per_machine = evaluation.confusion_counts(_judged(spark, data_dir, models), ["machineid"])
-    cells = {cell: f"sum({cell})" for cell in evaluation.cell_counts()}
+    cells = {cell: f"sum({cell})" for cell in evaluation.CELL_COUNTS}
     return evaluation.with_measures(aggregate(with_columns(per_machine, _WITH_FLEET_TOTAL), ["machine"], cells))
 
 
+@job
 def positive_rows_listing(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """List every row that precedes a failure next to what the model said, to inspect the misses."""
     rows = _judged(spark, data_dir, models, "tick", "ticks_to_failure", where="label = 1")
     return rows.select("machineid", "tick", "prediction", "predicted", "ticks_to_failure")
 
 
+@job
 def threshold_sweep(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Show how catches and false alarms trade off as the decision threshold moves."""
     return evaluation.threshold_counts(_judged(spark, data_dir, models))
 
 
+@job
 def score_auc(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Measure how well the models rank failing above healthy rows, per machine and for 'all' machines."""
     return evaluation.roc_area(with_columns(_judged(spark, data_dir, models), _WITH_FLEET_TOTAL), ["machine"])

@@ -38,6 +38,7 @@ NODE_SCHEMA = (
     "struct<tree: int, node: int, feature: string, threshold: float, yes_node: int, no_node: int, "
     "missing_node: int, leaf: double, gain: double, cover: double>"
 )
+MODEL_SCHEMA = f"machine string, nodes array<{NODE_SCHEMA}>"
 MESSAGE_SCHEMA = "msg_offset bigint, received_at timestamp_ntz, msg_key string, msg_value string"
 
 RAW_SCHEMAS = {

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 GROUP_ROWS = "spark.wearwatch.groupRows"
 BROADCAST_ROWS = "spark.wearwatch.broadcastRows"
+FIT_ROWS = "spark.wearwatch.fitRows"
 SMALL_BYTES = "spark.wearwatch.smallBytes"
 
 _SQL_DEFAULTS = {
@@ -49,6 +50,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
 
 
+def fit_rows(spark: SparkSession) -> int:
+    """The most training rows from which one task grows a tree; larger nodes are summed over many tasks."""
+    return int(spark.conf.get(FIT_ROWS, "1000000"))
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The size of the files behind a table, known without running a job. An unknown source counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

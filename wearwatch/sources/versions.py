@@ -62,8 +62,12 @@ class Versions:
                 write_parquet(rows, f"{version.path}/rows")
 
     def read_all(self, schema: StructType | str | None = None, table: str = "rows") -> DataFrame:
-        """The rows of all versions together. Without a schema there must be a version to take it from."""
-        paths = [f"{version.path}/{table}" for version in self.committed()]
+        """The rows that all versions hold in the subfolders matching ``table``.
+
+        Without a schema there must be a version to take it from.
+        """
+        patterns = (f"{version.path}/{table}" for version in self.committed())
+        paths = [path for pattern in patterns for path in filesystem.matching(self.spark, pattern)]
         return read_parquet(self.spark, schema, paths) if schema else self.spark.read.parquet(*paths)
 
 

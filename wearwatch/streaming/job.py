@@ -25,7 +25,7 @@ from wearwatch.schema import MESSAGE_SCHEMA
 from wearwatch.session import run_together
 from wearwatch.sources import filesystem
 from wearwatch.sources.scratch import scratch_path, scratch_scope
-from wearwatch.sources.tables import empty_table
+from wearwatch.sources.tables import empty_table, write_parquet
 from wearwatch.sources.topics import Topic
 from wearwatch.sources.versions import Versions
 
@@ -97,7 +97,7 @@ class LiveJob:
             return
         with scratch_scope(self.spark):
             parsed, path = parse_messages(spread(messages, "msg_offset")), scratch_path(self.spark, "batch")
-            parsed.write.parquet(path)
+            write_parquet(parsed, path)
             parsed = self.spark.read.schema(parsed.schema).parquet(path)
             invalid = invalid_messages(parsed)
             if self.strict and (first := invalid.orderBy("msg_offset").first()):
@@ -112,7 +112,7 @@ class LiveJob:
             "values": {name: value for name, value in state.items() if name not in tables},
         }
         with self._states.publish(number) as version:
-            state_writes = (partial(table.write.parquet, f"{version.path}/{name}") for name, table in tables.items())
+            state_writes = (partial(write_parquet, table, f"{version.path}/{name}") for name, table in tables.items())
             run_together(self.spark, partial(self.sink, results, number), *state_writes, *other_writes)
             filesystem.create_text(self.spark, f"{version.path}/_state.json", json.dumps(saved))
         self._own_states.append(version)

@@ -35,22 +35,22 @@ class Replay:
     """Segment i holds the rows whose ``column`` lies above cut i - 1, up to and including cut i."""
 
     def __init__(self, rows: DataFrame, column: str, cuts: Sequence[int]):
-        self._spark = rows.sparkSession
-        folder = scratch_path(self._spark, "replay")
+        self.spark = rows.sparkSession
+        folder = scratch_path(self.spark, "replay")
         self.topic = FolderTopic(f"{folder}/topic", rows.schema)
         segment = {"segment": " + ".join(["0", *(f"int({column} > {cut})" for cut in cuts)])}
         self._rows = with_columns(rows, segment)
         with_columns(spread(rows, column), segment).write.partitionBy("segment").parquet(f"{folder}/waiting")
-        filesystem.make_folder(self._spark, self.topic.folder)
+        filesystem.make_folder(self.spark, self.topic.folder)
         self._waiting = deque((number, f"{folder}/waiting/segment={number}") for number in range(len(cuts) + 1))
 
     def release(self) -> None:
         """Let the next segment arrive, if there is one."""
         if self._waiting:
             number, path = self._waiting.popleft()
-            if not filesystem.exists(self._spark, path):
+            if not filesystem.exists(self.spark, path):
                 self._rows.drop("segment").limit(0).write.parquet(path)
-            filesystem.rename(self._spark, path, self.topic.segment_path(number))
+            filesystem.rename(self.spark, path, self.topic.segment_path(number))
 
     def feed(self, query: StreamingQuery, before_segment: Callable[[int], None] = lambda number: None) -> None:
         """Release each remaining segment once the query has caught up, then stop the query."""
