@@ -1,4 +1,4 @@
-"""Helpers for comparing results and for steering the size limits."""
+"""Helpers for starting Spark, comparing results and steering the size limits."""
 
 import os
 from collections.abc import Iterator
@@ -7,13 +7,29 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.plans.sql import statement
 from wearwatch.schema import TABLE_SCHEMAS
-from wearwatch.session import BROADCAST_ROWS, GROUP_ROWS
+from wearwatch.session import BROADCAST_ROWS, FIT_ROWS, GROUP_ROWS, SMALL_BYTES
+
+
+def local_session(shared_folder: Path) -> SparkSession:
+    """A small session in a time zone with daylight saving, on which no result may depend."""
+    options = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "2g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+        "spark.checkpoint.dir": str(shared_folder),
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    return SparkSession.builder.config(map=options).getOrCreate()
 
 
 def sample_dir(name: str) -> str:
@@ -21,7 +37,7 @@ def sample_dir(name: str) -> str:
 
 
 def run_sql(data_dir: str, name: str) -> pa.Table:
-    """The result of a job's plain SQL statement over a folder of tables."""
+    """The result of a plain SQL statement over a folder of tables."""
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
@@ -32,21 +48,35 @@ def run_sql(data_dir: str, name: str) -> pa.Table:
 
 
 @contextmanager
-def limits(spark: SparkSession, group_rows: int, broadcast_rows: int = 1_000_000) -> Iterator[None]:
-    """Shrink the size limits, so that small inputs take the paths meant for hot keys and large sides."""
-    spark.conf.set(GROUP_ROWS, group_rows)
-    spark.conf.set(BROADCAST_ROWS, broadcast_rows)
+def options(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(GROUP_ROWS)
-        spark.conf.unset(BROADCAST_ROWS)
+        for name in values:
+            spark.conf.unset(name)
+
+
+def as_if_huge(spark: SparkSession, group_rows: int = 350, broadcast_rows: int = 0, fit_rows: int = 10**6):
+    """Shrink the size limits, so that small inputs take the paths meant for hot keys and large sides."""
+    limits = {GROUP_ROWS: group_rows, BROADCAST_ROWS: broadcast_rows, FIT_ROWS: fit_rows, SMALL_BYTES: 0}
+    engine = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.execution.arrow.maxRecordsPerBatch": 97}
+    return options(spark, limits | engine)
+
+
+def roc_area(rows: pd.DataFrame) -> float:
+    """The area under the ROC curve of rows with a label and a prediction; NaN if a label is absent."""
+    positives, negatives = (rows.label == 1).sum(), (rows.label == 0).sum()
+    if not positives or not negatives:
+        return np.nan
+    return (rows.prediction.rank()[rows.label == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)]
-    floating = [field.name for field in table.schema if pa.types.is_floating(field.type)]
-    return table.sort_by([(name, "ascending") for name in exact + floating])
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]) -> None:
@@ -67,5 +97,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if pa.types.is_floating(got.type):
             tolerance = 2e-7 if got.type == pa.float32() else 1e-9
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=tolerance, atol=1e-9, err_msg=name)
-        else:
+        elif not got.equals(wanted):
             np.testing.assert_array_equal(got.to_pylist(), wanted.to_pylist(), err_msg=name)

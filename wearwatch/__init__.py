@@ -1,10 +1,8 @@
-"""Predictive maintenance for a fleet of machines, in batch and as a stream, on Apache Spark."""
+"""Failure prediction for a fleet of machines, in batch and as a stream, on Apache Spark."""
 
 import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Helpers that run in Python workers travel with their tasks, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,17 +1,11 @@
-"""The JSON form of a sensor record. Reading is strict: standard JSON only, and nothing is coerced.
-
-Nearly all messages are spelt the way ``record_text`` writes them. One regular expression proves such
-a message well-formed, and it is then simply split at its commas. Spark's JSON parser, which costs
-several times as much, reads all other spellings.
-"""
+"""The JSON form of a sensor record. Reading is strict: standard JSON only, and nothing is coerced."""
 
 from wearwatch.functions.numbers import is_finite
-from wearwatch.functions.times import instant_text, parse_time, time_pattern
+from wearwatch.functions.times import instant_text, parse_time
 from wearwatch.schema import RECORD_FIELDS, RECORD_FLAGS, RECORD_SENSORS
 
-# Machine is read as a variant, because a string field would also accept a number as text.
 _FIELD_TYPES = {
-    "machine": "variant",
+    "machine": "string",
     "instant": "string",
     "tick": "bigint",
     **dict.fromkeys(RECORD_SENSORS, "double"),
@@ -19,92 +13,64 @@ _FIELD_TYPES = {
     "prediction": "double",
     "_unreadable": "string",
 }
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_unreadable')"
-
-_WHOLE = "-?+(?:0|[1-9][0-9]{0,17}+)"
-_NUMBER = rf"{_WHOLE}(?:\.[0-9]{{1,30}}+)?+(?:E-?[0-9]{{1,2}}+)?+"
-_USUAL_VALUES = {
-    "machine": '"[0-9A-Za-z_-]*+"',
-    "instant": f'"{time_pattern("T", 9)}Z"',
-    "tick": _WHOLE,
-    **dict.fromkeys(RECORD_SENSORS, _NUMBER),
-    **dict.fromkeys(RECORD_FLAGS, "(?:false|true)"),
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_unreadable",
 }
 
 
-def usual_members(text: str) -> str:
-    """The ``"name":value`` members of a message in the usual spelling; null for any other."""
-    members = ",".join(f'"{name}":{value}' for name, value in _USUAL_VALUES.items())
-    form = rf'\A\{{{members}(?:,"prediction":{_NUMBER})?+\}}\z'
-    return f"if({text} RLIKE r'{form}', split({text}, ','), NULL)"
-
-
-def record_columns(members: str, fields: str) -> dict[str, str]:
-    """The record's values, from its usual members or else from its parsed fields."""
-
-    def value(name: str, skip: int = 0) -> str:
-        place = [*RECORD_FIELDS, "prediction"].index(name)
-        return f"""substring(get({members}, {place}), {len(f'"{name}":') + skip + 1})"""
-
-    usual = {
-        "machine": f"""substring_index({value("machine", skip=2)}, '"', 1)""",
-        "instant": f"try_cast(substring_index({value('instant', skip=1)}, 'Z', 1) AS timestamp_ntz)",
-        "tick": f"try_cast({value('tick')} AS bigint)",
-        **{sensor: f"try_cast({value(sensor)} AS double)" for sensor in RECORD_SENSORS},
-        **{flag: f"contains({members}[{RECORD_FIELDS.index(flag)}], 'true')" for flag in RECORD_FLAGS},
-        "prediction": f"try_cast(substring_index({value('prediction')}, '}}', 1) AS double)",
-    }
-    parsed = {name: f"{fields}.{name}" for name in usual}
-    parsed |= {"machine": f"string({fields}.machine)", "instant": parse_instant(f"{fields}.instant")}
-    return {name: f"if({members} IS NULL, {parsed[name]}, {usual[name]})" for name in usual}
-
-
 def parse_fields(text: str) -> str:
     """A struct of the typed fields; a field of the wrong type is null and marks the struct."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _FIELD_TYPES.items())
-    return f"from_json({text}, '{schema}', {_STRICT})"
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_OPTIONS.items())
+    return f"from_json({text}, '{schema}', map({options}))"
 
 
 def parse_instant(text: str) -> str:
     return parse_time(text, separator="T", fraction_digits=9, suffix="Z")
 
 
-def _nothing_but_an_object(text: str) -> str:
+def _is_one_object(text: str) -> str:
     """Spark's parsers stop after the first value, so look for text around it.
 
     An object that closes before the final brace still parses without that brace.
     """
     trimmed = rf"btrim({text}, ' \t\r\n')"
     shortened = f"substring({trimmed}, 1, length({trimmed}) - 1)"
-    one_brace = f"instr({trimmed}, '}}') = length({trimmed})"
-    return f"""(startswith({trimmed}, '{{') AND endswith({trimmed}, '}}')
-                AND ({one_brace} OR try_parse_json({shortened}) IS NULL))"""
+    return f"(startswith({trimmed}, '{{') AND endswith({trimmed}, '}}') AND try_parse_json({shortened}) IS NULL)"
+
+
+def _is_text(text: str, name: str) -> str:
+    """A string field of ``from_json`` also accepts numbers and objects, so ask for the value's own type."""
+    return f"schema_of_variant(from_json({text}, '{name} variant').{name}) = 'STRING'"
 
 
-def _well_typed(fields: str) -> str:
-    return " AND ".join(
-        [
-            f"{fields}._unreadable IS NULL",
-            f"schema_of_variant({fields}.machine) = 'STRING'",
-            *(f"{fields}.{name} IS NOT NULL" for name in ("tick", *RECORD_FLAGS)),
-            *(is_finite(f"{fields}.{sensor}") for sensor in RECORD_SENSORS),
-        ]
-    )
+def _has_typed_values(fields: str) -> str:
+    checks = [f"{fields}._unreadable IS NULL", *(is_finite(f"{fields}.{sensor}") for sensor in RECORD_SENSORS)]
+    return " AND ".join(checks + [f"{fields}.{name} IS NOT NULL" for name in ("tick", *RECORD_FLAGS)])
 
 
-def is_well_formed(text: str, members: str, fields: str) -> str:
-    """Whether a message is a record, provided that its instant names a real time."""
-    return f"({members} IS NOT NULL OR coalesce({_well_typed(fields)} AND {_nothing_but_an_object(text)}, false))"
+def is_well_formed(text: str, fields: str) -> str:
+    """Whether a message is a record, provided that its instant names a real time.
+
+    Nearly every message opens with the machine and has its only closing brace at the very end. That
+    is cheap to see, and only the other messages are parsed a second time.
+    """
+    before_brace = f"octet_length(substring_index({text}, '}}', 1))"
+    is_usual = f"""startswith({text}, '{{"machine":"') AND {before_brace} = octet_length({text}) - 1"""
+    is_proper = f"{_is_one_object(text)} AND {_is_text(text, 'machine')}"
+    return f"coalesce({_has_typed_values(fields)} AND if({is_usual}, true, {is_proper}), false)"
 
 
 def fault(text: str, fields: str) -> str:
     """The first reason why an invalid message is no record."""
     document = f"try_parse_json({text})"
     missing = " OR ".join(f"try_variant_get({document}, '$.{name}', 'string') IS NULL" for name in RECORD_FIELDS)
-    instant_is_text = f"schema_of_variant(variant_get({document}, '$.instant')) = 'STRING'"
-    return f"""CASE WHEN {document} IS NULL OR NOT {_nothing_but_an_object(text)} THEN 'not_object'
+    is_typed = f"{_has_typed_values(fields)} AND {_is_text(text, 'machine')} AND {_is_text(text, 'instant')}"
+    return f"""CASE WHEN {document} IS NULL OR NOT {_is_one_object(text)} THEN 'not_object'
                     WHEN {missing} THEN 'missing_field'
-                    WHEN {_well_typed(fields)} AND {instant_is_text} THEN 'bad_instant'
+                    WHEN {is_typed} THEN 'bad_instant'
                     ELSE 'wrong_type' END"""
 
 

@@ -34,20 +34,14 @@ def period_number(time: str, length: int) -> str:
     return floor_div(epoch_micros(time), length)
 
 
-def time_pattern(separator: str, fraction_digits: int) -> str:
-    """A regular expression for ``yyyy-MM-dd<separator>HH:mm:ss[.fraction]``."""
-    date = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    clock = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    return rf"{date}{separator}{clock}(?:\.[0-9]{{1,{fraction_digits}}})?"
-
-
 def parse_time(text: str, separator: str, fraction_digits: int, suffix: str = "") -> str:
-    """Read a ``time_pattern`` followed by a suffix, cut to microseconds.
+    """Read ``yyyy-MM-dd<separator>HH:mm:ss[.fraction]<suffix>``, cut to microseconds.
 
     Any other spelling, and a date or time that does not exist, gives null.
     """
-    form = rf"\A{time_pattern(separator, fraction_digits)}{suffix}\z"
-    bare = f"substring({text}, 1, length({text}) - {len(suffix)})" if suffix else text
+    date, clock = r"(?!0000)\d{4}-\d\d-\d\d", r"\d\d:\d\d:\d\d"
+    form = rf"\A{date}{separator}{clock}(?:\.\d{{1,{fraction_digits}}})?{suffix}\z"
+    bare = f"substring_index({text}, '{suffix}', 1)" if suffix else text
     return f"if({text} RLIKE r'{form}', try_cast({bare} AS timestamp_ntz), NULL)"
 
 

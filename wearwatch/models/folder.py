@@ -67,8 +67,7 @@ class ModelFolder:
 
     def release_number(self) -> int:
         """The number of the newest release, 0 before the first."""
-        latest = self._releases.latest()
-        return latest.number if latest else 0
+        return self._releases.next_number() - 1
 
     def models(self) -> DataFrame:
         """The current models as (machine, nodes, release)."""

@@ -1,85 +1,61 @@
 """Readings since each service and error, in the three ways that models count them.
 
-Every function adds one column per counter, named after its flag with an optional prefix. Running
-values given as ``alongside`` are computed in the same pass.
+Each way is a recipe for ``Timeline.derive`` that adds one column per counter, named after its flag
+with an optional prefix. ``tick`` is the column that numbers the timeline's rows.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.flags import has_flag
 from wearwatch.operators.frames import aggregate, unpivot
-from wearwatch.operators.timeline import Scan, Timeline, after, before, through
+from wearwatch.operators.timeline import Recipe, Timeline, before, through
 from wearwatch.schema import COUNTERS, WARM_UP
 
 
-def _if_flagged(counter: str, value: str) -> str:
-    return f"if({has_flag(counter)}, {value}, NULL)"
-
-
-def with_prior_event_counters(line: Timeline, prefix: str = "", alongside: Mapping[str, Scan] | None = None) -> Timeline:
+def prior_event_counters(tick: str = "tick", prefix: str = "") -> Recipe:
     """Count from the latest strictly earlier flagged row, or from the start. Training uses these."""
-    tick = line.position
-    latest = {prefix + name: before("max", _if_flagged(name, tick)) for name in COUNTERS}
-    return line.scan({**latest, **(alongside or {})}).with_columns({name: f"{tick} - coalesce({name}, 0)" for name in latest})
+    latest = {prefix + name: before("max", f"if({has_flag(name)}, {tick}, NULL)") for name in COUNTERS}
+    return Recipe(scans=latest, columns={column: f"{tick} - coalesce({column}, 0)" for column in latest})
 
 
-def with_legacy_counters(line: Timeline, prefix: str = "", alongside: Mapping[str, Scan] | None = None) -> Timeline:
+def legacy_counters(tick: str = "tick", prefix: str = "") -> Recipe:
     """Count as older models were trained: a machine's final event does not reset its counter.
 
     After that event the counter runs on from the event before it, or stays 0 if there is none.
     """
-    tick = line.position
-    line = line.scan({f"_latest_{name}": before("max", _if_flagged(name, tick)) for name in COUNTERS})
-    line = line.scan(
-        {
-            **{f"_second_{name}": before("max", _if_flagged(name, f"_latest_{name}")) for name in COUNTERS},
-            **{f"_next_{name}": after(_if_flagged(name, tick)) for name in COUNTERS},
-            **(alongside or {}),
-        }
-    )
-    return line.with_columns(
-        {
-            prefix + name: f"""
-                CASE WHEN _latest_{name} IS NULL THEN {tick}
-                     WHEN {has_flag(name)} OR _next_{name} IS NOT NULL THEN {tick} - _latest_{name}
-                     ELSE coalesce({tick} - _second_{name}, 0) END"""
-            for name in COUNTERS
-        }
-    )
-
-
-def with_serving_counters(
-    line: Timeline,
-    prefix: str = "",
-    alongside: Mapping[str, Scan] | None = None,
-    start: int | str = WARM_UP,
-    seed: Callable[[str], str] | None = None,
-    step: str | None = None,
-) -> Timeline:
+    recipe = Recipe()
+    for name in COUNTERS:
+        column, final = prefix + name, f"final_{name}"
+        recipe.totals[final] = f"max(if({has_flag(name)}, {tick}, NULL))"
+        recipe.scans[column] = before("max", f"if({has_flag(name)} AND {tick} < {final}, {tick}, NULL)")
+        recipe.columns[column] = f"coalesce({tick} - {column}, if({tick} > {final}, 0, {tick}))"
+    return recipe
+
+
+def serving_counters(
+    tick: str = "tick", prefix: str = "", start: int = WARM_UP, seed: Callable[[str], str] | None = None
+) -> Recipe:
     """Count as the live job does: 1 on a flagged row, else one more than on the row before.
 
-    Counting begins at step ``start`` with the value ``seed(counter)``, whatever flags came up to
-    there; earlier rows get null. Step and seed default to the position. A row whose ``step`` is
-    null does not count.
+    Counting begins at the tick ``start`` with the value ``seed(counter)``, by default the tick itself,
+    whatever flags came up to there. Earlier rows get null, and so do rows whose tick is null.
     """
-    step = step or line.position
-    leads = {
-        prefix + name: through(
-            "last",
-            f"""CASE WHEN {step} = {start} THEN try_subtract({seed(name) if seed else step}, {step})
-                     WHEN {step} > {start} AND {has_flag(name)} THEN 1 - {step} END""",
-        )
-        for name in COUNTERS
-    }
-    return line.scan({**leads, **(alongside or {})}).with_columns({name: f"try_add({step}, {name})" for name in leads})
+    recipe = Recipe()
+    for name in COUNTERS:
+        lead = f"""CASE WHEN {tick} = {start} THEN try_subtract({seed(name) if seed else tick}, {tick})
+                        WHEN {tick} > {start} AND {has_flag(name)} THEN 1 - {tick} END"""
+        recipe.scans[prefix + name] = through("last", lead)
+        recipe.columns[prefix + name] = f"try_add({tick}, {prefix + name})"
+    return recipe
 
 
 def counter_disagreement(history: Timeline) -> DataFrame:
     """Per machine and counter, how often and how far the three definitions differ after warm-up."""
-    history = with_legacy_counters(history, "compat_")
-    history = with_serving_counters(with_prior_event_counters(history, "prior_"), prefix="serving_")
+    counted = history.derive(
+        prior_event_counters(prefix="prior_"), legacy_counters(prefix="compat_"), serving_counters(prefix="serving_")
+    )
     measures = {
         "n_rows": "count(1)",
         "serving_vs_prior": "count_if(serving_{0} != prior_{0})",
@@ -88,7 +64,7 @@ def counter_disagreement(history: Timeline) -> DataFrame:
         "max_gap": "max(abs(serving_{0} - compat_{0}))",
     }
     totals = aggregate(
-        history.rows.where(f"tick >= {WARM_UP}"),
+        counted.rows.where(f"tick >= {WARM_UP}"),
         ["machineid"],
         {f"{measure}_{name}": sql.format(name) for name in COUNTERS for measure, sql in measures.items()},
     )

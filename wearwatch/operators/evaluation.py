@@ -8,7 +8,7 @@ from wearwatch.functions.numbers import ratio
 from wearwatch.operators.frames import aggregate, unpivot, with_columns
 from wearwatch.operators.timeline import Timeline, before
 from wearwatch.schema import DECISION_THRESHOLD
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import materialize_if_large
 
 PREDICTED = f"int(prediction > {DECISION_THRESHOLD})"
 ERROR_RATE = ratio("fp + fn", "tp + fp + fn + tn")
@@ -122,7 +122,7 @@ def roc_area(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     negatives rank below it, so no pairs are formed.
     """
     labels = {"ones": "count_if(label = 1)", "zeros": "count_if(label = 0)"}
-    levels = materialize(aggregate(scored.where("prediction IS NOT NULL"), [*keys, "prediction"], labels))
+    levels = materialize_if_large(aggregate(scored.where("prediction IS NOT NULL"), [*keys, "prediction"], labels))
     ranked = Timeline.of(levels, keys, ["prediction"]).scan({"lower": before("sum", "zeros")})
     wins = "sum(ones * (coalesce(lower, 0) + zeros / 2))"
     return aggregate(

@@ -1,21 +1,23 @@
 """Summaries that show how the fleet runs and fails, ahead of any modelling."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.flags import has_flag
 from wearwatch.functions.numbers import finite, ratio
 from wearwatch.functions.times import HOUR, hours_between, micros_between
-from wearwatch.operators.features import with_labels
+from wearwatch.operators.features import failure_labels
 from wearwatch.operators.frames import aggregate, first_per_group, unpivot, with_columns
 from wearwatch.operators.machine_log import all_events, event_flags
 from wearwatch.operators.timeline import Timeline, after
 from wearwatch.schema import COMPONENTS, ERRORS, FAILURES, FEATURES, LOOKAHEAD, MACHINE_NAME, SENSORS, SERVICES, WARM_UP
 from wearwatch.sources.tables import Fleet
 
-# A quantile estimate lies within 1/1000 of the values from its true position.
-_QUANTILE_ACCURACY = 1000
+# Sketch sizes. A quantile is typically off by 0.05% of the values, and a distinct count by 0.8%.
+_KLL_SIZE = 2000
+_THETA_SIZE_LOG2 = 14
 _OPERATING_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-_DISTINCT_COUNT_ERROR = 0.01
 _AGE_BAND_YEARS = 5
 _GREATEST_AGE = 1000
 
@@ -83,7 +85,8 @@ def failure_approach(history: Timeline, lookahead: int = LOOKAHEAD) -> DataFrame
         {"comp": f"'{component}'", "distance": f"ticks_to_failure{number}"}
         for number, component in enumerate(COMPONENTS, 1)
     ]
-    near = unpivot(with_labels(history).rows, SENSORS, distances).where(f"distance <= {lookahead}")
+    labelled = history.derive(failure_labels(per_component=True)).rows
+    near = unpivot(labelled, SENSORS, distances).where(f"distance <= {lookahead}")
     return aggregate(
         with_columns(near, {"ticks_before": "int(distance)"}),
         ["comp", "ticks_before"],
@@ -110,11 +113,13 @@ def service_lifetimes(fleet: Fleet) -> DataFrame:
     )
 
 
-def _quantile_sketches(values: dict[str, str], quantiles) -> dict[str, str]:
-    wanted = f"array({', '.join(f'{quantile}D' for quantile in quantiles)})"
-    return {f"n_{name}": f"count({value})" for name, value in values.items()} | {
-        f"q_{name}": f"percentile_approx({value}, {wanted}, {_QUANTILE_ACCURACY})" for name, value in values.items()
-    }
+def _quantile_sketches(values: dict[str, str], quantiles: Iterable[float]) -> dict[str, str]:
+    """For each named value, aggregates of its exact count (``n_``) and its estimated quantiles (``q_``)."""
+    wanted, aggregates = f"array({', '.join(f'{quantile}D' for quantile in quantiles)})", {}
+    for name, value in values.items():
+        estimates = f"kll_sketch_get_quantile_double(kll_sketch_agg_double({value}, {_KLL_SIZE}), {wanted})"
+        aggregates |= {f"n_{name}": f"count({value})", f"q_{name}": f"if(count({value}) > 0, {estimates}, NULL)"}
+    return aggregates
 
 
 def operating_ranges(telemetry: DataFrame) -> DataFrame:
@@ -139,16 +144,24 @@ def feature_deciles(training: DataFrame) -> DataFrame:
 
 
 def active_machines(telemetry: DataFrame) -> DataFrame:
-    """Approximate numbers of machines that reported on each date and in the week ending on it."""
+    """Approximate numbers of machines that reported on each date and in the week ending on it.
+
+    Only one sketch per task and date is shuffled. A union of theta sketches keeps the least hashes of
+    all its values, so the estimates depend neither on row order nor on repeats.
+    """
+
+    def estimate(sketch: str) -> str:
+        return f"theta_sketch_estimate(theta_union_agg({sketch}, {_THETA_SIZE_LOG2}))"
+
     dated = telemetry.selectExpr("machineid", "date(datetime) AS day").dropna()
-    weeks = with_columns(dated.groupBy("machineid", "day").count(), {"days_later": "explode(sequence(0, 6))"})
+    days = aggregate(dated, ["day"], {"rows": "count(1)", "seen": f"theta_sketch_agg(machineid, {_THETA_SIZE_LOG2})"})
     return aggregate(
-        with_columns(weeks, {"log_date": "date_add(day, days_later)"}),
+        with_columns(days, {"log_date": "explode(transform(sequence(0, 6), later -> date_add(day, later)))"}),
         ["log_date"],
         {
-            "readings": "sum(if(days_later = 0, count, 0))",
-            "machines_day": f"approx_count_distinct(if(days_later = 0, machineid, NULL), {_DISTINCT_COUNT_ERROR})",
-            "machines_week": f"approx_count_distinct(machineid, {_DISTINCT_COUNT_ERROR})",
+            "readings": "sum(if(log_date = day, rows, 0))",
+            "machines_day": estimate("if(log_date = day, seen, NULL)"),
+            "machines_week": estimate("seen"),
         },
     ).where("readings > 0")
 
@@ -162,7 +175,8 @@ def readiness(machines: DataFrame, history: Timeline, models: DataFrame) -> Data
         "positives": f"count_if(tick >= {WARM_UP} AND label = 1)",
     }
     listed = machines.select("machineid").dropna().distinct()
-    counted = listed.join(aggregate(with_labels(history).rows, ["machineid"], counts), "machineid", "left").fillna(0)
+    labelled = history.derive(failure_labels()).rows
+    counted = listed.join(aggregate(labelled, ["machineid"], counts), "machineid", "left").fillna(0)
     deployed = models.selectExpr("machine", "true AS deployed").distinct()
     return with_columns(counted, {"machine": MACHINE_NAME}).join(deployed, "machine", "left").selectExpr(
         "machineid",

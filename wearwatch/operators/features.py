@@ -5,50 +5,50 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.flags import has_flag
-from wearwatch.operators.counters import with_prior_event_counters
+from wearwatch.operators.counters import prior_event_counters
 from wearwatch.operators.rolling import rolling_statistics, rolling_vectors
-from wearwatch.operators.timeline import Scan, Timeline, after
+from wearwatch.operators.timeline import Recipe, Timeline, after
 from wearwatch.schema import COUNTERS, FAILURES, FEATURES, LOOKAHEAD, SENSORS, WARM_UP
 
-_FAILURES_BY_SUFFIX = {"": FAILURES} | {str(number): (flag,) for number, flag in enumerate(FAILURES, 1)}
+COMPONENT_LABELS = tuple(f"label{number}" for number in range(1, len(FAILURES) + 1))
 
 
-def _next_failures(tick: str) -> dict[str, Scan]:
-    return {
-        f"next_failure{suffix}": after(f"if({has_flag(*flags)}, {tick}, NULL)")
-        for suffix, flags in _FAILURES_BY_SUFFIX.items()
-    }
-
-
-def _labels(tick: str, lookahead: int) -> dict[str, str]:
-    columns = {"any_failure": f"int({has_flag(*FAILURES)})"}
-    for suffix, flags in _FAILURES_BY_SUFFIX.items():
-        distance = f"if({has_flag(*flags)}, 0, next_failure{suffix} - {tick})"
-        columns |= {f"ticks_to_failure{suffix}": distance, f"label{suffix}": f"if({distance} <= {lookahead}, 1, 0)"}
-    return columns
-
-
-def with_labels(history: Timeline, lookahead: int = LOOKAHEAD) -> Timeline:
-    """Add ``ticks_to_failure`` and ``label``, and the same with the suffixes 1 to 4 per component.
+def failure_labels(tick: str = "tick", lookahead: int = LOOKAHEAD, per_component: bool = False) -> Recipe:
+    """A recipe for ``any_failure``, ``ticks_to_failure`` and ``label``; per component with the suffixes 1 to 4.
 
     The distance runs to the nearest failure on this or a later row; the label is 1 if it is at
     most ``lookahead``.
     """
-    return history.scan(_next_failures(history.position)).with_columns(_labels(history.position, lookahead))
-
-
-def _with_counters_and_labels(history: Timeline, counters: Callable[..., Timeline], lookahead: int) -> Timeline:
-    tick = history.position
-    return counters(history, alongside=_next_failures(tick)).with_columns(_labels(tick, lookahead))
+    components = {str(number): [flag] for number, flag in enumerate(FAILURES, 1)} if per_component else {}
+    recipe = Recipe(columns={"any_failure": f"int({has_flag(*FAILURES)})"})
+    for suffix, flags in {"": FAILURES, **components}.items():
+        distance = f"if({has_flag(*flags)}, 0, next_failure{suffix} - {tick})"
+        recipe.scans[f"next_failure{suffix}"] = after(f"if({has_flag(*flags)}, {tick}, NULL)")
+        recipe.columns[f"ticks_to_failure{suffix}"] = distance
+        recipe.columns[f"label{suffix}"] = f"if({distance} <= {lookahead}, 1, 0)"
+    return recipe
 
 
 def training_rows(
-    history: Timeline, counters: Callable[..., Timeline] = with_prior_event_counters, lookahead: int = LOOKAHEAD
+    history: Timeline,
+    counters: Callable[[str], Recipe] = prior_event_counters,
+    lookahead: int = LOOKAHEAD,
+    changed: str | None = None,
 ) -> DataFrame:
-    """The training table: each key's rows from the 36th on, with the features in model order and the label."""
-    identity = (*history.keys, history.position)
-    line = _with_counters_and_labels(history, counters, lookahead)
-    rows = rolling_statistics(line, [*identity, *SENSORS, *COUNTERS, "label"], f"{history.position} >= {WARM_UP}")
+    """The training table: each key's rows from the 36th on, with the features in model order and the label.
+
+    ``changed`` is a condition that holds from some row of each key to its last. With it, only those
+    rows are computed, and the earlier ones whose label can see them.
+    """
+    tick, identity = history.position, (*history.keys, history.position)
+    recipes, wanted = [counters(tick), failure_labels(tick, lookahead)], f"{tick} >= {WARM_UP}"
+    if changed is None:
+        line = history.derive(*recipes)
+    else:
+        distance = f"if({changed}, 0, next_change - {tick})"
+        line = history.derive(*recipes, Recipe(scans={"next_change": after(f"if({changed}, {tick}, NULL)")}))
+        line, wanted = line.trim(f"{distance} < {lookahead + WARM_UP}"), f"{wanted} AND {distance} <= {lookahead}"
+    rows = rolling_statistics(line, [*identity, *SENSORS, *COUNTERS, "label"], wanted)
     return rows.selectExpr(*identity, *FEATURES, "label")
 
 
@@ -59,9 +59,8 @@ def history_vectors(
 
     With ``last``, only that many final rows of each machine are computed.
     """
-    line = _with_counters_and_labels(history, with_prior_event_counters, LOOKAHEAD)
-    wanted = f"tick >= {from_tick} AND ({where})"
+    labels = failure_labels(per_component=any(column in COMPONENT_LABELS for column in keep))
+    line, wanted = history.derive(prior_event_counters(), labels), f"tick >= {from_tick} AND ({where})"
     if last is not None:
-        line = line.trim(f"tick > length - {last + WARM_UP - 1}")
-        wanted += f" AND tick > length - {last}"
+        line, wanted = line.trim(f"tick > length - {last + WARM_UP - 1}"), f"{wanted} AND tick > length - {last}"
     return rolling_vectors(line, keep, wanted)

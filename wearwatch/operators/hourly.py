@@ -40,7 +40,7 @@ def statistics_by_hours(telemetry: DataFrame) -> DataFrame:
     readings = telemetry.where("machineid IS NOT NULL AND datetime IS NOT NULL").selectExpr(
         "machineid", f"{epoch_micros('datetime')} AS time", *(f"{finite(sensor)} AS {sensor}" for sensor in SENSORS)
     )
-    ordinary, hot = split_by_heat(readings, ["machineid"])
+    ordinary, hot, _ = split_by_heat(readings, ["machineid"])
     parts = [] if ordinary is None else [with_columns(ordinary, {"piece": "0L", "role": f"{_READING}"})]
     if hot is not None:
         pieces = _cut_into_pieces(hot)
@@ -66,8 +66,10 @@ def _rest_of_periods(pieces: DataFrame) -> DataFrame:
         summary[f"{sensor}_n"] = f"double(count({sensor}))"
         summary[sensor] = f"if(min({sensor}) = max({sensor}), min({sensor}), avg({sensor}))"
         summary[f"{sensor}_squares"] = f"var_pop({sensor}) * count({sensor})"
-    slices = aggregate(with_columns(pieces, {"own_period": floor_div("time", _PERIOD)}), [*_PIECE, "own_period"], summary)
-    reaching = with_columns(slices, {"period": f"explode(sequence(own_period - {_LONGEST_FRAME // _PERIOD}, own_period))"})
+    dated = with_columns(pieces, {"own_period": floor_div("time", _PERIOD)})
+    slices = aggregate(dated, [*_PIECE, "own_period"], summary)
+    reached = f"sequence(own_period - {_LONGEST_FRAME // _PERIOD}, own_period)"
+    reaching = with_columns(slices, {"period": f"explode({reached})"})
     schema = schema_of(slices, [*_PIECE, "readings"], time="bigint", role="int", **dict.fromkeys(_MOMENTS, "double"))
     return reaching.groupBy("machineid", "period").applyInArrow(_summarise_other_pieces, schema)
 
@@ -113,5 +115,5 @@ def _pool_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         deviation = np.where(count > 1, np.sqrt(squares / np.maximum(count - 1, 1)), np.nan)
         statistics = np.hstack(np.split(np.hstack([np.where(count > 0, mean, np.nan), deviation]), len(WINDOWS)))
-        frames = with_matrix(batch.select(["machineid", "time"]).take(ends), _FRAME_SIZES, np.split(readings, len(WINDOWS)))
-        yield with_matrix(frames, STATISTICS, statistics.T)
+        columns = [*np.split(readings, len(WINDOWS)), *statistics.T]
+        yield with_matrix(batch.select(["machineid", "time"]).take(ends), [*_FRAME_SIZES, *STATISTICS], columns)

@@ -100,11 +100,12 @@ def _greatest(rows: DataFrame, column: str) -> int:
     return rows.selectExpr(f"coalesce(max({column}), 1)").first()[0]
 
 
-def machine_history(fleet: Fleet) -> Timeline:
+def machine_history(fleet: Fleet, only: Lookup | None = None) -> Timeline:
     """Each listed machine's timed readings with their ``flags``, numbered by ``tick``.
 
     Readings at the same time are ordered by their sensor values, so ticks do not depend on the
-    order in which rows are stored.
+    order in which rows are stored. ``only`` narrows the history to its machines and adds its columns.
     """
     timed = fleet.telemetry.where("machineid IS NOT NULL AND datetime IS NOT NULL")
+    timed = timed if only is None else only.join(timed, "inner")
     return Timeline.of(Flagger(fleet).flag(timed), ["machineid"], ["datetime", *SENSORS], "tick", census=timed)

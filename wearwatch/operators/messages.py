@@ -7,15 +7,15 @@ from wearwatch.functions.flags import pack_flags, unpack_flags
 from wearwatch.functions.numbers import is_finite
 from wearwatch.functions.times import period_number
 from wearwatch.operators.frames import evaluate_once, with_columns
-from wearwatch.schema import MACHINE_NAME, RECORD_FLAGS, RECORD_SENSORS, SENSORS
+from wearwatch.schema import MACHINE_NAME, RECORD_FIELDS, RECORD_FLAGS, RECORD_SENSORS, SENSORS
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message with its record columns; an invalid one keeps its text and gets a ``reason``."""
-    split = with_columns(messages, {"members": record_json.usual_members("msg_value")})
-    parsed = with_columns(split, {"fields": f"if(members IS NULL, {record_json.parse_fields('msg_value')}, NULL)"})
-    record = record_json.record_columns("members", "fields")
-    judged = evaluate_once(parsed, record | {"well_formed": record_json.is_well_formed("msg_value", "members", "fields")})
+    parsed = with_columns(messages, {"fields": record_json.parse_fields("msg_value")})
+    record = {name: f"fields.{name}" for name in (*RECORD_FIELDS, "prediction")}
+    record["instant"] = record_json.parse_instant("fields.instant")
+    judged = evaluate_once(parsed, record | {"well_formed": record_json.is_well_formed("msg_value", "fields")})
     valid = "(well_formed AND instant IS NOT NULL)"
     return judged.selectExpr(
         *(column for column in messages.columns if column != "msg_value"),

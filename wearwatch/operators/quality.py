@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.numbers import is_finite
-from wearwatch.functions.times import HOUR, hours_between, micros_between
+from wearwatch.functions.times import HOUR, hours_between, micros_between, period_number
 from wearwatch.operators.frames import aggregate, union_all, with_columns
 from wearwatch.operators.machine_log import MOMENT, all_events, event_moments, register_rows
 from wearwatch.operators.skew import Lookup
-from wearwatch.operators.timeline import Timeline, before
 from wearwatch.schema import KIND_COLUMNS, KIND_FLAGS, SENSORS
 from wearwatch.sources.tables import Fleet
 
@@ -72,9 +71,14 @@ def log_fanout(fleet: Fleet) -> DataFrame:
 
 
 def reading_gaps(telemetry: DataFrame, longer_than: int = HOUR) -> DataFrame:
-    """Consecutive readings of a machine that lie more than ``longer_than`` microseconds apart."""
-    line = Timeline.of(telemetry.select(*MOMENT).dropna(), ["machineid"], ["datetime"])
-    steps = line.scan({"gap_start": before("max", "datetime")}).rows
-    return steps.where(f"{micros_between('gap_start', 'datetime')} > {longer_than}").selectExpr(
-        "machineid", "gap_start", "datetime AS gap_end", f"{hours_between('gap_start', 'datetime')} AS gap_hours"
+    """Consecutive readings of a machine that lie more than ``longer_than`` microseconds apart.
+
+    No such gap fits inside one period of that length, so each period is first reduced to its first
+    and last reading. The calendar then bounds a machine's rows, however often it reads.
+    """
+    timed = with_columns(telemetry.select(*MOMENT).dropna(), {"period": period_number("datetime", longer_than)})
+    periods = aggregate(timed, ["machineid", "period"], {"gap_end": "min(datetime)", "last": "max(datetime)"})
+    steps = with_columns(periods, {"gap_start": "lag(last) OVER (PARTITION BY machineid ORDER BY period)"})
+    return steps.where(f"{micros_between('gap_start', 'gap_end')} > {longer_than}").selectExpr(
+        "machineid", "gap_start", "gap_end", f"{hours_between('gap_start', 'gap_end')} AS gap_hours"
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +24,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
     return [tuple(row) for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
-def split_by_heat(
-    rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows whose non-null keys are known to fit one task, and all others; None stands for no rows.
+class Heat(NamedTuple):
+    """The rows whose keys are known to fit one task, all others, and their number. None stands for no rows."""
 
-    Keys are counted in ``census``, which may be any cheaper table with at least as many rows per key.
+    ordinary: DataFrame | None
+    hot: DataFrame | None
+    hot_rows: int
+
+
+def split_by_heat(rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None) -> Heat:
+    """Set the rows of hot keys apart. Keys must not be null.
+
+    They are counted in ``census``, which may be any cheaper table with at least as many rows per key.
     If there are too many hot keys to name, every key is treated as hot.
     """
-    hot = hot_keys(rows if census is None else census, keys)
+    census = rows if census is None else census
+    hot = hot_keys(census, keys)
     if not hot:
-        return rows, None
+        return Heat(rows, None, 0)
     if len(hot) == MAX_HOT_KEYS:
-        return None, rows
+        return Heat(None, rows, census.count())
     is_hot = F.col(keys[0]).isin(sorted({key[0] for key in hot}))
-    return rows.where(~is_hot), rows.where(is_hot)
+    return Heat(rows.where(~is_hot), rows.where(is_hot), sum(key[-1] for key in hot))
 
 
 def salt_hot_keys(
@@ -77,10 +85,10 @@ class Lookup:
         self.keys = list(keys)
         small = is_small(table)
         self.table = table if small else materialize(table)
-        self._fits = small or self.table.count() <= broadcast_rows(table.sparkSession)
+        self.is_broadcast = small or self.table.count() <= broadcast_rows(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.table) if self._fits else self.table, self.keys, how)
+        return rows.join(F.broadcast(self.table) if self.is_broadcast else self.table, self.keys, how)
 
 
 def key_set(rows: DataFrame, key: str) -> Lookup:

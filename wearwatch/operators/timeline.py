@@ -8,25 +8,27 @@ through a few copied rows. Both kinds of key give exactly the result of the plai
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.frames import aggregate, union_all, with_columns
-from wearwatch.operators.skew import split_by_heat
+from wearwatch.operators.skew import Lookup, split_by_heat
 from wearwatch.schema import WARM_UP
 from wearwatch.session import group_rows
 from wearwatch.sources.scratch import materialize
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 # Blocks overlap by at least this much, so that rolling statistics can follow a scan without a shuffle.
 _LEAST_OVERLAP = WARM_UP - 1
 # A key that is only just hot is cut into this many blocks.
 _BLOCKS_PER_GROUP = 50
+_HOT_ROWS_PER_TASK = 5_000_000
 
 
 class _Fold(NamedTuple):
@@ -74,12 +76,21 @@ def after(value: str) -> Scan:
     return Scan("next", value, "")
 
 
+@dataclass
+class Recipe:
+    """Columns made in three steps: aggregates over all of a key's rows, then scans, then row-wise expressions."""
+
+    totals: dict[str, str] = field(default_factory=dict)
+    scans: dict[str, Scan] = field(default_factory=dict)
+    columns: dict[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows numbered from 1 within each key, held as small keys (whole) and hot keys (blocked).
 
     While ``overlap`` is None, the hot rows come straight from a stored table. Otherwise they have
-    been shuffled into blocks, each led by copies of that many earlier rows.
+    been shuffled into blocks, each led by copies of that many earlier rows. ``tasks`` share them.
     """
 
     keys: tuple[str, ...]
@@ -87,6 +98,7 @@ class Timeline:
     position: str
     whole: DataFrame | None
     blocked: DataFrame | None
+    tasks: int
     overlap: int | None = None
 
     @classmethod
@@ -103,13 +115,22 @@ class Timeline:
         Keys must not be null. The ``order`` columns ascend, nulls last. Hot keys are found by
         counting ``census``, which may be any cheaper table with at least as many rows per key.
         """
-        line = cls(tuple(keys), tuple(order), position, *split_by_heat(rows, keys, census))
+        ordinary, hot, hot_rows = split_by_heat(rows, keys, census)
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, hot_rows // _HOT_ROWS_PER_TASK)
+        line = cls(tuple(keys), tuple(order), position, ordinary, hot, tasks)
         return line._apply(line._number_whole, line._number_by_sorting)
 
     @property
     def rows(self) -> DataFrame:
         return self._apply(lambda rows: rows, lambda rows: self._own_rows(rows).drop("_block_rows"))._together()
 
+    @property
+    def sorted_rows(self) -> DataFrame:
+        """The rows for writing in order. A hot key's rows continue from one partition to the next."""
+        order = (*self.keys, self.position)
+        line = self._apply(lambda rows: rows, lambda rows: rows.repartitionByRange(self.tasks, *order))
+        return line.rows.sortWithinPartitions(*order)
+
     def with_columns(self, columns: Mapping[str, str]) -> "Timeline":
         """Add or replace columns that depend on their own row only."""
         return self._apply(lambda rows: with_columns(rows, columns))
@@ -141,6 +162,13 @@ class Timeline:
         line = self._apply(lambda rows: with_columns(rows, windowed), lambda rows: self._scan_blocks(rows, columns))
         return replace(line, overlap=_LEAST_OVERLAP)
 
+    def derive(self, *recipes: Recipe) -> "Timeline":
+        """Add the columns of any number of recipes in a single scan."""
+        totals, scans, columns = {}, {}, {}
+        for recipe in recipes:
+            totals, scans, columns = totals | recipe.totals, scans | recipe.scans, columns | recipe.columns
+        return (self._with_totals(totals) if totals else self).scan(scans).with_columns(columns)
+
     def nearby(self, reach: int, columns: Callable[[str], Mapping[str, str]]) -> "Timeline":
         """Add ``columns(over)``: aggregates of input columns over each row and the ``reach`` rows before it."""
 
@@ -206,22 +234,29 @@ class Timeline:
 
     def _shuffle_blocks(self, rows: DataFrame, overlap: int) -> DataFrame:
         blocks = f"explode(sequence({self._own_block}, ({self.position} + {overlap}) div _block_rows))"
-        return with_columns(rows, {"_block": blocks}).repartition(*self.keys, "_block")
+        return with_columns(rows, {"_block": blocks}).repartition(self.tasks, *self.keys, "_block")
+
+    def _with_totals(self, totals: Mapping[str, str]) -> "Timeline":
+        windowed = {name: f"{total} OVER ({self._whole_window} {_ALL})" for name, total in totals.items()}
+        return self._apply(
+            lambda rows: with_columns(rows, windowed),
+            lambda rows: Lookup(aggregate(self._own_rows(rows), self.keys, totals), self.keys).join(rows, "inner"),
+        )
 
     def _number_whole(self, rows: DataFrame) -> DataFrame:
-        all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         return with_columns(
             rows,
             {
                 self.position: f"bigint(row_number() OVER ({self._whole_window}))",
-                "length": f"count(1) OVER ({self._whole_window} {all_rows})",
+                "length": f"count(1) OVER ({self._whole_window} {_ALL})",
             },
         )
 
     def _number_by_sorting(self, rows: DataFrame) -> DataFrame:
         """Sort into ranges. The reading task breaks ties, so identical rows are spread too."""
         order = [F.asc_nulls_last(column) for column in (*self.keys, *self.order)]
-        ranges = with_columns(rows, {"_origin": "spark_partition_id()"}).repartitionByRange(*order, "_origin")
+        marked = with_columns(rows, {"_origin": "spark_partition_id()"})
+        ranges = marked.repartitionByRange(self.tasks, *order, "_origin")
         serials = {"_piece": "spark_partition_id()", "_serial": "monotonically_increasing_id()"}
         return self._number_pieces(with_columns(ranges.sortWithinPartitions(*order).drop("_origin"), serials))
 
@@ -241,7 +276,7 @@ class Timeline:
         )
         least_block = group_rows(rows.sparkSession) // _BLOCKS_PER_GROUP
         numbered = with_columns(
-            stored.join(materialize(shifts), [*self.keys, "_piece"]),
+            Lookup(materialize(shifts), [*self.keys, "_piece"]).join(stored, "inner"),
             {self.position: "_serial + _shift", "_block_rows": f"greatest(ceil(sqrt(length)), {least_block})"},
         )
         return numbered.drop("_piece", "_serial", "_shift")
@@ -258,6 +293,7 @@ class Timeline:
             combined[name] = fold.combined.format(own=name, carried=carried)
 
         block_keys = [*self.keys, "_block"]
-        borders = with_columns(aggregate(with_columns(stored, {"_block": self._own_block}), block_keys, summaries), carries)
-        joined = with_columns(self._shuffle_blocks(stored, _LEAST_OVERLAP), inside).join(borders, block_keys, "left")
+        blocks = aggregate(with_columns(stored, {"_block": self._own_block}), block_keys, summaries)
+        scanned = with_columns(self._shuffle_blocks(stored, _LEAST_OVERLAP), inside)
+        joined = scanned.join(with_columns(blocks, carries), block_keys, "left")
         return with_columns(joined, combined).drop(*carries)

@@ -7,7 +7,7 @@ from wearwatch.functions.times import hours_between
 from wearwatch.operators.frames import aggregate
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import LOOKAHEAD
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import materialize_if_large
 
 
 def riskiest_machines(recent: DataFrame, count: int) -> DataFrame:
@@ -24,7 +24,7 @@ def warning_episodes(scored: DataFrame) -> DataFrame:
     Within a run, tick and the warning's own number rise together, so their difference names the run.
     """
     columns = ("machineid", "tick", "datetime", "prediction", "label", "tick = length AS is_last")
-    warned = materialize(scored.where("predicted = 1").selectExpr(*columns))
+    warned = materialize_if_large(scored.where("predicted = 1").selectExpr(*columns))
     numbered = Timeline.of(warned, ["machineid"], ["tick"]).with_columns({"run": "tick - position"})
     return aggregate(
         numbered.rows,
@@ -55,7 +55,7 @@ def warning_leads(approaches: DataFrame, lookahead: int = LOOKAHEAD) -> DataFram
             "lead_hours": hours_between(f"min(if(predicted = 1, datetime, NULL)) {over}", "datetime"),
         }
 
-    line = Timeline.of(materialize(approaches), ["machineid"], ["tick"]).nearby(lookahead, look_back)
+    line = Timeline.of(materialize_if_large(approaches), ["machineid"], ["tick"]).nearby(lookahead, look_back)
     return line.rows.where("any_failure = 1").select(
         "machineid", "tick", "datetime", "n_scored", "n_warnings", "lead_ticks", "lead_hours"
     )

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.models.folder import load_models
 from wearwatch.operators import counters, exploration
-from wearwatch.operators.features import training_rows, with_labels
+from wearwatch.operators.features import COMPONENT_LABELS, failure_labels, training_rows
 from wearwatch.operators.history_lines import accepted_lines, line_records, parse_lines, rejected_lines
 from wearwatch.operators.hourly import statistics_by_hours
 from wearwatch.operators.machine_log import machine_history
+from wearwatch.operators.messages import backfill_messages
 from wearwatch.operators.rolling import rolling_statistics
 from wearwatch.operators.split import with_stratified_split
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import COUNTERS, FEATURES, WARM_UP
 from wearwatch.session import job
 from wearwatch.sources.history_files import read_history_lines
-from wearwatch.sources.scratch import materialize, scratch_path
-from wearwatch.sources.tables import read_fleet, read_table, table_path
+from wearwatch.sources.scratch import materialize, materialize_if_large, scratch_path, tidy
+from wearwatch.sources.tables import read_fleet, read_table, table_path, write_parquet
+from wearwatch.sources.topics import open_topic
 from wearwatch.sources.versions import Versions, save_table
 
 
@@ -28,6 +30,7 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
+@tidy
 def training_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the training table: 36 features and a look-ahead failure label per machine and tick from 36 on."""
     return save_table(_training_rows(spark, data_dir), output)
@@ -48,21 +51,21 @@ def rolling_features_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def time_since_prior_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count readings since each machine's previous service of each component and error of each kind."""
-    counted = counters.with_prior_event_counters(_history(spark, data_dir, "machine_errors", "maint"))
+    counted = _history(spark, data_dir, "machine_errors", "maint").derive(counters.prior_event_counters())
     return counted.rows.select("machineid", "tick", *COUNTERS)
 
 
 @job
 def time_since_training_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the legacy event counters, quirks included, for models that were trained on them."""
-    counted = counters.with_legacy_counters(_history(spark, data_dir, "machine_errors", "maint"))
+    counted = _history(spark, data_dir, "machine_errors", "maint").derive(counters.legacy_counters())
     return counted.rows.select("machineid", "tick", *COUNTERS)
 
 
 @job
 def time_since_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute over stored history the event counters that the live job would produce."""
-    counted = counters.with_serving_counters(_history(spark, data_dir, "machine_errors", "maint"))
+    counted = _history(spark, data_dir, "machine_errors", "maint").derive(counters.serving_counters())
     return counted.rows.where(f"tick >= {WARM_UP}").select("machineid", "tick", *COUNTERS)
 
 
@@ -75,8 +78,8 @@ def counter_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def failure_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every reading by whether a failure comes within 84 readings, overall and per component."""
-    labels = ("any_failure", "label", "label1", "label2", "label3", "label4", "ticks_to_failure")
-    return with_labels(_history(spark, data_dir, "failures")).rows.select("machineid", "tick", *labels)
+    labelled = _history(spark, data_dir, "failures").derive(failure_labels(per_component=True))
+    return labelled.rows.select("machineid", "tick", "any_failure", "label", *COMPONENT_LABELS, "ticks_to_failure")
 
 
 @job
@@ -91,19 +94,20 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the fleet's labelled rows 80/20 with exact shares per label, and write both parts together."""
-    labelled = with_labels(_history(spark, data_dir, "failures")).rows.where(f"tick >= {WARM_UP}")
+    """Split the fleet's labelled rows 80/20 with exact shares per label, and write each part to its own folder."""
+    labelled = _history(spark, data_dir, "failures").derive(failure_labels()).rows.where(f"tick >= {WARM_UP}")
     rows = with_stratified_split(materialize(labelled.select("machineid", "tick", "label")), ["label"])
     with Versions(spark, output or scratch_path(spark, "split")).publish() as version:
-        train, test = (materialize(rows.where(f"split = '{part}'"), f"{version.path}/{part}") for part in ("train", "test"))
-    return train.unionByName(test)
+        write_parquet(rows, f"{version.path}/rows", "split")
+    return spark.read.schema(rows.schema).parquet(f"{version.path}/rows")
 
 
 @job
 def training_readiness(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Show whether each listed machine has history to train on, and whether a model is deployed."""
     deployed = load_models(spark, models or table_path(data_dir, "model_files"))
-    return exploration.readiness(read_table(spark, data_dir, "machines"), _history(spark, data_dir, "failures"), deployed)
+    history = _history(spark, data_dir, "failures")
+    return exploration.readiness(read_table(spark, data_dir, "machines"), history, deployed)
 
 
 @job
@@ -133,6 +137,20 @@ def history_file_records(
 
 
 @job
+def history_file_messages(
+    spark: SparkSession, data_dir: str, files: str | None = None, output: str | None = None, brokers: str | None = None
+) -> DataFrame:
+    """Send the lines of per-machine CSV files to a topic as sensor messages, with their line numbers as offsets.
+
+    ``files`` names a folder of such files to read instead of the table history_files.
+    """
+    messages = backfill_messages(history_file_records(spark, data_dir, files), "line_no")
+    sent = open_topic(output or scratch_path(spark, "messages"), brokers).write(messages)
+    return sent.selectExpr("msg_key", "msg_offset AS line_no", "msg_value")
+
+
+@job
+@tidy
 def training_table_from_files(
     spark: SparkSession, data_dir: str, files: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -141,5 +159,5 @@ def training_table_from_files(
     ``files`` names a folder of such files to read instead of the table history_files.
     """
     lines = read_history_lines(spark, files or table_path(data_dir, "history_files"))
-    history = Timeline.of(materialize(accepted_lines(parse_lines(lines))), ["machine"], ["line_no"])
-    return save_table(training_rows(history, counters.with_legacy_counters), output)
+    history = Timeline.of(materialize_if_large(accepted_lines(parse_lines(lines))), ["machine"], ["line_no"])
+    return save_table(training_rows(history, counters.legacy_counters), output)

@@ -10,7 +10,7 @@ from wearwatch.operators.machine_log import as_log, flagged_readings, machine_hi
 from wearwatch.operators.messages import backfill_messages, history_records
 from wearwatch.session import job, run_together
 from wearwatch.sources.csv_files import read_history_export, read_raw_csv, write_history_export, write_raw_csv
-from wearwatch.sources.scratch import materialize, scratch_path
+from wearwatch.sources.scratch import scratch_path
 from wearwatch.sources.tables import Fleet, read_fleet, read_table
 from wearwatch.sources.topics import open_topic
 from wearwatch.sources.versions import load_table, save_table
@@ -49,7 +49,7 @@ def machine_history_export(
 ) -> DataFrame:
     """Export each machine's numbered, flagged readings as CSV for training, and read the export back."""
     output = output or scratch_path(spark, "export")
-    write_history_export(machine_history(read_fleet(spark, data_dir).only(machines)).rows, output)
+    write_history_export(machine_history(read_fleet(spark, data_dir).only(machines)), output)
     return read_history_export(spark, output)
 
 
@@ -59,9 +59,10 @@ def history_backfill_messages(
 ) -> DataFrame:
     """Publish the stored history as keyed messages in tick order, for the live job to warm up on."""
     fleet = read_fleet(spark, data_dir, "telemetry", "machines", "machine_errors", "maint")
-    messages = backfill_messages(materialize(history_records(machine_history(fleet).rows)), "tick")
-    open_topic(output or scratch_path(spark, "backfill"), brokers).write(messages)
-    return messages.selectExpr("msg_key", "tick", f"{instant_text('instant')} AS instant_text", "msg_value")
+    messages = backfill_messages(history_records(machine_history(fleet).sorted_rows), "tick")
+    sent = open_topic(output or scratch_path(spark, "backfill"), brokers).write(messages)
+    instant = f"{instant_text('received_at')} AS instant_text"
+    return sent.selectExpr("msg_key", "msg_offset AS tick", instant, "msg_value")
 
 
 @job

@@ -1,13 +1,12 @@
-"""The live scoring service, and replays of stored messages through each streaming job.
+"""Replays of stored messages through each streaming job.
 
-A replay feeds the table sensor_messages to the job in ``batches`` micro-batches, in offset order,
-and returns what the job wrote. The number of batches never changes the result.
+A replay feeds the table sensor_messages to the job in offset order and returns what the job wrote.
+It takes as many micro-batches as the table's size calls for, or ``batches``; the result is the same.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.functions.times import SECOND
 from wearwatch.models.folder import ModelFolder, load_models
@@ -16,11 +15,12 @@ from wearwatch.operators.frames import union_all, with_columns
 from wearwatch.operators.machine_log import as_log
 from wearwatch.operators.messages import decode_messages
 from wearwatch.operators.windows import WINDOW_COLUMNS
+from wearwatch.plans.services import serve
 from wearwatch.schema import FEATURES, MESSAGE_SCHEMA, RECORD_FIELDS
-from wearwatch.session import job, run_together
+from wearwatch.session import batch_bytes, job, run_together
 from wearwatch.sources.scratch import scratch_path
 from wearwatch.sources.tables import read_fleet, read_parquet, read_table, stream_table, table_path
-from wearwatch.sources.topics import FolderTopic, open_topic
+from wearwatch.sources.topics import FolderTopic
 from wearwatch.sources.versions import Versions
 from wearwatch.streaming import tables
 from wearwatch.streaming.features import (
@@ -30,8 +30,8 @@ from wearwatch.streaming.features import (
     fresh_features,
     late_tolerant_features,
 )
-from wearwatch.streaming.job import DEFAULT_INTERVAL, LiveJob, Sink, Step
-from wearwatch.streaming.replay import AT_ONCE, Replay, even_cuts, middle_cut
+from wearwatch.streaming.job import LiveJob, Sink, Step
+from wearwatch.streaming.replay import AT_ONCE, AnyReplay, Replay, even_cuts, middle_cut, replay_table
 from wearwatch.streaming.scoring import (
     Alerts,
     Preview,
@@ -45,105 +45,50 @@ from wearwatch.streaming.scoring import (
 
 _FEATURE_COLUMNS = ("msg_offset", "machine", "instant", "tick", *FEATURES)
 
-# The feature steps that the service offers, each made from the allowed clock lag.
-_FEATURE_STEPS: dict[str, Callable[[int], Step]] = {
-    "fresh": lambda lag: fresh_features,
-    "late": lambda lag: late_tolerant_features,
-    "expiring": lambda lag: ExpiringFeatures(clock_lag=lag),
-    "windowed": lambda lag: NewestInWindow(WindowFeatures(clock_lag=lag)),
-}
 
-
-@job
-def serve(
-    spark: SparkSession,
-    checkpoint: str = "checkpoint",
-    models: str = "models",
-    brokers: str | None = None,
-    input: str = "input",
-    output: str = "output",
-    features: str = "fresh",
-    interval: str = DEFAULT_INTERVAL,
-    clock_lag_seconds: int = 0,
-    quarantine: str | None = None,
-    strict: bool = False,
-    follow_models: bool = False,
-    alerts: bool = False,
-    console: bool = False,
-    drain: bool = False,
-) -> StreamingQuery:
-    """Score live messages and publish keyed JSON predictions, resuming from the checkpoint.
-
-    ``input`` and ``output`` are Kafka topics if ``brokers`` are given, else folders. ``features`` is
-    fresh (every fresh record), late (stale records enter later statistics), expiring (idle machines
-    start afresh) or windowed (the newest record of each sliding window). Invalid messages go to the
-    ``quarantine`` folder, or with ``strict`` stop the job. ``follow_models`` picks up new model
-    releases, ``alerts`` publishes only threshold crossings, ``console`` prints the first predictions
-    of each batch instead of publishing them, and ``drain`` stops once the backlog is done.
-    """
-    if features not in _FEATURE_STEPS:
-        raise ValueError(f"features must be one of {', '.join(_FEATURE_STEPS)}")
-    if alerts and console:
-        raise ValueError("alerts are published, not printed: choose alerts or console")
-    step = _FEATURE_STEPS[features](clock_lag_seconds * SECOND)
-    if follow_models:
-        step = ScoringWithUpdates(ModelFolder(spark, models), step)
-    else:
-        step = Scoring(Scorer(load_models(spark, models)), step)
-    if console:
-        step, sink = Preview(step), print_preview
-    elif alerts:
-        step, sink = Alerts(step), alert_sink(open_topic(output, brokers))
-    else:
-        sink = record_sink(open_topic(output, brokers))
-    live_job = LiveJob(spark, open_topic(input, brokers), checkpoint, step, sink, quarantine, strict)
-    return live_job.start(None if drain else interval)
-
-
-def _replay(spark: SparkSession, data_dir: str, batches: int) -> Replay:
-    messages = read_table(spark, data_dir, "sensor_messages")
-    return Replay(messages, "msg_offset", even_cuts(messages, "msg_offset", batches))
+def _replay(spark: SparkSession, data_dir: str, batches: int | None) -> AnyReplay:
+    return replay_table(spark, data_dir, "sensor_messages", "msg_offset", batches)
 
 
-def _replay_and_scorer(spark: SparkSession, data_dir: str, models: str | None, batches: int) -> list:
+def _replay_and_scorer(spark: SparkSession, data_dir: str, models: str | None, batches: int | None) -> list:
     deployed = load_models(spark, models or table_path(data_dir, "model_files"))
     return run_together(spark, lambda: _replay(spark, data_dir, batches), lambda: Scorer(deployed))
 
 
-def _run(replay: Replay, step: Step, sink: Sink, final_step: Step | None = None) -> None:
+def _run(replay: AnyReplay, step: Step, sink: Sink, final_step: Step | None = None) -> None:
     live_job = LiveJob(replay.spark, replay.topic, scratch_path(replay.spark, "checkpoint"), step, sink)
     replay.feed(live_job.start(AT_ONCE))
     if final_step:
         live_job.close(final_step)
 
 
-def _results(replay: Replay, step: Step, columns: Sequence[str], final_step: Step | None = None) -> DataFrame:
+def _results(replay: AnyReplay, step: Step, columns: Sequence[str], final_step: Step | None = None) -> DataFrame:
     output = Versions(replay.spark, scratch_path(replay.spark, "results"))
     _run(replay, step, lambda rows, number: output.append_once(number, rows.selectExpr(*columns)), final_step)
     return output.read_all()
 
 
 @job
-def stream_features(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_features(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
     """Compute the 36 live features of every fresh record, from a machine's 36th on."""
     return _results(_replay(spark, data_dir, batches), fresh_features, _FEATURE_COLUMNS)
 
 
 @job
-def stream_late_features(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_late_features(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
     """Compute live features in which late and repeated records emit nothing but enter later statistics."""
     return _results(_replay(spark, data_dir, batches), late_tolerant_features, _FEATURE_COLUMNS)
 
 
 @job
-def stream_state_expiry(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_state_expiry(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
     """Compute live features that forget a machine after 200 idle seconds, so that it warms up afresh."""
     replay = _replay(spark, data_dir, batches)
     return _results(replay, ExpiringFeatures(clock_lag=replay.clock_lag()), (*_FEATURE_COLUMNS, "spell_offset"))
 
 
 @job
-def stream_window_features(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_window_features(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
     """Compute sensor statistics over a 200-second window of arrivals that slides every 4 seconds."""
     replay = _replay(spark, data_dir, batches)
     windows = WindowFeatures(clock_lag=replay.clock_lag())
@@ -152,7 +97,7 @@ def stream_window_features(spark: SparkSession, data_dir: str, batches: int = 2)
 
 @job
 def stream_watermark_windows(
-    spark: SparkSession, data_dir: str, delay_seconds: int = 30, batches: int = 2
+    spark: SparkSession, data_dir: str, delay_seconds: int = 30, batches: int | None = None
 ) -> DataFrame:
     """Compute event-time sliding windows that close after an allowed delay and drop later records."""
     replay = _replay(spark, data_dir, batches)
@@ -161,7 +106,9 @@ def stream_watermark_windows(
 
 
 @job
-def stream_score_messages(spark: SparkSession, data_dir: str, models: str | None = None, batches: int = 2) -> DataFrame:
+def stream_score_messages(
+    spark: SparkSession, data_dir: str, models: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Score every fresh record with its machine's model, and return the published messages decoded."""
     replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
     output = FolderTopic(scratch_path(spark, "predictions"))
@@ -170,7 +117,9 @@ def stream_score_messages(spark: SparkSession, data_dir: str, models: str | None
 
 
 @job
-def stream_score_windowed(spark: SparkSession, data_dir: str, models: str | None = None, batches: int = 2) -> DataFrame:
+def stream_score_windowed(
+    spark: SparkSession, data_dir: str, models: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Score the newest record of each sliding window, and return the published messages decoded."""
     replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
     windows = WindowFeatures(clock_lag=replay.clock_lag())
@@ -201,7 +150,9 @@ def stream_score_restart(spark: SparkSession, data_dir: str, models: str | None
 
 
 @job
-def stream_alerts(spark: SparkSession, data_dir: str, models: str | None = None, batches: int = 2) -> DataFrame:
+def stream_alerts(
+    spark: SparkSession, data_dir: str, models: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Raise an alert when a machine's live prediction turns to failure, and clear it when it turns back."""
     replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
     output = FolderTopic(scratch_path(spark, "alerts"))
@@ -211,7 +162,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, models: str | None = None,
 
 @job
 def stream_console_preview(
-    spark: SparkSession, data_dir: str, models: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, models: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Print the first ten scored records of every 4 seconds of arrivals, and return what was printed."""
     replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
@@ -242,7 +193,7 @@ def score_across_releases(messages: DataFrame, releases: Sequence[DataFrame]) ->
 
 
 @job
-def stream_latest_record(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_latest_record(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
     """Keep a table of every machine's newest record current as messages arrive."""
     latest = tables.latest_record_table(spark, scratch_path(spark, "latest"))
     _run(_replay(spark, data_dir, batches), tables.pass_through, latest)
@@ -250,7 +201,7 @@ def stream_latest_record(spark: SparkSession, data_dir: str, batches: int = 2) -
 
 
 @job
-def stream_dedup_archive(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_dedup_archive(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
     """Archive the live feed so that re-deliveries vanish and corrections replace what was stored."""
     archive = tables.archive_table(spark, scratch_path(spark, "archive"))
     _run(_replay(spark, data_dir, batches), tables.pass_through, archive)
@@ -264,7 +215,7 @@ def stream_machine_log(
     """Flag the telemetry files not yet seen under the checkpoint, and append them to the machine log."""
     fleet = read_fleet(spark, data_dir)
     stored = Versions(spark, log or scratch_path(spark, "log"))
-    arriving = fleet._replace(telemetry=stream_table(spark, data_dir, "telemetry"))
+    arriving = fleet._replace(telemetry=stream_table(spark, data_dir, "telemetry", batch_bytes(spark)))
     checkpoint = checkpoint or f"{stored.folder}/_checkpoint"
     tables.log_readings(arriving, stored, checkpoint, interval=None).awaitTermination()
     return stored.read_all(as_log(with_columns(fleet.telemetry, {"flags": "0"})).schema)

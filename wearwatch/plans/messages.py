@@ -9,7 +9,7 @@ from wearwatch.operators.messages import decode_messages, encode_records, invali
 from wearwatch.operators.windows import WINDOW_COLUMNS, in_time_panes, thin_hot_panes, window_features
 from wearwatch.schema import RECORD_FIELDS
 from wearwatch.session import job
-from wearwatch.sources.scratch import materialize, scratch_path
+from wearwatch.sources.scratch import materialize, materialize_if_large, scratch_path
 from wearwatch.sources.tables import read_table
 from wearwatch.sources.topics import open_topic
 from wearwatch.sources.versions import save_table
@@ -20,8 +20,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records for a job that reads them more than once, so that the JSON is parsed only once."""
-    return materialize(message_decode(spark, data_dir))
+    """The records for a job that reads them more than once, so that a large feed is parsed only once."""
+    return materialize_if_large(message_decode(spark, data_dir))
 
 
 @job
@@ -37,12 +37,14 @@ def message_quarantine(spark: SparkSession, data_dir: str, quarantine: str | Non
 
 
 @job
-def message_encode(spark: SparkSession, data_dir: str, output: str | None = None, brokers: str | None = None) -> DataFrame:
+def message_encode(
+    spark: SparkSession, data_dir: str, output: str | None = None, brokers: str | None = None
+) -> DataFrame:
     """Republish the records as clean JSON messages keyed by machine."""
-    messages = encode_records(_stored_records(spark, data_dir))
+    messages = encode_records(materialize(message_decode(spark, data_dir)))
     open_topic(output or scratch_path(spark, "messages"), brokers).write(messages)
-    instant = f"{instant_text('instant')} AS instant_text"
-    return messages.selectExpr("msg_offset", "msg_key", instant, "msg_value", "prediction IS NOT NULL AS has_prediction")
+    instant, has_prediction = f"{instant_text('instant')} AS instant_text", "prediction IS NOT NULL AS has_prediction"
+    return messages.selectExpr("msg_offset", "msg_key", instant, "msg_value", has_prediction)
 
 
 @job

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.models import inspection
+from wearwatch.models.dump import to_dump_files
 from wearwatch.models.folder import load_models
 from wearwatch.models.scoring import Scorer
 from wearwatch.operators import evaluation, warnings
@@ -16,6 +17,7 @@ from wearwatch.operators.frames import aggregate, with_columns
 from wearwatch.operators.machine_log import machine_history
 from wearwatch.schema import MACHINE_NAME, WARM_UP
 from wearwatch.session import job, run_together
+from wearwatch.sources.scratch import tidy
 from wearwatch.sources.tables import Fleet, read_fleet, read_table, table_path
 from wearwatch.sources.versions import save_table
 
@@ -34,7 +36,8 @@ def _named(rows: DataFrame) -> DataFrame:
 
 def _with_a_model(fleet: Fleet, models: DataFrame) -> Fleet:
     """Narrow the register, so that no features are computed for machines that cannot be scored."""
-    return fleet._replace(machines=_named(fleet.machines).distinct().join(models.select("machine"), "machine", "left_semi"))
+    listed = _named(fleet.machines.select("machineid").distinct())
+    return fleet._replace(machines=listed.join(models.select("machine"), "machine", "left_semi"))
 
 
 def _scorer_and_vectors(fleet: Fleet, models: DataFrame, keep: Sequence[str], **selection) -> list:
@@ -77,6 +80,15 @@ def model_leaf_rules(spark: SparkSession, data_dir: str, models: str | None = No
 
 
 @job
+def model_dump_export(
+    spark: SparkSession, data_dir: str, models: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write every deployed model as the text of a ``.model`` file, for other tools or another site's model folder."""
+    return save_table(to_dump_files(_models(spark, data_dir, models)), output)
+
+
+@job
+@tidy
 def batch_score_history(
     spark: SparkSession, data_dir: str, models: str | None = None, output: str | None = None
 ) -> DataFrame:

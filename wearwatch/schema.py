@@ -22,6 +22,7 @@ COUNTERS = SERVICES + ERRORS
 FEATURES = SENSORS + STATISTICS + COUNTERS
 
 READING_COLUMNS = ("datetime", "machineid", *SENSORS)
+HISTORY_FILE_COLUMNS = ("time", *SENSORS, *FLAGS)
 LOG_FLAGS = (*(flag for pair in zip(FAILURES, SERVICES) for flag in pair), *ERRORS)
 
 # Messages list pressure before rotate, unlike every table and the feature vector.

@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 GROUP_ROWS = "spark.wearwatch.groupRows"
 BROADCAST_ROWS = "spark.wearwatch.broadcastRows"
 FIT_ROWS = "spark.wearwatch.fitRows"
+BATCH_BYTES = "spark.wearwatch.batchBytes"
 SMALL_BYTES = "spark.wearwatch.smallBytes"
 
 _SQL_DEFAULTS = {
-    # The JVM never compiles a method of more than 8000 bytes, and a fused stage over wide rows exceeds that.
+    # A fused stage over wide rows is one huge method, which the JVM compiles late or never.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "20",
     # Split a join's skewed partitions even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings take few bytes in a shuffle but much work after it, so even small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # List a folder per machine with a moderate number of tasks, not with one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
@@ -55,6 +61,11 @@ def fit_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(FIT_ROWS, "1000000"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of stored files make one micro-batch; by default 64 MB for every core."""
+    return int(spark.conf.get(BATCH_BYTES, str(64 * 2**20 * spark.sparkContext.defaultParallelism)))
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The size of the files behind a table, known without running a job. An unknown source counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

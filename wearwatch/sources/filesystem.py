@@ -8,12 +8,6 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme."""
-    system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -61,7 +55,7 @@ class OwnFolder:
     """A folder that this run creates. It is the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path, self.name = path, path.rsplit("/", 1)[-1]
         self._system, self._location = _resolve(spark, path)
         if self._system.exists(self._location):
             raise FileExistsError(path)

@@ -1,11 +1,13 @@
 """A stored table that is updated by rewriting only the partitions that change."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wearwatch.operators.frames import with_columns
+from wearwatch.operators.skew import Lookup
 from wearwatch.sources import filesystem
 from wearwatch.sources.tables import read_parquet, write_parquet
 from wearwatch.sources.versions import Versions
@@ -24,7 +26,7 @@ class PartitionedTable:
     def __init__(self, spark: SparkSession, folder: str, partition: str):
         self.spark = spark
         self.versions = Versions(spark, folder)
-        self.partition = f"coalesce({partition}, 0)"
+        self._part = {"part": f"coalesce({partition}, 0)"}
         self._unused_for: dict[filesystem.OwnFolder, int] = {}
 
     def exists(self) -> bool:
@@ -41,43 +43,51 @@ class PartitionedTable:
         return read_parquet(self.spark, StructType.fromJson(listing["schema"]), paths)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        return [row.part for row in rows.selectExpr(f"{self.partition} AS part").distinct().collect()]
+        return [row.part for row in with_columns(rows, self._part).select("part").distinct().collect()]
 
     def create_if_absent(self, build: Callable[[], DataFrame]) -> None:
         if not self.exists():
             self.replace(build())
 
-    def replace(self, rows: DataFrame, number: int | None = None, **attachments: DataFrame) -> None:
-        """Replace every partition that the rows fall into. Attachments are committed with them."""
+    def replace(
+        self, rows: DataFrame, carried: DataFrame | None = None, number: int | None = None, **attachments: DataFrame
+    ) -> None:
+        """Replace every partition that the rows fall into. Attachments are committed with them.
+
+        ``carried`` are further rows that were read from this table and not shuffled since. They are
+        still grouped by partition, so they are written straight back.
+        """
         homes = (self._listing() or {"partitions": {}})["partitions"]
-        with self.versions.publish(number) as version:
-            placed = rows.selectExpr("*", f"{self.partition} AS part").hint("rebalance", "part")
+        placed = with_columns(rows, self._part).hint("rebalance", "part")
+        if carried is not None:
+            placed = placed.unionByName(with_columns(carried, self._part))
+        with self.versions.publish(number, **attachments) as version:
             write_parquet(placed, f"{version.path}/rows", "part")
-            for name, attachment in attachments.items():
-                write_parquet(attachment, f"{version.path}/{name}")
             for path in filesystem.matching(self.spark, f"{version.path}/rows/part=*"):
-                homes[path.rsplit("=", 1)[1]] = _name(version)
+                homes[path.rsplit("=", 1)[1]] = version.name
             listing = {"schema": rows.schema.jsonValue(), "partitions": homes}
             filesystem.create_text(self.spark, f"{version.path}/_listing.json", json.dumps(listing))
         self._unused_for[version] = 0
         self._retire(set(homes.values()))
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], number: int | None = None) -> None:
-        """Upsert: ``resolve`` reduces stored and new rows together to the rows to keep.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame], number: int | None = None
+    ) -> None:
+        """Merge rows by key: ``resolve`` reduces stored and new rows together to the rows to keep.
 
-        A merge that names its version ``number`` is applied once, however often it is repeated.
+        If the new keys can be broadcast, only the stored rows that have them are shuffled. An upsert
+        that names its version ``number`` is applied once, however often it is repeated.
         """
         if number is not None and self.versions.has(number):
             return
+        carried = None
         if self.exists():
-            rows = self.read(self.partitions_of(rows)).unionByName(rows)
-        self.replace(resolve(rows), number)
-
-    def attachment(self, name: str, schema: str) -> DataFrame:
-        """A table that was committed with the current version; empty if there is none."""
-        latest = self.versions.latest()
-        paths = filesystem.matching(self.spark, f"{latest.path}/{name}") if latest else []
-        return read_parquet(self.spark, schema, paths)
+            touched = Lookup(rows.select(*keys).distinct(), keys)
+            stored = self.read(self.partitions_of(touched.table))
+            if touched.is_broadcast:
+                stored, carried = touched.join(stored, "left_semi"), touched.join(stored, "left_anti")
+            rows = rows.unionByName(stored)
+        self.replace(resolve(rows), carried, number)
 
     def _listing(self) -> dict | None:
         latest = self.versions.latest()
@@ -85,12 +95,8 @@ class PartitionedTable:
 
     def _retire(self, in_use: set[str]) -> None:
         """Remove the versions written through this object that have long been superseded."""
-        for version in [own for own in self._unused_for if _name(own) not in in_use]:
+        for version in [own for own in self._unused_for if own.name not in in_use]:
             self._unused_for[version] += 1
             if self._unused_for[version] > _GRACE_COMMITS:
                 version.remove()
                 del self._unused_for[version]
-
-
-def _name(version: filesystem.OwnFolder) -> str:
-    return version.path.rsplit("/", 1)[1]

@@ -6,12 +6,14 @@ they need from it. Each application works in a subfolder of its own, removed whe
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.session import is_small
 from wearwatch.sources.filesystem import OwnFolder
 from wearwatch.sources.tables import write_parquet
 
@@ -60,9 +62,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def tidy(function: Callable) -> Callable:
+    """For a job whose result is a saved table: remove the job's scratch tables as soon as it returns."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options):
+        with scratch_scope(spark):
+            return function(spark, *arguments, **options)
+
+    return run
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once and continue from the written table."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
     write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Store costly rows ahead of an operator that looks for hot keys, and so reads a large input more than once."""
+    return rows if is_small(rows) else materialize(rows)

@@ -54,10 +54,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 100 * 2**30) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """The table's files as a stream. The braces make a glob, which may match a single file or a folder."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_fleet(spark: SparkSession, data_dir: str, *only: str) -> Fleet:

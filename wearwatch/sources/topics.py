@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 from wearwatch.functions.times import from_epoch_micros
 from wearwatch.schema import MESSAGE_SCHEMA
 from wearwatch.sources import filesystem
-from wearwatch.sources.tables import read_parquet
+from wearwatch.sources.tables import read_parquet, stream_table, write_parquet
+
+_COLUMNS = ("msg_offset", "received_at", "msg_key", "msg_value")
 
 # Kafka producer settings: wait for all replicas, retry twice, and send in small timed batches.
 PRODUCER_OPTIONS = {
@@ -44,16 +46,28 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, self.schema, self.segments(spark))
 
-    def write(self, messages: DataFrame, number: int | None = None) -> None:
-        """Add the messages as the next segment, or as segment ``number`` unless that already exists."""
+    def write(self, messages: DataFrame, number: int | None = None) -> DataFrame:
+        """Add the messages as the next segment, or as segment ``number`` unless that exists. Returns the segment."""
         spark = messages.sparkSession
         if number is None:
             last = self.segments(spark, last=1)
             number = int(last[0].rsplit("-", 1)[1]) + 1 if last else 0
         if not filesystem.exists(spark, self.segment_path(number)):
             draft = f"{self.folder}/_draft-{uuid4().hex}"
-            messages.select("msg_offset", "received_at", "msg_key", "msg_value").write.parquet(draft)
+            write_parquet(messages.select(*_COLUMNS), draft)
             filesystem.rename(spark, draft, self.segment_path(number))
+        return read_parquet(spark, self.schema, [self.segment_path(number)])
+
+
+@dataclass(frozen=True)
+class TableTopic:
+    """An input table as a topic that can only be read. All files that it has at the start form one batch."""
+
+    data_dir: str
+    table: str
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return stream_table(spark, self.data_dir, self.table)
 
 
 @dataclass(frozen=True)
@@ -67,9 +81,10 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "startingOffsets": "earliest"}
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
-    def write(self, messages: DataFrame, number: int | None = None) -> None:
+    def write(self, messages: DataFrame, number: int | None = None) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **PRODUCER_OPTIONS}
         to_kafka(messages).write.format("kafka").options(**options).save()
+        return messages.select(*_COLUMNS)
 
 
 Topic = FolderTopic | KafkaTopic

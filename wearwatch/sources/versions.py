@@ -45,16 +45,26 @@ class Versions:
     def has(self, number: int) -> bool:
         return bool(filesystem.matching(self.spark, f"{self.folder}/v{number:010d}-*/{_MARKER}"))
 
+    def next_number(self) -> int:
+        latest = self.latest()
+        return latest.number + 1 if latest else 1
+
     @contextmanager
-    def publish(self, number: int | None = None) -> Iterator[filesystem.OwnFolder]:
-        """Yield an empty folder to fill, and commit it if the block succeeds."""
-        if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 1
+    def publish(self, number: int | None = None, **attachments: DataFrame) -> Iterator[filesystem.OwnFolder]:
+        """Yield an empty folder to fill. If the block succeeds, add the attached tables and commit it."""
+        number = self.next_number() if number is None else number
         folder = filesystem.OwnFolder(self.spark, f"{self.folder}/v{number:010d}-{uuid4().hex[:8]}")
         yield folder
+        for name, attachment in attachments.items():
+            write_parquet(attachment, f"{folder.path}/{name}")
         filesystem.create_text(self.spark, f"{folder.path}/{_MARKER}", "")
 
+    def attachment(self, name: str, schema: str) -> DataFrame | None:
+        """A table that was committed with the newest version, if there is one."""
+        latest = self.latest()
+        paths = filesystem.matching(self.spark, f"{latest.path}/{name}") if latest else []
+        return read_parquet(self.spark, schema, paths) if paths else None
+
     def append_once(self, number: int, rows: DataFrame) -> None:
         """Store the rows as the given version, unless an earlier attempt already did."""
         if not self.has(number):
@@ -71,10 +81,10 @@ class Versions:
         return read_parquet(self.spark, schema, paths) if schema else self.spark.read.parquet(*paths)
 
 
-def save_table(rows: DataFrame, folder: str | None) -> DataFrame:
+def save_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Make the rows the current content of an output folder (scratch by default) and read them back."""
     spark = rows.sparkSession
-    with Versions(spark, folder or scratch_path(spark, "output")).publish() as version:
+    with Versions(spark, folder or scratch_path(spark, "output", scoped=False)).publish() as version:
         return materialize(rows, f"{version.path}/rows")
 
 

@@ -26,7 +26,7 @@ from wearwatch.session import run_together
 from wearwatch.sources import filesystem
 from wearwatch.sources.scratch import scratch_path, scratch_scope
 from wearwatch.sources.tables import empty_table, write_parquet
-from wearwatch.sources.topics import Topic
+from wearwatch.sources.topics import TableTopic, Topic
 from wearwatch.sources.versions import Versions
 
 DEFAULT_INTERVAL = "4 seconds"
@@ -52,7 +52,7 @@ class LiveJob:
     """
 
     spark: SparkSession
-    source: Topic
+    source: Topic | TableTopic
     checkpoint: str
     step: Step
     sink: Sink
@@ -96,13 +96,21 @@ class LiveJob:
         if self._states.has(number):
             return
         with scratch_scope(self.spark):
-            parsed, path = parse_messages(spread(messages, "msg_offset")), scratch_path(self.spark, "batch")
-            write_parquet(parsed, path)
-            parsed = self.spark.read.schema(parsed.schema).parquet(path)
+            parsed = self._parse(messages)
             invalid = invalid_messages(parsed)
             if self.strict and (first := invalid.orderBy("msg_offset").first()):
                 raise ValueError(f"invalid message at offset {first.msg_offset}: {first.reason}")
-            self._advance(self.step, valid_records(parsed), number, partial(self._quarantine.append_once, number, invalid))
+            self._advance(self.step, valid_records(parsed), number, partial(self._set_aside, invalid, number))
+
+    def _parse(self, messages: DataFrame) -> DataFrame:
+        """Parse a batch once, and go on in the job's own session instead of the query's restricted copy."""
+        parsed, path = parse_messages(spread(messages, "msg_offset")), scratch_path(self.spark, "batch")
+        write_parquet(parsed, path)
+        return self.spark.read.schema(parsed.schema).parquet(path)
+
+    def _set_aside(self, invalid: DataFrame, number: int) -> None:
+        if not invalid.isEmpty():
+            self._quarantine.append_once(number, invalid)
 
     def _advance(self, step: Step, records: DataFrame, number: int, *other_writes: Callable) -> None:
         results, state = step(records, self.state())

@@ -1,11 +1,15 @@
 """Streams that keep stored tables current."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.functions.times import floor_div
 from wearwatch.operators.feed import newest_record
 from wearwatch.operators.machine_log import Flagger, as_log
+from wearwatch.schema import RECORD_FIELDS
 from wearwatch.sources.delivery_store import DeliveryStore
 from wearwatch.sources.partitioned import PartitionedTable
 from wearwatch.sources.tables import Fleet
@@ -18,38 +22,40 @@ def pass_through(records: DataFrame, state: State) -> tuple[DataFrame, State]:
     return records, state
 
 
+@dataclass(frozen=True)
 class NewestRecordTable:
     """A sink that upserts each batch into a table holding the newest record per key.
 
-    ``totals`` maps each extra column to two aggregates: over records, and over earlier totals.
+    The table has one more column, ``total``: the ``fold`` (sum or min) of a ``value`` of all the key's records.
     """
 
-    def __init__(self, table: PartitionedTable, keys: list[str], totals: dict[str, tuple[str, str]]):
-        self.table, self._keys = table, keys
-        self._of_records = {name: first for name, (first, _) in totals.items()}
-        self._of_totals = {name: again for name, (_, again) in totals.items()}
-
-    def reduce(self, records: DataFrame) -> DataFrame:
-        return newest_record(records, self._keys, self._of_records)
+    table: PartitionedTable
+    keys: Sequence[str]
+    total: str
+    fold: str
+    value: str
 
     def __call__(self, records: DataFrame, number: int) -> None:
-        self.table.merge(self.reduce(records), lambda rows: newest_record(rows, self._keys, self._of_totals), number)
+        rows = records.selectExpr("msg_offset", *RECORD_FIELDS, "instant_ms", f"{self.value} AS {self.total}")
+        totals = {self.total: f"{self.fold}({self.total})"}
+        self.table.upsert(rows, self.keys, lambda candidates: newest_record(candidates, self.keys, totals), number)
 
 
 def latest_record_table(spark: SparkSession, folder: str, buckets: int = 8) -> NewestRecordTable:
     """One row per machine: its newest record and how many it has sent."""
     table = PartitionedTable(spark, folder, f"pmod(xxhash64(machine), {buckets})")
-    return NewestRecordTable(table, ["machine"], {"n_records": ("count(1)", "sum(n_records)")})
+    return NewestRecordTable(table, ["machine"], "n_records", "sum", "1L")
 
 
 def archive_table(spark: SparkSession, folder: str, partition_minutes: int = 10) -> NewestRecordTable:
     """One row per machine and millisecond: the last copy to arrive, and the offset of the first."""
     table = PartitionedTable(spark, folder, floor_div("instant_ms", partition_minutes * 60_000))
-    totals = {"first_offset": ("min(msg_offset)", "min(first_offset)")}
-    return NewestRecordTable(table, ["machine", "instant_ms"], totals)
+    return NewestRecordTable(table, ["machine", "instant_ms"], "first_offset", "min", "msg_offset")
 
 
-def log_readings(fleet: Fleet, log: Versions, checkpoint: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def log_readings(
+    fleet: Fleet, log: Versions, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """Flag the fleet's streaming telemetry against its fixed tables, and append each batch to the log once."""
     flagger = Flagger(fleet)
 
