@@ -20,7 +20,7 @@ _TREE_HEADING = r"booster\[\d+\]:?"
 
 
 def to_dump_files(models: DataFrame) -> DataFrame:
-    """Each model as a row of (file_name, file_text)."""
+    """Each model as a row of (file_name, file_text). A final blank line keeps Spark from skipping empty models."""
     line = """concat(n.node, ':', coalesce(
                   concat('leaf=', n.leaf),
                   concat('[', n.feature, '<', n.threshold, '] yes=', n.yes_node, ',no=', n.no_node,
@@ -28,7 +28,7 @@ def to_dump_files(models: DataFrame) -> DataFrame:
     heading = "if(n.node = 0, concat('booster[', n.tree, ']:\\n'), '')"
     text = f"array_join(transform(sort_array(flatten(collect_list(nodes))), n -> concat({heading}, {line})), '')"
     named = models.selectExpr(f"concat(machine, '{MODEL_SUFFIX}') AS file_name", "nodes")
-    return aggregate(named, ["file_name"], {"file_text": text})
+    return aggregate(named, ["file_name"], {"file_text": f"concat({text}, '\\n')"})
 
 
 def from_dump_files(files: DataFrame) -> DataFrame:

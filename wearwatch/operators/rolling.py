@@ -48,8 +48,9 @@ def rolling_vectors(line: Timeline, keep: Sequence[str], where: str = "true") ->
 
 
 def _readings(line: Timeline, columns: Sequence[str], where: str) -> DataFrame:
-    cleaned = line.with_columns({"_position": line.position} | {sensor: finite(sensor) for sensor in SENSORS})
-    return cleaned.in_order(_REACH, list(dict.fromkeys([*columns, *SENSORS, "_position"])), where)
+    others = [name for name in dict.fromkeys(columns) if name not in SENSORS]
+    sensors = [f"{finite(sensor)} AS {sensor}" for sensor in SENSORS]
+    return line.in_order(_REACH, [*others, *sensors, f"{line.position} AS _position"], where)
 
 
 def _roll(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

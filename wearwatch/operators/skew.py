@@ -60,16 +60,11 @@ def salt_hot_keys(
     hot = hot_keys((rows if census is None else census).selectExpr(f"xxhash64({key}) AS _hash"), ["_hash"])
     if not hot:
         return with_columns(rows, {"_salt": "0"}), with_columns(lookup, {"_salt": "0"})
-    listed = ", ".join(f"({hashed}L, {min(ceil(size / limit), MAX_SALTS)})" for hashed, size in hot)
-    salts = rows.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS salts(_hash, _salts)")
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        sized = side.join(F.broadcast(salts), F.expr(f"xxhash64({key}) = _hash"), "left")
-        return with_columns(sized, {"_salt": salt}).drop("_hash", "_salts")
-
+    listed = ", ".join(f"{hashed}L, {min(ceil(size / limit), MAX_SALTS)}" for hashed, size in hot)
+    salts = f"coalesce(try_element_at(map({listed}), xxhash64({key})), 1)"
     return (
-        salted(rows, "spark_partition_id() % coalesce(_salts, 1)"),
-        salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
+        with_columns(rows, {"_salt": f"spark_partition_id() % {salts}"}),
+        with_columns(lookup, {"_salt": f"explode(sequence(0, {salts} - 1))"}),
     )
 
 
