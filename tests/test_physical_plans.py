@@ -30,6 +30,12 @@ def test_all_features_and_labels_share_one_shuffle_and_one_sort_of_the_readings(
     assert above_the_joins.count("Exchange") == above_the_joins.count("Sort [") == 1
 
 
+def test_the_readings_are_shuffled_and_sorted_once_even_if_nothing_can_be_broadcast(spark, odd_dir):
+    with as_if_huge(spark, group_rows=10_000):
+        plan = plan_of(training_rows(machine_history(read_fleet(spark, odd_dir))))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1 and "Join" not in plan
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark, odd_dir):
     with as_if_huge(spark, broadcast_rows=10):
         assert plan_of(machine_log_flags(spark, odd_dir)).count("BroadcastHashJoin") == 1

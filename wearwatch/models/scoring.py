@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.arrays import feature_columns, feature_matrix, with_matrix
 from wearwatch.models.forest import Forest
-from wearwatch.operators.frames import schema_of, union_all, unpivot
+from wearwatch.operators.frames import map_batches, schema_of, union_all, unpivot
 from wearwatch.operators.skew import salt_hot_keys
 from wearwatch.session import broadcast_rows, share
 from wearwatch.sources.scratch import materialize, scratch_path
@@ -34,13 +34,15 @@ class Scorer:
         else:
             self.models = materialize(self.models, scratch_path(spark, "models", scoped=False))
 
-    def score(self, rows: DataFrame, keep: Sequence[str], census: DataFrame | None = None) -> DataFrame:
-        """The ``keep`` columns and each row's ``prediction``: its probability of failure, null without a model.
+    def score(
+        self, rows: DataFrame, keep: Sequence[str], census: DataFrame | None = None, name: str = "prediction"
+    ) -> DataFrame:
+        """The ``keep`` columns and, in the column ``name``, each row's probability of failure; null without a model.
 
         Where hot machines have to be found, they are counted in ``census``: any table that is cheaper
         than the rows and names each machine at least as often.
         """
-        return self._predict(rows, keep, {"prediction": np.inf}, census)
+        return self._predict(rows, keep, {name: np.inf}, census)
 
     def score_in_stages(self, rows: DataFrame, keep: Sequence[str], trees: int) -> DataFrame:
         """Like ``score``, once for each ``n_trees`` from 1 to ``trees``, by that many first trees."""
@@ -48,9 +50,11 @@ class Scorer:
         stages = [{"n_trees": count, "prediction": column} for column, count in limits.items()]
         return unpivot(self._predict(rows, keep, limits), keep, stages)
 
-    def apply(self, rows: DataFrame, function: BatchFunction, schema: str, census: DataFrame | None) -> DataFrame:
-        """Call the function on every batch of rows, with a forest that holds their models."""
-        shared = self._forest
+    def apply(
+        self, rows: DataFrame, keep: Sequence[str], function: BatchFunction, schema: str, census: DataFrame | None
+    ) -> DataFrame:
+        """Call the function on batches of the ``keep`` columns and features, with a forest that holds their models."""
+        shared, needed = self._forest, list(dict.fromkeys([*keep, "machine", *feature_columns(rows.columns)]))
 
         def with_broadcast_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -61,8 +65,8 @@ class Scorer:
                 yield function(forest, forest.models_of(names), batch)
 
         if shared is not None:
-            return rows.mapInArrow(with_broadcast_models, schema)
-        return _beside_models(rows, self.models, census).mapInArrow(with_shuffled_models, schema)
+            return map_batches(rows, needed, with_broadcast_models, schema)
+        return _beside_models(rows.selectExpr(*needed), self.models, census).mapInArrow(with_shuffled_models, schema)
 
     def _predict(
         self, rows: DataFrame, keep: Sequence[str], tree_limits: dict[str, float], census: DataFrame | None = None
@@ -78,8 +82,7 @@ class Scorer:
             return with_matrix(batch.select(list(keep)), list(tree_limits), chances)
 
         schema = schema_of(rows, keep, **dict.fromkeys(tree_limits, "double"))
-        needed = dict.fromkeys([*keep, "machine", *feature_columns(rows.columns)])
-        return self.apply(rows.selectExpr(*needed), predict, schema, census)
+        return self.apply(rows, keep, predict, schema, census)
 
 
 def _beside_models(rows: DataFrame, models: DataFrame, census: DataFrame | None) -> DataFrame:

@@ -8,7 +8,7 @@ from wearwatch.functions.flags import has_flag
 from wearwatch.operators.counters import prior_event_counters
 from wearwatch.operators.rolling import rolling_statistics, rolling_vectors
 from wearwatch.operators.timeline import Recipe, Timeline, after
-from wearwatch.schema import COUNTERS, FAILURES, FEATURES, LOOKAHEAD, SENSORS, WARM_UP
+from wearwatch.schema import COUNTERS, FAILURES, FEATURES, LOOKAHEAD, MACHINE_NAME, SENSORS, WARM_UP
 
 COMPONENT_LABELS = tuple(f"label{number}" for number in range(1, len(FAILURES) + 1))
 
@@ -55,12 +55,13 @@ def training_rows(
 def history_vectors(
     history: Timeline, keep: Sequence[str], where: str = "true", from_tick: int = WARM_UP, last: int | None = None
 ) -> DataFrame:
-    """The ``keep`` columns, which may be labels, and the packed ``features`` of the rows that meet a condition.
+    """The ``keep`` columns and the packed ``features`` of the rows that meet a condition.
 
-    With ``last``, only that many final rows of each machine are computed.
+    Labels and the name ``machine`` can be kept too. With ``last``, only that many final rows of each
+    machine are computed.
     """
     labels = failure_labels(per_component=any(column in COMPONENT_LABELS for column in keep))
     line, wanted = history.derive(prior_event_counters(), labels), f"tick >= {from_tick} AND ({where})"
     if last is not None:
         line, wanted = line.trim(f"tick > length - {last + WARM_UP - 1}"), f"{wanted} AND tick > length - {last}"
-    return rolling_vectors(line, keep, wanted)
+    return rolling_vectors(line.with_columns({"machine": MACHINE_NAME}), keep, wanted)

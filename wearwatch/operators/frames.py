@@ -1,7 +1,8 @@
 """Small DataFrame helpers shared by all operators."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from wearwatch.session import source_bytes
 # Files this large hold enough row groups to keep a core busy without a shuffle.
 _BYTES_PER_CORE = 64 * 2**20
 
+# For each result of map_batches: the table and the function that make it.
+_mapped_from: WeakKeyDictionary[DataFrame, tuple[DataFrame, Callable]] = WeakKeyDictionary()
+
 
 def with_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for expressions given as SQL text."""
@@ -52,6 +56,22 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return unpivot(rows, ["*"], [columns])
 
 
+def map_batches(rows: DataFrame, columns: Sequence[str], function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that reads the given columns by name.
+
+    Spark gives every such step a Python worker of its own. A call on the direct result of another
+    call is therefore merged with it, so that the rows travel to Python only once.
+    """
+    source, earlier = _mapped_from.get(rows) or (rows.selectExpr(*columns), iter)
+
+    def both(batches):
+        return function(earlier(batches))
+
+    mapped = source.mapInArrow(both, schema)
+    _mapped_from[mapped] = source, both
+    return mapped
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str = "_rank") -> DataFrame:
     """The first ``limit`` rows of each group, numbered in the column ``rank``.
 

@@ -20,7 +20,7 @@ from wearwatch.functions.numbers import finite
 from wearwatch.functions.statistics import pool_moments
 from wearwatch.functions.times import HOUR, epoch_micros, floor_div, from_epoch_micros
 from wearwatch.operators.frames import aggregate, schema_of, union_all, with_columns
-from wearwatch.operators.skew import split_by_heat
+from wearwatch.operators.skew import Heat, measure_heat
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import SENSORS, STATISTICS, WINDOWS
 from wearwatch.session import group_rows
@@ -40,10 +40,11 @@ def statistics_by_hours(telemetry: DataFrame) -> DataFrame:
     readings = telemetry.where("machineid IS NOT NULL AND datetime IS NOT NULL").selectExpr(
         "machineid", f"{epoch_micros('datetime')} AS time", *(f"{finite(sensor)} AS {sensor}" for sensor in SENSORS)
     )
-    ordinary, hot, _ = split_by_heat(readings, ["machineid"])
-    parts = [] if ordinary is None else [with_columns(ordinary, {"piece": "0L", "role": f"{_READING}"})]
-    if hot is not None:
-        pieces = _cut_into_pieces(hot)
+    heat, parts = measure_heat(readings, ["machineid"]), []
+    if (ordinary := heat.ordinary(readings)) is not None:
+        parts.append(with_columns(ordinary, {"piece": "0L", "role": f"{_READING}"}))
+    if heat.hot_rows:
+        pieces = _cut_into_pieces(readings, heat)
         parts += [with_columns(pieces, {"role": f"{_READING}"}), _rest_of_periods(pieces)]
 
     rows = union_all(parts).repartition(*_PIECE).sortWithinPartitions(*_PIECE, "time", "role")
@@ -52,10 +53,10 @@ def statistics_by_hours(telemetry: DataFrame) -> DataFrame:
     return frames.selectExpr("machineid", f"{from_epoch_micros('time')} AS datetime", *added)
 
 
-def _cut_into_pieces(readings: DataFrame) -> DataFrame:
-    phased = with_columns(readings, {"phase": f"pmod(time, {_PERIOD})"})
+def _cut_into_pieces(readings: DataFrame, heat: Heat) -> DataFrame:
+    phased = with_columns(heat.hot(readings), {"phase": f"pmod(time, {_PERIOD})"})
     piece_rows = f"greatest(ceil(sqrt(length)), {group_rows(readings.sparkSession) // 50})"
-    numbered = Timeline.of(phased, ["machineid"], ["phase", "time"]).rows
+    numbered = Timeline.of_parts(None, phased, heat, ["machineid"], ["phase", "time"]).rows
     return numbered.selectExpr("machineid", "time", *SENSORS, f"position div {piece_rows} AS piece")
 
 

@@ -1,16 +1,18 @@
 """The machine log: every reading of a listed machine with its error, service and failure flags."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearwatch.functions.flags import BITS, pack_flags, unpack_flags
 from wearwatch.operators.frames import aggregate, union_all, with_columns
-from wearwatch.operators.skew import Lookup, key_set
+from wearwatch.operators.skew import Lookup, key_set, measure_heat
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import KIND_COLUMNS, KIND_FLAGS, LOG_FLAGS, READING_COLUMNS, SENSORS
 from wearwatch.session import group_rows, run_together
 from wearwatch.sources.tables import Fleet
 
 MOMENT = ["machineid", "datetime"]
+_HISTORY_ORDER = ("datetime", *SENSORS)
 
 
 def all_events(fleet: Fleet) -> DataFrame:
@@ -36,7 +38,8 @@ def event_moments(fleet: Fleet) -> DataFrame:
 
 
 def event_flags(fleet: Fleet) -> DataFrame:
-    return event_moments(fleet).drop("event_factor")
+    """Like ``event_moments``, with the flags alone."""
+    return aggregate(all_events(fleet).dropna(), MOMENT, {"flags": "bit_or(flags)"})
 
 
 def register_rows(machines: DataFrame) -> DataFrame:
@@ -53,12 +56,33 @@ class Flagger:
             lambda: key_set(fleet.machines, "machineid"),
             lambda: Lookup(event_flags(fleet), MOMENT),
         )
+        self.is_broadcast = self.listed.is_broadcast and self.events.is_broadcast
 
     def flag(self, readings: DataFrame) -> DataFrame:
         """The readings of listed machines with packed ``flags``; repeated events multiply nothing."""
         flagged = self.events.join(self.listed.join(readings, "left_semi"), "left")
         return with_columns(flagged, {"flags": "coalesce(flags, 0)"})
 
+    def flag_for_history(self, readings: DataFrame) -> DataFrame:
+        """Like ``flag``, for machines that fit one task each and whose readings are put in order next.
+
+        Joins that cannot broadcast would each shuffle the readings. The events and the register
+        instead ride along in the one shuffle and sort that the history needs anyway.
+        """
+        if self.is_broadcast:
+            return self.flag(readings)
+        wanted = self.listed.join(readings, "left_semi") if self.listed.is_broadcast else readings
+        register = with_columns(self.listed.table, {"is_listed": "true"})
+        rows = union_all([with_columns(wanted, {"is_reading": "true"}), self.events.table, register])
+        order = map(F.asc_nulls_last, _HISTORY_ORDER)
+        ordered = rows.repartition("machineid").sortWithinPartitions("machineid", *order)
+        in_time = "PARTITION BY machineid ORDER BY datetime NULLS LAST"
+        merged = {
+            "flags": f"coalesce(max(flags) OVER ({in_time} RANGE CURRENT ROW), 0)",
+            "is_listed": f"max(is_listed) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        }
+        return with_columns(ordered, merged).where("is_reading AND is_listed").drop("is_reading", "is_listed")
+
 
 def as_log(flagged: DataFrame, *extra: str) -> DataFrame:
     """Flagged readings in the log's layout, with one 0/1 column per flag."""
@@ -79,25 +103,26 @@ def multiplied_log(fleet: Fleet) -> DataFrame:
 
     The repeats are counted rather than joined, so two joins do the work of thirteen.
     """
-    register, events = run_together(
+    (register, most_rows), (events, greatest_factor) = run_together(
         fleet.machines.sparkSession,
-        lambda: Lookup(register_rows(fleet.machines), ["machineid"]),
-        lambda: Lookup(event_moments(fleet), MOMENT),
+        lambda: _with_greatest(register_rows(fleet.machines), ["machineid"], "machine_rows"),
+        lambda: _with_greatest(event_moments(fleet), MOMENT, "event_factor"),
     )
     counted = with_columns(
         events.join(register.join(fleet.telemetry, "inner"), "left"),
         {"flags": "coalesce(flags, 0)", "copies": "machine_rows * coalesce(event_factor, 1)"},
     )
-    most_copies = _greatest(register.table, "machine_rows") * _greatest(events.table, "event_factor")
     limit = group_rows(fleet.machines.sparkSession)
-    if most_copies > limit:
+    if most_rows * greatest_factor > limit:
+        # So many copies of one reading would swamp a task, so they are made in lots.
         lots = with_columns(counted, {"made": f"explode(sequence(0L, copies - 1, {limit}L))"})
         counted = with_columns(lots.repartition(*MOMENT, "made"), {"copies": f"least(copies - made, {limit})"})
     return as_log(with_columns(counted, {"copy": "explode(sequence(1L, copies))"}))
 
 
-def _greatest(rows: DataFrame, column: str) -> int:
-    return rows.selectExpr(f"coalesce(max({column}), 1)").first()[0]
+def _with_greatest(table: DataFrame, keys: list[str], column: str) -> tuple[Lookup, int]:
+    lookup = Lookup(table, keys)
+    return lookup, lookup.table.selectExpr(f"coalesce(max({column}), 1)").first()[0]
 
 
 def machine_history(fleet: Fleet, only: Lookup | None = None) -> Timeline:
@@ -108,4 +133,10 @@ def machine_history(fleet: Fleet, only: Lookup | None = None) -> Timeline:
     """
     timed = fleet.telemetry.where("machineid IS NOT NULL AND datetime IS NOT NULL")
     timed = timed if only is None else only.join(timed, "inner")
-    return Timeline.of(Flagger(fleet).flag(timed), ["machineid"], ["datetime", *SENSORS], "tick", census=timed)
+    flagger, heat = run_together(timed.sparkSession, lambda: Flagger(fleet), lambda: measure_heat(timed, ["machineid"]))
+    ordinary, hot = heat.ordinary(timed), heat.hot(timed)
+    if ordinary is not None:
+        ordinary = flagger.flag_for_history(ordinary)
+    if hot is not None:
+        hot = (flagger if flagger.is_broadcast else Flagger(Fleet(*map(heat.hot, fleet)))).flag(hot)
+    return Timeline.of_parts(ordinary, hot, heat, ["machineid"], _HISTORY_ORDER, "tick")

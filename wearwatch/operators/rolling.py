@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from wearwatch.functions.arrays import pack_vectors, to_matrix, with_matrix
 from wearwatch.functions.numbers import finite
 from wearwatch.functions.statistics import trailing_statistics
-from wearwatch.operators.frames import schema_of
+from wearwatch.operators.frames import map_batches, schema_of
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import COUNTERS, SENSORS, STATISTICS, WARM_UP, WINDOWS
 
@@ -32,7 +32,7 @@ def rolling_statistics(line: Timeline, keep: Sequence[str], where: str = "true")
             yield with_matrix(batch.select(list(keep)), STATISTICS, statistics)
 
     rows = _readings(line, keep, where)
-    return rows.mapInArrow(as_columns, schema_of(rows, keep, **dict.fromkeys(STATISTICS, "double")))
+    return map_batches(rows, ["*"], as_columns, schema_of(rows, keep, **dict.fromkeys(STATISTICS, "double")))
 
 
 def rolling_vectors(line: Timeline, keep: Sequence[str], where: str = "true") -> DataFrame:
@@ -44,7 +44,7 @@ def rolling_vectors(line: Timeline, keep: Sequence[str], where: str = "true") ->
             yield batch.select(list(keep)).append_column("features", pack_vectors(features.T))
 
     rows = _readings(line, [*keep, *COUNTERS], where)
-    return rows.mapInArrow(as_vectors, schema_of(rows, keep, features="binary"))
+    return map_batches(rows, ["*"], as_vectors, schema_of(rows, keep, features="binary"))
 
 
 def _readings(line: Timeline, columns: Sequence[str], where: str) -> DataFrame:

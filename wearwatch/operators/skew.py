@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.frames import with_columns
@@ -25,27 +25,32 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
 
 
 class Heat(NamedTuple):
-    """The rows whose keys are known to fit one task, all others, and their number. None stands for no rows."""
+    """What a count of keys found: how many rows have hot keys, and a test for them. No test means all rows."""
 
-    ordinary: DataFrame | None
-    hot: DataFrame | None
     hot_rows: int
+    is_hot: Column | None = None
 
+    def ordinary(self, rows: DataFrame) -> DataFrame | None:
+        """The rows whose keys are known to fit one task, or None if no key is."""
+        if not self.hot_rows:
+            return rows
+        return None if self.is_hot is None else rows.where(~self.is_hot)
 
-def split_by_heat(rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None) -> Heat:
-    """Set the rows of hot keys apart. Keys must not be null.
+    def hot(self, rows: DataFrame) -> DataFrame | None:
+        """All other rows, or None if no key is hot."""
+        if not self.hot_rows:
+            return None
+        return rows if self.is_hot is None else rows.where(self.is_hot)
 
-    They are counted in ``census``, which may be any cheaper table with at least as many rows per key.
-    If there are too many hot keys to name, every key is treated as hot.
-    """
-    census = rows if census is None else census
-    hot = hot_keys(census, keys)
+
+def measure_heat(rows: DataFrame, keys: Sequence[str]) -> Heat:
+    """Count non-null keys. If there are too many hot ones to name, every key is treated as hot."""
+    hot = hot_keys(rows, keys)
     if not hot:
-        return Heat(rows, None, 0)
+        return Heat(0)
     if len(hot) == MAX_HOT_KEYS:
-        return Heat(None, rows, census.count())
-    is_hot = F.col(keys[0]).isin(sorted({key[0] for key in hot}))
-    return Heat(rows.where(~is_hot), rows.where(is_hot), sum(key[-1] for key in hot))
+        return Heat(rows.count())
+    return Heat(sum(key[-1] for key in hot), F.col(keys[0]).isin(sorted({key[0] for key in hot})))
 
 
 def salt_hot_keys(
@@ -55,6 +60,7 @@ def salt_hot_keys(
 
     The rows of a hot key are dealt out over several salts by the task that read them, which also
     separates identical rows, and the key's lookup rows are repeated for each of those salts.
+    Keys are counted in ``census``, which may be any cheaper table with at least as many rows per key.
     """
     limit = group_rows(rows.sparkSession)
     hot = hot_keys((rows if census is None else census).selectExpr(f"xxhash64({key}) AS _hash"), ["_hash"])

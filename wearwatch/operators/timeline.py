@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.frames import aggregate, union_all, with_columns
-from wearwatch.operators.skew import Lookup, split_by_heat
+from wearwatch.operators.skew import Heat, Lookup, measure_heat
 from wearwatch.schema import WARM_UP
-from wearwatch.session import group_rows
+from wearwatch.session import group_rows, task_count
 from wearwatch.sources.scratch import materialize
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -28,7 +28,6 @@ _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _LEAST_OVERLAP = WARM_UP - 1
 # A key that is only just hot is cut into this many blocks.
 _BLOCKS_PER_GROUP = 50
-_HOT_ROWS_PER_TASK = 5_000_000
 
 
 class _Fold(NamedTuple):
@@ -115,8 +114,21 @@ class Timeline:
         Keys must not be null. The ``order`` columns ascend, nulls last. Hot keys are found by
         counting ``census``, which may be any cheaper table with at least as many rows per key.
         """
-        ordinary, hot, hot_rows = split_by_heat(rows, keys, census)
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, hot_rows // _HOT_ROWS_PER_TASK)
+        heat = measure_heat(rows if census is None else census, keys)
+        return cls.of_parts(heat.ordinary(rows), heat.hot(rows), heat, keys, order, position)
+
+    @classmethod
+    def of_parts(
+        cls,
+        ordinary: DataFrame | None,
+        hot: DataFrame | None,
+        heat: Heat,
+        keys: Sequence[str],
+        order: Sequence[str],
+        position: str = "position",
+    ) -> "Timeline":
+        """Like ``of``, for rows that are already divided by the heat of their keys."""
+        tasks = 0 if hot is None else task_count(hot.sparkSession, heat.hot_rows)
         line = cls(tuple(keys), tuple(order), position, ordinary, hot, tasks)
         return line._apply(line._number_whole, line._number_by_sorting)
 

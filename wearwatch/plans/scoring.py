@@ -41,11 +41,10 @@ def _with_a_model(fleet: Fleet, models: DataFrame) -> Fleet:
 
 
 def _scorer_and_vectors(fleet: Fleet, models: DataFrame, keep: Sequence[str], **selection) -> list:
-    return run_together(
-        models.sparkSession,
-        lambda: Scorer(models),
-        lambda: _named(history_vectors(machine_history(fleet), keep, **selection)),
-    )
+    def vectors() -> DataFrame:
+        return history_vectors(machine_history(fleet), [*keep, "machine"], **selection)
+
+    return run_together(models.sparkSession, lambda: Scorer(models), vectors)
 
 
 def _score(fleet: Fleet, models: DataFrame, keep: Sequence[str], **selection) -> DataFrame:

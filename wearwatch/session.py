@@ -14,10 +14,15 @@ FIT_ROWS = "spark.wearwatch.fitRows"
 BATCH_BYTES = "spark.wearwatch.batchBytes"
 SMALL_BYTES = "spark.wearwatch.smallBytes"
 
+_ROWS_PER_TASK = 2_000_000
+
 _SQL_DEFAULTS = {
     # A fused stage over wide rows is one huge method, which the JVM compiles late or never.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.maxFields": "20",
+    "spark.sql.codegen.maxFields": "24",
+    # Limit Arrow batches by rows alone. Any lower byte limit is checked after each row, which halves the speed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
     # Split a join's skewed partitions even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings take few bytes in a shuffle but much work after it, so even small partitions are worth a task.
@@ -66,6 +71,11 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(64 * 2**20 * spark.sparkContext.defaultParallelism)))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share a known number of rows: enough to use every core and to keep each task short."""
+    return max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The size of the files behind a table, known without running a job. An unknown source counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
