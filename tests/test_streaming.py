@@ -1,6 +1,7 @@
 """What the live jobs promise beyond their rows: recovery, bounded state, quarantine and model swaps."""
 
 from datetime import timedelta
+from shutil import copy
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,12 +10,12 @@ from tests.odd_fleet import START, message_text
 from tests.support import assert_same_rows, options, run_sql
 from wearwatch.models.folder import load_models
 from wearwatch.operators.messages import decode_messages
-from wearwatch.plans.live import score_across_releases
+from wearwatch.plans.live import score_across_releases, stream_machine_log
 from wearwatch.plans.services import archive_feed, serve
 from wearwatch.schema import MESSAGE_SCHEMA, RECORD_FIELDS
 from wearwatch.session import BATCH_BYTES
 from wearwatch.sources import filesystem
-from wearwatch.sources.tables import read_table
+from wearwatch.sources.tables import read_fleet, read_table
 from wearwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from wearwatch.sources.versions import Versions
 from wearwatch.streaming import tables
@@ -79,6 +80,25 @@ def test_a_repeated_batch_is_counted_once_in_a_stored_table(spark, odd_dir, halv
     assert_same_rows(stored.drop("instant_ms"), run_sql(odd_dir, "stream_latest_record"))
 
 
+def test_a_job_with_a_new_checkpoint_adds_to_an_old_output(spark, tmp_path):
+    topic, output = FolderTopic(f"{tmp_path}/input"), FolderTopic(f"{tmp_path}/output")
+    folders = {"models": f"{tmp_path}/models", "input": topic.folder, "output": output.folder}
+    send(spark, topic, Machine1=range(40))
+    for checkpoint in ("first", "first", "second"):
+        serve(spark, f"{tmp_path}/{checkpoint}", drain=True, **folders).awaitTermination()
+    assert output.read(spark).count() == 2 * 5
+
+
+def test_the_streamed_log_takes_each_file_of_readings_once(spark, odd_dir, tmp_path):
+    fleet = read_fleet(spark, odd_dir)
+    for name in ("machines", "machine_errors", "maint", "failures"):
+        copy(f"{odd_dir}/{name}.parquet", tmp_path)
+    for arriving in ("volt > 50", "(volt > 50) IS NOT true"):
+        fleet.telemetry.where(arriving).write.mode("append").parquet(f"{tmp_path}/telemetry.parquet")
+        log = stream_machine_log(spark, str(tmp_path), log=f"{tmp_path}/log")
+    assert_same_rows(log, run_sql(odd_dir, "machine_log_flags"))
+
+
 @pytest.mark.parametrize(
     ("step", "table", "kept"),
     [

@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import as_if_huge, assert_same_rows
 from wearwatch.operators import skew
-from wearwatch.operators.timeline import Recipe, Timeline, after, before, through
+from wearwatch.operators.scans import Recipe, after, before, through
+from wearwatch.operators.timeline import Timeline
 
 SCANS = {
     "highest": before("max", "value"),

@@ -84,7 +84,7 @@ class ModelFolder:
 
     def notes(self) -> DataFrame:
         """One row per current model: (machine, release, trained_on, test_error), null where nothing is noted."""
-        noted = self._releases.read_all("machine string, release int, trained_on string, test_error double", "notes")
+        noted = self._releases.read_all("machine string, release int, trained_on bigint, test_error double", "notes")
         return self.models().select("machine", "release").distinct().join(noted, ["machine", "release"], "left")
 
     @contextmanager

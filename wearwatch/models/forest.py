@@ -1,16 +1,41 @@
-"""Decision trees as flat arrays, so that a task can walk a whole Arrow batch of rows at once."""
+"""Decision trees as stored rows of nodes, and as flat arrays in which a task walks a whole batch of rows at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from wearwatch.functions.arrays import ranges
+from wearwatch.models.growing import Node
 from wearwatch.schema import FEATURES
 
 YES, NO, MISSING = range(3)
 
+_STORED_NODE = pa.struct(
+    {
+        **dict.fromkeys(("tree", "node"), pa.int32()),
+        "feature": pa.string(),
+        "threshold": pa.float32(),
+        **dict.fromkeys(("yes_node", "no_node", "missing_node"), pa.int32()),
+        **dict.fromkeys(("leaf", "gain", "cover"), pa.float64()),
+    }
+)
+
+
+def stored_model(machine: str, trees: Mapping[int, list[Node]], edges: np.ndarray) -> pa.Table:
+    """Grown trees as one row of a table of models, with thresholds in place of bins."""
+
+    def stored(tree: int, node: Node) -> tuple:
+        if node.feature is None:
+            return tree, node.number, None, None, None, None, None, node.leaf, None, node.cover
+        yes, no = node.children
+        test = FEATURES[node.feature], edges[node.feature, node.last_bin], yes, no, yes if node.missing_is_yes else no
+        return tree, node.number, *test, None, node.gain, node.cover
+
+    nodes = [stored(tree, node) for tree, grown in trees.items() for node in sorted(grown)]
+    return pa.table({"machine": [machine], "nodes": pa.array([nodes], pa.list_(_STORED_NODE))})
+
 
 class Forest:
     """The nodes of any number of models, sorted by model, tree and node number.

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from wearwatch.functions.flags import has_flag
 from wearwatch.operators.frames import aggregate, unpivot
-from wearwatch.operators.timeline import Recipe, Timeline, before, through
+from wearwatch.operators.scans import Recipe, before, through
+from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import COUNTERS, WARM_UP
 
 

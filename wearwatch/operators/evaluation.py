@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from wearwatch.functions.numbers import ratio
 from wearwatch.operators.frames import aggregate, unpivot, with_columns
-from wearwatch.operators.timeline import Timeline, before
+from wearwatch.operators.scans import before
+from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import DECISION_THRESHOLD
 from wearwatch.sources.scratch import materialize_if_large
 

@@ -10,7 +10,8 @@ from wearwatch.functions.times import HOUR, hours_between, micros_between
 from wearwatch.operators.features import failure_labels
 from wearwatch.operators.frames import aggregate, first_per_group, unpivot, with_columns
 from wearwatch.operators.machine_log import all_events, event_flags
-from wearwatch.operators.timeline import Timeline, after
+from wearwatch.operators.scans import after
+from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import COMPONENTS, ERRORS, FAILURES, FEATURES, LOOKAHEAD, MACHINE_NAME, SENSORS, SERVICES, WARM_UP
 from wearwatch.sources.tables import Fleet
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from wearwatch.functions.numbers import finite, round_half_away
 from wearwatch.functions.times import SECOND, micros_between
 from wearwatch.operators.frames import aggregate, first_per_group, unpivot
+from wearwatch.operators.scans import before
 from wearwatch.operators.skew import Lookup
-from wearwatch.operators.timeline import Timeline, before
+from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import MACHINE_NAME, RECORD_FIELDS, SENSORS, WARM_UP, WINDOWS
 
 # A machine that is silent for longer than this has paused.

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wearwatch.session import source_bytes
@@ -81,6 +81,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int
     return with_columns(rows, {rank: numbered}).where(f"{rank} <= {limit}")
 
 
+def group_in_turns(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
+    """Group rows, dealing the groups out to tasks by the column ``turn``. Hashing balances a few big groups badly."""
+    return with_columns(rows, {"task": f"int(turn % {tasks})"}).repartitionById(tasks, "task").groupBy("task", *keys)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Ahead of costly parsing, give every core a share of a table whose files are too small to be split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

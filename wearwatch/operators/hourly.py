@@ -19,11 +19,11 @@ from wearwatch.functions.arrays import group_numbers, to_matrix, whole_groups, w
 from wearwatch.functions.numbers import finite
 from wearwatch.functions.statistics import pool_moments
 from wearwatch.functions.times import HOUR, epoch_micros, floor_div, from_epoch_micros
+from wearwatch.operators.blocks import block_rows
 from wearwatch.operators.frames import aggregate, schema_of, union_all, with_columns
 from wearwatch.operators.skew import Heat, measure_heat
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import SENSORS, STATISTICS, WINDOWS
-from wearwatch.session import group_rows
 
 _PERIOD = min(WINDOWS) * HOUR
 _LONGEST_FRAME = max(WINDOWS) * HOUR
@@ -55,9 +55,8 @@ def statistics_by_hours(telemetry: DataFrame) -> DataFrame:
 
 def _cut_into_pieces(readings: DataFrame, heat: Heat) -> DataFrame:
     phased = with_columns(heat.hot(readings), {"phase": f"pmod(time, {_PERIOD})"})
-    piece_rows = f"greatest(ceil(sqrt(length)), {group_rows(readings.sparkSession) // 50})"
-    numbered = Timeline.of_parts(None, phased, heat, ["machineid"], ["phase", "time"]).rows
-    return numbered.selectExpr("machineid", "time", *SENSORS, f"position div {piece_rows} AS piece")
+    numbered = Timeline.of_parts(None, phased, heat.hot_rows, ["machineid"], ["phase", "time"]).rows
+    return numbered.selectExpr("machineid", "time", *SENSORS, f"position div {block_rows(numbered)} AS piece")
 
 
 def _rest_of_periods(pieces: DataFrame) -> DataFrame:

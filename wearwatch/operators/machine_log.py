@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.flags import BITS, pack_flags, unpack_flags
 from wearwatch.operators.frames import aggregate, union_all, with_columns
+from wearwatch.operators.scans import ALL_ROWS
 from wearwatch.operators.skew import Lookup, key_set, measure_heat
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import KIND_COLUMNS, KIND_FLAGS, LOG_FLAGS, READING_COLUMNS, SENSORS
@@ -79,7 +80,7 @@ class Flagger:
         in_time = "PARTITION BY machineid ORDER BY datetime NULLS LAST"
         merged = {
             "flags": f"coalesce(max(flags) OVER ({in_time} RANGE CURRENT ROW), 0)",
-            "is_listed": f"max(is_listed) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+            "is_listed": f"max(is_listed) OVER ({in_time} {ALL_ROWS})",
         }
         return with_columns(ordered, merged).where("is_reading AND is_listed").drop("is_reading", "is_listed")
 
@@ -139,4 +140,4 @@ def machine_history(fleet: Fleet, only: Lookup | None = None) -> Timeline:
         ordinary = flagger.flag_for_history(ordinary)
     if hot is not None:
         hot = (flagger if flagger.is_broadcast else Flagger(Fleet(*map(heat.hot, fleet)))).flag(hot)
-    return Timeline.of_parts(ordinary, hot, heat, ["machineid"], _HISTORY_ORDER, "tick")
+    return Timeline.of_parts(ordinary, hot, heat.hot_rows, ["machineid"], _HISTORY_ORDER, "tick")

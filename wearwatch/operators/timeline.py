@@ -1,104 +1,76 @@
 """Ordered work along each machine's rows that never leaves a large machine to one task.
 
-A window partitioned by machine sends all of a machine's rows through one task. A ``Timeline``
-does that only for keys that were counted and found small, which then cost one shuffle and one sort
-for any number of steps. The rows of hot keys are numbered by a distributed sort and cut into
-blocks. Running values cross block borders through one summary row per block, and sliding frames
-through a few copied rows. Both kinds of key give exactly the result of the plain window.
+A window partitioned by machine sends all of a machine's rows through one task. A ``Timeline`` does
+that only for keys that were counted and found small, which then cost one shuffle and one sort for
+any number of steps. Hot keys are cut into ``Blocks``, and get exactly the same result:
+
+    line = Timeline.of(readings, keys=["machineid"], order=["datetime"])
+    line.scan({"highest_so_far": before("max", "volt"), "next_volt": after("volt")}).rows
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.operators.frames import aggregate, union_all, with_columns
-from wearwatch.operators.skew import Heat, Lookup, measure_heat
-from wearwatch.schema import WARM_UP
-from wearwatch.session import group_rows, task_count
-from wearwatch.sources.scratch import materialize
-
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-# Blocks overlap by at least this much, so that rolling statistics can follow a scan without a shuffle.
-_LEAST_OVERLAP = WARM_UP - 1
-# A key that is only just hot is cut into this many blocks.
-_BLOCKS_PER_GROUP = 50
-
-
-class _Fold(NamedTuple):
-    """One running aggregate as SQL: over a window, over a whole block, and joined across a border."""
-
-    windowed: str
-    per_block: str
-    combined: str
+from wearwatch.operators.blocks import Blocks
+from wearwatch.operators.frames import union_all, with_columns
+from wearwatch.operators.scans import ALL_ROWS, Recipe, Scan
+from wearwatch.operators.skew import measure_heat
+from wearwatch.session import task_count
 
 
-_EARLIEST = "min_by({value}, if(({value}) IS NULL, NULL, {position}))"
-_LATEST = "max_by({value}, if(({value}) IS NULL, NULL, {position}))"
-_FOLDS = {
-    "max": _Fold("max({value})", "max({value})", "greatest({own}, {carried})"),
-    "sum": _Fold("sum({value})", "sum({value})", "coalesce({own} + {carried}, {own}, {carried})"),
-    "first": _Fold("first({value}, true)", _EARLIEST, "coalesce({carried}, {own})"),
-    "last": _Fold("last({value}, true)", _LATEST, "coalesce({own}, {carried})"),
-    "next": _Fold("lead({value}) IGNORE NULLS", _EARLIEST, "coalesce({own}, {carried})"),
-}
-
-
-class Scan(NamedTuple):
-    """A value gathered from any number of a key's rows. Nulls are skipped; no value gives null."""
+@dataclass(frozen=True)
+class _WholeKeys:
+    """The part of a timeline whose keys fit one task each, so that every step is a plain window."""
 
-    fold: str
-    value: str
-    frame: str
+    table: DataFrame
+    keys: tuple[str, ...]
+    position: str
+    order: tuple[str, ...]
 
-    def over(self, window: str) -> str:
-        return f"{_FOLDS[self.fold].windowed.format(value=self.value)} OVER ({window} {self.frame})"
+    def numbered(self) -> Self:
+        position = {self.position: f"bigint(row_number() OVER ({self._window}))"}
+        return self._with(position | {"length": f"count(1) OVER ({self._window} {ALL_ROWS})"})
 
+    def rows(self) -> DataFrame:
+        return self.table
 
-def before(fold: str, value: str) -> Scan:
-    """The ``max``, ``sum``, ``first`` or ``last`` of a value over all strictly earlier rows."""
-    return Scan(fold, value, _BEFORE)
+    def rows_in_ranges(self) -> DataFrame:
+        return self.table
 
+    def where(self, condition: str) -> Self:
+        return replace(self, table=self.table.where(condition)).numbered()
 
-def through(fold: str, value: str) -> Scan:
-    """The ``max``, ``sum``, ``first`` or ``last`` of a value over this row and all earlier ones."""
-    return Scan(fold, value, _THROUGH)
+    def with_totals(self, totals: Mapping[str, str]) -> Self:
+        return self._with({name: f"{total} OVER ({self._window} {ALL_ROWS})" for name, total in totals.items()})
 
+    def scan(self, scans: Mapping[str, Scan]) -> Self:
+        return self._with({name: scan.over(self._window) for name, scan in scans.items()})
 
-def after(value: str) -> Scan:
-    """The nearest non-null value on a strictly later row."""
-    return Scan("next", value, "")
+    def nearby(self, reach: int, columns: Callable[[str], Mapping[str, str]]) -> Self:
+        return self._with(columns(f"OVER ({self._window} ROWS {reach} PRECEDING)"))
 
+    def in_order(self, reach: int, columns: Sequence[str], wanted: str) -> DataFrame:
+        ordered = self.table.sortWithinPartitions(*self.keys, *map(F.asc_nulls_last, self.order))
+        return ordered.selectExpr(*columns, f"{wanted} AS _wanted")
 
-@dataclass
-class Recipe:
-    """Columns made in three steps: aggregates over all of a key's rows, then scans, then row-wise expressions."""
+    @property
+    def _window(self) -> str:
+        order = ", ".join(f"{column} NULLS LAST" for column in self.order)
+        return f"PARTITION BY {', '.join(self.keys)} ORDER BY {order}"
 
-    totals: dict[str, str] = field(default_factory=dict)
-    scans: dict[str, Scan] = field(default_factory=dict)
-    columns: dict[str, str] = field(default_factory=dict)
+    def _with(self, columns: Mapping[str, str]) -> Self:
+        return replace(self, table=with_columns(self.table, columns))
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows numbered from 1 within each key, held as small keys (whole) and hot keys (blocked).
-
-    While ``overlap`` is None, the hot rows come straight from a stored table. Otherwise they have
-    been shuffled into blocks, each led by copies of that many earlier rows. ``tasks`` share them.
-    """
+    """Rows numbered from 1 within each key, in the column ``position``. ``length`` is the key's number of rows."""
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    position: str
-    whole: DataFrame | None
-    blocked: DataFrame | None
-    tasks: int
-    overlap: int | None = None
+    parts: tuple[_WholeKeys | Blocks, ...]
 
     @classmethod
     def of(
@@ -108,204 +80,91 @@ class Timeline:
         order: Sequence[str],
         position: str = "position",
         census: DataFrame | None = None,
-    ) -> "Timeline":
-        """Number each key's rows in the column ``position`` and put their count in ``length``.
+    ) -> Self:
+        """Number each key's rows. Keys must not be null, and the ``order`` columns ascend, nulls last.
 
-        Keys must not be null. The ``order`` columns ascend, nulls last. Hot keys are found by
-        counting ``census``, which may be any cheaper table with at least as many rows per key.
+        Hot keys are found by counting ``census``, which may be any cheaper table with at least as many
+        rows per key.
         """
         heat = measure_heat(rows if census is None else census, keys)
-        return cls.of_parts(heat.ordinary(rows), heat.hot(rows), heat, keys, order, position)
+        return cls.of_parts(heat.ordinary(rows), heat.hot(rows), heat.hot_rows, keys, order, position)
 
     @classmethod
     def of_parts(
         cls,
         ordinary: DataFrame | None,
         hot: DataFrame | None,
-        heat: Heat,
+        hot_rows: int,
         keys: Sequence[str],
         order: Sequence[str],
         position: str = "position",
-    ) -> "Timeline":
+    ) -> Self:
         """Like ``of``, for rows that are already divided by the heat of their keys."""
-        tasks = 0 if hot is None else task_count(hot.sparkSession, heat.hot_rows)
-        line = cls(tuple(keys), tuple(order), position, ordinary, hot, tasks)
-        return line._apply(line._number_whole, line._number_by_sorting)
+        parts = []
+        if ordinary is not None:
+            parts.append(_WholeKeys(ordinary, tuple(keys), position, tuple(order)).numbered())
+        if hot is not None:
+            parts.append(Blocks(hot, tuple(keys), position, task_count(hot.sparkSession, hot_rows)).numbered_by(order))
+        return cls(tuple(parts))
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return self.parts[0].keys
+
+    @property
+    def position(self) -> str:
+        return self.parts[0].position
 
     @property
     def rows(self) -> DataFrame:
-        return self._apply(lambda rows: rows, lambda rows: self._own_rows(rows).drop("_block_rows"))._together()
+        return union_all(part.rows() for part in self.parts)
 
     @property
     def sorted_rows(self) -> DataFrame:
         """The rows for writing in order. A hot key's rows continue from one partition to the next."""
-        order = (*self.keys, self.position)
-        line = self._apply(lambda rows: rows, lambda rows: rows.repartitionByRange(self.tasks, *order))
-        return line.rows.sortWithinPartitions(*order)
+        return union_all(part.rows_in_ranges() for part in self.parts).sortWithinPartitions(*self.keys, self.position)
 
-    def with_columns(self, columns: Mapping[str, str]) -> "Timeline":
-        """Add or replace columns that depend on their own row only."""
-        return self._apply(lambda rows: with_columns(rows, columns))
+    def with_columns(self, columns: Mapping[str, str]) -> Self:
+        """Add or replace columns that depend on their own row only. The order columns must stay as they are."""
+        return self._each(lambda part: replace(part, table=with_columns(part.table, columns)))
 
-    def trim(self, condition: str) -> "Timeline":
+    def trim(self, condition: str) -> Self:
         """Keep an unbroken stretch of each key's rows, with their positions."""
-        return self._apply(lambda rows: rows.where(condition))
+        return self._each(lambda part: replace(part, table=part.table.where(condition)))
 
-    def where(self, condition: str) -> "Timeline":
+    def where(self, condition: str) -> Self:
         """Keep the rows that meet a condition and number them afresh."""
+        return self._each(lambda part: part.where(condition))
 
-        def number_in_blocks(rows: DataFrame) -> DataFrame:
-            serials = with_columns(rows.where(self._is_own), {"_serial": f"row_number() OVER ({self._block_window})"})
-            return self._number_pieces(serials.drop("length").withColumnRenamed("_block", "_piece"))
-
-        kept = self._in_blocks(0)._apply(lambda rows: rows.where(condition))
-        return replace(kept._apply(self._number_whole, number_in_blocks), overlap=None)
-
-    def split_by(self, column: str) -> "Timeline":
+    def split_by(self, column: str) -> Self:
         """Make each stretch of rows with one value of the column a key; ``where`` then numbers it from 1."""
-        return replace(self, keys=(*self.keys, column))
+        return self._each(lambda part: replace(part, keys=(*part.keys, column)))
 
-    def scan(self, columns: Mapping[str, Scan]) -> "Timeline":
+    def scan(self, scans: Mapping[str, Scan]) -> Self:
         """Add running values, made with ``before``, ``through`` and ``after``.
 
         Hot keys pay one shuffle per call, so values that do not depend on each other belong in one.
         """
-        windowed = {name: scan.over(self._whole_window) for name, scan in columns.items()}
-        line = self._apply(lambda rows: with_columns(rows, windowed), lambda rows: self._scan_blocks(rows, columns))
-        return replace(line, overlap=_LEAST_OVERLAP)
+        return self._each(lambda part: part.scan(scans)) if scans else self
 
-    def derive(self, *recipes: Recipe) -> "Timeline":
+    def derive(self, *recipes: Recipe) -> Self:
         """Add the columns of any number of recipes in a single scan."""
         totals, scans, columns = {}, {}, {}
         for recipe in recipes:
             totals, scans, columns = totals | recipe.totals, scans | recipe.scans, columns | recipe.columns
-        return (self._with_totals(totals) if totals else self).scan(scans).with_columns(columns)
+        line = self._each(lambda part: part.with_totals(totals)) if totals else self
+        return line.scan(scans).with_columns(columns)
 
-    def nearby(self, reach: int, columns: Callable[[str], Mapping[str, str]]) -> "Timeline":
+    def nearby(self, reach: int, columns: Callable[[str], Mapping[str, str]]) -> Self:
         """Add ``columns(over)``: aggregates of input columns over each row and the ``reach`` rows before it."""
-
-        def compute(window: str) -> Callable[[DataFrame], DataFrame]:
-            return lambda rows: with_columns(rows, columns(f"OVER ({window} ROWS {reach} PRECEDING)"))
-
-        return self._in_blocks(reach)._apply(compute(self._whole_window), compute(self._block_window))
+        return self._each(lambda part: part.nearby(reach, columns))
 
     def in_order(self, reach: int, columns: Sequence[str], wanted: str) -> DataFrame:
         """Columns for a task to walk through: every ``_wanted`` row comes right after the ``reach`` before it.
 
         Other rows are only context, and only their input columns are meaningful.
         """
-        order = [F.expr(column).asc_nulls_last() for column in self.order]
-
-        def arrange(rows: DataFrame, condition: str, *within_key) -> DataFrame:
-            return rows.sortWithinPartitions(*self.keys, *within_key).selectExpr(*columns, f"{condition} AS _wanted")
-
-        arranged = self._in_blocks(reach)._apply(
-            lambda rows: arrange(rows, wanted, *order),
-            lambda rows: arrange(rows, f"({wanted}) AND {self._is_own}", "_block", self.position),
-        )
-        return arranged._together()
-
-    def _apply(self, on_whole: Callable, on_blocked: Callable | None = None) -> "Timeline":
-        return replace(
-            self,
-            whole=None if self.whole is None else on_whole(self.whole),
-            blocked=None if self.blocked is None else (on_blocked or on_whole)(self.blocked),
-        )
-
-    def _together(self) -> DataFrame:
-        return union_all([self.whole, self.blocked])
+        return union_all(part.in_order(reach, columns, wanted) for part in self.parts)
 
-    @property
-    def _by_key(self) -> str:
-        return f"PARTITION BY {', '.join(self.keys)}"
-
-    @property
-    def _whole_window(self) -> str:
-        return f"{self._by_key} ORDER BY {', '.join(f'{column} NULLS LAST' for column in self.order)}"
-
-    @property
-    def _block_window(self) -> str:
-        return f"{self._by_key}, _block ORDER BY {self.position}"
-
-    @property
-    def _own_block(self) -> str:
-        return f"({self.position} div _block_rows)"
-
-    @property
-    def _is_own(self) -> str:
-        return f"_block = {self._own_block}"
-
-    def _own_rows(self, rows: DataFrame) -> DataFrame:
-        return rows if self.overlap is None else rows.where(self._is_own).drop("_block")
-
-    def _in_blocks(self, overlap: int) -> "Timeline":
-        if self.overlap is not None and self.overlap >= overlap:
-            return self
-        line = self._apply(lambda rows: rows, lambda rows: self._shuffle_blocks(self._own_rows(rows), overlap))
-        return replace(line, overlap=overlap)
-
-    def _shuffle_blocks(self, rows: DataFrame, overlap: int) -> DataFrame:
-        blocks = f"explode(sequence({self._own_block}, ({self.position} + {overlap}) div _block_rows))"
-        return with_columns(rows, {"_block": blocks}).repartition(self.tasks, *self.keys, "_block")
-
-    def _with_totals(self, totals: Mapping[str, str]) -> "Timeline":
-        windowed = {name: f"{total} OVER ({self._whole_window} {_ALL})" for name, total in totals.items()}
-        return self._apply(
-            lambda rows: with_columns(rows, windowed),
-            lambda rows: Lookup(aggregate(self._own_rows(rows), self.keys, totals), self.keys).join(rows, "inner"),
-        )
-
-    def _number_whole(self, rows: DataFrame) -> DataFrame:
-        return with_columns(
-            rows,
-            {
-                self.position: f"bigint(row_number() OVER ({self._whole_window}))",
-                "length": f"count(1) OVER ({self._whole_window} {_ALL})",
-            },
-        )
-
-    def _number_by_sorting(self, rows: DataFrame) -> DataFrame:
-        """Sort into ranges. The reading task breaks ties, so identical rows are spread too."""
-        order = [F.asc_nulls_last(column) for column in (*self.keys, *self.order)]
-        marked = with_columns(rows, {"_origin": "spark_partition_id()"})
-        ranges = marked.repartitionByRange(self.tasks, *order, "_origin")
-        serials = {"_piece": "spark_partition_id()", "_serial": "monotonically_increasing_id()"}
-        return self._number_pieces(with_columns(ranges.sortWithinPartitions(*order).drop("_origin"), serials))
-
-    def _number_pieces(self, rows: DataFrame) -> DataFrame:
-        """Shift the consecutive ``_serial`` numbers of each ``_piece`` by the key's rows in earlier pieces.
-
-        Range borders differ between runs, and storing the rows pins them. A key of n rows gets
-        blocks of about sqrt(n) rows, which keeps both the blocks and their number small.
-        """
-        stored = materialize(rows)
-        extents = aggregate(stored, [*self.keys, "_piece"], {"_rows": "count(1)", "_last": "max(_serial)"})
-        shifts = extents.selectExpr(
-            *self.keys,
-            "_piece",
-            f"sum(_rows) OVER ({self._by_key} ORDER BY _piece) - _last AS _shift",
-            f"sum(_rows) OVER ({self._by_key}) AS length",
-        )
-        least_block = group_rows(rows.sparkSession) // _BLOCKS_PER_GROUP
-        numbered = with_columns(
-            Lookup(materialize(shifts), [*self.keys, "_piece"]).join(stored, "inner"),
-            {self.position: "_serial + _shift", "_block_rows": f"greatest(ceil(sqrt(length)), {least_block})"},
-        )
-        return numbered.drop("_piece", "_serial", "_shift")
-
-    def _scan_blocks(self, rows: DataFrame, columns: Mapping[str, Scan]) -> DataFrame:
-        stored = rows if self.overlap is None else materialize(self._own_rows(rows))
-        summaries, carries, inside, combined = {}, {}, {}, {}
-        for name, scan in columns.items():
-            fold, carried = _FOLDS[scan.fold], f"_carried_{name}"
-            other_blocks = after(carried) if scan.fold == "next" else before(scan.fold, carried)
-            summaries[carried] = fold.per_block.format(value=scan.value, position=self.position)
-            carries[carried] = other_blocks.over(f"{self._by_key} ORDER BY _block")
-            inside[name] = scan._replace(value=f"if({self._is_own}, {scan.value}, NULL)").over(self._block_window)
-            combined[name] = fold.combined.format(own=name, carried=carried)
-
-        block_keys = [*self.keys, "_block"]
-        blocks = aggregate(with_columns(stored, {"_block": self._own_block}), block_keys, summaries)
-        scanned = with_columns(self._shuffle_blocks(stored, _LEAST_OVERLAP), inside)
-        joined = scanned.join(with_columns(blocks, carries), block_keys, "left")
-        return with_columns(joined, combined).drop(*carries)
+    def _each(self, step: Callable) -> Self:
+        return replace(self, parts=tuple(map(step, self.parts)))

@@ -1 +1,5 @@
-"""End-to-end jobs. Each takes a session and the folder of input tables and returns its result."""
+"""End-to-end jobs. Each takes a session and the folder of input tables and returns its result.
+
+Optional folders say where a job keeps what it writes. Without them it writes to scratch space that
+lasts as long as the Spark application.
+"""

@@ -32,59 +32,91 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 @tidy
 def training_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the training table: 36 features and a look-ahead failure label per machine and tick from 36 on."""
+    """Write the training table: 36 features and a look-ahead failure label per machine and tick from 36 on.
+
+    A feature that rests on a missing or non-finite value is null. Features never look at later rows; the
+    label is 1 if the row or one of the next 84 has a failure.
+    """
     return save_table(_training_rows(spark, data_dir), output)
 
 
 @job
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each sensor's mean and deviation over each machine's last 12, 24 and 36 readings."""
+    """Compute each sensor's mean and deviation over each machine's last 12, 24 and 36 readings.
+
+    Every history row is kept. A statistic is null until its window is full, and while the window holds a
+    missing or non-finite value.
+    """
     return rolling_statistics(_history(spark, data_dir), ["machineid", "tick", "datetime"])
 
 
 @job
 def rolling_features_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute sensor statistics over 12, 24 and 36 hours, which suit outages and fast sampling."""
+    """Compute sensor statistics over 12, 24 and 36 hours, which suit outages and fast sampling.
+
+    There is one row per machine, listed or not, and reading time. A frame includes its end but not its
+    start, and missing or non-finite values are skipped.
+    """
     return statistics_by_hours(read_table(spark, data_dir, "telemetry"))
 
 
 @job
 def time_since_prior_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count readings since each machine's previous service of each component and error of each kind."""
+    """Count readings since each machine's previous service of each component and error of each kind.
+
+    A flagged row still shows the distance from the event before it, and the next row shows 1. These are the
+    counters of the training table.
+    """
     counted = _history(spark, data_dir, "machine_errors", "maint").derive(counters.prior_event_counters())
     return counted.rows.select("machineid", "tick", *COUNTERS)
 
 
 @job
 def time_since_training_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the legacy event counters, quirks included, for models that were trained on them."""
+    """Compute the legacy event counters, quirks included, for models that were trained on them.
+
+    A machine's final event of a kind never resets its counter, and after an only event the counter stays 0.
+    """
     counted = _history(spark, data_dir, "machine_errors", "maint").derive(counters.legacy_counters())
     return counted.rows.select("machineid", "tick", *COUNTERS)
 
 
 @job
 def time_since_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute over stored history the event counters that the live job would produce."""
+    """Compute over stored history the event counters that the live job would produce.
+
+    All counters are 36 at tick 36, whatever came before. From there on a flagged row shows 1.
+    """
     counted = _history(spark, data_dir, "machine_errors", "maint").derive(counters.serving_counters())
     return counted.rows.where(f"tick >= {WARM_UP}").select("machineid", "tick", *COUNTERS)
 
 
 @job
 def counter_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per machine how far the event counters of training and of serving disagree."""
+    """Measure per machine how far the event counters of training and of serving disagree.
+
+    A model sees other counters live than it learned from. There are eight rows per machine, which count the
+    ticks at which each pair of definitions differs.
+    """
     return counters.counter_disagreement(_history(spark, data_dir, "machine_errors", "maint"))
 
 
 @job
 def failure_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every reading by whether a failure comes within 84 readings, overall and per component."""
+    """Label every reading by whether a failure comes within 84 readings, overall and per component.
+
+    ``ticks_to_failure`` is the distance to the next failure however far away, and null if none follows.
+    """
     labelled = _history(spark, data_dir, "failures").derive(failure_labels(per_component=True))
     return labelled.rows.select("machineid", "tick", "any_failure", "label", *COMPONENT_LABELS, "ticks_to_failure")
 
 
 @job
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble each training row's features in model order and single precision, for outside tools."""
+    """Assemble each training row's features in model order and single precision, for outside tools.
+
+    A missing feature stays a null element in its place, and ``n_missing`` counts those.
+    """
     vector = ", ".join(f"float({feature})" for feature in FEATURES)
     missing = " + ".join(f"int({feature} IS NULL)" for feature in FEATURES)
     return _training_rows(spark, data_dir).selectExpr(
@@ -94,7 +126,10 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the fleet's labelled rows 80/20 with exact shares per label, and write each part to its own folder."""
+    """Split the fleet's labelled rows 80/20 with exact shares per label, and write each part to its own folder.
+
+    The choice is random with a fixed seed, so the same tables always give the same split.
+    """
     labelled = _history(spark, data_dir, "failures").derive(failure_labels()).rows.where(f"tick >= {WARM_UP}")
     rows = with_stratified_split(materialize(labelled.select("machineid", "tick", "label")), ["label"])
     with Versions(spark, output or scratch_path(spark, "split")).publish() as version:
@@ -104,7 +139,10 @@ def stratified_split(spark: SparkSession, data_dir: str, output: str | None = No
 
 @job
 def training_readiness(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Show whether each listed machine has history to train on, and whether a model is deployed."""
+    """Show whether each listed machine has history to train on, and whether a model is deployed.
+
+    A machine is trainable if its rows from tick 36 on hold both labels.
+    """
     deployed = load_models(spark, models or table_path(data_dir, "model_files"))
     history = _history(spark, data_dir, "failures")
     return exploration.readiness(read_table(spark, data_dir, "machines"), history, deployed)
@@ -112,7 +150,10 @@ def training_readiness(spark: SparkSession, data_dir: str, models: str | None =
 
 @job
 def feature_deciles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the deciles of every feature for healthy and soon-failing rows, to see which separate them."""
+    """Estimate the deciles of every feature for healthy and soon-failing rows, to see which separate them.
+
+    There are nine rows per feature and label, from a sketch of the non-null values.
+    """
     return exploration.feature_deciles(_training_rows(spark, data_dir))
 
 

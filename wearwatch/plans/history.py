@@ -31,7 +31,11 @@ def load_warehouse(spark: SparkSession, csv_dir: str, warehouse: str) -> DataFra
 
 @job
 def machine_log_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Lay the raw tables out as CSV sources, load those into a warehouse, and return its machine log."""
+    """Lay the raw tables out as CSV sources, load those into a warehouse, and return its machine log.
+
+    The log has each reading of a listed machine with twelve 0/1 flags, once for every combination of its
+    register rows and matching event rows.
+    """
     csv_dir = scratch_path(spark, "csv")
     write_raw_csv(read_fleet(spark, data_dir), csv_dir)
     return load_warehouse(spark, csv_dir, warehouse or scratch_path(spark, "warehouse"))
@@ -39,7 +43,11 @@ def machine_log_build(spark: SparkSession, data_dir: str, warehouse: str | None
 
 @job
 def machine_log_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag every reading of a listed machine exactly once, however often its events are repeated."""
+    """Flag every reading of a listed machine exactly once, however often its events are repeated.
+
+    A flag is 1 if an event of exactly its kind has the reading's machine and time. Sensors pass unchanged,
+    and repeated readings stay repeated.
+    """
     return as_log(flagged_readings(read_fleet(spark, data_dir)))
 
 
@@ -47,7 +55,11 @@ def machine_log_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def machine_history_export(
     spark: SparkSession, data_dir: str, output: str | None = None, machines: list[int] | None = None
 ) -> DataFrame:
-    """Export each machine's numbered, flagged readings as CSV for training, and read the export back."""
+    """Export each machine's numbered, flagged readings as CSV for training, and read the export back.
+
+    ``tick`` numbers a machine's timed readings from 1. The export replaces any earlier one in ``output``,
+    and ``machines`` limits it to some ids.
+    """
     output = output or scratch_path(spark, "export")
     write_history_export(machine_history(read_fleet(spark, data_dir).only(machines)), output)
     return read_history_export(spark, output)
@@ -57,7 +69,11 @@ def machine_history_export(
 def history_backfill_messages(
     spark: SparkSession, data_dir: str, output: str | None = None, brokers: str | None = None
 ) -> DataFrame:
-    """Publish the stored history as keyed messages in tick order, for the live job to warm up on."""
+    """Publish the stored history as keyed messages in tick order, for the live job to warm up on.
+
+    A reading with a missing or non-finite sensor cannot be sent and leaves a gap in the ticks. ``output``
+    is a Kafka topic if ``brokers`` are given, else a folder.
+    """
     fleet = read_fleet(spark, data_dir, "telemetry", "machines", "machine_errors", "maint")
     messages = backfill_messages(history_records(machine_history(fleet).sorted_rows), "tick")
     sent = open_topic(output or scratch_path(spark, "backfill"), brokers).write(messages)
@@ -67,66 +83,107 @@ def history_backfill_messages(
 
 @job
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing keys, repeats, unlisted machines and bad values in each raw table."""
+    """Count missing keys, repeats, unlisted machines and bad values in each raw table.
+
+    There is one row per table, to be read before the log is built. A row may count in several columns.
+    """
     return quality.source_quality(read_fleet(spark, data_dir))
 
 
 @job
 def unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the errors, services and failures that never reach the machine log, and why."""
+    """List the errors, services and failures that never reach the machine log, and why.
+
+    The reason is the first that applies of 'null_field', 'unknown_kind', 'unlisted_machine' and
+    'no_reading'.
+    """
     return quality.events_without_flag(read_fleet(spark, data_dir))
 
 
 @job
 def log_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the machine and time pairs that the warehouse's log repeats, and what multiplies them."""
+    """Find the machine and time pairs that the warehouse's log repeats, and what multiplies them.
+
+    A pair's number of log rows is the product of its readings, its register rows and its repeats of each
+    event kind.
+    """
     return quality.log_fanout(read_fleet(spark, data_dir))
 
 
 @job
 def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find outages of over an hour, across which row-counted features span more time than intended."""
+    """Find outages of over an hour, across which row-counted features span more time than intended.
+
+    There is one row per pair of consecutive reading times of a machine, listed or not.
+    """
     return quality.reading_gaps(read_table(spark, data_dir, "telemetry"))
 
 
 @job
 def daily_machine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the machine log up to days: sensor levels, extremes and flagged readings."""
+    """Roll the machine log up to days: sensor levels, extremes and flagged readings.
+
+    There is one row per machine and date. Only finite sensor values count, and a reading with several
+    errors counts once.
+    """
     return exploration.daily_summary(flagged_readings(read_fleet(spark, data_dir)))
 
 
 @job
 def failure_rates_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare failures per day in use across makes and ages, to choose which machines need a model."""
+    """Compare failures per day in use across makes and ages, to choose which machines need a model.
+
+    Ages fall into bands of five years, with -1 for an unknown or implausible age. A machine is in use on
+    every date on which it has a reading.
+    """
     return exploration.failure_rates(read_fleet(spark, data_dir, "telemetry", "machines", "failures"))
 
 
 @job
 def errors_before_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often each kind of error is followed by each component's failure within 84 hours."""
+    """Measure how often each kind of error is followed by each component's failure within 84 hours.
+
+    There are sixteen rows, one per pairing, each with the mean time from an error to the first such
+    failure.
+    """
     return exploration.error_consequences(read_fleet(spark, data_dir, "machine_errors", "failures"))
 
 
 @job
 def sensor_profile_before_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the four sensors move during the 84 readings before each component's failures."""
+    """Show how the four sensors move during the 84 readings before each component's failures.
+
+    There is one row per component and distance. A reading counts towards the nearest failure of each
+    component.
+    """
     fleet = read_fleet(spark, data_dir, "telemetry", "machines", "failures")
     return exploration.failure_approach(machine_history(fleet))
 
 
 @job
 def component_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every serviced component until it fails or is serviced again."""
+    """Follow every serviced component until it fails or is serviced again.
+
+    There is one row per service. Its outcome is 'failure', 'service', or 'open' if neither has happened
+    yet.
+    """
     return exploration.service_lifetimes(read_fleet(spark, data_dir, "maint", "failures"))
 
 
 @job
 def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each machine's normal operating range per sensor."""
+    """Estimate each machine's normal operating range per sensor.
+
+    The 1st, 25th, 50th, 75th and 99th percentile of the finite values come from a sketch, and their count
+    is exact.
+    """
     return exploration.operating_ranges(read_table(spark, data_dir, "telemetry"))
 
 
 @job
 def active_machines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many machines reported on each day and in the week ending on it."""
+    """Estimate how many machines reported on each day and in the week ending on it.
+
+    Unlisted machines count too. The estimates are exact for fleets of up to about 16,000 machines.
+    """
     return exploration.active_machines(read_table(spark, data_dir, "telemetry"))

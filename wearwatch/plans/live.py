@@ -12,11 +12,10 @@ from wearwatch.functions.times import SECOND
 from wearwatch.models.folder import ModelFolder, load_models
 from wearwatch.models.scoring import Scorer
 from wearwatch.operators.frames import union_all, with_columns
-from wearwatch.operators.machine_log import as_log
 from wearwatch.operators.messages import decode_messages
 from wearwatch.operators.windows import WINDOW_COLUMNS
 from wearwatch.plans.services import serve
-from wearwatch.schema import FEATURES, MESSAGE_SCHEMA, RECORD_FIELDS
+from wearwatch.schema import FEATURES, LOG_SCHEMA, MESSAGE_SCHEMA, RECORD_FIELDS
 from wearwatch.session import batch_bytes, job, run_together
 from wearwatch.sources.scratch import scratch_path
 from wearwatch.sources.tables import read_fleet, read_parquet, read_table, stream_table, table_path
@@ -70,26 +69,41 @@ def _results(replay: AnyReplay, step: Step, columns: Sequence[str], final_step:
 
 @job
 def stream_features(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
-    """Compute the 36 live features of every fresh record, from a machine's 36th on."""
+    """Compute the 36 live features of every fresh record, from a machine's 36th on.
+
+    A record is fresh if it is later than all its machine's earlier ones; all others are dropped. The
+    counters start at the tick of the first emitted record.
+    """
     return _results(_replay(spark, data_dir, batches), fresh_features, _FEATURE_COLUMNS)
 
 
 @job
 def stream_late_features(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
-    """Compute live features in which late and repeated records emit nothing but enter later statistics."""
+    """Compute live features in which late and repeated records emit nothing but enter later statistics.
+
+    A machine starts to emit once its records have 36 distinct milliseconds. Rows that were emitted are
+    never revised.
+    """
     return _results(_replay(spark, data_dir, batches), late_tolerant_features, _FEATURE_COLUMNS)
 
 
 @job
 def stream_state_expiry(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
-    """Compute live features that forget a machine after 200 idle seconds, so that it warms up afresh."""
+    """Compute live features that forget a machine after 200 idle seconds, so that it warms up afresh.
+
+    ``spell_offset`` is the offset of the record with which the machine last started.
+    """
     replay = _replay(spark, data_dir, batches)
     return _results(replay, ExpiringFeatures(clock_lag=replay.clock_lag()), (*_FEATURE_COLUMNS, "spell_offset"))
 
 
 @job
 def stream_window_features(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
-    """Compute sensor statistics over a 200-second window of arrivals that slides every 4 seconds."""
+    """Compute sensor statistics over a 200-second window of arrivals that slides every 4 seconds.
+
+    Each window with 36 distinct milliseconds gives one row, with its newest record. Windows that are open
+    when the replay ends are emitted too.
+    """
     replay = _replay(spark, data_dir, batches)
     windows = WindowFeatures(clock_lag=replay.clock_lag())
     return _results(replay, windows, WINDOW_COLUMNS, windows.final())
@@ -99,7 +113,11 @@ def stream_window_features(spark: SparkSession, data_dir: str, batches: int | No
 def stream_watermark_windows(
     spark: SparkSession, data_dir: str, delay_seconds: int = 30, batches: int | None = None
 ) -> DataFrame:
-    """Compute event-time sliding windows that close after an allowed delay and drop later records."""
+    """Compute event-time sliding windows that close after an allowed delay and drop later records.
+
+    A record counts if it arrives less than ``delay_seconds`` after the end of the first window that holds
+    its instant.
+    """
     replay = _replay(spark, data_dir, batches)
     windows = WindowFeatures(allowed_delay=delay_seconds * SECOND, clock_lag=replay.clock_lag())
     return _results(replay, windows, WINDOW_COLUMNS, windows.final())
@@ -109,7 +127,11 @@ def stream_watermark_windows(
 def stream_score_messages(
     spark: SparkSession, data_dir: str, models: str | None = None, batches: int | None = None
 ) -> DataFrame:
-    """Score every fresh record with its machine's model, and return the published messages decoded."""
+    """Score every fresh record with its machine's model, and return the published messages decoded.
+
+    A machine's records are scored from its 36th on. Without a model a record is still published, with the
+    prediction that it came with.
+    """
     replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
     output = FolderTopic(scratch_path(spark, "predictions"))
     _run(replay, Scoring(scorer), record_sink(output))
@@ -120,7 +142,11 @@ def stream_score_messages(
 def stream_score_windowed(
     spark: SparkSession, data_dir: str, models: str | None = None, batches: int | None = None
 ) -> DataFrame:
-    """Score the newest record of each sliding window, and return the published messages decoded."""
+    """Score the newest record of each sliding window, and return the published messages decoded.
+
+    A record is scored at most once, and not at all if a newer one arrives within the same 4 seconds. Only
+    scored records move the counters.
+    """
     replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
     windows = WindowFeatures(clock_lag=replay.clock_lag())
     step, final_step = (Scoring(scorer, NewestInWindow(stage)) for stage in (windows, windows.final()))
@@ -153,7 +179,11 @@ def stream_score_restart(spark: SparkSession, data_dir: str, models: str | None
 def stream_alerts(
     spark: SparkSession, data_dir: str, models: str | None = None, batches: int | None = None
 ) -> DataFrame:
-    """Raise an alert when a machine's live prediction turns to failure, and clear it when it turns back."""
+    """Raise an alert when a machine's live prediction turns to failure, and clear it when it turns back.
+
+    Alerts are published as messages keyed by machine. ``alert_no`` counts a machine's alerts, and a
+    clearing carries the number of the alert that it ends.
+    """
     replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
     output = FolderTopic(scratch_path(spark, "alerts"))
     _run(replay, Alerts(Scoring(scorer)), alert_sink(output))
@@ -171,7 +201,7 @@ def stream_console_preview(
     def print_and_keep(preview: DataFrame, number: int) -> None:
         run_together(spark, lambda: print_preview(preview, number), lambda: journal.append_once(number, preview))
 
-    _run(replay, Preview(Scoring(scorer)), print_and_keep)
+    _run(replay, Preview(Scoring(scorer), clock_lag=replay.clock_lag()), print_and_keep)
     return journal.read_all()
 
 
@@ -194,7 +224,11 @@ def score_across_releases(messages: DataFrame, releases: Sequence[DataFrame]) ->
 
 @job
 def stream_latest_record(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
-    """Keep a table of every machine's newest record current as messages arrive."""
+    """Keep a table of every machine's newest record current as messages arrive.
+
+    A late record never replaces a newer one, but a correction within the same millisecond does. The service
+    ``archive_feed`` does this continuously.
+    """
     latest = tables.latest_record_table(spark, scratch_path(spark, "latest"))
     _run(_replay(spark, data_dir, batches), tables.pass_through, latest)
     return latest.table.read().drop("instant_ms")
@@ -202,7 +236,11 @@ def stream_latest_record(spark: SparkSession, data_dir: str, batches: int | None
 
 @job
 def stream_dedup_archive(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
-    """Archive the live feed so that re-deliveries vanish and corrections replace what was stored."""
+    """Archive the live feed so that re-deliveries vanish and corrections replace what was stored.
+
+    There is one row per machine and millisecond, however late its last copy comes. The service
+    ``archive_feed`` does this continuously.
+    """
     archive = tables.archive_table(spark, scratch_path(spark, "archive"))
     _run(_replay(spark, data_dir, batches), tables.pass_through, archive)
     return archive.table.read()
@@ -213,9 +251,8 @@ def stream_machine_log(
     spark: SparkSession, data_dir: str, log: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Flag the telemetry files not yet seen under the checkpoint, and append them to the machine log."""
-    fleet = read_fleet(spark, data_dir)
-    stored = Versions(spark, log or scratch_path(spark, "log"))
-    arriving = fleet._replace(telemetry=stream_table(spark, data_dir, "telemetry", batch_bytes(spark)))
-    checkpoint = checkpoint or f"{stored.folder}/_checkpoint"
-    tables.log_readings(arriving, stored, checkpoint, interval=None).awaitTermination()
-    return stored.read_all(as_log(with_columns(fleet.telemetry, {"flags": "0"})).schema)
+    log = log or scratch_path(spark, "log")
+    readings = stream_table(spark, data_dir, "telemetry", batch_bytes(spark))
+    fleet = read_fleet(spark, data_dir)._replace(telemetry=readings)
+    tables.log_readings(fleet, log, checkpoint or f"{log}/_checkpoint", interval=None).awaitTermination()
+    return spark.read.schema(LOG_SCHEMA).parquet(log)

@@ -26,13 +26,20 @@ def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def message_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Decode the valid messages into typed records. With ``strict``, an invalid one stops the job."""
+    """Decode the valid messages into typed records. With ``strict``, an invalid one stops the job.
+
+    A message is valid if it is exactly one JSON object with every field in its proper type. Instants are
+    cut to microseconds, and ``instant_ms`` to milliseconds.
+    """
     return decode_messages(_messages(spark, data_dir), strict)
 
 
 @job
 def message_quarantine(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Write out every message that cannot be decoded, with the reason."""
+    """Write out every message that cannot be decoded, with the reason.
+
+    The reason is the first that applies of 'not_object', 'missing_field', 'wrong_type' and 'bad_instant'.
+    """
     return save_table(invalid_messages(parse_messages(_messages(spark, data_dir))), quarantine)
 
 
@@ -40,7 +47,11 @@ def message_quarantine(spark: SparkSession, data_dir: str, quarantine: str | Non
 def message_encode(
     spark: SparkSession, data_dir: str, output: str | None = None, brokers: str | None = None
 ) -> DataFrame:
-    """Republish the records as clean JSON messages keyed by machine."""
+    """Republish the records as clean JSON messages keyed by machine.
+
+    Fields come in a fixed order, extra ones are dropped, and so is a null prediction. ``output`` is a Kafka
+    topic if ``brokers`` are given, else a folder.
+    """
     messages = encode_records(materialize(message_decode(spark, data_dir)))
     open_topic(output or scratch_path(spark, "messages"), brokers).write(messages)
     instant, has_prediction = f"{instant_text('instant')} AS instant_text", "prediction IS NOT NULL AS has_prediction"
@@ -49,43 +60,68 @@ def message_encode(
 
 @job
 def message_dedup_last_arrival(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a clean archive of the feed: per machine and millisecond, the last record to arrive."""
+    """Write a clean archive of the feed: per machine and millisecond, the last record to arrive.
+
+    Re-deliveries vanish and corrections win. ``copies`` counts the records that each row stands for.
+    """
     records = message_decode(spark, data_dir)
     return save_table(feed.newest_record(records, ["machine", "instant_ms"], {"copies": "count(1)"}), output)
 
 
 @job
 def message_drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep only the records that move their machine's clock forward, in order of arrival."""
+    """Keep only the records that move their machine's clock forward, in order of arrival.
+
+    These are the records that the live job works on. One that is dated ahead holds back all others until
+    they pass it.
+    """
     return feed.fresh_records(_stored_records(spark, data_dir))
 
 
 @job
 def last_records_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch each machine's 36 newest records, the data behind its current features."""
+    """Fetch each machine's 36 newest records, the data behind its current features.
+
+    Records are ordered by millisecond and then by arrival, and ``recency`` is 1 for the newest.
+    """
     return feed.recent_records(message_decode(spark, data_dir)).select("msg_offset", *RECORD_FIELDS, "recency")
 
 
 @job
 def machine_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each warmed-up machine's newest reading with its rolling statistics, rounded for display."""
+    """Report each warmed-up machine's newest reading with its rolling statistics, rounded for display.
+
+    A machine is warmed up once its records have 36 distinct milliseconds. Late and repeated records enter
+    the statistics.
+    """
     return feed.machine_status(_stored_records(spark, data_dir))
 
 
 @job
 def message_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each machine's feed for stale, repeated, lost, delayed and wrongly keyed messages."""
+    """Audit each machine's feed for stale, repeated, lost, delayed and wrongly keyed messages.
+
+    Lost messages show as missing ticks, and a pause is a silence of more than 200 seconds.
+    """
     return feed.feed_health(_stored_records(spark, data_dir))
 
 
 @job
 def sliding_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the sliding-window features by event time, so that late records fall where they belong."""
+    """Recompute the sliding-window features by event time, so that late records fall where they belong.
+
+    Windows are 200 seconds long and end every 4 seconds. Each one with 36 distinct milliseconds gives its
+    newest record and the statistics of its last 12, 24 and 36.
+    """
     panes = thin_hot_panes(in_time_panes(_stored_records(spark, data_dir), "instant"))
     return window_features(panes).selectExpr(*WINDOW_COLUMNS)
 
 
 @job
 def live_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether each machine's live sensor values still resemble its stored history."""
+    """Check whether each machine's live sensor values still resemble its stored history.
+
+    There is one row per machine and sensor. ``n_outside`` counts the live values that lie more than three
+    stored deviations from the stored mean.
+    """
     return feed.sensor_drift(message_decode(spark, data_dir), read_table(spark, data_dir, "telemetry"))

@@ -61,20 +61,31 @@ def _judged(spark: SparkSession, data_dir: str, models: str | None, *keep: str,
 
 @job
 def model_registry_load(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Register each deployed model under its machine, with its size, its depth and whether it is listed."""
+    """Register each deployed model under its machine, with its size, its depth and whether it is listed.
+
+    A model is a file whose name ends in exactly ``.model``; the rest of the name is its machine.
+    """
     listed = _named(read_table(spark, data_dir, "machines")).selectExpr("machine", "true AS listed").distinct()
     return inspection.model_sizes(_models(spark, data_dir, models)).join(listed, "machine", "left").fillna(False)
 
 
 @job
 def feature_importance(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Rate the features of every deployed model by gain, cover and frequency."""
+    """Rate the features of every deployed model by gain, cover and frequency.
+
+    Each measure is the share of the feature's splits in all the model's splits, so it adds up to 1 per
+    machine.
+    """
     return inspection.importance(_models(spark, data_dir, models))
 
 
 @job
 def model_leaf_rules(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Unfold every deployed tree into readable rules: the feature ranges that lead to each leaf."""
+    """Unfold every deployed tree into readable rules: the feature ranges that lead to each leaf.
+
+    There is one row per leaf and feature tested on the way. ``takes_missing`` tells whether a missing value
+    follows that way too.
+    """
     return inspection.leaf_rules(_models(spark, data_dir, models))
 
 
@@ -91,14 +102,21 @@ def model_dump_export(
 def batch_score_history(
     spark: SparkSession, data_dir: str, models: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Score all stored history with each machine's model; rows without a model stay, unscored."""
+    """Score all stored history with each machine's model; rows without a model stay, unscored.
+
+    Features are compared as 32-bit floats, and a null one takes each split's side for missing values.
+    ``predicted`` is 1 if the probability is above 0.5.
+    """
     fleet = read_fleet(spark, data_dir, *_FEATURE_TABLES)
     return save_table(_score(fleet, _models(spark, data_dir, models), _HISTORY_COLUMNS), output)
 
 
 @job
 def prediction_contributions(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Explain each machine's latest prediction by how much every feature pushed it up or down."""
+    """Explain each machine's latest prediction by how much every feature pushed it up or down.
+
+    Together with the row 'bias', a machine's contributions add up to the log-odds of its prediction.
+    """
     deployed = _models(spark, data_dir, models)
     fleet = _with_a_model(read_fleet(spark, data_dir, *_FEATURE_TABLES), deployed)
     scorer, latest = _scorer_and_vectors(fleet, deployed, ("machineid", "tick"), last=1)
@@ -107,7 +125,11 @@ def prediction_contributions(spark: SparkSession, data_dir: str, models: str | N
 
 @job
 def machines_at_risk(spark: SparkSession, data_dir: str, models: str | None = None, count: int = 20) -> DataFrame:
-    """List the machines whose latest reading has the highest predicted probability of failure."""
+    """List the machines whose latest reading has the highest predicted probability of failure.
+
+    ``recent_warnings`` counts the predicted failures among a machine's last 36 ticks, which tells a lasting
+    alarm from a blip.
+    """
     deployed = _models(spark, data_dir, models)
     fleet = _with_a_model(read_fleet(spark, data_dir, *_FEATURE_TABLES), deployed)
     return warnings.riskiest_machines(_score(fleet, deployed, _HISTORY_COLUMNS, last=WARM_UP), count)
@@ -115,13 +137,21 @@ def machines_at_risk(spark: SparkSession, data_dir: str, models: str | None = No
 
 @job
 def alert_episodes(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Merge consecutive failure predictions into alert episodes, and tell true alarms from false ones."""
+    """Merge consecutive failure predictions into alert episodes, and tell true alarms from false ones.
+
+    An episode is confirmed if a failure comes within 84 readings of one of its rows, and ongoing if it
+    reaches the machine's last reading.
+    """
     return warnings.warning_episodes(_judged(spark, data_dir, models, "tick", "datetime", "length"))
 
 
 @job
 def failure_warning_lead(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Tell for every failure whether the deployed model warned of it, and how early."""
+    """Tell for every failure whether the deployed model warned of it, and how early.
+
+    A warning is a predicted failure on the failing reading or one of the 84 before it. The lead runs from
+    the earliest.
+    """
     keep = (*_HISTORY_COLUMNS, "any_failure")
     fleet, deployed = read_fleet(spark, data_dir), _models(spark, data_dir, models)
     approaches = _score(fleet, deployed, keep, where="label = 1", from_tick=1)
@@ -131,19 +161,29 @@ def failure_warning_lead(spark: SparkSession, data_dir: str, models: str | None
 
 @job
 def confusion_matrix(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Count each deployed model's right and wrong predictions in a two-by-two table."""
+    """Count each deployed model's right and wrong predictions in a two-by-two table.
+
+    Every machine with scored rows has all four cells, empty ones included.
+    """
     return evaluation.confusion_cells(_judged(spark, data_dir, models), ["machineid"])
 
 
 @job
 def error_rate_by_day(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Track the deployed models' error rate from day to day."""
+    """Track the deployed models' error rate from day to day.
+
+    ``machine_error_rate`` averages the machines' own rates, so that one that reads often weighs no more
+    than any other.
+    """
     return evaluation.daily_error_rates(_judged(spark, data_dir, models, "datetime"))
 
 
 @job
 def binary_metrics(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Derive accuracy, kappa, sensitivity and related measures, per machine and for 'all' machines."""
+    """Derive accuracy, kappa, sensitivity and related measures, per machine and for 'all' machines.
+
+    A failure is the positive class. A measure is null where its denominator is zero.
+    """
     per_machine = evaluation.confusion_counts(_judged(spark, data_dir, models), ["machineid"])
     cells = {cell: f"sum({cell})" for cell in evaluation.CELL_COUNTS}
     return evaluation.with_measures(aggregate(with_columns(per_machine, _WITH_FLEET_TOTAL), ["machine"], cells))
@@ -158,11 +198,17 @@ def positive_rows_listing(spark: SparkSession, data_dir: str, models: str | None
 
 @job
 def threshold_sweep(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Show how catches and false alarms trade off as the decision threshold moves."""
+    """Show how catches and false alarms trade off as the decision threshold moves.
+
+    There is one row for each whole percent from 0 to 100, over the scored rows of all machines.
+    """
     return evaluation.threshold_counts(_judged(spark, data_dir, models))
 
 
 @job
 def score_auc(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Measure how well the models rank failing above healthy rows, per machine and for 'all' machines."""
+    """Measure how well the models rank failing above healthy rows, per machine and for 'all' machines.
+
+    The area under the ROC curve is exact, with ties counting half, and null unless both labels occur.
+    """
     return evaluation.roc_area(with_columns(_judged(spark, data_dir, models), _WITH_FLEET_TOTAL), ["machine"])

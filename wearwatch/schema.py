@@ -52,6 +52,7 @@ RAW_SCHEMAS = {
     "maint": "datetime timestamp_ntz, machineid bigint, comp string",
     "failures": "datetime timestamp_ntz, machineid bigint, failure string",
 }
+LOG_SCHEMA = ", ".join([RAW_SCHEMAS["telemetry"], *(f"{flag} int" for flag in LOG_FLAGS)])
 TABLE_SCHEMAS = {
     **RAW_SCHEMAS,
     "delivery_lines": "file_id bigint, line_no bigint, target_table string, line_text string",

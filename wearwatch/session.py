@@ -53,7 +53,7 @@ def job(function: Callable) -> Callable:
 
 def group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a task handles in one piece; larger keys are split."""
-    return int(spark.conf.get(GROUP_ROWS, "200000"))
+    return int(spark.conf.get(GROUP_ROWS, "500000"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:

@@ -14,19 +14,20 @@ from wearwatch.sources.versions import Versions
 
 # A superseded version stays this many commits longer, for readers that are still scanning it.
 _GRACE_COMMITS = 10
+_MAX_PARTITIONS = 2**15
 
 
 class PartitionedTable:
     """Parquet partitions spread over versions; each version lists where all current ones are.
 
-    ``partition`` is an integer expression over the rows with a modest number of values, such as a
-    day or a hash bucket.
+    ``partition`` is an integer expression over the rows, such as a day or a hash bucket. Its values
+    wrap around after 32,768, so that the list of partitions stays small whatever the rows hold.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition: str):
         self.spark = spark
         self.versions = Versions(spark, folder)
-        self._part = {"part": f"coalesce({partition}, 0)"}
+        self._part = {"part": f"pmod(coalesce({partition}, 0), {_MAX_PARTITIONS})"}
         self._unused_for: dict[filesystem.OwnFolder, int] = {}
 
     def exists(self) -> bool:

@@ -22,10 +22,10 @@ class Fleet(NamedTuple):
         return Fleet(*(mine.unionByName(theirs) for mine, theirs in zip(self, other)))
 
     def only(self, machine_ids: list[int] | None) -> "Fleet":
-        """The fleet with just the given machines in its register; None keeps all."""
+        """The rows of just the given machines; None keeps all."""
         if machine_ids is None:
             return self
-        return self._replace(machines=self.machines.where(self.machines.machineid.isin(machine_ids)))
+        return Fleet(*(table.where(table.machineid.isin(machine_ids)) for table in self))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -40,9 +40,9 @@ def read_parquet(spark: SparkSession, schema: StructType | str, paths: list[str]
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write a new table. Measurements hardly ever repeat, so no time is spent on dictionaries for them."""
-    measured = (name for name, kind in rows.dtypes if kind in ("double", "binary"))
-    options = {f"parquet.enable.dictionary#{name}": "false" for name in measured}
+    """Write a new table. Measurements and messages hardly ever repeat, so no time is spent on their dictionaries."""
+    unique = (name for name, kind in rows.dtypes if kind in ("double", "binary") or name == "msg_value")
+    options = {f"parquet.enable.dictionary#{name}": "false" for name in unique}
     rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
 
 

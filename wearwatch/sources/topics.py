@@ -35,7 +35,7 @@ class FolderTopic:
     schema: StructType | str = MESSAGE_SCHEMA
 
     def segment_path(self, number: int) -> str:
-        return f"{self.folder}/segment-{number:010d}"
+        return f"{self.folder}/segment-{number:013d}"
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return spark.readStream.schema(self.schema).parquet(f"{self.folder}/segment-*")

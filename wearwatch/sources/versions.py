@@ -1,6 +1,6 @@
 """Outputs that appear all at once or not at all.
 
-An output folder holds numbered versions such as ``v0000000003-5f2c91ab``. A version counts once
+An output folder holds numbered versions such as ``v0000000000003-5f2c91ab``. A version counts once
 its ``_COMMITTED`` marker exists, so a stopped job never damages what readers see and can simply be
 started again. Nothing is overwritten or renamed, which also suits object stores. A folder has one
 writer at a time.
@@ -43,7 +43,7 @@ class Versions:
         return next(iter(self.committed(last=1)), None)
 
     def has(self, number: int) -> bool:
-        return bool(filesystem.matching(self.spark, f"{self.folder}/v{number:010d}-*/{_MARKER}"))
+        return bool(filesystem.matching(self.spark, f"{self.folder}/v{number:013d}-*/{_MARKER}"))
 
     def next_number(self) -> int:
         latest = self.latest()
@@ -53,7 +53,7 @@ class Versions:
     def publish(self, number: int | None = None, **attachments: DataFrame) -> Iterator[filesystem.OwnFolder]:
         """Yield an empty folder to fill. If the block succeeds, add the attached tables and commit it."""
         number = self.next_number() if number is None else number
-        folder = filesystem.OwnFolder(self.spark, f"{self.folder}/v{number:010d}-{uuid4().hex[:8]}")
+        folder = filesystem.OwnFolder(self.spark, f"{self.folder}/v{number:013d}-{uuid4().hex[:8]}")
         yield folder
         for name, attachment in attachments.items():
             write_parquet(attachment, f"{folder.path}/{name}")
@@ -76,8 +76,9 @@ class Versions:
 
         Without a schema there must be a version to take it from.
         """
-        patterns = (f"{version.path}/{table}" for version in self.committed())
-        paths = [path for pattern in patterns for path in filesystem.matching(self.spark, pattern)]
+        names = {version.path.rsplit("/", 1)[1] for version in self.committed()}
+        found = filesystem.matching(self.spark, f"{self.folder}/v[0-9]*-*/{table}")
+        paths = [path for path in found if path.split("/")[-2 - table.count("/")] in names]
         return read_parquet(self.spark, schema, paths) if schema else self.spark.read.parquet(*paths)
 
 

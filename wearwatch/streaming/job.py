@@ -10,13 +10,14 @@ short is therefore run again from the same state, and skips the writes that it h
 """
 
 import json
+import time
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wearwatch.operators.frames import spread
@@ -37,10 +38,10 @@ Step = Callable[[DataFrame, State], tuple[DataFrame, State]]
 Sink = Callable[[DataFrame, int], None]
 
 
-def run_batches(stream: DataFrame, handle: Sink, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Call ``handle(rows, batch_id)`` every ``interval``, or with None until the backlog is done."""
+def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Run a batch every ``interval``, or with None until the backlog is done."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @dataclass
@@ -62,10 +63,12 @@ class LiveJob:
     def __post_init__(self):
         self._states = Versions(self.spark, f"{self.checkpoint}/state")
         self._quarantine = Versions(self.spark, self.quarantine or f"{self.checkpoint}/quarantine")
+        self._first_number = self._find_first_number()
         self._own_states: deque[filesystem.OwnFolder] = deque()
 
     def start(self, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        return run_batches(self.source.stream(self.spark), self._process, f"{self.checkpoint}/offsets", interval)
+        writer = self.source.stream(self.spark).writeStream.foreachBatch(self._process)
+        return start_query(writer, f"{self.checkpoint}/query", interval)
 
     def close(self, final_step: Step) -> None:
         """Once the feed has ended and the query has stopped, run one more step without records.
@@ -91,8 +94,19 @@ class LiveJob:
     def quarantined(self) -> DataFrame:
         return self._quarantine.read_all("msg_offset bigint, msg_key string, msg_value string, reason string")
 
+    def _find_first_number(self) -> int:
+        """Numbers start from the time when the checkpoint was made.
+
+        A job with a new checkpoint thus never takes what an earlier job left in its outputs for its own batches.
+        """
+        origin = Versions(self.spark, f"{self.checkpoint}/origin")
+        if not origin.latest():
+            with origin.publish(2 * int(time.time() * 1000)):
+                pass
+        return origin.latest().number
+
     def _process(self, messages: DataFrame, batch_id: int) -> None:
-        number = 2 * batch_id
+        number = self._first_number + 2 * batch_id
         if self._states.has(number):
             return
         with scratch_scope(self.spark):

@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.functions.times import floor_div
 from wearwatch.operators.feed import newest_record
-from wearwatch.operators.machine_log import Flagger, as_log
+from wearwatch.operators.machine_log import as_log, flagged_readings
 from wearwatch.schema import RECORD_FIELDS
 from wearwatch.sources.delivery_store import DeliveryStore
 from wearwatch.sources.partitioned import PartitionedTable
 from wearwatch.sources.tables import Fleet
-from wearwatch.sources.versions import Versions
-from wearwatch.streaming.job import DEFAULT_INTERVAL, State, run_batches
+from wearwatch.streaming.job import DEFAULT_INTERVAL, State, start_query
 
 
 def pass_through(records: DataFrame, state: State) -> tuple[DataFrame, State]:
@@ -53,20 +52,14 @@ def archive_table(spark: SparkSession, folder: str, partition_minutes: int = 10)
     return NewestRecordTable(table, ["machine", "instant_ms"], "first_offset", "min", "msg_offset")
 
 
-def log_readings(
-    fleet: Fleet, log: Versions, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
-) -> StreamingQuery:
-    """Flag the fleet's streaming telemetry against its fixed tables, and append each batch to the log once."""
-    flagger = Flagger(fleet)
-
-    def append(readings: DataFrame, batch_id: int) -> None:
-        log.append_once(batch_id, as_log(flagger.flag(readings)))
-
-    return run_batches(fleet.telemetry, append, checkpoint, interval)
+def log_readings(fleet: Fleet, log: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Flag the fleet's streaming telemetry against its fixed tables, and append it to the Parquet folder ``log``."""
+    writer = as_log(flagged_readings(fleet)).writeStream.format("parquet").option("path", log)
+    return start_query(writer, checkpoint, interval)
 
 
 def ingest_deliveries(
     lines: DataFrame, store: DeliveryStore, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Load a stream in which each file's lines arrive together. The ledger makes a repeated batch harmless."""
-    return run_batches(lines, lambda batch, _: store.load(batch), checkpoint, interval)
+    return start_query(lines.writeStream.foreachBatch(lambda batch, _: store.load(batch)), checkpoint, interval)
