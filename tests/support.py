@@ -1,7 +1,8 @@
 """Helpers for starting Spark, comparing results and steering the size limits."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.plans.sql import statement
@@ -20,13 +22,14 @@ from wearwatch.session import BROADCAST_ROWS, FIT_ROWS, GROUP_ROWS, SMALL_BYTES
 def local_session(shared_folder: Path) -> SparkSession:
     """A small session in a time zone with daylight saving, on which no result may depend."""
     options = {
-        "spark.master": "local[4]",
+        "spark.master": "local[8]",
         "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(shared_folder),
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
@@ -68,6 +71,16 @@ def as_if_huge(spark: SparkSession, group_rows: int = 350, broadcast_rows: int =
     return options(spark, limits | engine)
 
 
+def run_for_each_test(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture: run ``work(name)`` for the ``name`` of every selected test that uses it, several at a time.
+
+    Jobs on small tables mostly wait for Spark's scheduling, so they finish much sooner together.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def roc_area(rows: pd.DataFrame) -> float:
     """The area under the ROC curve of rows with a label and a prediction; NaN if a label is absent."""
     positives, negatives = (rows.label == 1).sum(), (rows.label == 0).sum()

@@ -5,6 +5,7 @@ import inspect
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support import run_for_each_test
 from wearwatch.__main__ import all_jobs, build_parser, main
 
 # Reports that list fixed categories have their rows even without input.
@@ -35,6 +36,11 @@ def test_a_command_runs_its_job_and_saves_the_result(spark, odd_dir, tmp_path):
     assert dict(spark.read.parquet(f"{tmp_path}/result").groupBy("machineid").count().collect()) == {3: 35, 4: 36}
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_for_each_test(request, lambda name: TABLE_JOBS[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", TABLE_JOBS)
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(TABLE_JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_every_job_copes_with_empty_tables(empty_results, name):
+    assert len(empty_results[name].result()) == FIXED_ROWS.get(name, 0)

@@ -12,7 +12,7 @@ from wearwatch.models import training as machine_training
 from wearwatch.models.folder import ModelFolder, load_models
 from wearwatch.models.scoring import Scorer
 from wearwatch.operators.frames import with_columns
-from wearwatch.operators.split import SEED, with_stratified_split
+from wearwatch.operators.split import RandomSplit
 from wearwatch.plans import training
 from wearwatch.plans.end_to_end import train_and_serve
 from wearwatch.plans.features import stratified_split, training_table
@@ -72,8 +72,8 @@ def error_rate(rows: pd.DataFrame) -> float:
 def test_a_split_takes_the_lowest_draws_of_strata_of_any_size(spark):
     rows = spark.range(1, 2**15).selectExpr("id % 7 AS machineid", "id AS tick", "int(log(1.5, id)) AS label")
     with as_if_huge(spark):
-        split = with_stratified_split(rows, ["label"])
-        drawn = with_columns(split, {"draw": f"shiftrightunsigned(xxhash64({SEED}, machineid, tick), 2)"}).toPandas()
+        split = RandomSplit().of_rows(rows, ["label"])
+        drawn = with_columns(split, {"draw": "shiftrightunsigned(xxhash64(275, machineid, tick), 2)"}).toPandas()
     assert_exact_shares(drawn, "label")
     for _, stratum in drawn.groupby("label"):
         assert stratum.sort_values("draw").split.is_monotonic_decreasing
@@ -87,6 +87,14 @@ def test_the_fleet_split_is_exact_and_favours_no_machine(spark, data_dir, labels
     assert shares.query("size >= 500")["mean"].between(0.7, 0.9).all()
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_hot_machines_get_the_same_split_and_models_as_ordinary_ones(spark, odd_dir, broadcast_rows):
+    ordinary = training.train_machine_models(spark, odd_dir)
+    assert_same_rows(ordinary, RandomSplit().of_rows(ordinary.drop("split"), ["machineid", "label"]))
+    with as_if_huge(spark, broadcast_rows=broadcast_rows):
+        assert_same_rows(training.train_machine_models(spark, odd_dir), ordinary)
+
+
 def test_machine_models_rank_their_held_out_rows(per_machine, labels):
     assert_same_labels(per_machine, labels)
     assert_exact_shares(per_machine, "machineid", "label")

@@ -64,7 +64,7 @@ class Forest:
         self._first_root = np.searchsorted(self.model[self.roots], np.arange(len(self.index) + 2))
         tree_key = np.cumsum(self.number == 0, dtype=np.int64) << 32
         children = [tree_key + field(child)[order] for child in ("yes_node", "no_node", "missing_node")]
-        self.children = np.searchsorted(tree_key + self.number, np.column_stack(children))
+        self.children = np.searchsorted(tree_key + self.number, np.column_stack(children)).astype(np.int32)
 
     def models_of(self, machines: pa.Array) -> np.ndarray:
         """Each machine's model number; ``len(index)`` stands for no model, and has no trees."""
@@ -88,7 +88,7 @@ class Forest:
         while len(moving):
             values = features.take(first_values[moving] + self.feature[splits])
             sides = NO * (values >= self.threshold[splits]) + MISSING * np.isnan(values)
-            children = self.children.take(3 * splits + sides)
+            children = self.children.take(3 * splits + sides).astype(np.intp)
             yield moving, splits, children
             deeper = np.flatnonzero(self.feature[children] >= 0)
             moving, splits = moving[deeper], children[deeper]

@@ -64,8 +64,14 @@ class Blocks:
         return self._join_pieces(serials.drop("length").withColumnRenamed("_block", "_piece"))
 
     def with_totals(self, totals: Mapping[str, str]) -> Self:
-        per_key = Lookup(aggregate(self._own_rows(), self.keys, totals), self.keys)
-        return replace(self, table=per_key.join(self.table, "inner"))
+        return self.with_windows_or_lookup({}, lambda rows: Lookup(aggregate(rows, self.keys, totals), self.keys))
+
+    def with_windows_or_lookup(self, windows: Mapping[str, str], look_up: Callable[[DataFrame], Lookup]) -> Self:
+        """A join that cannot broadcast takes the rows out of their blocks."""
+        lookup = look_up(self.rows())
+        if lookup.is_broadcast:
+            return replace(self, table=lookup.join(self.table, "left"))
+        return replace(self, table=lookup.join(self._own_rows(), "left"), overlap=None)
 
     def scan(self, scans: Mapping[str, Scan]) -> Self:
         """Scan each block on its own, scan the blocks' summaries, and combine the two."""

@@ -54,16 +54,20 @@ def training_rows(
     return rows.selectExpr(*identity, *FEATURES, "label", *extra)
 
 
+def with_counters_and_labels(history: Timeline, *recipes: Recipe, per_component: bool = False) -> Timeline:
+    """Prepare a history for ``history_vectors``, with the name ``machine`` and the columns of further recipes."""
+    named = Recipe(columns={"machine": MACHINE_NAME})
+    return history.derive(prior_event_counters(), failure_labels(per_component=per_component), named, *recipes)
+
+
 def history_vectors(
-    history: Timeline, keep: Sequence[str], where: str = "true", from_tick: int = WARM_UP, last: int | None = None
+    line: Timeline, keep: Sequence[str], where: str = "true", from_tick: int = WARM_UP, last: int | None = None
 ) -> DataFrame:
-    """The ``keep`` columns and the packed ``features`` of the rows that meet a condition.
+    """The ``keep`` columns and the packed ``features`` of a prepared history's rows that meet a condition.
 
-    Labels and the name ``machine`` can be kept too. With ``last``, only that many final rows of each
-    machine are computed.
+    With ``last``, only that many final rows of each machine are computed.
     """
-    labels = failure_labels(per_component=any(column in COMPONENT_LABELS for column in keep))
-    line, wanted = history.derive(prior_event_counters(), labels), f"tick >= {from_tick} AND ({where})"
+    wanted = f"tick >= {from_tick} AND ({where})"
     if last is not None:
         line, wanted = line.trim(f"tick > length - {last + WARM_UP - 1}"), f"{wanted} AND tick > length - {last}"
-    return rolling_vectors(line.with_columns({"machine": MACHINE_NAME}), keep, wanted)
+    return rolling_vectors(line, keep, wanted)

@@ -1,14 +1,13 @@
 """Finding hot keys, and joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.frames import with_columns
-from wearwatch.session import broadcast_rows, group_rows, is_small
+from wearwatch.session import broadcast_rows, group_rows, is_small, task_count
 from wearwatch.sources.scratch import materialize
 
 # Only this many hot keys are named one by one. Any further key holds under a thousandth of the rows.
@@ -58,18 +57,18 @@ def salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides of a join.
 
-    The rows of a hot key are dealt out over several salts by the task that read them, which also
-    separates identical rows, and the key's lookup rows are repeated for each of those salts.
+    The rows of a hot key are dealt out over several salts by their content and by the task that read
+    them, which also separates identical rows. The key's lookup rows are repeated for each of those salts.
     Keys are counted in ``census``, which may be any cheaper table with at least as many rows per key.
     """
-    limit = group_rows(rows.sparkSession)
+    spark = rows.sparkSession
     hot = hot_keys((rows if census is None else census).selectExpr(f"xxhash64({key}) AS _hash"), ["_hash"])
     if not hot:
         return with_columns(rows, {"_salt": "0"}), with_columns(lookup, {"_salt": "0"})
-    listed = ", ".join(f"{hashed}L, {min(ceil(size / limit), MAX_SALTS)}" for hashed, size in hot)
+    listed = ", ".join(f"{hashed}L, {min(4 * task_count(spark, size), MAX_SALTS)}" for hashed, size in hot)
     salts = f"coalesce(try_element_at(map({listed}), xxhash64({key})), 1)"
     return (
-        with_columns(rows, {"_salt": f"spark_partition_id() % {salts}"}),
+        with_columns(rows, {"_salt": f"pmod(xxhash64(spark_partition_id(), *), {salts})"}),
         with_columns(lookup, {"_salt": f"explode(sequence(0, {salts} - 1))"}),
     )
 

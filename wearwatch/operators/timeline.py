@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wearwatch.operators.blocks import Blocks
 from wearwatch.operators.frames import union_all, with_columns
 from wearwatch.operators.scans import ALL_ROWS, Recipe, Scan
-from wearwatch.operators.skew import measure_heat
+from wearwatch.operators.skew import Lookup, measure_heat
 from wearwatch.session import task_count
 
 
@@ -47,6 +47,10 @@ class _WholeKeys:
     def with_totals(self, totals: Mapping[str, str]) -> Self:
         return self._with({name: f"{total} OVER ({self._window} {ALL_ROWS})" for name, total in totals.items()})
 
+    def with_windows_or_lookup(self, windows: Mapping[str, str], look_up: Callable[[DataFrame], Lookup]) -> Self:
+        """These windows may sort the rows otherwise, after which only the position tells tied rows apart."""
+        return replace(self._with(windows), order=(self.position,))
+
     def scan(self, scans: Mapping[str, Scan]) -> Self:
         return self._with({name: scan.over(self._window) for name, scan in scans.items()})
 
@@ -155,6 +159,10 @@ class Timeline:
         line = self._each(lambda part: part.with_totals(totals)) if totals else self
         return line.scan(scans).with_columns(columns)
 
+    def with_windows_or_lookup(self, windows: Mapping[str, str], look_up: Callable[[DataFrame], Lookup]) -> Self:
+        """Add columns that no scan can give: by windows for ordinary keys, and for hot ones by ``look_up(rows)``."""
+        return self._each(lambda part: part.with_windows_or_lookup(windows, look_up))
+
     def nearby(self, reach: int, columns: Callable[[str], Mapping[str, str]]) -> Self:
         """Add ``columns(over)``: aggregates of input columns over each row and the ``reach`` rows before it."""
         return self._each(lambda part: part.nearby(reach, columns))

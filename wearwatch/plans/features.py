@@ -10,7 +10,7 @@ from wearwatch.operators.hourly import statistics_by_hours
 from wearwatch.operators.machine_log import machine_history
 from wearwatch.operators.messages import backfill_messages
 from wearwatch.operators.rolling import rolling_statistics
-from wearwatch.operators.split import with_stratified_split
+from wearwatch.operators.split import RandomSplit
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import COUNTERS, FEATURES, WARM_UP
 from wearwatch.session import job
@@ -131,7 +131,7 @@ def stratified_split(spark: SparkSession, data_dir: str, output: str | None = No
     The choice is random with a fixed seed, so the same tables always give the same split.
     """
     labelled = _history(spark, data_dir, "failures").derive(failure_labels()).rows.where(f"tick >= {WARM_UP}")
-    rows = with_stratified_split(materialize(labelled.select("machineid", "tick", "label")), ["label"])
+    rows = RandomSplit().of_rows(materialize(labelled.select("machineid", "tick", "label")), ["label"])
     with Versions(spark, output or scratch_path(spark, "split")).publish() as version:
         write_parquet(rows, f"{version.path}/rows", "split")
     return spark.read.schema(rows.schema).parquet(f"{version.path}/rows")

@@ -12,7 +12,7 @@ from wearwatch.models.dump import to_dump_files
 from wearwatch.models.folder import load_models
 from wearwatch.models.scoring import Scorer
 from wearwatch.operators import evaluation, warnings
-from wearwatch.operators.features import history_vectors
+from wearwatch.operators.features import history_vectors, with_counters_and_labels
 from wearwatch.operators.frames import aggregate, with_columns
 from wearwatch.operators.machine_log import machine_history
 from wearwatch.schema import MACHINE_NAME, WARM_UP
@@ -42,7 +42,7 @@ def _with_a_model(fleet: Fleet, models: DataFrame) -> Fleet:
 
 def _scorer_and_vectors(fleet: Fleet, models: DataFrame, keep: Sequence[str], **selection) -> list:
     def vectors() -> DataFrame:
-        return history_vectors(machine_history(fleet), [*keep, "machine"], **selection)
+        return history_vectors(with_counters_and_labels(machine_history(fleet)), [*keep, "machine"], **selection)
 
     return run_together(models.sparkSession, lambda: Scorer(models), vectors)
 

@@ -58,7 +58,7 @@ def group_rows(spark: SparkSession) -> int:
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most lookup rows or tree nodes that are broadcast; larger sides are shuffled."""
-    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "3000000"))
 
 
 def fit_rows(spark: SparkSession) -> int:

@@ -18,7 +18,7 @@ from wearwatch.sources.filesystem import OwnFolder
 from wearwatch.sources.tables import write_parquet
 
 _SCOPE_PROPERTY = "wearwatch.scratchScope"
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
@@ -33,10 +33,11 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    shared = _shared_folder(spark)
+    application = spark.sparkContext.applicationId, shared
     with _lock:
         if application not in _application_folders:
-            folder = OwnFolder(spark, f"{_shared_folder(spark)}/wearwatch-{uuid4().hex}")
+            folder = OwnFolder(spark, f"{shared}/wearwatch-{uuid4().hex}")
             folder.remove_at_exit()
             _application_folders[application] = folder.path
         return _application_folders[application]
