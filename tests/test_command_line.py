@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import run_for_each_test
 from wearwatch.__main__ import all_jobs, build_parser, main
+from wearwatch.plans.scoring import model_registry_load
 
 # Reports that list fixed categories have their rows even without input.
 FIXED_ROWS = {
@@ -36,6 +37,14 @@ def test_a_command_runs_its_job_and_saves_the_result(spark, odd_dir, tmp_path):
     assert dict(spark.read.parquet(f"{tmp_path}/result").groupBy("machineid").count().collect()) == {3: 35, 4: 36}
 
 
+def test_training_takes_its_settings_from_the_command_line(spark, odd_dir, tmp_path, capsys):
+    settings = ["--trees", "2", "--max-depth", "1", "--learning-rate", "0.5"]
+    main(["train_machine_models", odd_dir, "--models", str(tmp_path), "--machines", "2", *settings])
+    [model] = model_registry_load(spark, odd_dir, str(tmp_path)).collect()
+    assert (model.machine, model.n_trees, model.max_depth) == ("Machine2", 2, 1)
+    assert "prediction" in capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def empty_results(request, spark, empty_dir):
     return run_for_each_test(request, lambda name: TABLE_JOBS[name](spark, empty_dir).collect())

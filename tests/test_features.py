@@ -39,6 +39,15 @@ def test_the_values_one_to_36_give_one_row_of_known_statistics(spark):
     assert (row.volt_std12, row.volt_std24, row.volt_std36) == (sqrt(13), sqrt(50), sqrt(111))
 
 
+def test_windows_and_horizon_can_be_chosen_also_for_a_hot_machine(spark):
+    with as_if_huge(spark, group_rows=100):
+        line = history(spark, [float(value) for value in range(1, 121)], failure1=[100])
+        rows = training_rows(line, lookahead=5, windows=[60, 3]).orderBy("tick").toPandas()
+    assert list(rows.tick) == list(range(60, 121)) and list(rows.tick[rows.label == 1]) == list(range(95, 101))
+    assert (rows.volt_mean3 == rows.tick - 1).all() and (rows.volt_mean60 == rows.tick - 29.5).all()
+    assert (rows.rotate_std3 == 1).all() and (rows.rotate_std60 == sqrt(305)).all()
+
+
 def test_a_value_matters_only_while_it_is_in_the_window(spark):
     values = [0.1] * 35 + [1e15] + [0.1] * 36 + [float("nan")] + [0.1] * 12
     rows = {row.tick: row for row in training_rows(history(spark, values)).collect()}

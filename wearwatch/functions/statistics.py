@@ -1,14 +1,14 @@
 """Means and sample deviations of moving frames, for a whole batch of rows at once."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
 from wearwatch.schema import WINDOWS
 
 
-def trailing_statistics(lags: Iterable[np.ndarray]) -> np.ndarray:
-    """The 24 statistics as an array (statistic, row), from 36 arrays (sensor, row), newest values first.
+def trailing_statistics(lags: Iterable[np.ndarray], windows: Sequence[int] = WINDOWS) -> np.ndarray:
+    """The statistics as an array (statistic, row), from one array (sensor, row) per lag, newest values first.
 
     Each window sums distances from its own newest value. Equal values thus give a deviation of
     exactly zero, and an extreme value leaves no trace once it is out of the window. NaN spreads to
@@ -22,7 +22,7 @@ def trailing_statistics(lags: Iterable[np.ndarray]) -> np.ndarray:
         for count, values in enumerate(lags, 2):
             total += np.subtract(values, newest, out=distance)
             squares += np.square(distance, out=distance)
-            if count in WINDOWS:
+            if count in windows:
                 statistics += [newest + total / count, np.sqrt((squares - total * total / count) / (count - 1))]
     return np.concatenate(statistics)
 

@@ -9,7 +9,7 @@ from wearwatch.operators.counters import prior_event_counters
 from wearwatch.operators.rolling import rolling_statistics, rolling_vectors
 from wearwatch.operators.scans import Recipe, after
 from wearwatch.operators.timeline import Timeline
-from wearwatch.schema import COUNTERS, FAILURES, FEATURES, LOOKAHEAD, MACHINE_NAME, SENSORS, WARM_UP
+from wearwatch.schema import COUNTERS, FAILURES, LOOKAHEAD, MACHINE_NAME, SENSORS, WARM_UP, WINDOWS, statistic_names
 
 COMPONENT_LABELS = tuple(f"label{number}" for number in range(1, len(FAILURES) + 1))
 
@@ -34,24 +34,25 @@ def training_rows(
     history: Timeline,
     counters: Callable[[str], Recipe] = prior_event_counters,
     lookahead: int = LOOKAHEAD,
+    windows: Sequence[int] = WINDOWS,
     changed: str | None = None,
     extra: Sequence[str] = (),
 ) -> DataFrame:
-    """The training table: each key's rows from the 36th on, with the features in model order and the label.
+    """The training table: each key's rows with full windows, with the features in model order and the label.
 
     ``changed`` is a condition that holds from some row of each key to its last. With it, only those
     rows are computed, and the earlier ones whose label can see them. ``extra`` columns are passed through.
     """
-    tick, identity = history.position, (*history.keys, history.position)
-    recipes, wanted = [counters(tick), failure_labels(tick, lookahead)], f"{tick} >= {WARM_UP}"
+    tick, identity, warm_up = history.position, (*history.keys, history.position), max(windows)
+    recipes, wanted = [counters(tick), failure_labels(tick, lookahead)], f"{tick} >= {warm_up}"
     if changed is None:
         line = history.derive(*recipes)
     else:
         distance = f"if({changed}, 0, next_change - {tick})"
         line = history.derive(*recipes, Recipe(scans={"next_change": after(f"if({changed}, {tick}, NULL)")}))
-        line, wanted = line.trim(f"{distance} < {lookahead + WARM_UP}"), f"{wanted} AND {distance} <= {lookahead}"
-    rows = rolling_statistics(line, [*identity, *SENSORS, *COUNTERS, "label", *extra], wanted)
-    return rows.selectExpr(*identity, *FEATURES, "label", *extra)
+        line, wanted = line.trim(f"{distance} < {lookahead + warm_up}"), f"{wanted} AND {distance} <= {lookahead}"
+    rows = rolling_statistics(line, [*identity, *SENSORS, *COUNTERS, "label", *extra], wanted, windows)
+    return rows.selectExpr(*identity, *SENSORS, *statistic_names(windows), *COUNTERS, "label", *extra)
 
 
 def with_counters_and_labels(history: Timeline, *recipes: Recipe, per_component: bool = False) -> Timeline:

@@ -1,4 +1,4 @@
-"""Rolling means and sample standard deviations over the last 12, 24 and 36 readings.
+"""Rolling means and sample standard deviations, by default over the last 12, 24 and 36 readings.
 
 Spark partitions, orders and numbers the rows. Its sliding frames would then aggregate every frame
 afresh, row by row, so this last step streams each sorted partition through NumPy instead.
@@ -15,50 +15,58 @@ from wearwatch.functions.numbers import finite
 from wearwatch.functions.statistics import trailing_statistics
 from wearwatch.operators.frames import map_batches, schema_of
 from wearwatch.operators.timeline import Timeline
-from wearwatch.schema import COUNTERS, SENSORS, STATISTICS, WARM_UP, WINDOWS
+from wearwatch.schema import COUNTERS, SENSORS, WINDOWS, statistic_names
 
-_REACH = WARM_UP - 1
-_WINDOW_OF_STATISTIC = np.repeat(WINDOWS, len(STATISTICS) // len(WINDOWS))
 
-
-def rolling_statistics(line: Timeline, keep: Sequence[str], where: str = "true") -> DataFrame:
-    """The ``keep`` columns and the 24 statistics of the rows that meet a condition.
+def rolling_statistics(
+    line: Timeline, keep: Sequence[str], where: str = "true", windows: Sequence[int] = WINDOWS
+) -> DataFrame:
+    """The ``keep`` columns of the rows that meet a condition, and their statistics from the shortest window on.
 
     A statistic is null unless its window is full of finite values. Other sensor values become null.
     """
+    windows = sorted(set(windows))
+    if windows[0] < 2:
+        raise ValueError("a window needs at least two readings")
+    names = statistic_names(windows)
 
     def as_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, statistics in _roll(batches):
-            yield with_matrix(batch.select(list(keep)), STATISTICS, statistics)
+        for batch, statistics in _roll(batches, windows):
+            yield with_matrix(batch.select(list(keep)), names, statistics)
 
-    rows = _readings(line, keep, where)
-    return map_batches(rows, ["*"], as_columns, schema_of(rows, keep, **dict.fromkeys(STATISTICS, "double")))
+    rows = _readings(line, keep, where, windows)
+    return map_batches(rows, ["*"], as_columns, schema_of(rows, keep, **dict.fromkeys(names, "double")))
 
 
 def rolling_vectors(line: Timeline, keep: Sequence[str], where: str = "true") -> DataFrame:
     """Like ``rolling_statistics`` for rows with counters, but with all 36 ``features`` packed for a model."""
 
     def as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, statistics in _roll(batches):
+        for batch, statistics in _roll(batches, WINDOWS):
             features = np.concatenate([to_matrix(batch, SENSORS), statistics, to_matrix(batch, COUNTERS)])
             yield batch.select(list(keep)).append_column("features", pack_vectors(features.T))
 
-    rows = _readings(line, [*keep, *COUNTERS], where)
+    rows = _readings(line, [*keep, *COUNTERS], where, WINDOWS)
     return map_batches(rows, ["*"], as_vectors, schema_of(rows, keep, features="binary"))
 
 
-def _readings(line: Timeline, columns: Sequence[str], where: str) -> DataFrame:
+def _readings(line: Timeline, columns: Sequence[str], where: str, windows: Sequence[int]) -> DataFrame:
     others = [name for name in dict.fromkeys(columns) if name not in SENSORS]
     sensors = [f"{finite(sensor)} AS {sensor}" for sensor in SENSORS]
-    return line.in_order(_REACH, [*others, *sensors, f"{line.position} AS _position"], where)
+    return line.in_order(max(windows) - 1, [*others, *sensors, f"{line.position} AS _position"], where)
+
 
+def _roll(batches: Iterator[pa.RecordBatch], windows: Sequence[int]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch's wanted rows and their statistics. Only one window of readings is held between batches.
 
-def _roll(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each batch's wanted rows and their statistics. Only 35 readings are held between batches."""
-    values = np.full((len(SENSORS), _REACH), np.nan)
+    A window that reaches back past its machine's first row would take in another machine's, and is blanked.
+    """
+    reach, lengths = max(windows) - 1, np.repeat(windows, 2 * len(SENSORS))
+    values = np.full((len(SENSORS), reach), np.nan)
     for batch in batches:
-        values = np.hstack([values[:, -_REACH:], to_matrix(batch, SENSORS)])
-        statistics = trailing_statistics(values[:, start : start + len(batch)] for start in range(_REACH, -1, -1))
-        statistics[batch["_position"].to_numpy() < _WINDOW_OF_STATISTIC[:, None]] = np.nan
+        values = np.hstack([values[:, -reach:], to_matrix(batch, SENSORS)])
+        lags = (values[:, start : start + len(batch)] for start in range(reach, -1, -1))
+        statistics = trailing_statistics(lags, windows)
+        statistics[batch["_position"].to_numpy() < lengths[:, None]] = np.nan
         wanted = batch["_wanted"].fill_null(False)
         yield batch.filter(wanted), statistics.compress(wanted.to_numpy(zero_copy_only=False), axis=1)

@@ -12,7 +12,7 @@ from wearwatch.operators.messages import backfill_messages
 from wearwatch.operators.rolling import rolling_statistics
 from wearwatch.operators.split import RandomSplit
 from wearwatch.operators.timeline import Timeline
-from wearwatch.schema import COUNTERS, FEATURES, WARM_UP
+from wearwatch.schema import COUNTERS, FEATURES, LOOKAHEAD, WARM_UP, WINDOWS
 from wearwatch.session import job
 from wearwatch.sources.history_files import read_history_lines
 from wearwatch.sources.scratch import materialize, materialize_if_large, scratch_path, tidy
@@ -31,13 +31,23 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 @tidy
-def training_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def training_table(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    windows: list[int] | None = None,
+    lookahead: int = LOOKAHEAD,
+    legacy_counters: bool = False,
+) -> DataFrame:
     """Write the training table: 36 features and a look-ahead failure label per machine and tick from 36 on.
 
     A feature that rests on a missing or non-finite value is null. Features never look at later rows; the
-    label is 1 if the row or one of the next 84 has a failure.
+    label is 1 if the row or one of the next ``lookahead`` has a failure. Other ``windows`` than 12, 24 and 36
+    readings are for experiments with outside tools, since the models here expect those three.
     """
-    return save_table(_training_rows(spark, data_dir), output)
+    history = machine_history(read_fleet(spark, data_dir))
+    counting = counters.legacy_counters if legacy_counters else counters.prior_event_counters
+    return save_table(training_rows(history, counting, lookahead, windows or WINDOWS), output)
 
 
 @job

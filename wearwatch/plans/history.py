@@ -9,7 +9,13 @@ from wearwatch.operators import exploration, quality
 from wearwatch.operators.machine_log import as_log, flagged_readings, machine_history, multiplied_log
 from wearwatch.operators.messages import backfill_messages, history_records
 from wearwatch.session import job, run_together
-from wearwatch.sources.csv_files import read_history_export, read_raw_csv, write_history_export, write_raw_csv
+from wearwatch.sources.csv_files import (
+    TIME_FORMAT,
+    read_history_export,
+    read_raw_csv,
+    write_history_export,
+    write_raw_csv,
+)
 from wearwatch.sources.scratch import scratch_path
 from wearwatch.sources.tables import Fleet, read_fleet, read_table
 from wearwatch.sources.topics import open_topic
@@ -17,12 +23,13 @@ from wearwatch.sources.versions import load_table, save_table
 
 
 @job
-def load_warehouse(spark: SparkSession, csv_dir: str, warehouse: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, csv_dir: str, warehouse: str, time_format: str = TIME_FORMAT) -> DataFrame:
     """Store the five raw CSV sources as tables, and build the machine log from them if it is absent.
 
-    A malformed line fails the load. Repeated events and register rows repeat a reading in this log.
+    ``csv_dir`` holds ``<table>.csv`` for each of them, with a header. A malformed line fails the load.
+    Repeated events and register rows repeat a reading in this log.
     """
-    sources = read_raw_csv(spark, csv_dir)._asdict()
+    sources = read_raw_csv(spark, csv_dir, time_format)._asdict()
     loads = (partial(save_table, rows, f"{warehouse}/{name}") for name, rows in sources.items())
     fleet = Fleet(*run_together(spark, *loads))
     log = load_table(spark, f"{warehouse}/machine_log")

@@ -1,5 +1,7 @@
 """Column names, table schemas and the constants that training and serving share."""
 
+from collections.abc import Sequence
+
 SENSORS = ("volt", "rotate", "pressure", "vibration")
 COMPONENTS = ("comp1", "comp2", "comp3", "comp4")
 ERRORS = ("error1", "error2", "error3", "error4")
@@ -15,9 +17,12 @@ LOOKAHEAD = 84
 # A probability strictly above this predicts a failure.
 DECISION_THRESHOLD = 0.5
 
-STATISTICS = tuple(
-    f"{sensor}_{kind}{length}" for length in WINDOWS for kind in ("mean", "std") for sensor in SENSORS
-)
+
+def statistic_names(windows: Sequence[int]) -> tuple[str, ...]:
+    return tuple(f"{sensor}_{kind}{length}" for length in windows for kind in ("mean", "std") for sensor in SENSORS)
+
+
+STATISTICS = statistic_names(WINDOWS)
 COUNTERS = SERVICES + ERRORS
 FEATURES = SENSORS + STATISTICS + COUNTERS
 
