@@ -74,11 +74,11 @@ def tidy(function: Callable) -> Callable:
     return run
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, row_group_bytes: int | None = None) -> DataFrame:
     """Compute the rows once and continue from the written table."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
-    write_parquet(rows, path)
+    write_parquet(rows, path, row_group_bytes=row_group_bytes)
     return spark.read.schema(rows.schema).parquet(path)
 
 

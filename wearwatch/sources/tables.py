@@ -39,10 +39,12 @@ def read_parquet(spark: SparkSession, schema: StructType | str, paths: list[str]
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str, row_group_bytes: int | None = None) -> None:
     """Write a new table. Measurements and messages hardly ever repeat, so no time is spent on their dictionaries."""
     unique = (name for name, kind in rows.dtypes if kind in ("double", "binary") or name == "msg_value")
     options = {f"parquet.enable.dictionary#{name}": "false" for name in unique}
+    if row_group_bytes:
+        options["parquet.block.size"] = str(row_group_bytes)
     rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
 
 
