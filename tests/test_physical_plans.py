@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from tests.support import as_if_huge, options
 from wearwatch.operators.features import training_rows
 from wearwatch.operators.machine_log import machine_history
+from wearwatch.plans.features import training_table
 from wearwatch.plans.history import machine_log_flags, telemetry_gaps
 from wearwatch.plans.messages import last_records_per_machine, message_decode
 from wearwatch.plans.scoring import confusion_matrix
@@ -43,6 +45,10 @@ def test_a_side_is_broadcast_only_within_the_limit(spark, odd_dir):
         assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(confusion_matrix(spark, odd_dir)))
 
 
+def test_features_are_rolled_and_scored_in_one_trip_to_python(spark, odd_dir):
+    assert plan_of(confusion_matrix(spark, odd_dir)).count("MapInArrow") == 1
+
+
 def test_scans_read_only_what_is_needed(spark, odd_dir):
     plan = plan_of(telemetry_gaps(spark, odd_dir))
     assert "ReadSchema: struct<datetime:timestamp_ntz,machineid:bigint>" in plan
@@ -65,6 +71,16 @@ def test_a_cluster_must_name_a_shared_folder(spark):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table", scoped=False)
 
 
+def test_a_job_that_saves_its_result_leaves_nothing_else_in_the_shared_folder(spark, odd_dir):
+    def tables() -> set[str]:
+        return {path.name for path in Path(spark.conf.get("spark.checkpoint.dir")).glob("wearwatch-*/*")}
+
+    earlier = tables()
+    with as_if_huge(spark):
+        assert not training_table(spark, odd_dir).isEmpty()
+    assert [name.split("-")[0] for name in tables() - earlier] == ["output"]
+
+
 def test_a_job_keeps_the_options_that_the_user_set(spark, odd_dir):
     with options(spark, {"spark.sql.codegen.maxFields": 77}):
         telemetry_gaps(spark, odd_dir)

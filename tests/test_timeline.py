@@ -75,6 +75,14 @@ def test_frames_may_be_longer_than_a_block(line, series):
     assert_same_rows(framed, [{"key": key, "time": time, "earliest": max(time - 84, 0)} for key, time in times])
 
 
+def test_lost_shuffle_files_are_recomputed_to_the_same_rows(spark, line, series):
+    scanned = line.scan(SCANS).rows.drop("time", "value")
+    scanned.collect()
+    engine = spark._jvm.org.apache.spark.SparkEnv.get()
+    engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+    assert_same_rows(scanned, scanned_by_loops(series))
+
+
 def test_identical_rows_of_one_key_are_shared_among_tasks(spark):
     copies = spark.range(20_000, numPartitions=8).selectExpr("'rig' AS key", "0 AS time", "1 AS value")
     with as_if_huge(spark):

@@ -42,14 +42,18 @@ def statistics_by_hours(telemetry: DataFrame) -> DataFrame:
     )
     heat, parts = measure_heat(readings, ["machineid"]), []
     if (ordinary := heat.ordinary(readings)) is not None:
-        parts.append(with_columns(ordinary, {"piece": "0L", "role": f"{_READING}"}))
+        parts.append(_frames(with_columns(ordinary, {"piece": "0L"})))
     if heat.hot_rows:
         pieces = _cut_into_pieces(readings, heat)
-        parts += [with_columns(pieces, {"role": f"{_READING}"}), _rest_of_periods(pieces)]
+        parts.append(_frames(pieces, summaries=_rest_of_periods(pieces)))
+    return union_all(parts)
 
-    rows = union_all(parts).repartition(*_PIECE).sortWithinPartitions(*_PIECE, "time", "role")
+
+def _frames(pieces: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
+    rows = union_all([with_columns(pieces, {"role": f"{_READING}"}), summaries])
+    ordered = rows.repartition(*_PIECE).sortWithinPartitions(*_PIECE, "time", "role")
     added = dict.fromkeys(_FRAME_SIZES, "bigint") | dict.fromkeys(STATISTICS, "double")
-    frames = rows.mapInArrow(_pool_frames, schema_of(rows, ["machineid", "time"], **added))
+    frames = ordered.mapInArrow(_pool_frames, schema_of(rows, ["machineid", "time"], **added))
     return frames.selectExpr("machineid", f"{from_epoch_micros('time')} AS datetime", *added)
 
 
@@ -75,10 +79,15 @@ def _rest_of_periods(pieces: DataFrame) -> DataFrame:
 
 
 def _summarise_other_pieces(group: pa.Table) -> pa.Table:
+    """Within one period, pool the slices before and after each piece that asks for them.
+
+    A summary is dated at its reading nearest to the piece, so any frame holds all of it or none.
+    """
     asking = np.unique(group["piece"].to_numpy())
     slices = group.filter(group["own_period"].to_numpy() == group["period"].to_numpy()).sort_by("piece")
     earlier, later = (np.searchsorted(slices["piece"].to_numpy(), asking, side) for side in ("left", "right"))
-    starts, stops = np.concatenate([0 * earlier, later]), np.concatenate([earlier, 0 * later + len(slices)])
+    starts = np.concatenate([np.zeros_like(earlier), later])
+    stops = np.concatenate([earlier, np.full_like(later, len(slices))])
     filled = np.flatnonzero(starts < stops)
     starts, stops, is_before = starts[filled], stops[filled], filled < len(asking)
     readings, moments = _pool(slices, starts, stops)

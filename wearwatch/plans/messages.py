@@ -1,5 +1,7 @@
 """Batch jobs over the stored messages of the live feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.times import instant_text
@@ -7,7 +9,7 @@ from wearwatch.operators import feed
 from wearwatch.operators.frames import spread
 from wearwatch.operators.messages import decode_messages, encode_records, invalid_messages, parse_messages
 from wearwatch.operators.windows import WINDOW_COLUMNS, in_time_panes, thin_hot_panes, window_features
-from wearwatch.schema import RECORD_FIELDS
+from wearwatch.schema import RECORD_FIELDS, RECORD_FLAGS, SENSORS
 from wearwatch.session import job
 from wearwatch.sources.scratch import materialize, materialize_if_large, scratch_path
 from wearwatch.sources.tables import read_table
@@ -19,9 +21,9 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "sensor_messages"), "msg_offset")
 
 
-def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_records(spark: SparkSession, data_dir: str, without: Sequence[str]) -> DataFrame:
     """The records for a job that reads them more than once, so that a large feed is parsed only once."""
-    return materialize_if_large(message_decode(spark, data_dir))
+    return materialize_if_large(message_decode(spark, data_dir).drop(*without))
 
 
 @job
@@ -75,7 +77,7 @@ def message_drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the records that the live job works on. One that is dated ahead holds back all others until
     they pass it.
     """
-    return feed.fresh_records(_stored_records(spark, data_dir))
+    return feed.fresh_records(_stored_records(spark, data_dir, without=["msg_key", "received_at", "instant_ms"]))
 
 
 @job
@@ -94,7 +96,7 @@ def machine_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A machine is warmed up once its records have 36 distinct milliseconds. Late and repeated records enter
     the statistics.
     """
-    return feed.machine_status(_stored_records(spark, data_dir))
+    return feed.machine_status(_stored_records(spark, data_dir, without=["msg_key", "received_at", *RECORD_FLAGS]))
 
 
 @job
@@ -103,7 +105,7 @@ def message_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lost messages show as missing ticks, and a pause is a silence of more than 200 seconds.
     """
-    return feed.feed_health(_stored_records(spark, data_dir))
+    return feed.feed_health(_stored_records(spark, data_dir, without=[*SENSORS, *RECORD_FLAGS]))
 
 
 @job
@@ -113,7 +115,7 @@ def sliding_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Windows are 200 seconds long and end every 4 seconds. Each one with 36 distinct milliseconds gives its
     newest record and the statistics of its last 12, 24 and 36.
     """
-    panes = thin_hot_panes(in_time_panes(_stored_records(spark, data_dir), "instant"))
+    panes = thin_hot_panes(in_time_panes(_stored_records(spark, data_dir, without=["msg_key"]), "instant"))
     return window_features(panes).selectExpr(*WINDOW_COLUMNS)
 
 
