@@ -29,6 +29,8 @@ _PERIOD = min(WINDOWS) * HOUR
 _LONGEST_FRAME = max(WINDOWS) * HOUR
 _FRAME_SIZES = tuple(f"readings{length}" for length in WINDOWS)
 _PIECE = ("machineid", "piece")
+# A task holds about 2 KB for each reading of a piece, so machines are cut sooner than elsewhere.
+_ROW_WEIGHT = 3
 
 # A summary holds each sensor's count, mean and squared deviations. A reading only has the means, its values.
 _MOMENTS = (*(f"{sensor}_n" for sensor in SENSORS), *SENSORS, *(f"{sensor}_squares" for sensor in SENSORS))
@@ -40,7 +42,7 @@ def statistics_by_hours(telemetry: DataFrame) -> DataFrame:
     readings = telemetry.where("machineid IS NOT NULL AND datetime IS NOT NULL").selectExpr(
         "machineid", f"{epoch_micros('datetime')} AS time", *(f"{finite(sensor)} AS {sensor}" for sensor in SENSORS)
     )
-    heat, parts = measure_heat(readings, ["machineid"]), []
+    heat, parts = measure_heat(readings, ["machineid"], _ROW_WEIGHT), []
     if (ordinary := heat.ordinary(readings)) is not None:
         parts.append(_frames(with_columns(ordinary, {"piece": "0L"})))
     if heat.hot_rows:

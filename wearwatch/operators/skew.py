@@ -15,11 +15,11 @@ MAX_HOT_KEYS = 1024
 MAX_SALTS = 4096
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> list[tuple]:
     """The keys that are too large for one task, largest first, each followed by its row count."""
     if is_small(rows):
         return []
-    sizes = rows.groupBy(*keys).count().where(f"count > {group_rows(rows.sparkSession)}")
+    sizes = rows.groupBy(*keys).count().where(f"count * {weight} > {group_rows(rows.sparkSession)}")
     return [tuple(row) for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
@@ -42,9 +42,9 @@ class Heat(NamedTuple):
         return rows if self.is_hot is None else rows.where(self.is_hot)
 
 
-def measure_heat(rows: DataFrame, keys: Sequence[str]) -> Heat:
-    """Count non-null keys. If there are too many hot ones to name, every key is treated as hot."""
-    hot = hot_keys(rows, keys)
+def measure_heat(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> Heat:
+    """Count non-null keys, each row as ``weight`` usual ones. If too many are hot to name, all count as hot."""
+    hot = hot_keys(rows, keys, weight)
     if not hot:
         return Heat(0)
     if len(hot) == MAX_HOT_KEYS:
