@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.plans.sql import statement
 from wearwatch.schema import TABLE_SCHEMAS
-from wearwatch.session import BROADCAST_ROWS, FIT_ROWS, GROUP_ROWS, SMALL_BYTES
+from wearwatch.session import BROADCAST_ROWS, FIT_ROWS, GROUP_ROWS, SQL_DEFAULTS
 
 
 def local_session(shared_folder: Path) -> SparkSession:
@@ -35,7 +35,7 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
     }
-    return SparkSession.builder.config(map=options).getOrCreate()
+    return SparkSession.builder.config(map=SQL_DEFAULTS | options).getOrCreate()
 
 
 def sample_dir(name: str) -> str:
@@ -55,18 +55,22 @@ def run_sql(data_dir: str, name: str) -> pa.Table:
 
 @contextmanager
 def options(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def as_if_huge(spark: SparkSession, group_rows: int = 350, broadcast_rows: int = 0, fit_rows: int = 10**6):
     """Shrink the size limits, so that small inputs take the paths meant for hot keys and large sides."""
-    limits = {GROUP_ROWS: group_rows, BROADCAST_ROWS: broadcast_rows, FIT_ROWS: fit_rows, SMALL_BYTES: 0}
+    limits = {GROUP_ROWS: group_rows, BROADCAST_ROWS: broadcast_rows, FIT_ROWS: fit_rows}
     engine = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.execution.arrow.maxRecordsPerBatch": 97}
     return options(spark, limits | engine)
 

@@ -16,6 +16,7 @@ from wearwatch.plans.features import training_table
 from wearwatch.plans.history import machine_log_flags, telemetry_gaps
 from wearwatch.plans.messages import last_records_per_machine, message_decode
 from wearwatch.plans.scoring import confusion_matrix
+from wearwatch.session import SQL_DEFAULTS, start_session
 from wearwatch.sources.scratch import scratch_path
 from wearwatch.sources.tables import read_fleet
 
@@ -81,7 +82,13 @@ def test_a_job_that_saves_its_result_leaves_nothing_else_in_the_shared_folder(sp
     assert [name.split("-")[0] for name in tables() - earlier] == ["output"]
 
 
-def test_a_job_keeps_the_options_that_the_user_set(spark, odd_dir):
+def test_a_job_sets_no_options_and_a_new_session_keeps_those_of_the_user(spark, odd_dir):
+    session = spark.newSession()
+    for option in SQL_DEFAULTS:
+        session.conf.unset(option)
+    before = session.conf.getAll
+    telemetry_gaps(session, odd_dir)
+    assert session.conf.getAll == before
     with options(spark, {"spark.sql.codegen.maxFields": 77}):
-        telemetry_gaps(spark, odd_dir)
+        start_session()
         assert spark.conf.get("spark.sql.codegen.maxFields") == "77"

@@ -28,7 +28,7 @@ def series() -> dict[str, list[int | None]]:
 @pytest.fixture(params=["whole", "split", "too many hot keys to name"])
 def line(request, spark, series, monkeypatch):
     if request.param == "too many hot keys to name":
-        monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+        monkeypatch.setattr(skew, "NAMED_HOT_KEYS", 2)
     rows = [(key, time, value) for key, values in series.items() for time, value in enumerate(values)]
     table = spark.createDataFrame(Random(4).sample(rows, len(rows)), "key string, time int, value int")
     with as_if_huge(spark, group_rows=1000 if request.param == "whole" else 100):
@@ -90,3 +90,11 @@ def test_identical_rows_of_one_key_are_shared_among_tasks(spark):
         rows = counted.selectExpr("position", "total", "spark_partition_id() AS task").toPandas()
     assert sorted(rows.position) == list(range(1, 20_001)) and (rows.total == rows.position).all()
     assert rows.task.value_counts().max() < 0.4 * len(rows)
+
+
+def test_any_number_of_hot_keys_is_salted(spark):
+    rows, lookup = spark.range(60_000).selectExpr("id % 2000 AS key", "id"), spark.range(2001).toDF("key")
+    with as_if_huge(spark, group_rows=20):
+        salted, repeated = skew.salt_hot_keys(rows, lookup, "key")
+        groups = salted.join(repeated, ["key", "_salt"]).groupBy("key", "_salt").count().toPandas()
+    assert groups["count"].sum() == 60_000 and groups["count"].max() < 20

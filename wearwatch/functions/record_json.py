@@ -75,7 +75,12 @@ def fault(text: str, fields: str) -> str:
 
 
 def record_text() -> str:
-    """The record columns as one JSON object. A null prediction is left out."""
+    """The record columns as one JSON object. A null prediction is left out.
+
+    A prediction that overflowed when it was read is written as a number that overflows again, not as Spark's string.
+    """
     values = {name: name for name in (*RECORD_FIELDS, "prediction")} | {"instant": instant_text("instant")}
     fields = ", ".join(f"'{name}', {value}" for name, value in values.items())
-    return f"to_json(named_struct({fields}), map('ignoreNullFields', 'true'))"
+    text = f"to_json(named_struct({fields}), map('ignoreNullFields', 'true'))"
+    overflowing = f"""regexp_replace({text}, '"(-?)Infinity"}}$', '$11e999}}')"""
+    return f"if(abs(prediction) = double('Infinity'), {overflowing}, {text})"

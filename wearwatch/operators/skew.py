@@ -7,20 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.operators.frames import with_columns
-from wearwatch.session import broadcast_rows, group_rows, is_small, task_count
-from wearwatch.sources.scratch import materialize
+from wearwatch.session import broadcast_rows, group_rows
+from wearwatch.sources.scratch import materialize_counted
 
-# Only this many hot keys are named one by one. Any further key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1024
-MAX_SALTS = 4096
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> list[tuple]:
-    """The keys that are too large for one task, largest first, each followed by its row count."""
-    if is_small(rows):
-        return []
-    sizes = rows.groupBy(*keys).count().where(f"count * {weight} > {group_rows(rows.sparkSession)}")
-    return [tuple(row) for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+# Hot keys are named one by one up to this many. With more of them, every key is split as if it were hot.
+NAMED_HOT_KEYS = 1024
+_SALTS_PER_GROUP = 16
 
 
 class Heat(NamedTuple):
@@ -44,10 +36,11 @@ class Heat(NamedTuple):
 
 def measure_heat(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> Heat:
     """Count non-null keys, each row as ``weight`` usual ones. If too many are hot to name, all count as hot."""
-    hot = hot_keys(rows, keys, weight)
+    sizes = rows.groupBy(*keys).count().where(f"count * {weight} > {group_rows(rows.sparkSession)}")
+    hot = sizes.orderBy(F.desc("count")).limit(NAMED_HOT_KEYS).collect()
     if not hot:
         return Heat(0)
-    if len(hot) == MAX_HOT_KEYS:
+    if len(hot) == NAMED_HOT_KEYS:
         return Heat(rows.count())
     return Heat(sum(key[-1] for key in hot), F.col(keys[0]).isin(sorted({key[0] for key in hot})))
 
@@ -61,31 +54,30 @@ def salt_hot_keys(
     them, which also separates identical rows. The key's lookup rows are repeated for each of those salts.
     Keys are counted in ``census``, which may be any cheaper table with at least as many rows per key.
     """
-    spark = rows.sparkSession
-    hot = hot_keys((rows if census is None else census).selectExpr(f"xxhash64({key}) AS _hash"), ["_hash"])
-    if not hot:
+    limit = group_rows(rows.sparkSession)
+    sizes = (rows if census is None else census).groupBy(key).count().where(f"count > {limit}")
+    hot = Lookup(sizes.selectExpr(key, f"ceil({_SALTS_PER_GROUP} * count / {limit}) AS _salts"), [key])
+    if not hot.size:
         return with_columns(rows, {"_salt": "0"}), with_columns(lookup, {"_salt": "0"})
-    listed = ", ".join(f"{hashed}L, {min(4 * task_count(spark, size), MAX_SALTS)}" for hashed, size in hot)
-    salts = f"coalesce(try_element_at(map({listed}), xxhash64({key})), 1)"
-    return (
-        with_columns(rows, {"_salt": f"pmod(xxhash64(spark_partition_id(), *), {salts})"}),
-        with_columns(lookup, {"_salt": f"explode(sequence(0, {salts} - 1))"}),
-    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return hot.join(side, "left").fillna({"_salts": 1}).selectExpr(*side.columns, f"{salt} AS _salt")
+
+    dealt, repeated = "pmod(xxhash64(spark_partition_id(), *), _salts)", "explode(sequence(0L, _salts - 1))"
+    return salted(rows, dealt), salted(lookup, repeated)
 
 
 class Lookup:
     """A narrow table with one row per key, ready to be joined to large, skewed tables.
 
-    It is broadcast if it comes from small files, or if it is stored, counted and found within the
-    broadcast limit. Beyond that both sides are shuffled, and adaptive execution splits the
-    partitions that a hot key swells.
+    It is stored and counted, and broadcast if it is within the broadcast limit. Beyond that both sides
+    are shuffled, and adaptive execution splits the partitions that a hot key swells.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        small = is_small(table)
-        self.table = table if small else materialize(table)
-        self.is_broadcast = small or self.table.count() <= broadcast_rows(table.sparkSession)
+        self.table, self.size = materialize_counted(table)
+        self.is_broadcast = self.size <= broadcast_rows(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.table) if self.is_broadcast else self.table, self.keys, how)

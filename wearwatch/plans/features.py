@@ -15,7 +15,7 @@ from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import COUNTERS, FEATURES, LOOKAHEAD, WARM_UP, WINDOWS
 from wearwatch.session import job
 from wearwatch.sources.history_files import read_history_lines
-from wearwatch.sources.scratch import materialize, materialize_if_large, scratch_path, tidy
+from wearwatch.sources.scratch import materialize, scratch_path, tidy
 from wearwatch.sources.tables import read_fleet, read_table, table_path, write_parquet
 from wearwatch.sources.topics import open_topic
 from wearwatch.sources.versions import Versions, save_table
@@ -210,5 +210,5 @@ def training_table_from_files(
     ``files`` names a folder of such files to read instead of the table history_files.
     """
     lines = read_history_lines(spark, files or table_path(data_dir, "history_files"))
-    history = Timeline.of(materialize_if_large(accepted_lines(parse_lines(lines))), ["machine"], ["line_no"])
+    history = Timeline.of(materialize(accepted_lines(parse_lines(lines))), ["machine"], ["line_no"])
     return save_table(training_rows(history, counters.legacy_counters), output)

@@ -11,7 +11,7 @@ from wearwatch.operators.messages import decode_messages, encode_records, invali
 from wearwatch.operators.windows import WINDOW_COLUMNS, in_time_panes, thin_hot_panes, window_features
 from wearwatch.schema import RECORD_FIELDS, RECORD_FLAGS, SENSORS
 from wearwatch.session import job
-from wearwatch.sources.scratch import materialize, materialize_if_large, scratch_path
+from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import read_table
 from wearwatch.sources.topics import open_topic
 from wearwatch.sources.versions import save_table
@@ -22,8 +22,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_records(spark: SparkSession, data_dir: str, without: Sequence[str]) -> DataFrame:
-    """The records for a job that reads them more than once, so that a large feed is parsed only once."""
-    return materialize_if_large(message_decode(spark, data_dir).drop(*without))
+    """The records for a job that reads them more than once, so that the feed is parsed only once."""
+    return materialize(message_decode(spark, data_dir).drop(*without))
 
 
 @job

@@ -3,7 +3,6 @@
 import pickle
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import wraps
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +11,11 @@ GROUP_ROWS = "spark.wearwatch.groupRows"
 BROADCAST_ROWS = "spark.wearwatch.broadcastRows"
 FIT_ROWS = "spark.wearwatch.fitRows"
 BATCH_BYTES = "spark.wearwatch.batchBytes"
-SMALL_BYTES = "spark.wearwatch.smallBytes"
 
 _ROWS_PER_TASK = 2_000_000
 
-_SQL_DEFAULTS = {
+# Options that suit these jobs and change no result. Only ``start_session`` applies them.
+SQL_DEFAULTS = {
     # A fused stage over wide rows is one huge method, which the JVM compiles late or never.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.maxFields": "24",
@@ -33,22 +32,18 @@ _SQL_DEFAULTS = {
 
 
 def start_session(name: str = "wearwatch") -> SparkSession:
-    """Join the session that spark-submit configured, or start a local one."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    """Join the session that spark-submit configured, or start a local one. Unset SQL options get our defaults."""
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    for option, value in SQL_DEFAULTS.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+    return spark
 
 
 def job(function: Callable) -> Callable:
-    """Mark a function of a session as a job: the command line offers it, and unset SQL options get our defaults."""
-
-    @wraps(function)
-    def run(spark: SparkSession, *arguments, **options):
-        for name, value in _SQL_DEFAULTS.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-        return function(spark, *arguments, **options)
-
-    run.is_job = True
-    return run
+    """Mark a function of a session as a job, which the command line offers."""
+    function.is_job = True
+    return function
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -82,11 +77,6 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a table comes from so few bytes that it needs no counting to be broadcast or grouped."""
-    return source_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_BYTES, str(10 * 2**20)))
-
-
 def run_together(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -11,10 +11,10 @@ from contextlib import contextmanager
 from functools import wraps
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from wearwatch.session import is_small
-from wearwatch.sources.filesystem import OwnFolder
+from wearwatch.sources.filesystem import OwnFolder, qualified
 from wearwatch.sources.tables import write_parquet
 
 _SCOPE_PROPERTY = "wearwatch.scratchScope"
@@ -22,16 +22,27 @@ _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
+def _is_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not _is_one_process(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.gettempdir()
 
 
+def require_shared(spark: SparkSession, path: str) -> None:
+    """On a cluster, refuse a path of the local file system, unless it lies in the folder that is named as shared."""
+    if _is_one_process(spark) or not (full := qualified(spark, path)).startswith("file:"):
+        return
+    if not full.startswith(f"{qualified(spark, _shared_folder(spark))}/"):
+        raise ValueError(f"{full} is local to one machine: use a shared file system, or a folder in spark.checkpoint.dir")
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     application = spark.sparkContext.applicationId, shared
@@ -82,6 +93,7 @@ def materialize(rows: DataFrame, path: str | None = None, row_group_bytes: int |
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Store costly rows ahead of an operator that looks for hot keys, and so reads a large input more than once."""
-    return rows if is_small(rows) else materialize(rows)
+def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
+    """Like ``materialize``, with the number of rows. They are counted as they are written, which takes no extra job."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count("*").alias("rows")), path), seen.get["rows"]
