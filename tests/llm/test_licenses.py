@@ -30,7 +30,8 @@ def words_of(text):
 def plain_mentions(text):
     words = words_of(text)
     places = ((at, phrase) for at in range(len(words)) for phrase in WATCHED_PHRASES)
-    return tuple((at, WATCHED_PHRASES[phrase]) for at, phrase in places if " ".join(words[at : at + len(phrase.split())]) == phrase)
+    found = ((at, phrase) for at, phrase in places if words[at : at + len(phrase.split())] == phrase.split())
+    return tuple((at, WATCHED_PHRASES[phrase]) for at, phrase in found)
 
 
 def plain_detections(text):
@@ -64,18 +65,21 @@ def test_every_rule_passes_its_prefilter_and_all_rows_match_an_ungated_scan(spar
     assert len(samples) > 200
     assert [rule for rule, sample in zip(SIGNATURES, samples) if rule.keyword not in sample.split()] == []
     texts = pq.read_table(f"{sample_dir('sf0.001')}/documents.parquet")["text"].to_pylist()
-    texts += [*samples, " ".join(samples).upper(), "mit licensed, submit license; MIT_License mit\nlicense mit licenseé"]
+    texts += [*samples, " ".join(samples).upper()]
+    texts += ["mit licensed, submit license; MIT_License mit\nlicense mit licenseé"]
     rows = [*enumerate(texts), *odd_rows()]
     found = (
         (row.doc_id, row.n_words, tuple(map(tuple, row.detections)), tuple((at.start, at.label) for at in row.mentions))
         for row in scan_licenses(corpus(spark, rows)).collect()
     )
-    assert bag(found) == bag((row[0], len(words_of(row[1])), plain_detections(row[1]), plain_mentions(row[1])) for row in rows)
+    expected = ((row[0], len(words_of(row[1])), plain_detections(row[1]), plain_mentions(row[1])) for row in rows)
+    assert bag(found) == bag(expected)
 
 
 def test_a_text_of_nothing_but_notices_is_scanned_whole(spark):
     scanned = scan_licenses(corpus(spark, [(1, "GNU Lesser General Public License. " * 30_000)]))
-    assert tuple(scanned.selectExpr("size(detections)", "size(mentions)", "labels").first()) == (30_000, 30_000, ["gpl", "lgpl"])
+    found = scanned.selectExpr("size(detections)", "size(mentions)", "labels").first()
+    assert tuple(found) == (30_000, 30_000, ["gpl", "lgpl"])
 
 
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark):

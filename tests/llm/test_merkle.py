@@ -15,7 +15,8 @@ def test_roots_are_equal_exactly_for_equal_texts_and_leaves_cover_the_text(old,
     assert (tree.digest == merkle_tree(new).digest) == (old == new)
     assert "".join(old[leaf.start : leaf.end] for section in tree.children for leaf in section.children) == old
     assert compare_trees(tree, tree) == {"likeness": 1, "removed": [], "added": []}
-    assert 0 <= compare_trees(tree, merkle_tree(new))["likeness"] == compare_trees(merkle_tree(new), tree)["likeness"] <= 1
+    forth, back = compare_trees(tree, merkle_tree(new)), compare_trees(merkle_tree(new), tree)
+    assert 0 <= forth["likeness"] == back["likeness"] <= 1
 
 
 def test_differing_branches_locate_the_edits():
@@ -32,13 +33,15 @@ def test_differing_branches_locate_the_edits():
 
 def test_blank_lines_and_headings_end_sections():
     text = "intro\n\nbody\n# Heading"
-    assert [text[section.start : section.end] for section in merkle_tree(text).children] == ["intro\n\n", "body\n", "# Heading"]
+    sections = [text[section.start : section.end] for section in merkle_tree(text).children]
+    assert sections == ["intro\n\n", "body\n", "# Heading"]
 
 
 def test_odd_rows_get_their_trees(spark):
     rows = odd_rows()
     found = fingerprint_documents(corpus(spark, rows)).collect()
-    assert bag((row.doc_id, row.fingerprint, row.sections[-1].paragraphs[-1].end if row.sections else 0) for row in found) == bag(
+    ends = (row.sections[-1].paragraphs[-1].end if row.sections else 0 for row in found)
+    assert bag((row.doc_id, row.fingerprint, end) for row, end in zip(found, ends)) == bag(
         (doc_id, merkle_tree(text or "").digest.hex(), len(text or "")) for doc_id, text, _ in rows
     )
     assert fingerprint_documents(corpus(spark, [])).count() == 0

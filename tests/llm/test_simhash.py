@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -35,7 +35,8 @@ def all_close_pairs(prints, radius):
 
 @pytest.fixture(scope="module")
 def rows():
-    edited = [(100 * base + edit, prose(base, 300) + " more" * edit) for base in range(1, 20) for edit in range(0, 60, 4)]
+    edits = product(range(1, 20), range(0, 60, 4))
+    edited = [(100 * base + added, prose(base, 300) + " more" * added) for base, added in edits]
     return [*odd_rows(), *edited, (None, prose(1, 300)), (50, prose(2, 300).replace("ka", "KA"))]
 
 

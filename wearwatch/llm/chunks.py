@@ -27,7 +27,9 @@ def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.R
             yield batch[start:stop]
 
 
-def map_texts(rows: DataFrame, measure: Callable[[pa.Array], dict], columns: str, chunk_bytes: int = 2**20) -> DataFrame:
+def map_texts(
+    rows: DataFrame, measure: Callable[[pa.Array], dict], columns: str, chunk_bytes: int = 2**20
+) -> DataFrame:
     """Replace ``text`` with the DDL ``columns``, which ``measure`` computes by name for an array of texts."""
     passed = [field for field in rows.schema if field.name != "text"]
     added = StructType.fromDDL(columns)

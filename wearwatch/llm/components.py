@@ -44,7 +44,8 @@ def connected_components(links: DataFrame, task_links: int = 10_000) -> DataFram
     while links.count() > task_links:
         arrows = links.selectExpr("explode(array(a, b)) AS node", "a", "b")
         lower = f"if(xxhash64({len(steps)}, a) < xxhash64({len(steps)}, b), a, b)"
-        labels = stored(arrows.groupBy("node").agg(F.expr(f"min_by({lower}, xxhash64({len(steps)}, {lower})) AS label")))
+        lowest = F.expr(f"min_by({lower}, xxhash64({len(steps)}, {lower})) AS label")
+        labels = stored(arrows.groupBy("node").agg(lowest))
         steps.append(labels)
         moved = relabel(relabel(links, "a", labels), "b", labels).where("a != b")
         links = stored(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

@@ -43,7 +43,8 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
     fields = rows.schema["row"].dataType
     if "n_chars" in fields.names:
         length = F.length("text").try_cast(fields["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("text") != F.col("row.text"), length).otherwise(F.col("row.n_chars")))
+        is_changed = F.col("text") != F.col("row.text")
+        row = row.withField("n_chars", F.when(is_changed, length).otherwise(F.col("row.n_chars")))
     return edited.select(row.alias("row")).select("row.*")
 
 

@@ -18,6 +18,7 @@ def deal(rows: DataFrame, keys: Sequence[str], group_rows: int, seed: int = 0) -
     numbered = stored(rows.withColumn("serial", F.monotonically_increasing_id()))
     groups = max(-(-numbered.count() // group_rows), 1)
     dealt = numbered.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(groups)))
-    crowded = Lookup(dealt.groupBy("group").agg(F.count("*").alias("crowd")).where(f"crowd > {2 * group_rows}"), ["group"])
+    sizes = dealt.groupBy("group").agg(F.count("*").alias("crowd"))
+    crowded = Lookup(sizes.where(f"crowd > {2 * group_rows}"), ["group"])
     again = F.expr(f"if(crowd IS NULL, group, pmod(xxhash64(serial), {groups}))")
     return crowded.join(dealt, "left").select(*rows.columns, again.alias("group"))

@@ -1,8 +1,8 @@
 """Signatures of licences, as regular expressions over a text's lower-cased words with one blank between them.
 
-Punctuation is gone from such a text, so "GPL-3.0" reads ``gpl 3 0``. Each line gives a label and a pattern. The one word
-in capitals is the rule's keyword, which every match contains; the rule runs only on texts that have it. Rules stand in
-order of priority, and the label ``-`` marks a match that is no licence and only silences what it overlaps.
+Punctuation is gone from such a text, so "GPL-3.0" reads ``gpl 3 0``. Each line gives a label and a pattern. The one
+word in capitals is the rule's keyword, which every match contains; the rule runs only on texts that have it. Rules
+stand in order of priority. The label ``-`` marks a match that is no licence and only silences what it overlaps.
 """
 
 import re

@@ -35,7 +35,7 @@ def _rules_by_keyword(rules: Sequence[Signature]) -> str:
 
 
 def _matches(rules: str) -> str:
-    """All matches of some rules in ``words``, in order. A rule brackets its matches, and their words are counted off."""
+    """All matches of some rules in ``words``, in order. A rule brackets its matches, then the words are counted."""
     positions = "array_compact(transform(marked, (word, at) -> if({}, at - 1, NULL)))".format
     spans = f"""zip_with({positions("startswith(word, '<')")}, {positions("endswith(word, '>')")}, (low, high) ->
         struct(low AS start, high + 1 AS end, rule.number AS rule, rule.label AS label, rule.priority AS priority))"""
@@ -53,10 +53,12 @@ def _unsuppressed() -> str:
     overlaps = "rival.start < own.end AND own.start < rival.end"
     contains = "rival.start <= own.start AND own.end <= rival.end"
     is_ahead = "rival.end - rival.start > own.end - own.start OR rival.rule < own.rule"
-    beats = f"if(rival.priority = own.priority, {contains} AND ({is_ahead}), rival.priority > own.priority AND {overlaps})"
+    outranks = f"rival.priority > own.priority AND {overlaps}"
+    beats = f"if(rival.priority = own.priority, {contains} AND ({is_ahead}), {outranks})"
     rivals = "slice(found, greatest(at + 1 - reach, 1), 2 * reach + 1)"
     reach = "size(array_distinct(found.rule)) * array_max(transform(found, own -> own.end - own.start))"
-    return _let("reach", reach, f"filter(found, (own, at) -> own.label IS NOT NULL AND NOT exists({rivals}, rival -> {beats}))")
+    survives = f"own.label IS NOT NULL AND NOT exists({rivals}, rival -> {beats})"
+    return _let("reach", reach, f"filter(found, (own, at) -> {survives})")
 
 
 def scan_licenses(
@@ -78,14 +80,18 @@ def scan_licenses(
     ]
     rules = _rules_by_keyword([*signatures, *watched])
     keywords = ", ".join(map(_literal, dict.fromkeys(rule.keyword for rule in (*signatures, *watched))))
-    words = texts(docs).selectExpr("doc_id", f"array_remove(split(lower(text), {_literal(_BETWEEN_WORDS)}), '') AS words")
+    split = f"split(lower(text), {_literal(_BETWEEN_WORDS)})"
+    words = texts(docs).selectExpr("doc_id", f"array_remove({split}, '') AS words")
     gated = words.selectExpr("*", f"array_intersect(words, array({keywords})) AS keywords")
     matches = _matches(f"flatten(transform(keywords, keyword -> {rules}[keyword]))")
-    matched = gated.selectExpr("doc_id", "size(words) AS n_words", f"if(size(keywords) = 0, array(), {matches}) AS matches")
+    matched = gated.selectExpr(
+        "doc_id", "bigint(size(words)) AS n_words", f"if(size(keywords) = 0, array(), {matches}) AS matches"
+    )
+    contested = f"filter(matches, own -> own.priority > {_MENTION_PRIORITY})"
     resolved = matched.selectExpr(
         "doc_id",
-        "bigint(n_words) AS n_words",
-        _let("found", f"filter(matches, own -> own.priority > {_MENTION_PRIORITY})", _unsuppressed()) + " AS detections",
+        "n_words",
+        f"{_let('found', contested, _unsuppressed())} AS detections",
         f"filter(matches, own -> own.priority = {_MENTION_PRIORITY}) AS mentions",
     )
     return resolved.selectExpr(

@@ -119,7 +119,8 @@ def compare_versions(docs: DataFrame, versions: Sequence[str]) -> DataFrame:
 
     def against(tree: Node, text: str) -> dict:
         other = merkle_tree(text)
-        return {"fingerprint": other.digest.hex(), "sha256": sha256(text.encode()).hexdigest()} | compare_trees(tree, other)
+        digests = {"fingerprint": other.digest.hex(), "sha256": sha256(text.encode()).hexdigest()}
+        return digests | compare_trees(tree, other)
 
     def describe(row: dict) -> dict:
         tree = merkle_tree(row["text"])

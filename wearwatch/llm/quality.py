@@ -90,7 +90,8 @@ def _boilerplate(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     limit = f"greatest({rules.lowest_limit}, least({rules.highest_limit}, {rules.host_share} * count(*))) AS most"
     limits = profiles.select("host", "text_hash").distinct().groupBy("host").agg(F.expr(limit))
     counts = distinct.selectExpr("host", "explode(hashes) AS line_hash").groupBy("host", "line_hash").count()
-    return counts.where(f"count > {rules.lowest_limit}").join(limits, "host").where("count > most").drop("count", "most")
+    frequent = counts.where(f"count > {rules.lowest_limit}")
+    return frequent.join(limits, "host").where("count > most").select("host", "line_hash")
 
 
 def _host(column: str) -> str:

@@ -121,7 +121,8 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
     """
     rows, labels, firsts = _components(docs, shingle_words, radius)
     names = labels.join(firsts, "label").selectExpr("bits", "if(first.is_nameless, NULL, first.key_id) AS component_id")
-    return rows.join(names, "bits").selectExpr("doc_id", "lower(lpad(hex(bits), 16, '0')) AS fingerprint", "component_id")
+    hexadecimal = "lower(lpad(hex(bits), 16, '0')) AS fingerprint"
+    return rows.join(names, "bits").selectExpr("doc_id", hexadecimal, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:

@@ -43,7 +43,8 @@ def sort_depth(min_length: int) -> int:
 def _anchors(data: np.ndarray, min_length: int, depth: int) -> np.ndarray:
     """The position that each window chooses; the leftmost on a tie. The sliding minimum doubles its span each step."""
     heads = np.ndarray(len(data) - depth + 1, "<u8", data, strides=(1,))
-    keys = heads * np.uint64(0x9E3779B97F4A7C15) & np.uint64(0xFFFFFFFF00000000) | np.arange(len(heads), dtype=np.uint64)
+    hashes = heads * np.uint64(0x9E3779B97F4A7C15) & np.uint64(0xFFFFFFFF00000000)
+    keys = hashes | np.arange(len(heads), dtype=np.uint64)
     span, choices = 1, min_length - depth + 1
     while step := min(span, choices - span):
         keys, span = np.minimum(keys[:-step], keys[step:]), span + step
@@ -119,7 +120,8 @@ class SuffixIndex:
         is_first, is_last = F.lag("matched").over(equal).isNull(), F.lead("matched").over(equal).isNull()
         dealt = suffixes.where("prefix IS NOT NULL").repartition(self._buckets, "prefix")
         matched = F.col("matched") | ~is_first | ~is_last
-        array, folder = self._write(dealt.select("prefix", *PLACE, is_first.alias("is_first"), matched.alias("matched")))
+        scanned = dealt.select("prefix", *PLACE, is_first.alias("is_first"), matched.alias("matched"))
+        array, folder = self._write(scanned)
         new = array.where("is_first").select("prefix", F.when(~F.col("matched"), F.struct(*PLACE)).alias("place"))
         matches = [suffixes.where("prefix IS NULL").select(*PLACE), array.where("matched").select(*PLACE)]
         for level in self.levels:
@@ -147,7 +149,8 @@ class SuffixIndex:
 
     @staticmethod
     def _merge_join(suffixes: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return suffixes.hint("merge").join(others.toDF("other_prefix", "other_place"), F.expr("prefix = other_prefix"), how)
+        renamed = others.toDF("other_prefix", "other_place")
+        return suffixes.hint("merge").join(renamed, F.expr("prefix = other_prefix"), how)
 
     def _write(self, rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
         """Spark buckets only catalog tables. The entry is dropped at once; the DataFrame keeps files and layout."""

@@ -59,7 +59,8 @@ def read_word_pieces(path: str) -> tuple[list[str], list[str]]:
 
         model = SentencePieceProcessor(model_file=path)
         reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-        pieces = [model.id_to_piece(number) for number in range(len(model)) if not any(test(number) for test in reserved)]
+        ordinary = [number for number in range(len(model)) if not any(test(number) for test in reserved)]
+        pieces = model.id_to_piece(ordinary)
         initial = [piece[1:] for piece in pieces if piece.rfind(_WORD_START) == 0 and len(piece) > 1]
         return initial, [piece for piece in pieces if _WORD_START not in piece]
     pieces = [piece for piece in Path(path).read_text(encoding="utf-8").split("\n") if piece]
