@@ -1,5 +1,7 @@
 """Small metadata operations on whatever file system Spark reads a path from."""
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -56,6 +58,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def touch_files(spark: SparkSession, folder: str) -> None:
+    """Mark the files in a folder as modified now, since streams take files in that order."""
+    system, location = _resolve(spark, folder)
+    for file in system.listStatus(location):
+        system.setTimes(file.getPath(), time.time_ns() // 10**6, -1)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):

@@ -40,7 +40,7 @@ def require_shared(spark: SparkSession, path: str) -> None:
     if _is_one_process(spark) or not (full := qualified(spark, path)).startswith("file:"):
         return
     if not full.startswith(f"{qualified(spark, _shared_folder(spark))}/"):
-        raise ValueError(f"{full} is local to one machine: use a shared file system, or a folder in spark.checkpoint.dir")
+        raise ValueError(f"{full} is local to one machine: use a shared file system or spark.checkpoint.dir")
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wearwatch.schema import TABLE_SCHEMAS
+from wearwatch.session import batch_bytes
 
 
 class Fleet(NamedTuple):
@@ -56,10 +57,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
-    """The table's files as a stream. The braces make a glob, which may match a single file or a folder."""
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit).parquet(table_path(data_dir, f"{{{name}}}"))
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table's files as a stream of bounded batches. The braces make a glob, which matches a file or a folder."""
+    files = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
+    return files.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_fleet(spark: SparkSession, data_dir: str, *only: str) -> Fleet:

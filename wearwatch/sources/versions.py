@@ -1,25 +1,26 @@
 """Outputs that appear all at once or not at all.
 
 An output folder holds numbered versions such as ``v0000000000003-5f2c91ab``. A version counts once
-its ``_COMMITTED`` marker exists, so a stopped job never damages what readers see and can simply be
-started again. Nothing is overwritten or renamed, which also suits object stores. A folder has one
-writer at a time.
+a marker of its name exists under ``_commits``, so a stopped job never damages what readers see and can
+simply be started again. Nothing is overwritten or renamed, which also suits object stores. A folder has
+one writer at a time.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wearwatch.sources import filesystem
+from wearwatch.sources.numbered import NumberedEntries
 from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import read_parquet, write_parquet
 
-_MARKER = "_COMMITTED"
-
 
 class Version(NamedTuple):
     number: int
@@ -32,18 +33,19 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._markers = NumberedEntries(spark, f"{folder}/_commits", "v")
+        self._own_markers: WeakKeyDictionary[filesystem.OwnFolder, filesystem.OwnFolder] = WeakKeyDictionary()
 
     def committed(self, last: int | None = None) -> list[Version]:
         """All versions from oldest to newest, or only the ``last`` few."""
-        markers = filesystem.matching(self.spark, f"{self.folder}/v[0-9]*-*/{_MARKER}", last)
-        names = [marker.split("/")[-2] for marker in markers]
-        return [Version(int(name[1:].split("-")[0]), f"{self.folder}/{name}") for name in names]
+        markers = reversed(list(islice(self._markers.newest_first(), last)))
+        return [Version(self._markers.number(path), f"{self.folder}/{path.rsplit('/', 1)[1]}") for path in markers]
 
     def latest(self) -> Version | None:
         return next(iter(self.committed(last=1)), None)
 
     def has(self, number: int) -> bool:
-        return bool(filesystem.matching(self.spark, f"{self.folder}/v{number:013d}-*/{_MARKER}"))
+        return bool(filesystem.matching(self.spark, f"{self._markers.path(number)}-*"))
 
     def next_number(self) -> int:
         latest = self.latest()
@@ -53,11 +55,17 @@ class Versions:
     def publish(self, number: int | None = None, **attachments: DataFrame) -> Iterator[filesystem.OwnFolder]:
         """Yield an empty folder to fill. If the block succeeds, add the attached tables and commit it."""
         number = self.next_number() if number is None else number
-        folder = filesystem.OwnFolder(self.spark, f"{self.folder}/v{number:013d}-{uuid4().hex[:8]}")
+        attempt = uuid4().hex[:8]
+        folder = filesystem.OwnFolder(self.spark, f"{self.folder}/v{number:013d}-{attempt}")
         yield folder
         for name, attachment in attachments.items():
             write_parquet(attachment, f"{folder.path}/{name}")
-        filesystem.create_text(self.spark, f"{folder.path}/{_MARKER}", "")
+        self._own_markers[folder] = filesystem.OwnFolder(self.spark, f"{self._markers.path(number)}-{attempt}")
+
+    def withdraw(self, version: filesystem.OwnFolder) -> None:
+        """Remove a version that was published through this object."""
+        self._own_markers.pop(version).remove()
+        version.remove()
 
     def attachment(self, name: str, schema: str) -> DataFrame | None:
         """A table that was committed with the newest version, if there is one."""
@@ -93,3 +101,16 @@ def load_table(spark: SparkSession, folder: str) -> DataFrame | None:
     """The current content of an output folder, or None if nothing was ever saved there."""
     latest = Versions(spark, folder).latest()
     return spark.read.parquet(f"{latest.path}/rows") if latest else None
+
+
+def save_if_changed(rows: DataFrame, folder: str) -> DataFrame:
+    """Like ``save_table``, but nothing is written if the folder already holds the same rows, in whatever order."""
+
+    def digest(table: DataFrame) -> tuple:
+        values = ", ".join(f"{column}, {column} IS NULL" for column in table.columns)
+        return table.selectExpr("count(1)", f"sum(cast(xxhash64({values}) AS decimal(38)))").first()
+
+    stored = load_table(rows.sparkSession, folder)
+    if stored is not None and digest(stored) == digest(rows):
+        return stored
+    return save_table(rows, folder)

@@ -1,17 +1,17 @@
 """Streams that keep stored tables current."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wearwatch.functions.times import floor_div
 from wearwatch.operators.feed import newest_record
 from wearwatch.operators.machine_log import as_log, flagged_readings
 from wearwatch.schema import RECORD_FIELDS
 from wearwatch.sources.delivery_store import DeliveryStore
-from wearwatch.sources.partitioned import PartitionedTable
+from wearwatch.sources.deltas import DeltaTables, Merge
+from wearwatch.sources.scratch import scratch_scope
 from wearwatch.sources.tables import Fleet
 from wearwatch.streaming.job import DEFAULT_INTERVAL, State, start_query
 
@@ -21,45 +21,48 @@ def pass_through(records: DataFrame, state: State) -> tuple[DataFrame, State]:
     return records, state
 
 
-@dataclass(frozen=True)
 class NewestRecordTable:
-    """A sink that upserts each batch into a table holding the newest record per key.
+    """A sink that upserts each batch into a table holding the newest record per key. It writes only the batch's keys.
 
     The table has one more column, ``total``: the ``fold`` (sum or min) of a ``value`` of all the key's records.
     """
 
-    table: PartitionedTable
-    keys: Sequence[str]
-    total: str
-    fold: str
-    value: str
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], total: str, fold: str, value: str):
+        self._columns = ("msg_offset", *RECORD_FIELDS, "instant_ms", f"{value} AS {total}")
+        self._newest = partial(newest_record, keys=keys, totals={total: f"{fold}({total})"})
+        self.table = DeltaTables(spark, folder, rows=Merge(keys, self._newest))
 
     def __call__(self, records: DataFrame, number: int) -> None:
-        rows = records.selectExpr("msg_offset", *RECORD_FIELDS, "instant_ms", f"{self.value} AS {self.total}")
-        totals = {self.total: f"{self.fold}({self.total})"}
-        self.table.upsert(rows, self.keys, lambda candidates: newest_record(candidates, self.keys, totals), number)
+        self.table.commit({"rows": self._newest(records.selectExpr(*self._columns))}, number)
 
 
-def latest_record_table(spark: SparkSession, folder: str, buckets: int = 8) -> NewestRecordTable:
+def latest_record_table(spark: SparkSession, folder: str) -> NewestRecordTable:
     """One row per machine: its newest record and how many it has sent."""
-    table = PartitionedTable(spark, folder, f"pmod(xxhash64(machine), {buckets})")
-    return NewestRecordTable(table, ["machine"], "n_records", "sum", "1L")
+    return NewestRecordTable(spark, folder, ["machine"], "n_records", "sum", "1L")
 
 
-def archive_table(spark: SparkSession, folder: str, partition_minutes: int = 10) -> NewestRecordTable:
+def archive_table(spark: SparkSession, folder: str) -> NewestRecordTable:
     """One row per machine and millisecond: the last copy to arrive, and the offset of the first."""
-    table = PartitionedTable(spark, folder, floor_div("instant_ms", partition_minutes * 60_000))
-    return NewestRecordTable(table, ["machine", "instant_ms"], "first_offset", "min", "msg_offset")
+    return NewestRecordTable(spark, folder, ["machine", "instant_ms"], "first_offset", "min", "msg_offset")
 
 
-def log_readings(fleet: Fleet, log: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def log_readings(fleet: Fleet, log: str, checkpoint: str, interval: float | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Flag the fleet's streaming telemetry against its fixed tables, and append it to the Parquet folder ``log``."""
     writer = as_log(flagged_readings(fleet)).writeStream.format("parquet").option("path", log)
-    return start_query(writer, checkpoint, interval)
+    return start_query(fleet.machines.sparkSession, writer, checkpoint, interval)
 
 
 def ingest_deliveries(
-    lines: DataFrame, store: DeliveryStore, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
+    arrivals: DataFrame,
+    whole_files: Callable[[DataFrame], DataFrame],
+    store: DeliveryStore,
+    checkpoint: str,
+    interval: float | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Load a stream in which each file's lines arrive together. The ledger makes a repeated batch harmless."""
-    return start_query(lines.writeStream.foreachBatch(lambda batch, _: store.load(batch)), checkpoint, interval)
+    """Load the ``whole_files`` that each batch of a stream announces. The ledger makes a repeated batch harmless."""
+
+    def load(batch: DataFrame, _: int) -> None:
+        with scratch_scope(store.spark):
+            store.load(whole_files(batch))
+
+    return start_query(store.spark, arrivals.writeStream.foreachBatch(load), checkpoint, interval)
