@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    """A folder with all nine tables of a small fleet that is full of odd rows."""
+    """A folder with all ten tables of a small fleet that is full of odd rows."""
     return odd_fleet.write_tables(tmp_path_factory.mktemp("odd"), odd_fleet.tables())
 
 

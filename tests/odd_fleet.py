@@ -34,12 +34,12 @@ _COLUMNS = {
     "delivery_lines": {"file_id": _WHOLE, "line_no": _WHOLE, "target_table": _TEXT, "line_text": _TEXT},
     "history_files": {"file_name": _TEXT, "file_text": _TEXT},
     "sensor_messages": {"msg_offset": _WHOLE, "received_at": _TIME, "msg_key": _TEXT, "msg_value": _TEXT},
-    "model_files": {"file_name": _TEXT, "nodes": pa.list_(_NODE)},
+    **dict.fromkeys(["model_files", "retrained_model_files"], {"file_name": _TEXT, "nodes": pa.list_(_NODE)}),
 }
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
-    """Write all nine tables; those without given rows are empty."""
+    """Write all ten tables; those without given rows are empty."""
     folder.mkdir(exist_ok=True)
     for name, columns in _COLUMNS.items():
         batch = pa.RecordBatch.from_struct_array(pa.array(rows.get(name, []), pa.struct(columns)))
@@ -62,7 +62,8 @@ def tables() -> dict[str, list[tuple]]:
         "model_files": _model_files(random),
     }
     made["failures"] += [(hour(150), 2, "comp1"), (hour(150), 2, "comp3"), (hour(3), 4, "comp2")]
-    return {name: random.sample(rows, len(rows)) for name, rows in made.items()}
+    shuffled = {name: random.sample(rows, len(rows)) for name, rows in made.items()}
+    return shuffled | {"retrained_model_files": _retrained_model_files(random, dict(made["model_files"]))}
 
 
 def hour(hours: float) -> datetime:
@@ -182,3 +183,10 @@ def _model_files(random: Random) -> list[tuple]:
     names = ["Machine1.model", "Machine2.model", "Machine3.model", "machine7.model", "Machine7.model.bak"]
     only_a_leaf = [(0, 0, *[None] * 5, 0.75, None, 1.0)]
     return [*((name, random_model(random)) for name in names), ("Machine4.model", []), ("Machine5.model", only_a_leaf)]
+
+
+def _retrained_model_files(random: Random, deployed: dict[str, list]) -> list[tuple]:
+    never_fails = [(0, 0, *[None] * 5, -2.0, None, 1.0)]
+    odd_names = ["Machine2.model", "Machine3.model", ".model", "_a/b: 100%+*.model", "Machine1.model.tmp"]
+    unchanged = [("Machine1.model", deployed["Machine1.model"]), ("Machine9.model", [])]
+    return [*((name, random_model(random)) for name in odd_names), *unchanged, ("Machine5.model", never_fails)]

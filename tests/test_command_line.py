@@ -28,7 +28,7 @@ TABLE_JOBS = {
 def test_parameters_become_typed_arguments():
     parsed = build_parser().parse_args(["serve", "--brokers", "broker:9092", "--clock-lag-seconds", "5", "--strict"])
     assert (parsed.brokers, parsed.clock_lag_seconds, parsed.strict, parsed.drain) == ("broker:9092", 5, True, False)
-    assert (parsed.input, parsed.interval) == ("input", "4 seconds")
+    assert (parsed.input, parsed.interval) == ("input", 4.0)
     assert all(name in build_parser().format_help() for name in all_jobs())
 
 

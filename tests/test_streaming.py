@@ -3,25 +3,26 @@
 from datetime import timedelta
 from shutil import copy
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_fleet import START, message_text
-from tests.support import assert_same_rows, options, run_sql
+from tests.support import as_if_huge, assert_same_rows, options, run_sql
 from wearwatch.models.folder import load_models
 from wearwatch.operators.messages import decode_messages
-from wearwatch.plans.live import score_across_releases, stream_machine_log
+from wearwatch.plans.live import score_across_releases, stream_machine_log, stream_model_swap, stream_score_messages
 from wearwatch.plans.services import archive_feed, serve
 from wearwatch.schema import MESSAGE_SCHEMA, RECORD_FIELDS
 from wearwatch.session import BATCH_BYTES
-from wearwatch.sources import filesystem
+from wearwatch.sources import filesystem, scratch
 from wearwatch.sources.tables import read_fleet, read_table
 from wearwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from wearwatch.sources.versions import Versions
 from wearwatch.streaming import tables
 from wearwatch.streaming.features import ExpiringFeatures, WindowFeatures, fresh_features, late_tolerant_features
 from wearwatch.streaming.job import LiveJob
-from wearwatch.streaming.replay import Replay, ReplayInPlace, middle_cut, replay_table
+from wearwatch.streaming.replay import Replay, middle_cut, replay_table
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def crash_before_the_state_is_committed(monkeypatch, run) -> None:
     create_text = filesystem.create_text
 
     def fail_on_state(session, path, text):
-        if path.endswith("_state.json"):
+        if "/state/" in path:
             raise InterruptedError("power cut")
         create_text(session, path, text)
 
@@ -104,8 +105,8 @@ def test_the_streamed_log_takes_each_file_of_readings_once(spark, odd_dir, tmp_p
     [
         (fresh_features, "recent", {"busy": 36, "idle": 36}),
         (late_tolerant_features, "recent", {"busy": 37, "idle": 37}),
-        (ExpiringFeatures(), "recent", {"busy": 36}),
-        (WindowFeatures(), "records", {"busy": 200}),
+        (ExpiringFeatures(), "recent", {"busy": 36, "idle": 36}),
+        (WindowFeatures(clock_lag=0), "records", {"busy": 200, "idle": 100}),
     ],
 )
 def test_state_stays_bounded_however_long_a_machine_sends(spark, tmp_path, step, table, kept):
@@ -145,20 +146,69 @@ def test_a_new_release_scores_at_once_with_the_state_built_before_it(spark, odd_
     assert_same_rows(later, [row for row in uninterrupted if row["msg_offset"] >= swap])
 
 
-def test_only_a_table_beyond_one_batch_is_cut_into_segments(spark, odd_dir):
-    assert isinstance(replay_table(spark, odd_dir, "sensor_messages", "msg_offset"), ReplayInPlace)
-    with options(spark, {BATCH_BYTES: 10_000}):
-        replay = replay_table(spark, odd_dir, "sensor_messages", "msg_offset")
-    for _ in range(100):
-        replay.release()
-    segments = [sorted(spark.read.parquet(path).collect()) for path in replay.topic.segments(spark)]
-    assert len(segments) > 3 and sum(segments, []) == sorted(read_table(spark, odd_dir, "sensor_messages").collect())
+def test_retrained_models_take_over_half_way_and_the_others_stay(spark, odd_dir):
+    def by_record(rows):
+        return rows.toPandas().set_index(["machine", "instant"]).sort_index()
 
+    swapped, deployed = by_record(stream_model_swap(spark, odd_dir)), by_record(stream_score_messages(spark, odd_dir))
+    retrained = by_record(stream_score_messages(spark, odd_dir, f"{odd_dir}/retrained_model_files.parquet"))
+    is_new = (swapped.model_release == 2) & swapped.index.isin(["Machine1", "Machine2", "Machine5"], "machine")
+    assert 0 < is_new.sum() < len(swapped)
+    np.testing.assert_array_equal(swapped.prediction, retrained.prediction.where(is_new, deployed.prediction))
 
-def test_messages_map_to_and_from_the_columns_of_kafka(spark):
-    fetched = spark.sql("SELECT binary('k') key, binary('v') value, 7L offset, timestamp_millis(1500) timestamp")
-    [message] = from_kafka(fetched).collect()
-    assert (message.msg_offset, str(message.received_at)) == (7, "1970-01-01 00:00:01.500000")
-    assert to_kafka(from_kafka(fetched)).first().asDict() == {"key": "k", "value": "v"}
+
+def test_a_replay_has_several_segments_in_offset_order_at_any_size(spark, odd_dir):
+    for batch_bytes, least in ((10**9, 2), (10_000, 5)):
+        with options(spark, {BATCH_BYTES: batch_bytes}):
+            replay = replay_table(spark, odd_dir, "sensor_messages", "msg_offset")
+        for _ in range(100):
+            replay.release()
+        segments = [sorted(spark.read.parquet(path).collect()) for path in replay.topic.segments(spark)]
+        assert len(segments) >= least and all(segments)
+        assert sum(segments, []) == sorted(read_table(spark, odd_dir, "sensor_messages").collect())
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_that_keep_each_machines_order(spark, odd_dir, tmp_path):
+    topic, output = FolderTopic(f"{tmp_path}/in put"), FolderTopic(f"{tmp_path}/output")
+    folders = {"models": f"{odd_dir}/model_files.parquet", "input": topic.folder, "output": output.folder}
+    with options(spark, {BATCH_BYTES: 40_000}):
+        topic.write(read_table(spark, odd_dir, "sensor_messages").repartition(3))
+        serve(spark, f"{tmp_path}/checkpoint", drain=True, **folders).awaitTermination()
+    assert len(output.segments(spark)) > 1
+    published = decode_messages(output.read(spark)).select("msg_key", *RECORD_FIELDS, "prediction")
+    assert_same_rows(published, run_sql(odd_dir, "stream_score_messages"))
+
+
+def test_a_batch_writes_the_state_of_its_own_machines_only(spark, tmp_path):
+    topic, emitted = FolderTopic(f"{tmp_path}/input"), []
+    job = LiveJob(spark, topic, f"{tmp_path}/checkpoint", fresh_features, lambda rows, _: emitted.append(rows.count()))
+    for senders in ({f"Machine{number}": range(36) for number in range(200)}, {"Machine7": range(36, 37)}):
+        send(spark, topic, **senders)
+        job.start(interval=None).awaitTermination()
+    written = spark.read.parquet(f"{job.kept.versions.latest().path}/rows")
+    assert {row.machine for row in written.collect()} == {"Machine7"} and emitted == [200, 1]
+    assert job.state()["recent"].count() == 200 * 36
+
+
+def test_a_cluster_refuses_a_checkpoint_on_a_local_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_is_one_process", lambda session: False)
+    with pytest.raises(ValueError, match="local to one machine"):
+        serve(spark, models=f"{tmp_path}/models", drain=True)
+    scratch.require_shared(spark, scratch.scratch_path(spark, "checkpoint"))
+
+
+def test_only_a_brokers_timestamp_counts_as_the_time_of_arrival(spark):
+    columns = "binary('k') key, binary('v') value, 7L offset, timestamp_millis(1500) timestamp"
+    by_producer, by_broker = from_kafka(spark.sql(f"SELECT {columns}, explode(array(0, 1)) timestampType")).collect()
+    assert tuple(map(str, by_broker)) == ("7", "1970-01-01 00:00:01.500000", "k", "v")
+    assert by_producer.received_at.year > 2020
     assert open_topic("input", "broker:9092") == KafkaTopic("broker:9092", "input")
     assert open_topic("data/input", "broker:9092") == FolderTopic("data/input")
+
+
+def test_a_hot_key_goes_to_kafka_in_bounded_ranges_and_in_order(spark):
+    columns = "id AS msg_offset", "if(id % 10 = 0, 'other', 'rig') AS msg_key", "string(id) AS msg_value"
+    with as_if_huge(spark, group_rows=200):
+        parts = [part.collect() for part in to_kafka(spark.range(1000).selectExpr(*columns).repartition(4))]
+    assert [len(part) for part in parts] == [100, 200, 200, 200, 200, 100]
+    assert [int(row.value) for part in parts for row in part] == sorted(range(1000), key=lambda offset: offset % 10 > 0)

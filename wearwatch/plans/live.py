@@ -1,7 +1,8 @@
 """Replays of stored messages through each streaming job.
 
 A replay feeds the table sensor_messages to the job in offset order and returns what the job wrote.
-It takes as many micro-batches as the table's size calls for, or ``batches``; the result is the same.
+It takes two or more micro-batches, as the table's size calls for, or ``batches``; the result is the same.
+The job is the one that the services run, and sees no message before its batch.
 """
 
 from collections.abc import Sequence
@@ -15,11 +16,11 @@ from wearwatch.operators.frames import union_all, with_columns
 from wearwatch.operators.messages import decode_messages
 from wearwatch.operators.windows import WINDOW_COLUMNS
 from wearwatch.plans.services import serve
-from wearwatch.schema import FEATURES, LOG_SCHEMA, MESSAGE_SCHEMA, RECORD_FIELDS
-from wearwatch.session import batch_bytes, job, run_together
+from wearwatch.schema import FEATURES, LOG_SCHEMA, RECORD_FIELDS
+from wearwatch.session import job, run_together
 from wearwatch.sources.scratch import scratch_path
-from wearwatch.sources.tables import read_fleet, read_parquet, read_table, stream_table, table_path
-from wearwatch.sources.topics import FolderTopic
+from wearwatch.sources.tables import read_fleet, read_table, stream_table, table_path
+from wearwatch.sources.topics import FolderTopic, even_cuts
 from wearwatch.sources.versions import Versions
 from wearwatch.streaming import tables
 from wearwatch.streaming.features import (
@@ -30,7 +31,7 @@ from wearwatch.streaming.features import (
     late_tolerant_features,
 )
 from wearwatch.streaming.job import LiveJob, Sink, Step
-from wearwatch.streaming.replay import AT_ONCE, AnyReplay, Replay, even_cuts, middle_cut, replay_table
+from wearwatch.streaming.replay import AT_ONCE, Replay, middle_cut, replay_table
 from wearwatch.streaming.scoring import (
     Alerts,
     Preview,
@@ -41,11 +42,12 @@ from wearwatch.streaming.scoring import (
     print_preview,
     record_sink,
 )
+from wearwatch.streaming.silences import Silences, decode_silences, silence_sink
 
 _FEATURE_COLUMNS = ("msg_offset", "machine", "instant", "tick", *FEATURES)
 
 
-def _replay(spark: SparkSession, data_dir: str, batches: int | None) -> AnyReplay:
+def _replay(spark: SparkSession, data_dir: str, batches: int | None) -> Replay:
     return replay_table(spark, data_dir, "sensor_messages", "msg_offset", batches)
 
 
@@ -54,16 +56,15 @@ def _replay_and_scorer(spark: SparkSession, data_dir: str, models: str | None, b
     return run_together(spark, lambda: _replay(spark, data_dir, batches), lambda: Scorer(deployed))
 
 
-def _run(replay: AnyReplay, step: Step, sink: Sink, final_step: Step | None = None) -> None:
-    live_job = LiveJob(replay.spark, replay.topic, scratch_path(replay.spark, "checkpoint"), step, sink)
+def _run(replay: Replay, step: Step, sink: Sink, **options) -> None:
+    live_job = LiveJob(replay.spark, replay.topic, scratch_path(replay.spark, "checkpoint"), step, sink, **options)
     replay.feed(live_job.start(AT_ONCE))
-    if final_step:
-        live_job.close(final_step)
+    live_job.close()
 
 
-def _results(replay: AnyReplay, step: Step, columns: Sequence[str], final_step: Step | None = None) -> DataFrame:
+def _results(replay: Replay, step: Step, columns: Sequence[str], **options) -> DataFrame:
     output = Versions(replay.spark, scratch_path(replay.spark, "results"))
-    _run(replay, step, lambda rows, number: output.append_once(number, rows.selectExpr(*columns)), final_step)
+    _run(replay, step, lambda rows, number: output.append_once(number, rows.selectExpr(*columns)), **options)
     return output.read_all()
 
 
@@ -93,8 +94,7 @@ def stream_state_expiry(spark: SparkSession, data_dir: str, batches: int | None
 
     ``spell_offset`` is the offset of the record with which the machine last started.
     """
-    replay = _replay(spark, data_dir, batches)
-    return _results(replay, ExpiringFeatures(clock_lag=replay.clock_lag()), (*_FEATURE_COLUMNS, "spell_offset"))
+    return _results(_replay(spark, data_dir, batches), ExpiringFeatures(), (*_FEATURE_COLUMNS, "spell_offset"))
 
 
 @job
@@ -104,23 +104,25 @@ def stream_window_features(spark: SparkSession, data_dir: str, batches: int | No
     Each window with 36 distinct milliseconds gives one row, with its newest record. Windows that are open
     when the replay ends are emitted too.
     """
-    replay = _replay(spark, data_dir, batches)
-    windows = WindowFeatures(clock_lag=replay.clock_lag())
-    return _results(replay, windows, WINDOW_COLUMNS, windows.final())
+    return _results(_replay(spark, data_dir, batches), WindowFeatures(), WINDOW_COLUMNS)
 
 
 @job
 def stream_watermark_windows(
-    spark: SparkSession, data_dir: str, delay_seconds: int = 30, batches: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    delay_seconds: int = 30,
+    quarantine: str | None = None,
+    batches: int | None = None,
 ) -> DataFrame:
     """Compute event-time sliding windows that close after an allowed delay and drop later records.
 
     A record counts if it arrives less than ``delay_seconds`` after the end of the first window that holds
-    its instant.
+    its instant. Later ones go to the ``quarantine`` folder with the reason 'late'.
     """
+    windows = WindowFeatures(allowed_delay=delay_seconds * SECOND)
     replay = _replay(spark, data_dir, batches)
-    windows = WindowFeatures(allowed_delay=delay_seconds * SECOND, clock_lag=replay.clock_lag())
-    return _results(replay, windows, WINDOW_COLUMNS, windows.final())
+    return _results(replay, windows, WINDOW_COLUMNS, quarantine=quarantine, too_late=windows.too_late)
 
 
 @job
@@ -148,10 +150,8 @@ def stream_score_windowed(
     scored records move the counters.
     """
     replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
-    windows = WindowFeatures(clock_lag=replay.clock_lag())
-    step, final_step = (Scoring(scorer, NewestInWindow(stage)) for stage in (windows, windows.final()))
     output = FolderTopic(scratch_path(spark, "predictions"))
-    _run(replay, step, record_sink(output), final_step)
+    _run(replay, Scoring(scorer, NewestInWindow()), record_sink(output))
     return decode_messages(output.read(spark)).selectExpr("received_at AS window_end", *RECORD_FIELDS, "prediction")
 
 
@@ -169,9 +169,8 @@ def stream_score_restart(spark: SparkSession, data_dir: str, models: str | None
     for run_no in (1, 2, 3):
         replay.release()
         serve(spark, checkpoint, models, input=replay.topic.folder, output=output.folder, drain=True).awaitTermination()
-        segments = output.segments(spark)
-        runs.append(with_columns(read_parquet(spark, MESSAGE_SCHEMA, segments[seen:]), {"run_no": f"{run_no}"}))
-        seen = len(segments)
+        runs.append(with_columns(output.read(spark, seen), {"run_no": f"{run_no}"}))
+        seen = len(output.segments(spark))
     return decode_messages(union_all(runs)).select("msg_offset", "machine", "instant", "tick", "prediction", "run_no")
 
 
@@ -190,6 +189,21 @@ def stream_alerts(
     return decode_alerts(output.read(spark))
 
 
+@job
+def stream_silence_alerts(
+    spark: SparkSession, data_dir: str, models: str | None = None, batches: int | None = None
+) -> DataFrame:
+    """Raise an alert when a machine has sent nothing for 200 seconds, with its last tick and predicted risk.
+
+    Alerts and resumptions are published as messages keyed by machine, and the result has one row per silence.
+    After the replay every machine falls silent for good, so its last row has no ``resumed_at``.
+    """
+    replay, scorer = _replay_and_scorer(spark, data_dir, models, batches)
+    output = FolderTopic(scratch_path(spark, "silences"))
+    _run(replay, Silences(Scoring(scorer)), silence_sink(output))
+    return decode_silences(output.read(spark))
+
+
 @job
 def stream_console_preview(
     spark: SparkSession, data_dir: str, models: str | None = None, batches: int | None = None
@@ -201,7 +215,7 @@ def stream_console_preview(
     def print_and_keep(preview: DataFrame, number: int) -> None:
         run_together(spark, lambda: print_preview(preview, number), lambda: journal.append_once(number, preview))
 
-    _run(replay, Preview(Scoring(scorer), clock_lag=replay.clock_lag()), print_and_keep)
+    _run(replay, Preview(Scoring(scorer)), print_and_keep)
     return journal.read_all()
 
 
@@ -222,6 +236,20 @@ def score_across_releases(messages: DataFrame, releases: Sequence[DataFrame]) ->
     return output.read_all()
 
 
+@job
+def stream_model_swap(
+    spark: SparkSession, data_dir: str, models: str | None = None, retrained: str | None = None
+) -> DataFrame:
+    """Score the feed with the deployed models, and put the retrained ones into the running job half way through.
+
+    ``retrained`` names a model folder to use instead of the table retrained_model_files. A deployed model
+    without a successor stays, no machine warms up again, and ``model_release`` tells which set scored a record.
+    """
+    places = models or table_path(data_dir, "model_files"), retrained or table_path(data_dir, "retrained_model_files")
+    releases = [load_models(spark, place) for place in places]
+    return score_across_releases(read_table(spark, data_dir, "sensor_messages"), releases)
+
+
 @job
 def stream_latest_record(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
     """Keep a table of every machine's newest record current as messages arrive.
@@ -252,7 +280,7 @@ def stream_machine_log(
 ) -> DataFrame:
     """Flag the telemetry files not yet seen under the checkpoint, and append them to the machine log."""
     log = log or scratch_path(spark, "log")
-    readings = stream_table(spark, data_dir, "telemetry", batch_bytes(spark))
+    readings = stream_table(spark, data_dir, "telemetry")
     fleet = read_fleet(spark, data_dir)._replace(telemetry=readings)
     tables.log_readings(fleet, log, checkpoint or f"{log}/_checkpoint", interval=None).awaitTermination()
     return spark.read.schema(LOG_SCHEMA).parquet(log)

@@ -63,7 +63,7 @@ TABLE_SCHEMAS = {
     "delivery_lines": "file_id bigint, line_no bigint, target_table string, line_text string",
     "history_files": "file_name string, file_text string",
     "sensor_messages": MESSAGE_SCHEMA,
-    "model_files": f"file_name string, nodes array<{NODE_SCHEMA}>",
+    **dict.fromkeys(("model_files", "retrained_model_files"), f"file_name string, nodes array<{NODE_SCHEMA}>"),
 }
 
 # For each event table: the column that holds the kind, and the flag that each known kind raises.

@@ -2,20 +2,31 @@
 
 Both give rows of (msg_offset, received_at, msg_key, msg_value). Offsets only have to order the
 messages of one machine, so a Kafka topic may have any number of partitions if it is keyed by machine.
+A topic's ``stream`` is limited per trigger, and ``messages`` turns one of its micro-batches into such rows.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wearwatch.functions.times import from_epoch_micros
+from wearwatch.operators.frames import with_columns
+from wearwatch.operators.skew import measure_heat
+from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import MESSAGE_SCHEMA
+from wearwatch.session import batch_bytes, group_rows
 from wearwatch.sources import filesystem
-from wearwatch.sources.tables import read_parquet, stream_table, write_parquet
+from wearwatch.sources.numbered import NumberedEntries
+from wearwatch.sources.scratch import materialize
+from wearwatch.sources.tables import read_parquet, write_parquet
 
 _COLUMNS = ("msg_offset", "received_at", "msg_key", "msg_value")
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Kafka producer settings: wait for all replicas, retry twice, and send in small timed batches.
 PRODUCER_OPTIONS = {
@@ -26,6 +37,10 @@ PRODUCER_OPTIONS = {
     "kafka.buffer.memory": "33554432",
 }
 
+# About what a message takes in a Parquet file, so that one limit gives like batches from both kinds of topic.
+_STORED_MESSAGE_BYTES = 64
+_STAMPED_BY_BROKER = "timestampType = 1"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -34,40 +49,56 @@ class FolderTopic:
     folder: str
     schema: StructType | str = MESSAGE_SCHEMA
 
-    def segment_path(self, number: int) -> str:
-        return f"{self.folder}/segment-{number:013d}"
-
     def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(self.schema).parquet(f"{self.folder}/segment-*")
+        """The paths of new files. Spark's limit may fall inside a segment, whose files are in no order of offsets."""
+        filesystem.make_folder(spark, self.folder)
+        files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        return files.option("maxBytesPerTrigger", batch_bytes(spark)).load(self._entries(spark).pattern).select("path")
+
+    def messages(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
+        """Each segment is therefore read whole, in the micro-batch that names its first file."""
+        named = {row.path for row in batch.collect()}
+        segments = sorted({path.rsplit("/", 1)[0] for path in named})
+        due = [segment for segment in segments if filesystem.matching(spark, f"{segment}/[^_.]*")[0] in named]
+        return read_parquet(spark, self.schema, due)
 
     def segments(self, spark: SparkSession, last: int | None = None) -> list[str]:
-        return filesystem.matching(spark, f"{self.folder}/segment-*", last)
+        return list(islice(self._entries(spark).newest_first(), last))[::-1]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_parquet(spark, self.schema, self.segments(spark))
+    def read(self, spark: SparkSession, skipped_segments: int = 0) -> DataFrame:
+        return read_parquet(spark, self.schema, self.segments(spark)[skipped_segments:])
 
-    def write(self, messages: DataFrame, number: int | None = None) -> DataFrame:
-        """Add the messages as the next segment, or as segment ``number`` unless that exists. Returns the segment."""
-        spark = messages.sparkSession
+    def add_segment(self, spark: SparkSession, draft: str, number: int | None = None) -> str:
+        """Make a written table the next segment, or segment ``number``. Returns its new path."""
+        entries = self._entries(spark)
         if number is None:
-            last = self.segments(spark, last=1)
-            number = int(last[0].rsplit("-", 1)[1]) + 1 if last else 0
-        if not filesystem.exists(spark, self.segment_path(number)):
-            draft = f"{self.folder}/_draft-{uuid4().hex}"
-            write_parquet(messages.select(*_COLUMNS), draft)
-            filesystem.rename(spark, draft, self.segment_path(number))
-        return read_parquet(spark, self.schema, [self.segment_path(number)])
-
+            number = next((entries.number(last) + 1 for last in entries.newest_first()), 0)
+        filesystem.make_folder(spark, entries.path(number).rsplit("/", 1)[0])
+        filesystem.touch_files(spark, draft)
+        filesystem.rename(spark, draft, entries.path(number))
+        return entries.path(number)
 
-@dataclass(frozen=True)
-class TableTopic:
-    """An input table as a topic that can only be read. All files that it has at the start form one batch."""
-
-    data_dir: str
-    table: str
+    def write(self, messages: DataFrame, number: int | None = None) -> DataFrame:
+        """Add the messages as segment ``number`` unless that exists, and return them as stored.
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_table(spark, self.data_dir, self.table)
+        Without a number they are appended, cut by offset into segments that each fit a micro-batch.
+        """
+        spark = messages.sparkSession
+        if number is not None and filesystem.exists(spark, path := self._entries(spark).path(number)):
+            return read_parquet(spark, self.schema, [path])
+        drafts = filesystem.OwnFolder(spark, f"{self.folder}/_draft-{uuid4().hex}")
+        whole = materialize(messages.select(*_COLUMNS), f"{drafts.path}/whole")
+        count = ceil(filesystem.total_bytes(spark, drafts.path) / batch_bytes(spark)) if number is None else 1
+        if count > 1:
+            parts = write_segments(whole, "msg_offset", even_cuts(whole, "msg_offset", count), f"{drafts.path}/cut")
+            paths = [self.add_segment(spark, part) for part in parts]
+        else:
+            paths = [self.add_segment(spark, f"{drafts.path}/whole", number)]
+        drafts.remove()
+        return read_parquet(spark, self.schema, paths)
+
+    def _entries(self, spark: SparkSession) -> NumberedEntries:
+        return NumberedEntries(spark, self.folder, "segment-")
 
 
 @dataclass(frozen=True)
@@ -78,13 +109,23 @@ class KafkaTopic:
     name: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "startingOffsets": "earliest"}
+        options = {
+            "kafka.bootstrap.servers": self.brokers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": ceil(batch_bytes(spark) / _STORED_MESSAGE_BYTES),
+        }
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
+    def messages(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
+        return batch
+
     def write(self, messages: DataFrame, number: int | None = None) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **PRODUCER_OPTIONS}
-        to_kafka(messages).write.format("kafka").options(**options).save()
-        return messages.select(*_COLUMNS)
+        stored = materialize(messages.select(*_COLUMNS))
+        for part in to_kafka(stored):
+            part.write.format("kafka").options(**options).save()
+        return stored
 
 
 Topic = FolderTopic | KafkaTopic
@@ -96,15 +137,59 @@ def open_topic(name: str, brokers: str | None = None) -> Topic:
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
+    """By default Kafka's timestamp is the producer's. Such a message counts as received when its batch begins."""
+    arrival = f"unix_micros(if({_STAMPED_BY_BROKER}, timestamp, current_timestamp()))"
     return rows.selectExpr(
         "offset AS msg_offset",
-        f"{from_epoch_micros('unix_micros(timestamp)')} AS received_at",
+        f"{from_epoch_micros(arrival)} AS received_at",
         "string(key) AS msg_key",
         "string(value) AS msg_value",
     )
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """Kafka keeps order only within one producer, so a key's messages are streamed out by one task."""
-    ordered = messages.repartition("msg_key").sortWithinPartitions("msg_key", "msg_offset")
-    return ordered.selectExpr("msg_key AS key", "msg_value AS value")
+def to_kafka(messages: DataFrame) -> Iterator[DataFrame]:
+    """Keyed messages as tables to send one after another.
+
+    Kafka keeps order only within one producer, so one task sends a key's messages. A hot key goes out in consecutive
+    ranges of bounded size instead, each sent when the one before has been acknowledged.
+    """
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        ordered = rows.repartition("msg_key").sortWithinPartitions("msg_key", "msg_offset")
+        return ordered.selectExpr("msg_key AS key", "msg_value AS value")
+
+    heat, limit = measure_heat(messages, ["msg_key"]), group_rows(messages.sparkSession)
+    if (ordinary := heat.ordinary(messages)) is not None:
+        yield in_order(ordinary)
+    if heat.hot_rows:
+        line = Timeline.of_parts(None, heat.hot(messages), heat.hot_rows, ["msg_key"], ["msg_offset"])
+        numbered = materialize(line.rows)
+        for sent in range(0, numbered.selectExpr("max(length)").first()[0], limit):
+            yield in_order(numbered.where(f"position > {sent} AND position <= {sent + limit}"))
+
+
+def even_cuts(rows: DataFrame, column: str, segments: int) -> list[int]:
+    """Values of a column that divide the rows into about equal segments."""
+    if segments < 2:
+        return []
+    shares = ", ".join(f"{cut / segments}D" for cut in range(1, segments))
+    return rows.selectExpr(f"percentile_approx({column}, array({shares}), {50 * segments})").first()[0] or []
+
+
+def write_segments(rows: DataFrame, column: str, cuts: Sequence[int], folder: str) -> list[str]:
+    """Write a table per segment and return their paths. Segment i lies above cut i - 1, up to and including cut i."""
+    write_parquet(with_columns(rows, {"segment": _segment_number(column, cuts)}), folder, "segment")
+    paths = [f"{folder}/segment={number}" for number in range(len(cuts) + 1)]
+    for path in paths:
+        if not filesystem.exists(rows.sparkSession, path):
+            write_parquet(rows.limit(0), path)
+    return paths
+
+
+def _segment_number(column: str, cuts: Sequence[int], first: int = 0) -> str:
+    """A binary search through the cuts, as one expression."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    lower = _segment_number(column, cuts[:middle], first)
+    return f"if({column} <= {cuts[middle]}, {lower}, {_segment_number(column, cuts[middle + 1 :], first + middle + 1)})"

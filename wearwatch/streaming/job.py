@@ -1,98 +1,123 @@
-"""Run a step function over every micro-batch of a topic, with state that survives restarts.
+"""Run a step function over every micro-batch of a topic, with per-machine state that survives restarts.
 
 Spark's keyed state hands all of a key's rows to one task, so one fast machine would set the pace of
-the whole job. Here a step is an ordinary batch transformation of the new records and a few small
-state tables. It can use timelines, which split a hot machine among tasks, and it shares its code
-with the offline features. The state tables are committed beside Spark's offsets in the checkpoint.
+the whole job. Here a step is an ordinary batch transformation of the new records and a few tables of
+kept rows. It can use timelines, which split a hot machine among tasks, and it shares its code with the
+offline features.
+
+The kept rows are upserted into a table in the checkpoint. A batch reads and replaces only those of the
+machines that are *awake*: that sent a record, or that keep a row whose ``due_at`` the job's clock has reached.
 
 Every write is keyed by the batch's number and the state is committed last. A batch that is cut
 short is therefore run again from the same state, and skips the writes that it had finished.
 """
 
-import json
 import time
-from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from wearwatch.operators.frames import spread
-from wearwatch.operators.messages import decode_messages, invalid_messages, parse_messages, valid_records
+from wearwatch.functions.times import SECOND
+from wearwatch.operators.frames import spread, union_all, with_columns
+from wearwatch.operators.messages import (
+    decode_messages,
+    encode_records,
+    invalid_messages,
+    parse_messages,
+    valid_records,
+)
+from wearwatch.operators.skew import Lookup
 from wearwatch.schema import MESSAGE_SCHEMA
-from wearwatch.session import run_together
-from wearwatch.sources import filesystem
-from wearwatch.sources.scratch import scratch_path, scratch_scope
+from wearwatch.sources.deltas import DeltaTables, Merge
+from wearwatch.sources.scratch import materialize, require_shared, scratch_path, scratch_scope
 from wearwatch.sources.tables import empty_table, write_parquet
-from wearwatch.sources.topics import TableTopic, Topic
+from wearwatch.sources.topics import Topic
 from wearwatch.sources.versions import Versions
 
-DEFAULT_INTERVAL = "4 seconds"
-_KEPT_STATES = 2
+DEFAULT_INTERVAL = 4.0
+
+_QUARANTINE_SCHEMA = "msg_offset bigint, msg_key string, msg_value string, reason string"
 
-State = dict[str, DataFrame | int | None]
+# Tables with a ``machine`` column and small JSON values, by name. The job adds two values: its ``clock`` in
+# microseconds, and ``is_last``, which is true once the feed has ended.
+State = dict[str, object]
 Step = Callable[[DataFrame, State], tuple[DataFrame, State]]
 Sink = Callable[[DataFrame, int], None]
 
 
-def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Run a batch every ``interval``, or with None until the backlog is done."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: float | None
+) -> StreamingQuery:
+    """Run a batch every ``interval`` seconds, or with None until the backlog is done."""
+    require_shared(spark, checkpoint)
+    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval:.3f} seconds"}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def _newest_commit(kept: DataFrame) -> DataFrame:
+    aged = with_columns(kept, {"_age": "rank() OVER (PARTITION BY machine ORDER BY _commit DESC)"})
+    return aged.where("_age = 1").drop("_age")
+
+
 @dataclass
 class LiveJob:
     """Decode a topic, pass the records through ``step`` and give the results to ``sink``.
 
-    Invalid messages go to the ``quarantine`` folder, by default inside the checkpoint. With
-    ``strict`` they stop the job instead.
+    Invalid messages go to the ``quarantine`` folder, by default inside the checkpoint, and so do records that
+    meet the condition ``too_late``. With ``strict`` an invalid message stops the job instead.
+
+    With a ``heartbeat``, batches also run while the feed is quiet, and the job's clock advances. No message can
+    move that clock. It counts only time in which the job would have seen a message, so neither a stop nor a
+    backlog makes a machine look silent.
     """
 
     spark: SparkSession
-    source: Topic | TableTopic
+    source: Topic
     checkpoint: str
     step: Step
     sink: Sink
     quarantine: str | None = None
     strict: bool = False
+    too_late: str | None = None
+    heartbeat: bool = False
 
     def __post_init__(self):
-        self._states = Versions(self.spark, f"{self.checkpoint}/state")
+        require_shared(self.spark, self.checkpoint)
+        merge = Merge(["machine"], _newest_commit, is_marker="kind IS NULL")
+        self.kept = DeltaTables(self.spark, f"{self.checkpoint}/state", rows=merge)
         self._quarantine = Versions(self.spark, self.quarantine or f"{self.checkpoint}/quarantine")
         self._first_number = self._find_first_number()
-        self._own_states: deque[filesystem.OwnFolder] = deque()
 
-    def start(self, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        writer = self.source.stream(self.spark).writeStream.foreachBatch(self._process)
-        return start_query(writer, f"{self.checkpoint}/query", interval)
+    def start(self, interval: float | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        stream = self.source.stream(self.spark)
+        if self.heartbeat:
+            # Spark logs each batch's timestamp, so a batch that is run again sees the same time.
+            beats = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+            stream = union_all([stream, beats.selectExpr("unix_micros(current_timestamp()) AS beat")])
+        writer = stream.writeStream.foreachBatch(partial(self._process, round((interval or 0) * SECOND)))
+        return start_query(self.spark, writer, f"{self.checkpoint}/query", interval)
 
-    def close(self, final_step: Step) -> None:
-        """Once the feed has ended and the query has stopped, run one more step without records.
+    def close(self) -> None:
+        """Once the feed has ended and the query has stopped, let everything that is still waiting fall due.
 
         Batches take the even numbers, which leaves the odd one after the last batch for this.
         """
-        latest = self._states.latest()
+        latest = self.kept.versions.latest()
         if latest and latest.number % 2 == 0:
             with scratch_scope(self.spark):
-                self._advance(final_step, decode_messages(empty_table(self.spark, MESSAGE_SCHEMA)), latest.number + 1)
+                nothing = decode_messages(empty_table(self.spark, MESSAGE_SCHEMA))
+                self._advance(nothing, latest.number + 1, self.kept.notes() | {"is_last": True})
 
     def state(self) -> State:
-        """The state after the last finished batch."""
-        latest = self._states.latest()
-        if latest is None:
-            return {}
-        saved = json.loads(filesystem.read_text(self.spark, f"{latest.path}/_state.json"))
-        return saved["values"] | {
-            name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{latest.path}/{name}")
-            for name, schema in saved["tables"].items()
-        }
+        """The tables of all machines after the last finished batch."""
+        return _unpack(self.kept.read()) if self.kept.has() else {}
 
     def quarantined(self) -> DataFrame:
-        return self._quarantine.read_all("msg_offset bigint, msg_key string, msg_value string, reason string")
+        return self._quarantine.read_all(_QUARANTINE_SCHEMA)
 
     def _find_first_number(self) -> int:
         """Numbers start from the time when the checkpoint was made.
@@ -105,38 +130,74 @@ class LiveJob:
                 pass
         return origin.latest().number
 
-    def _process(self, messages: DataFrame, batch_id: int) -> None:
+    def _process(self, interval: int, batch: DataFrame, batch_id: int) -> None:
         number = self._first_number + 2 * batch_id
-        if self._states.has(number):
+        if self.kept.versions.has(number):
             return
         with scratch_scope(self.spark):
-            parsed = self._parse(messages)
-            invalid = invalid_messages(parsed)
-            if self.strict and (first := invalid.orderBy("msg_offset").first()):
-                raise ValueError(f"invalid message at offset {first.msg_offset}: {first.reason}")
-            self._advance(self.step, valid_records(parsed), number, partial(self._set_aside, invalid, number))
-
-    def _parse(self, messages: DataFrame) -> DataFrame:
-        """Parse a batch once, and go on in the job's own session instead of the query's restricted copy."""
+            arrived = batch.where("beat IS NULL").drop("beat") if self.heartbeat else batch
+            records, rejected = self._decode(self.source.messages(self.spark, arrived))
+            values = {"clock": 0} | self.kept.notes() | {"is_last": False}
+            if self.heartbeat:
+                beat, arrivals = batch.selectExpr("max(beat)", "count_if(beat IS NULL)").first()
+                elapsed = max(beat - values.get("beat", beat), 0)
+                # Only an empty batch shows that nothing was sent in all that time. Any other may be part of a backlog.
+                values |= {"beat": beat, "clock": values["clock"] + (min(elapsed, interval) if arrivals else elapsed)}
+            set_aside = [partial(self._quarantine.append_once, number, union_all(rejected))] if rejected else []
+            self._advance(records, number, values, *set_aside)
+
+    def _decode(self, messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """A batch's records, and the tables of messages to set aside.
+
+        The batch is parsed once and stored, and work goes on in the job's own session, not the query's restricted copy.
+        """
         parsed, path = parse_messages(spread(messages, "msg_offset")), scratch_path(self.spark, "batch")
-        write_parquet(parsed, path)
-        return self.spark.read.schema(parsed.schema).parquet(path)
-
-    def _set_aside(self, invalid: DataFrame, number: int) -> None:
-        if not invalid.isEmpty():
-            self._quarantine.append_once(number, invalid)
-
-    def _advance(self, step: Step, records: DataFrame, number: int, *other_writes: Callable) -> None:
-        results, state = step(records, self.state())
+        faults = "bool_or(NOT valid) AS invalid", f"bool_or(valid AND ({self.too_late or 'false'})) AS late"
+        write_parquet(parsed.observe(found := Observation(), *map(F.expr, faults)), path)
+        parsed = self.spark.read.schema(parsed.schema).parquet(path)
+        records, rejected = valid_records(parsed), [invalid_messages(parsed)] if found.get["invalid"] else []
+        if self.strict and rejected:
+            first = rejected[0].orderBy("msg_offset").first()
+            raise ValueError(f"invalid message at offset {first.msg_offset}: {first.reason}")
+        if found.get["late"]:
+            late, records = encode_records(records.where(self.too_late)), records.where(f"NOT ({self.too_late})")
+            rejected.append(late.selectExpr("msg_offset", "msg_key", "msg_value", "'late' AS reason"))
+        return records, rejected
+
+    def _advance(self, records: DataFrame, number: int, values: State, *other_writes: Callable) -> None:
+        awake = self._awake(records, values)
+        if not awake.size and self.kept.versions.latest():
+            self.kept.commit({}, number, values, other_writes)
+            return
+        tables = {}
+        if self.kept.has():
+            tables = _unpack(materialize(_newest_commit(awake.join(self.kept.unresolved(), "left_semi"))))
+        results, state = self.step(records, values | tables)
         tables = {name: value for name, value in state.items() if isinstance(value, DataFrame)}
-        saved = {
-            "tables": {name: table.schema.jsonValue() for name, table in tables.items()},
-            "values": {name: value for name, value in state.items() if name not in tables},
-        }
-        with self._states.publish(number) as version:
-            state_writes = (partial(write_parquet, table, f"{version.path}/{name}") for name, table in tables.items())
-            run_together(self.spark, partial(self.sink, results, number), *state_writes, *other_writes)
-            filesystem.create_text(self.spark, f"{version.path}/_state.json", json.dumps(saved))
-        self._own_states.append(version)
-        if len(self._own_states) > _KEPT_STATES:
-            self._own_states.popleft().remove()
+        values |= {name: value for name, value in state.items() if name not in tables}
+        changes = {"rows": _pack(tables, awake.table)} if tables else {}
+        self.kept.commit(changes, number, values, [partial(self.sink, results, number), *other_writes])
+
+    def _awake(self, records: DataFrame, values: State) -> Lookup:
+        """A replaced row may wake its machine too. That is harmless, and cheaper than resolving the whole table."""
+        machines = records.select("machine")
+        if self.kept.has():
+            due = self.kept.unresolved().where(f"due_at > {self.kept.notes()['clock']}")
+            due = due if values["is_last"] else due.where(f"due_at <= {values['clock']}")
+            machines = machines.union(due.select("machine"))
+        return Lookup(machines.distinct(), ["machine"])
+
+
+def _pack(tables: dict[str, DataFrame], machines: DataFrame) -> DataFrame:
+    """All tables as one, each in a struct column. A bare row per machine ends its old rows even if it keeps none."""
+    packed = [machines]
+    for name, rows in tables.items():
+        due_at = "due_at" if "due_at" in rows.columns else "bigint(NULL) AS due_at"
+        fields = ", ".join(column for column in rows.columns if column not in ("machine", "due_at"))
+        packed.append(rows.selectExpr("machine", f"'{name}' AS kind", due_at, f"struct({fields}) AS {name}"))
+    return union_all(packed)
+
+
+def _unpack(kept: DataFrame) -> dict[str, DataFrame]:
+    names = [name for name, kind in kept.dtypes if kind.startswith("struct")]
+    return {name: kept.where(f"kind = '{name}'").select("machine", f"{name}.*") for name in names}

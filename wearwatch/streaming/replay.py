@@ -2,23 +2,19 @@
 
 from collections import deque
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wearwatch.functions.times import epoch_micros
-from wearwatch.operators.frames import aggregate, with_columns
 from wearwatch.operators.timeline import Timeline
 from wearwatch.session import batch_bytes, source_bytes
-from wearwatch.sources import filesystem
 from wearwatch.sources.scratch import scratch_path
-from wearwatch.sources.tables import read_table, write_parquet
-from wearwatch.sources.topics import FolderTopic, TableTopic
+from wearwatch.sources.tables import read_table
+from wearwatch.sources.topics import FolderTopic, even_cuts, write_segments
 
 # The trigger interval of a job that should take each segment as soon as it is released.
-AT_ONCE = "0 seconds"
+AT_ONCE = 0.0
 
 
 class Replay:
@@ -31,18 +27,13 @@ class Replay:
         self.spark = rows.sparkSession
         folder = scratch_path(self.spark, "replay")
         self.topic = FolderTopic(f"{folder}/topic", rows.schema)
-        self._rows = with_columns(rows, {"segment": _segment_number(column, cuts)})
-        self._waiting = deque((number, f"{folder}/waiting/segment={number}") for number in range(len(cuts) + 1))
-        write_parquet(self._rows, f"{folder}/waiting", "segment")
-        filesystem.make_folder(self.spark, self.topic.folder)
+        self._waiting = deque(enumerate(write_segments(rows, column, cuts, f"{folder}/waiting")))
 
     def release(self) -> None:
         """Let the next segment arrive, if there is one."""
         if self._waiting:
             number, path = self._waiting.popleft()
-            if not filesystem.exists(self.spark, path):
-                write_parquet(self._rows.drop("segment").limit(0), path)
-            filesystem.rename(self.spark, path, self.topic.segment_path(number))
+            self.topic.add_segment(self.spark, path, number)
 
     def feed(self, query: StreamingQuery, before_segment: Callable[[int], object] = lambda number: None) -> None:
         """Release each remaining segment once the query has caught up, then stop the query."""
@@ -54,60 +45,17 @@ class Replay:
         finally:
             query.stop()
 
-    def clock_lag(self) -> int:
-        """By how many microseconds, at most, ``received_at`` steps back from one segment to a later one."""
-        times = {"start": epoch_micros("min(received_at)"), "end": epoch_micros("max(received_at)")}
-        spans = sorted(aggregate(self._rows, ["segment"], times).collect())
-        clocks = accumulate((span.end for span in spans), max)
-        return max([0, *(clock - following.start for clock, following in zip(clocks, spans[1:]))])
 
+def replay_table(spark: SparkSession, data_dir: str, table: str, column: str, batches: int | None = None) -> Replay:
+    """Replay an input table in about equal micro-batches.
 
-class ReplayInPlace:
-    """A table that fits one micro-batch needs no cutting and is streamed from where it is."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, table: str):
-        self.spark, self.topic = spark, TableTopic(data_dir, table)
-
-    def feed(self, query: StreamingQuery) -> None:
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-
-    def clock_lag(self) -> int:
-        return 0
-
-
-AnyReplay = Replay | ReplayInPlace
-
-
-def replay_table(spark: SparkSession, data_dir: str, table: str, column: str, batches: int | None = None) -> AnyReplay:
-    """Replay an input table in about equal micro-batches, by default as many as its size calls for."""
+    By default there is one more than its size calls for, so that state always passes from one batch to the next.
+    """
     rows = read_table(spark, data_dir, table)
-    batches = batches or ceil(source_bytes(rows) / batch_bytes(spark))
-    if batches == 1:
-        return ReplayInPlace(spark, data_dir, table)
-    return Replay(rows, column, even_cuts(rows, column, batches))
-
-
-def even_cuts(rows: DataFrame, column: str, segments: int) -> list[int]:
-    """Values of a column that divide the rows into about equal segments."""
-    if segments < 2:
-        return []
-    shares = ", ".join(f"{cut / segments}D" for cut in range(1, segments))
-    return rows.selectExpr(f"percentile_approx({column}, array({shares}), {50 * segments})").first()[0] or []
+    return Replay(rows, column, even_cuts(rows, column, batches or ceil(source_bytes(rows) / batch_bytes(spark)) + 1))
 
 
 def middle_cut(rows: DataFrame, column: str) -> list[int]:
     """The value of a unique column that ends exactly the first ceil(n / 2) rows."""
     ranked = Timeline.of(rows.selectExpr("0 AS feed", column), ["feed"], [column]).rows
     return [row[column] for row in ranked.where("position = (length + 1) div 2").collect()]
-
-
-def _segment_number(column: str, cuts: Sequence[int], first: int = 0) -> str:
-    """A binary search through the cuts, as one expression."""
-    if not cuts:
-        return str(first)
-    middle = len(cuts) // 2
-    lower = _segment_number(column, cuts[:middle], first)
-    return f"if({column} <= {cuts[middle]}, {lower}, {_segment_number(column, cuts[middle + 1 :], first + middle + 1)})"
