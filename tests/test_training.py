@@ -7,17 +7,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import as_if_huge, assert_same_rows, roc_area, run_sql, sample_dir
+from tests.support import as_if_huge, assert_same_rows, options, roc_area, run_sql, sample_dir
+from wearwatch.models import distributed
 from wearwatch.models import training as machine_training
 from wearwatch.models.folder import ModelFolder, load_models
 from wearwatch.models.scoring import Scorer
 from wearwatch.operators.frames import with_columns
 from wearwatch.operators.split import RandomSplit
 from wearwatch.plans import training
-from wearwatch.plans.end_to_end import train_and_serve
+from wearwatch.plans.end_to_end import export_train_replay, train_and_serve
 from wearwatch.plans.features import stratified_split, training_table
 from wearwatch.plans.scoring import batch_score_history
 from wearwatch.schema import FEATURES
+from wearwatch.session import FIT_ROWS
 from wearwatch.sources.tables import read_fleet
 from wearwatch.sources.versions import load_table
 
@@ -130,6 +132,27 @@ def test_the_fleet_model_ranks_held_out_rows_and_loads_back(spark, data_dir, fol
     np.testing.assert_array_equal(in_order(again).prediction, fleet_wide.prediction)
 
 
+def test_the_deep_fleet_model_is_the_same_across_tasks_in_few_passes(spark, data_dir, fleet_wide, monkeypatch):
+    passes, check_guesses = [], distributed._check_guesses
+
+    def count_pass(blocks, grid, crowns):
+        passes.extend(crowns.values())
+        return check_guesses(blocks, grid, crowns)
+
+    monkeypatch.setattr(distributed, "_check_guesses", count_pass)
+    monkeypatch.setattr(distributed, "_GUESS_ROWS", len(fleet_wide) // 5)
+    with options(spark, {FIT_ROWS: 5000}):
+        assert in_order(training.train_fleet_model(spark, data_dir).toPandas()).equals(fleet_wide)
+    levels = sum({id(crown): (max(crown.decided) + 1).bit_length() for crown in passes}.values())
+    assert 10 <= len(passes) <= levels / 2
+
+
+def test_training_takes_the_horizon_of_its_labels(spark, odd_dir):
+    trained = training.train_machine_models(spark, odd_dir, lookahead=5).select(*ROW, "label")
+    assert_same_rows(trained, training_table(spark, odd_dir, lookahead=5).select(*ROW, "label"))
+    assert trained.where("label = 1").count() < training_table(spark, odd_dir).where("label = 1").count()
+
+
 def test_the_learning_curve_ends_at_the_fleet_model(spark, data_dir, fleet_wide):
     curve = training.boosting_round_curve(spark, data_dir).toPandas().set_index(["round_no", "split"])
     assert len(curve) == 20 and curve.log_loss[10, "train"] < curve.log_loss[1, "train"]
@@ -201,6 +224,23 @@ def test_freshly_trained_models_score_the_live_feed_as_they_would_offline(spark,
     assert np.nanmedian([roc_area(rows) for _, rows in judged.groupby("machine")]) > 0.8
 
 
+def test_models_trained_on_an_export_score_its_replay_alike(spark, data_dir, tmp_path):
+    rows = export_train_replay(spark, data_dir, models=str(tmp_path)).toPandas()
+    history = run_sql(data_dir, "machine_history_export").to_pandas().sort_values(ROW)
+    usable = history[np.isfinite(history[list(FEATURES[:4])]).all(axis=1)]
+    warm = usable[usable.groupby("machineid").cumcount() >= 35]
+    assert sorted(zip(rows.machine, rows.tick)) == sorted(zip("Machine" + warm.machineid.astype(str), warm.tick))
+    assert_exact_shares(rows, "machine", "label")
+    has_model = rows.groupby("machine").label.transform("nunique") == 2
+    assert (rows.offline_prediction.notna() == has_model).all() and (rows.live_prediction.notna() == has_model).all()
+    assert {path.stem for path in tmp_path.glob("current/*.model")} == set(rows.machine[has_model])
+    alike = rows[rows.same_counters & has_model]
+    assert 0 < len(alike) < has_model.sum() and (alike.offline_prediction == alike.live_prediction).all()
+    for column, least in (("offline_prediction", 0.9), ("live_prediction", 0.8)):
+        tested = rows.query("split == 'test'").rename(columns={column: "prediction"})
+        assert np.nanmedian([roc_area(own) for _, own in tested.groupby("machine")]) > least
+
+
 def test_only_machines_whose_history_changed_are_retrained(spark, odd_dir, tmp_path):
     def outcomes() -> dict[int, str]:
         rows = training.retrain_changed_machines(spark, odd_dir, models=str(tmp_path)).collect()

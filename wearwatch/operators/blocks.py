@@ -139,6 +139,6 @@ class Blocks:
             f"sum(_rows) OVER ({self._by_key} ORDER BY _piece) - _last AS _shift",
             f"sum(_rows) OVER ({self._by_key}) AS length",
         )
-        shifted = Lookup(materialize(shifts), [*self.keys, "_piece"]).join(stored, "inner")
+        shifted = Lookup(shifts, [*self.keys, "_piece"]).join(stored, "inner")
         numbered = with_columns(shifted, {self.position: "_serial + _shift", "_block_rows": block_rows(stored)})
         return replace(self, table=numbered.drop("_piece", "_serial", "_shift"), overlap=None)

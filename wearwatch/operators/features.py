@@ -55,10 +55,12 @@ def training_rows(
     return rows.selectExpr(*identity, *SENSORS, *statistic_names(windows), *COUNTERS, "label", *extra)
 
 
-def with_counters_and_labels(history: Timeline, *recipes: Recipe, per_component: bool = False) -> Timeline:
+def with_counters_and_labels(
+    history: Timeline, *recipes: Recipe, lookahead: int = LOOKAHEAD, per_component: bool = False
+) -> Timeline:
     """Prepare a history for ``history_vectors``, with the name ``machine`` and the columns of further recipes."""
     named = Recipe(columns={"machine": MACHINE_NAME})
-    return history.derive(prior_event_counters(), failure_labels(per_component=per_component), named, *recipes)
+    return history.derive(prior_event_counters(), failure_labels("tick", lookahead, per_component), named, *recipes)
 
 
 def history_vectors(
