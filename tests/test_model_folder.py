@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from tests.support import assert_same_rows
 from wearwatch.models.folder import ModelFolder, load_models
 from wearwatch.models.scoring import Scorer
-from wearwatch.plans.scoring import model_dump_export
+from wearwatch.plans.scoring import batch_score_history, model_dump_export, model_promotion
 from wearwatch.schema import FEATURES, MODEL_SCHEMA
 
 DUMP = """booster[0]:
@@ -52,11 +52,42 @@ def test_a_file_in_another_format_is_an_error(spark, tmp_path):
         load_models(spark, str(tmp_path)).collect()
 
 
-def test_exported_dumps_load_back_exactly(spark, odd_dir, tmp_path):
-    for name, text in model_dump_export(spark, odd_dir).collect():
-        (tmp_path / name).write_text(text)
-    original, copied = (load_models(spark, place) for place in (f"{odd_dir}/model_files.parquet", str(tmp_path)))
-    assert_same_rows(*(models.selectExpr("machine", "inline_outer(nodes)") for models in (copied, original)))
+def nodes_in(spark, place: str):
+    return load_models(spark, place).selectExpr("machine", "inline_outer(nodes)")
+
+
+def test_exported_files_load_back_exactly_and_replace_the_export_before(spark, odd_dir, tmp_path):
+    output = tmp_path / "to ship"
+    for table in (f"{odd_dir}/retrained_model_files.parquet", f"{odd_dir}/model_files.parquet"):
+        files = dict(model_dump_export(spark, odd_dir, table, str(output)).collect())
+        assert {path.name: path.read_text() for path in output.glob("current/*.model")} == files
+        assert_same_rows(nodes_in(spark, str(output)), nodes_in(spark, table))
+    assert "Machine1.model" in files
+    assert_same_rows(batch_score_history(spark, odd_dir, models=str(output)), batch_score_history(spark, odd_dir))
+
+
+def test_a_promotion_releases_the_winners_beside_all_other_deployed_models(spark, odd_dir, tmp_path):
+    """Machine 5 never fails, and machine 4 has a single row, after its failure."""
+    deployed, candidates, release = (ModelFolder(spark, f"{tmp_path}/{name}") for name in ("old", "new", "release"))
+    deployed.publish(leaves(spark, Machine1=1.0, Machine2=1.0, Machine5=1.0))
+    candidates.publish(leaves(spark, Machine2=2.0, Machine3=-2.0, Machine4=2.0, Machine5=-2.0))
+    judged = model_promotion(spark, odd_dir, deployed.path, candidates.path, release.path)
+    verdicts = {row.machine: row for row in judged.collect()}
+    assert verdicts["Machine2"][4:] == (0, "rejected")
+    assert verdicts["Machine3"][1:] == (0, 0, None, None, "untested")
+    assert verdicts["Machine4"][1:] == (1, 1, None, None, "added")
+    assert verdicts["Machine5"][1:] == (56, 0, 56, 56, "replaced")
+    assert current(release) == {"Machine1": 1.0, "Machine2": 1.0, "Machine4": 2.0, "Machine5": -2.0}
+
+
+def test_a_set_of_files_hides_earlier_releases_but_not_later_ones(spark, tmp_path):
+    folder = ModelFolder(spark, str(tmp_path))
+    folder.publish(leaves(spark, a=1.0, b=1.0))
+    folder.publish_files(leaves(spark, b=2.0, c=2.0))
+    with pytest.raises(PySparkException):
+        folder.publish_files(leaves(spark, d=9.0).where("assert_true(machine = 'e') IS NULL"))
+    folder.publish(leaves(spark, c=3.0))
+    assert current(folder) == {"b": 2.0, "c": 3.0} and folder.release_number() == 3
 
 
 def test_a_release_replaces_or_withdraws_only_the_models_it_names(spark, tmp_path):

@@ -5,6 +5,9 @@ machine's name, so that a large fleet does not become millions of tiny files. A
 visible only when all of it is written. Models from other tools are placed directly in the folder,
 as text dumps named ``<machine>.model``, and count as release 0. A machine's model is the one in the
 newest release that names the machine; a row whose ``nodes`` are null withdraws the model.
+
+A release can also be a whole set of such files, in the subfolder ``current``, for other tools and sites.
+It takes the place of all earlier releases. Characters that no file name can hold are percent-encoded there.
 """
 
 import logging
@@ -14,17 +17,23 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.models.dump import from_dump_files
+from wearwatch.models.dump import from_dump_files, to_dump_files
 from wearwatch.operators.frames import union_all, with_columns
 from wearwatch.schema import MODEL_SCHEMA, MODEL_SUFFIX, TABLE_SCHEMAS
 from wearwatch.sources import filesystem
 from wearwatch.sources.scratch import materialize
+from wearwatch.sources.snapshots import current_snapshot, new_snapshot, write_named_files
 from wearwatch.sources.tables import write_parquet
 from wearwatch.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
 _HAS_MODEL = "nodes IS NOT NULL"
+_RELEASE_FILE = "_RELEASE"
+
+# A plus sign leads a name that Spark would otherwise skip as hidden.
+_ENCODED_MACHINE = "regexp_replace(replace(replace(url_encode(machine), '+', '%20'), '*', '%2A'), '^(?![^_.])', '+')"
+_DECODED_MACHINE = "url_decode(trim(LEADING '+' FROM machine))"
 
 
 def models_in_files(files: DataFrame) -> DataFrame:
@@ -67,17 +76,18 @@ class ModelFolder:
 
     def release_number(self) -> int:
         """The number of the newest release, 0 before the first."""
-        return self._releases.next_number() - 1
+        return max(self._releases.next_number() - 1, self._file_release())
 
     def models(self) -> DataFrame:
         """The current models as (machine, nodes, release)."""
-        rows = self._releases.read_all(f"{MODEL_SCHEMA}, release int", "models")
+        file_release = self._file_release()
+        rows = self._releases.read_all(f"{MODEL_SCHEMA}, release int", "models").where(f"release > {file_release}")
+        if file_release:
+            files = self._models_in(current_snapshot(self.spark, self.path))
+            rows = rows.unionByName(with_columns(files, {"machine": _DECODED_MACHINE, "release": f"{file_release}"}))
         if self._has_dumps():
-            texts = self.spark.read.text(self.path, wholetext=True, pathGlobFilter=f"*{MODEL_SUFFIX}")
-            name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-            dumps = models_in_files(from_dump_files(texts.selectExpr(name, "value AS file_text")))
-            rows = rows.unionByName(with_columns(dumps, {"release": "0"}))
-        if self.release_number() + self._has_dumps() > 1:
+            rows = rows.unionByName(with_columns(self._models_in(self.path), {"release": "0"}))
+        if self.release_number() + self._has_dumps() > max(file_release, 1):
             aged = with_columns(rows, {"age": "rank() OVER (PARTITION BY machine ORDER BY release DESC)"})
             rows = aged.where("age = 1").drop("age")
         return rows.where(_HAS_MODEL)
@@ -106,5 +116,25 @@ class ModelFolder:
         with self.draft(models, replacing) as draft:
             return draft.models
 
+    def publish_files(self, models: DataFrame) -> DataFrame:
+        """Publish a whole set of models as one file each, and return the (file_name, file_text) that were written."""
+        number = self.release_number() + 1
+        with new_snapshot(self.spark, self.path) as draft:
+            write_named_files(to_dump_files(with_columns(models, {"machine": _ENCODED_MACHINE})), draft)
+            filesystem.create_text(self.spark, f"{draft}/{_RELEASE_FILE}", str(number))
+        return self._files_in(current_snapshot(self.spark, self.path))
+
+    def _file_release(self) -> int:
+        files = current_snapshot(self.spark, self.path)
+        return int(filesystem.read_text(self.spark, f"{files}/{_RELEASE_FILE}")) if files else 0
+
+    def _files_in(self, folder: str) -> DataFrame:
+        texts = self.spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{MODEL_SUFFIX}")
+        name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+        return texts.selectExpr(name, "value AS file_text")
+
+    def _models_in(self, folder: str) -> DataFrame:
+        return models_in_files(from_dump_files(self._files_in(folder)))
+
     def _has_dumps(self) -> bool:
         return bool(filesystem.matching(self.spark, f"{self.path}/*{MODEL_SUFFIX}", last=1))

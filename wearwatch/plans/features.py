@@ -181,7 +181,7 @@ def history_file_records(
 ) -> DataFrame:
     """Read per-machine CSV files by column name into sensor records, setting unreadable lines aside.
 
-    ``files`` names a folder of such files to read instead of the table history_files. With
+    ``files`` names a folder of such files, or a history export, to read instead of the table history_files. With
     ``strict`` an unreadable line stops the job.
     """
     return line_records(_accepted_file_lines(spark, files or table_path(data_dir, "history_files"), quarantine, strict))
@@ -193,7 +193,7 @@ def history_file_messages(
 ) -> DataFrame:
     """Send the lines of per-machine CSV files to a topic as sensor messages, with their line numbers as offsets.
 
-    ``files`` names a folder of such files to read instead of the table history_files.
+    ``files`` names a folder of such files, or a history export, to read instead of the table history_files.
     """
     messages = backfill_messages(history_file_records(spark, data_dir, files), "line_no")
     sent = open_topic(output or scratch_path(spark, "messages"), brokers).write(messages)
@@ -203,12 +203,12 @@ def history_file_messages(
 @job
 @tidy
 def training_table_from_files(
-    spark: SparkSession, data_dir: str, files: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, files: str | None = None, output: str | None = None, lookahead: int = LOOKAHEAD
 ) -> DataFrame:
     """Write a training table from per-machine CSV files, with the legacy counters.
 
-    ``files`` names a folder of such files to read instead of the table history_files.
+    ``files`` names a folder of such files, or a history export, to read instead of the table history_files.
     """
     lines = read_history_lines(spark, files or table_path(data_dir, "history_files"))
     history = Timeline.of(materialize(accepted_lines(parse_lines(lines))), ["machine"], ["line_no"])
-    return save_table(training_rows(history, counters.legacy_counters), output)
+    return save_table(training_rows(history, counters.legacy_counters, lookahead), output)

@@ -13,24 +13,32 @@ from wearwatch.sources.csv_files import (
     TIME_FORMAT,
     read_history_export,
     read_raw_csv,
+    tables_with_line_breaks,
     write_history_export,
     write_raw_csv,
 )
 from wearwatch.sources.scratch import scratch_path
 from wearwatch.sources.tables import Fleet, read_fleet, read_table
 from wearwatch.sources.topics import open_topic
-from wearwatch.sources.versions import load_table, save_table
+from wearwatch.sources.versions import load_table, save_if_changed, save_table
 
 
 @job
-def load_warehouse(spark: SparkSession, csv_dir: str, warehouse: str, time_format: str = TIME_FORMAT) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession,
+    csv_dir: str,
+    warehouse: str,
+    time_format: str = TIME_FORMAT,
+    multi_line: list[str] | None = None,
+) -> DataFrame:
     """Store the five raw CSV sources as tables, and build the machine log from them if it is absent.
 
     ``csv_dir`` holds ``<table>.csv`` for each of them, with a header. A malformed line fails the load.
-    Repeated events and register rows repeat a reading in this log.
+    ``multi_line`` names the tables whose quoted fields may hold line breaks. A source whose rows have not
+    changed is not stored again. Repeated events and register rows repeat a reading in this log.
     """
-    sources = read_raw_csv(spark, csv_dir, time_format)._asdict()
-    loads = (partial(save_table, rows, f"{warehouse}/{name}") for name, rows in sources.items())
+    sources = read_raw_csv(spark, csv_dir, time_format, multi_line or ())._asdict()
+    loads = (partial(save_if_changed, rows, f"{warehouse}/{name}") for name, rows in sources.items())
     fleet = Fleet(*run_together(spark, *loads))
     log = load_table(spark, f"{warehouse}/machine_log")
     return save_table(multiplied_log(fleet), f"{warehouse}/machine_log") if log is None else log
@@ -43,9 +51,9 @@ def machine_log_build(spark: SparkSession, data_dir: str, warehouse: str | None
     The log has each reading of a listed machine with twelve 0/1 flags, once for every combination of its
     register rows and matching event rows.
     """
-    csv_dir = scratch_path(spark, "csv")
-    write_raw_csv(read_fleet(spark, data_dir), csv_dir)
-    return load_warehouse(spark, csv_dir, warehouse or scratch_path(spark, "warehouse"))
+    fleet, csv_dir = read_fleet(spark, data_dir), scratch_path(spark, "csv")
+    multi_line, _ = run_together(spark, partial(tables_with_line_breaks, fleet), partial(write_raw_csv, fleet, csv_dir))
+    return load_warehouse(spark, csv_dir, warehouse or scratch_path(spark, "warehouse"), multi_line=multi_line)
 
 
 @job
@@ -65,7 +73,7 @@ def machine_history_export(
     """Export each machine's numbered, flagged readings as CSV for training, and read the export back.
 
     ``tick`` numbers a machine's timed readings from 1. The export replaces any earlier one in ``output``,
-    and ``machines`` limits it to some ids.
+    and ``machines`` limits it to some ids. Every job that takes ``files`` can read that folder.
     """
     output = output or scratch_path(spark, "export")
     write_history_export(machine_history(read_fleet(spark, data_dir).only(machines)), output)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.models import inspection
-from wearwatch.models.dump import to_dump_files
+from wearwatch.models import inspection, promotion
 from wearwatch.models.folder import load_models
 from wearwatch.models.scoring import Scorer
+from wearwatch.models.training import model_folder
 from wearwatch.operators import evaluation, warnings
 from wearwatch.operators.features import history_vectors, with_counters_and_labels
 from wearwatch.operators.frames import aggregate, with_columns
@@ -93,8 +93,38 @@ def model_leaf_rules(spark: SparkSession, data_dir: str, models: str | None = No
 def model_dump_export(
     spark: SparkSession, data_dir: str, models: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Write every deployed model as the text of a ``.model`` file, for other tools or another site's model folder."""
-    return save_table(to_dump_files(_models(spark, data_dir, models)), output)
+    """Write every deployed model as a ``.model`` text file, for other tools or another site, and read the files back.
+
+    They lie in ``<output>/current``, and ``output`` can be used as a model folder as it is.
+    """
+    return model_folder(spark, output).publish_files(_models(spark, data_dir, models))
+
+
+@job
+@tidy
+def model_promotion(
+    spark: SparkSession,
+    data_dir: str,
+    models: str | None = None,
+    candidates: str | None = None,
+    release: str | None = None,
+) -> DataFrame:
+    """Judge retrained models against the deployed ones on all history, and release the better of each pair.
+
+    ``candidates`` names a model folder to use instead of the table retrained_model_files. A candidate is 'untested'
+    without history, 'added' without a rival, 'replaced' if it gets strictly fewer rows wrong, and else 'rejected'.
+    The model folder ``release`` gets a file for each added or replacing candidate and for every other deployed model.
+    """
+    retrained = load_models(spark, candidates or table_path(data_dir, "retrained_model_files"))
+    fleet = _with_a_model(read_fleet(spark, data_dir), retrained)
+    (challenger, rows), holder = run_together(
+        spark,
+        lambda: _scorer_and_vectors(fleet, retrained, ["label"]),
+        lambda: Scorer(_models(spark, data_dir, models)),
+    )
+    verdicts = save_table(promotion.judge_candidates(rows, challenger, holder, _named(fleet.telemetry)))
+    model_folder(spark, release).publish_files(promotion.promoted_models(verdicts, challenger.models, holder.models))
+    return verdicts
 
 
 @job
