@@ -2,7 +2,7 @@
 
 import json
 from datetime import datetime
-from math import isfinite
+from math import inf, isfinite
 
 import pytest
 from pyspark.errors import PySparkException
@@ -109,6 +109,12 @@ def test_instants_are_cut_and_written_with_the_shortest_fraction(spark):
     assert (rows[0].instant, rows[0].instant_ms) == (datetime(1969, 12, 31, 23, 59, 59, 999_999), -1)
 
 
+def test_an_overflowing_prediction_is_written_as_a_number_that_reads_back(spark):
+    texts = [f'{GOOD[:-1]},"prediction":{number}}}' for number in ("1e999", "-2e400", "0.5")]
+    encoded = encode_records(decode_messages(messages(spark, texts))).select("msg_offset", "msg_value")
+    assert [row.prediction for row in decode_messages(encoded).orderBy("msg_offset").collect()] == [inf, -inf, 0.5]
+
+
 def test_strict_decoding_stops_at_an_invalid_message(spark):
     assert decode_messages(messages(spark, [GOOD]), strict=True).count() == 1
     with pytest.raises(PySparkException, match="invalid message at offset 1"):

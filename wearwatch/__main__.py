@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +12,11 @@ from wearwatch.plans import deliveries, end_to_end, features, history, live, mes
 from wearwatch.session import start_session
 
 JOB_MODULES = (history, features, deliveries, messages, training, scoring, live, end_to_end, services)
+_DESCRIPTION = "Predict machine failures from sensor readings."
 
 
-def all_jobs() -> dict[str, Callable]:
-    members = (member for module in JOB_MODULES for member in vars(module).values())
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
+    members = (member for module in modules for member in vars(module).values())
     return {member.__name__: member for member in members if getattr(member, "is_job", False) is True}
 
 
@@ -34,10 +35,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=kind, default=parameter.default, help=shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wearwatch", description="Predict machine failures from sensor readings.")
+def build_parser(
+    modules: Sequence[ModuleType] = JOB_MODULES, description: str = _DESCRIPTION
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wearwatch", description=description)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, function in all_jobs().items():
+    for name, function in all_jobs(modules).items():
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text.replace("``", ""))
         command.set_defaults(function=function)
@@ -49,8 +52,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(command_line))
+def main(
+    command_line: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    description: str = _DESCRIPTION,
+) -> None:
+    arguments = vars(build_parser(modules, description).parse_args(command_line))
     function, save = arguments.pop("function"), arguments.pop("save", None)
     result = function(start_session(f"wearwatch {function.__name__}"), **arguments)
     if isinstance(result, StreamingQuery):
