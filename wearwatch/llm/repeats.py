@@ -27,6 +27,11 @@ _STRETCHES_AT_ONCE = 4096
 _WINDOW_BYTES_AT_ONCE = 4 * 2**20
 
 
+def _beside_texts(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Hash the narrow side of the join, so that the texts stream past it and are never sorted."""
+    return texts.join(findings.hint("shuffle_hash"), ROW_KEY, how)
+
+
 def _long_matches(docs: DataFrame, min_length: int, batches: int) -> DataFrame:
     """For each row key, its ``places`` with a long match. The input's splits are dealt out into the batches."""
     spark = docs.sparkSession
@@ -57,7 +62,8 @@ def _stretches(docs: DataFrame, matches: DataFrame, min_length: int) -> DataFram
         for rows in batched(each_stretch(batches), _STRETCHES_AT_ONCE):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    return docs.selectExpr(*ROW_KEY_SQL, f"binary({TEXT}) AS text").join(matches, ROW_KEY).mapInArrow(cut, schema)
+    touched = _beside_texts(docs.selectExpr(*ROW_KEY_SQL, f"binary({TEXT}) AS text"), matches, "inner")
+    return touched.mapInArrow(cut, schema)
 
 
 def _repeated_windows(variants: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
@@ -149,7 +155,7 @@ def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4, task_
         return pa.array((b"".join(runs) for runs in _kept_runs(texts, spans)), pa.binary())
 
     rows = docs.selectExpr(*ROW_KEY_SQL, f"{DOC_ID} AS doc_id", f"{TEXT} AS text")
-    return rows.join(_repeated_spans(docs, min_length, batches, task_variants), ROW_KEY, "left").select(
+    return _beside_texts(rows, _repeated_spans(docs, min_length, batches, task_variants), "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -168,6 +174,6 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4, tas
         decoded = ("".join(run.decode(errors="ignore") for run in runs) for runs in _kept_runs(texts, spans))
         return pa.array(decoded, pa.string())
 
-    rows = keyed_rows(docs).join(_repeated_spans(docs, min_length, batches, task_variants), ROW_KEY, "left")
+    rows = _beside_texts(keyed_rows(docs), _repeated_spans(docs, min_length, batches, task_variants), "left")
     touched = F.expr("if(spans IS NULL, NULL, make_valid_utf8(row.text))")
     return with_text(rows, F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(kept(touched, "spans")))
