@@ -1,7 +1,8 @@
 """Removing every long passage that occurs more than once in a corpus.
 
-The suffix index names the places with a long match. An exact check follows: the *stretch* of text that a place's windows
-cover is cut out, equal stretches are counted, and the windows of unequal stretches around one anchor are compared.
+The suffix index names the places with a long match. An exact check follows: the *stretch* of text that a place's
+windows cover is cut out, equal stretches are counted, and the windows of unequal stretches around one anchor are
+compared.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from wearwatch.sources.scratch import scratch_path, scratch_scope
 
 _STRETCHES_AT_ONCE = 4096
 _WINDOW_BYTES_AT_ONCE = 4 * 2**20
+_BAND_WINDOWS = 16
 
 
 def _beside_texts(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
@@ -46,17 +48,19 @@ def _long_matches(docs: DataFrame, min_length: int, batches: int) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
-    """One row per place: the bytes of its ``stretch``, where they ``start``, their ``digest``, and the ``anchor``."""
+    """One row per place: the bytes of its ``stretch``, where they ``start``, their ``digest``, and the digest of
+    the ``anchor``'s prefix, which ``lead`` bytes precede."""
     depth = sort_depth(min_length)
-    schema = StructType.fromDDL("key_hash long, key_id long, start int, anchor binary, digest binary, stretch binary")
+    columns = "key_hash long, key_id long, start int, lead int, anchor binary, digest binary, stretch binary"
+    schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def each_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in chunks(batches, 2**20):
             for *key, text, places in zip(*(chunk[name].to_pylist() for name in (*ROW_KEY, "text")), chunk["places"]):
                 for position, start, windows in zip(*(field.to_numpy().tolist() for field in places.values.flatten())):
-                    stretch = text[start : start + windows + min_length - 1]
-                    yield *key, start, xxh3_128_digest(text[position : position + depth]), xxh3_128_digest(stretch), stretch
+                    stretch, prefix = text[start : start + windows + min_length - 1], text[position : position + depth]
+                    yield *key, start, position - start, xxh3_128_digest(prefix), xxh3_128_digest(stretch), stretch
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(each_stretch(batches), _STRETCHES_AT_ONCE):
@@ -97,7 +101,7 @@ def _compare_in_tasks(variants: DataFrame, min_length: int) -> DataFrame:
 
 
 def _compare_by_shuffle(variants: DataFrame, min_length: int) -> DataFrame:
-    """For anchors with too many stretches for a task: every window is a row, known by 128 bits of hash."""
+    """For bands that are still too many for a task: every window is a row, known by 128 bits of hash."""
     dealt = variants.repartition(shuffle_partitions(variants.sparkSession), "digest")
     window = f"substring(stretch, at + 1, {min_length})"
     windows = dealt.selectExpr("*", f"explode(sequence(0L, length(stretch) - {min_length})) AS at").selectExpr(
@@ -108,16 +112,42 @@ def _compare_by_shuffle(variants: DataFrame, min_length: int) -> DataFrame:
     return repeated.groupBy("digest").agg(F.min("at").alias("low"), F.max("at").alias("high"))
 
 
-def _repeated_parts(stretches: DataFrame, min_length: int, task_variants: int) -> DataFrame:
+def _compare_in_bands(variants: DataFrame, min_length: int, task_variants: int) -> DataFrame:
+    """For anchors with too many stretches for a task, such as that of a very common line.
+
+    The stretches are cut into bands of a few windows, at fixed distances from the anchor. The bytes that all windows of
+    a band share are nearly a whole window and serve as its anchor, which few unequal bands have in common.
+    """
+    width, last_window = min(_BAND_WINDOWS, min_length // 2), f"(length(stretch) - {min_length})"
+    bands = variants.repartition(shuffle_partitions(variants.sparkSession), "digest").selectExpr(
+        "*", f"explode(sequence((lead - {last_window}) DIV {width}, lead DIV {width})) AS band"
+    )
+    core_start = f"(lead - band * {width})"
+    first, last = f"greatest({core_start} - {width - 1}, 0)", f"least({core_start}, {last_window})"
+    stretch = f"substring(stretch, {first} + 1, {last} - {first} + {min_length})"
+    core = f"substring(stretch, {core_start} + 1, {min_length - width + 1})"
+    columns = f"{first} AS start", f"unhex(md5({core})) AS anchor", f"unhex(md5({stretch})) AS digest"
+    pieces = stored(bands.selectExpr("digest AS whole", "copies", "0 AS lead", *columns, f"{stretch} AS stretch"))
+    parts = pieces.where("copies = 1").join(_repeated_parts(pieces, min_length, task_variants, banded=True), "digest")
+    extremes = F.expr("min(start + low) AS low"), F.expr("max(start + high) AS high")
+    return parts.groupBy(F.col("whole").alias("digest")).agg(*extremes)
+
+
+def _repeated_parts(stretches: DataFrame, min_length: int, task_variants: int, banded: bool = False) -> DataFrame:
     """For each ``digest``, the offsets ``low`` and ``high`` of the stretch's first and last repeated window.
 
     All windows of a stretch overlap, so these two cover whatever the ones between them do.
     """
-    variants = stored(stretches.groupBy("anchor", "digest", "stretch").agg(F.count("*").alias("copies")))
+    variants = stored(stretches.groupBy("anchor", "lead", "digest", "stretch").agg(F.count("*").alias("copies")))
     crowded = Lookup(variants.groupBy("anchor").count().where(f"count > {task_variants}"), ["anchor"])
     whole = variants.where("copies > 1").selectExpr("digest", "0L AS low", f"length(stretch) - {min_length}L AS high")
     few, many = crowded.join(variants, "left_anti"), crowded.join(variants, "left_semi")
-    return stored(whole.union(_compare_in_tasks(few, min_length)).union(_compare_by_shuffle(many, min_length)))
+    parts = whole.union(_compare_in_tasks(few, min_length))
+    if crowded.size and banded:
+        parts = parts.union(_compare_by_shuffle(many, min_length))
+    elif crowded.size:
+        parts = parts.union(_compare_in_bands(many, min_length, task_variants))
+    return stored(parts)
 
 
 def _repeated_spans(docs: DataFrame, min_length: int, batches: int, task_variants: int) -> DataFrame:
