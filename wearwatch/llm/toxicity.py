@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.arrays import ranges
 from wearwatch.llm.chunks import OTHER, SPACE, Characters, character_classes, chunks, map_texts, offsets_of
-from wearwatch.llm.corpus import DOC_ID, TEXT, shuffle_partitions, stored, texts
+from wearwatch.llm.corpus import DOC_ID, TEXT, stored, texts
 from wearwatch.session import share
 
 # A word's beginnings of these lengths are terms too, so that what is learned of a word extends to its inflections.
@@ -143,8 +143,7 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, training: Training) -> tu
     order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
     clean, toxic = (usable.where(f"label = {label}").orderBy(*order).limit(most) for label in (0, 1))
     drawn = texts(docs).join(F.broadcast(clean.unionByName(toxic)), "doc_id")
-    one_each = drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("text", "label")
-    examples = stored(one_each.repartition(shuffle_partitions(docs.sparkSession), "text").distinct())
+    examples = stored(drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text")).drop("doc_id").distinct())
     return examples, log(max(totals.get(1, 0), most) / max(totals.get(0, 0), most))
 
 
