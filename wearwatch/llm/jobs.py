@@ -15,6 +15,7 @@ from wearwatch.llm.simhash import simhash_components
 from wearwatch.llm.token_counts import PieceCounter, count_tokens
 from wearwatch.llm.toxicity import FactorizationMachine, score_toxicity, train_toxicity
 from wearwatch.llm.vocabularies import read_rank_file, read_tokenizer_json, read_word_pieces, tokenizer_file
+from wearwatch.session import job
 from wearwatch.sources.tables import table_path
 
 TOXIC_FROM = 0.3
@@ -30,6 +31,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Facto
     return train_toxicity(docs, labels.where(f"NOT {_HELD_OUT}").selectExpr("doc_id", "toxic AS label"))
 
 
+@job
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text for toxicity, and mark the documents whose labels the model never saw."""
     docs = read_documents(spark, data_dir)
@@ -37,6 +39,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted")
 
 
+@job
 def repeated_passages(spark: SparkSession, data_dir: str, min_length: int = 400) -> DataFrame:
     """Report which bytes of each text lie in long repeated passages, with a digest of the rest."""
     return find_repeats(read_documents(spark, data_dir), min_length).selectExpr(
@@ -49,6 +52,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_length: int = 400)
     )
 
 
+@job
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences of each text. The ``base`` columns cover the watched phrases alone."""
     return scan_licenses(read_documents(spark, data_dir)).selectExpr(
@@ -63,33 +67,39 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def packing_plan(spark: SparkSession, data_dir: str, capacity: int = 1024, tokenizer: str | None = None) -> DataFrame:
     """Say where each piece of each document goes in the training sequences."""
     model = read_tokenizer_json(tokenizer or tokenizer_file(PACKING_TOKENIZER))
     return pack_documents(read_documents(spark, data_dir), model, capacity, keep_ids=False)
 
 
+@job
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each text, and say whether enough of it is left without its host's boilerplate."""
     return judge_quality(read_documents(spark, data_dir))
 
 
+@job
 def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Give each document its SimHash and the least id of its group of near copies."""
     return simhash_components(read_documents(spark, data_dir), shingle_words, radius)
 
 
+@job
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its Merkle tree of sections and paragraphs."""
     return fingerprint_documents(read_documents(spark, data_dir))
 
 
+@job
 def word_piece_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Count the words and greedy word-piece tokens of each text."""
     pieces = read_word_pieces(vocabulary or tokenizer_file("piece_bpe_32k.model"))
     return count_tokens(read_documents(spark, data_dir), PieceCounter(*pieces))
 
 
+@job
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Put each document into one of several shards of nearly equal bytes.
 
@@ -100,6 +110,7 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 16) -> Data
     return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+@job
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Encode each text and decode it again, and report digests of its ids and of the decoded bytes."""
     model = read_rank_file(ranks or tokenizer_file("byte_bpe_multi_50k.tiktoken"))
