@@ -11,6 +11,7 @@ from wearwatch.operators.features import failure_labels
 from wearwatch.operators.frames import aggregate, first_per_group, unpivot, with_columns
 from wearwatch.operators.machine_log import all_events, event_flags
 from wearwatch.operators.scans import after
+from wearwatch.operators.skew import measure_heat
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import COMPONENTS, ERRORS, FAILURES, FEATURES, LOOKAHEAD, MACHINE_NAME, SENSORS, SERVICES, WARM_UP
 from wearwatch.sources.tables import Fleet
@@ -55,7 +56,8 @@ def failure_rates(fleet: Fleet) -> DataFrame:
 
 def error_consequences(fleet: Fleet, horizon_hours: int = LOOKAHEAD) -> DataFrame:
     """For each kind of error and each component, how often and how soon the component fails next."""
-    line = Timeline.of(event_flags(fleet), ["machineid"], ["datetime"], census=all_events(fleet).dropna())
+    heat = measure_heat(all_events(fleet).dropna(), ["machineid"])
+    line = Timeline.of(event_flags(fleet), ["machineid"], ["datetime"], heat=heat)
     line = line.scan({failure: after(f"if({has_flag(failure)}, datetime, NULL)") for failure in FAILURES})
     waits = line.with_columns(
         {failure: f"if({has_flag(failure)}, 0, {micros_between('datetime', failure)})" for failure in FAILURES}

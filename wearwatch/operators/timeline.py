@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wearwatch.operators.blocks import Blocks
 from wearwatch.operators.frames import union_all, with_columns
 from wearwatch.operators.scans import ALL_ROWS, Recipe, Scan
-from wearwatch.operators.skew import Lookup, measure_heat
+from wearwatch.operators.skew import Heat, Lookup, measure_heat
 from wearwatch.session import task_count
 
 
@@ -83,14 +83,13 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         position: str = "position",
-        census: DataFrame | None = None,
+        heat: Heat | None = None,
     ) -> Self:
         """Number each key's rows. Keys must not be null, and the ``order`` columns ascend, nulls last.
 
-        Hot keys are found by counting ``census``, which may be any cheaper table with at least as many
-        rows per key.
+        Hot keys are found by counting the rows, unless their ``heat`` is already known.
         """
-        heat = measure_heat(rows if census is None else census, keys)
+        heat = heat or measure_heat(rows, keys)
         return cls.of_parts(heat.ordinary(rows), heat.hot(rows), heat.hot_rows, keys, order, position)
 
     @classmethod

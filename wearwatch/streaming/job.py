@@ -30,10 +30,11 @@ from wearwatch.operators.messages import (
     parse_messages,
     valid_records,
 )
-from wearwatch.operators.skew import Lookup
+from wearwatch.operators.skew import Heat, Lookup, measure_heat
 from wearwatch.schema import MESSAGE_SCHEMA
+from wearwatch.session import group_rows, run_together
 from wearwatch.sources.deltas import DeltaTables, Merge
-from wearwatch.sources.scratch import materialize, require_shared, scratch_path, scratch_scope
+from wearwatch.sources.scratch import materialize_counted, require_shared, scratch_path, scratch_scope
 from wearwatch.sources.tables import empty_table, write_parquet
 from wearwatch.sources.topics import Topic
 from wearwatch.sources.versions import Versions
@@ -42,8 +43,8 @@ DEFAULT_INTERVAL = 4.0
 
 _QUARANTINE_SCHEMA = "msg_offset bigint, msg_key string, msg_value string, reason string"
 
-# Tables with a ``machine`` column and small JSON values, by name. The job adds two values: its ``clock`` in
-# microseconds, and ``is_last``, which is true once the feed has ended.
+# Tables with a ``machine`` column and small JSON values, by name. The job adds its ``clock`` in microseconds,
+# ``is_last``, which is true once the feed has ended, and the ``heat`` of the machines in the new and the kept rows.
 State = dict[str, object]
 Step = Callable[[DataFrame, State], tuple[DataFrame, State]]
 Sink = Callable[[DataFrame, int], None]
@@ -110,7 +111,7 @@ class LiveJob:
         if latest and latest.number % 2 == 0:
             with scratch_scope(self.spark):
                 nothing = decode_messages(empty_table(self.spark, MESSAGE_SCHEMA))
-                self._advance(nothing, latest.number + 1, self.kept.notes() | {"is_last": True})
+                self._advance(nothing, 0, latest.number + 1, self.kept.notes() | {"is_last": True})
 
     def state(self) -> State:
         """The tables of all machines after the last finished batch."""
@@ -136,24 +137,31 @@ class LiveJob:
             return
         with scratch_scope(self.spark):
             arrived = batch.where("beat IS NULL").drop("beat") if self.heartbeat else batch
-            records, rejected = self._decode(self.source.messages(self.spark, arrived))
-            values = {"clock": 0} | self.kept.notes() | {"is_last": False}
-            if self.heartbeat:
-                beat, arrivals = batch.selectExpr("max(beat)", "count_if(beat IS NULL)").first()
-                elapsed = max(beat - values.get("beat", beat), 0)
-                # Only an empty batch shows that nothing was sent in all that time. Any other may be part of a backlog.
-                values |= {"beat": beat, "clock": values["clock"] + (min(elapsed, interval) if arrivals else elapsed)}
+            (records, count, rejected), values = run_together(
+                self.spark,
+                lambda: self._decode(self.source.messages(self.spark, arrived)),
+                lambda: self._advance_clock(batch, interval),
+            )
             set_aside = [partial(self._quarantine.append_once, number, union_all(rejected))] if rejected else []
-            self._advance(records, number, values, *set_aside)
+            self._advance(records, count, number, values, *set_aside)
 
-    def _decode(self, messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-        """A batch's records, and the tables of messages to set aside.
+    def _advance_clock(self, batch: DataFrame, interval: int) -> State:
+        """Only an empty batch shows that nothing was sent since the last. Any other may be part of a backlog."""
+        values = {"clock": 0} | self.kept.notes() | {"is_last": False}
+        if not self.heartbeat:
+            return values
+        beat, arrivals = batch.selectExpr("max(beat)", "count_if(beat IS NULL)").first()
+        elapsed = max(beat - values.get("beat", beat), 0)
+        return values | {"beat": beat, "clock": values["clock"] + (min(elapsed, interval) if arrivals else elapsed)}
+
+    def _decode(self, messages: DataFrame) -> tuple[DataFrame, int, list[DataFrame]]:
+        """A batch's records, its number of messages, and the tables of messages to set aside.
 
         The batch is parsed once and stored, and work goes on in the job's own session, not the query's restricted copy.
         """
         parsed, path = parse_messages(spread(messages, "msg_offset")), scratch_path(self.spark, "batch")
         faults = "bool_or(NOT valid) AS invalid", f"bool_or(valid AND ({self.too_late or 'false'})) AS late"
-        write_parquet(parsed.observe(found := Observation(), *map(F.expr, faults)), path)
+        write_parquet(parsed.observe(found := Observation(), F.count("*").alias("count"), *map(F.expr, faults)), path)
         parsed = self.spark.read.schema(parsed.schema).parquet(path)
         records, rejected = valid_records(parsed), [invalid_messages(parsed)] if found.get["invalid"] else []
         if self.strict and rejected:
@@ -162,17 +170,20 @@ class LiveJob:
         if found.get["late"]:
             late, records = encode_records(records.where(self.too_late)), records.where(f"NOT ({self.too_late})")
             rejected.append(late.selectExpr("msg_offset", "msg_key", "msg_value", "'late' AS reason"))
-        return records, rejected
+        return records, found.get["count"], rejected
 
-    def _advance(self, records: DataFrame, number: int, values: State, *other_writes: Callable) -> None:
+    def _advance(self, records: DataFrame, count: int, number: int, values: State, *other_writes: Callable) -> None:
         awake = self._awake(records, values)
         if not awake.size and self.kept.versions.latest():
             self.kept.commit({}, number, values, other_writes)
             return
-        tables = {}
+        tables, machines = {}, records.select("machine")
         if self.kept.has():
-            tables = _unpack(materialize(_newest_commit(awake.join(self.kept.unresolved(), "left_semi"))))
-        results, state = self.step(records, values | tables)
+            kept, kept_count = materialize_counted(_newest_commit(awake.join(self.kept.unresolved(), "left_semi")))
+            tables, machines, count = _unpack(kept), machines.union(kept.select("machine")), count + kept_count
+        # No machine has more rows than all together, and those were counted as they were written.
+        heat = measure_heat(machines, ["machine"]) if count > group_rows(self.spark) else Heat(0)
+        results, state = self.step(records, values | tables | {"heat": heat})
         tables = {name: value for name, value in state.items() if isinstance(value, DataFrame)}
         values |= {name: value for name, value in state.items() if name not in tables}
         changes = {"rows": _pack(tables, awake.table)} if tables else {}
