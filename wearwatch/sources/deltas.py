@@ -50,6 +50,10 @@ class DeltaTables:
     def has(self, name: str = "rows") -> bool:
         return name in self._listing()["schemas"]
 
+    def columns(self, name: str = "rows") -> list[str]:
+        """A table's column names; none before its first commit."""
+        return [field["name"] for field in self._listing()["schemas"].get(name, {"fields": []})["fields"]]
+
     def notes(self) -> dict:
         """What the newest commit noted."""
         return self._listing()["notes"]

@@ -108,7 +108,7 @@ class LiveJob:
         Batches take the even numbers, which leaves the odd one after the last batch for this.
         """
         latest = self.kept.versions.latest()
-        if latest and latest.number % 2 == 0:
+        if self._has_timers() and latest.number % 2 == 0:
             with scratch_scope(self.spark):
                 nothing = decode_messages(empty_table(self.spark, MESSAGE_SCHEMA))
                 self._advance(nothing, 0, latest.number + 1, self.kept.notes() | {"is_last": True})
@@ -189,10 +189,13 @@ class LiveJob:
         changes = {"rows": _pack(tables, awake.table)} if tables else {}
         self.kept.commit(changes, number, values, [partial(self.sink, results, number), *other_writes])
 
+    def _has_timers(self) -> bool:
+        return "due_at" in self.kept.columns()
+
     def _awake(self, records: DataFrame, values: State) -> Lookup:
         """A replaced row may wake its machine too. That is harmless, and cheaper than resolving the whole table."""
         machines = records.select("machine")
-        if self.kept.has():
+        if self._has_timers():
             due = self.kept.unresolved().where(f"due_at > {self.kept.notes()['clock']}")
             due = due if values["is_last"] else due.where(f"due_at <= {values['clock']}")
             machines = machines.union(due.select("machine"))
@@ -203,9 +206,9 @@ def _pack(tables: dict[str, DataFrame], machines: DataFrame) -> DataFrame:
     """All tables as one, each in a struct column. A bare row per machine ends its old rows even if it keeps none."""
     packed = [machines]
     for name, rows in tables.items():
-        due_at = "due_at" if "due_at" in rows.columns else "bigint(NULL) AS due_at"
+        due_at = [column for column in rows.columns if column == "due_at"]
         fields = ", ".join(column for column in rows.columns if column not in ("machine", "due_at"))
-        packed.append(rows.selectExpr("machine", f"'{name}' AS kind", due_at, f"struct({fields}) AS {name}"))
+        packed.append(rows.selectExpr("machine", f"'{name}' AS kind", *due_at, f"struct({fields}) AS {name}"))
     return union_all(packed)
 
 

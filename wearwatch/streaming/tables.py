@@ -18,7 +18,7 @@ from wearwatch.streaming.job import DEFAULT_INTERVAL, State, start_query
 
 def pass_through(records: DataFrame, state: State) -> tuple[DataFrame, State]:
     """The step of a job whose only state is the table that its sink maintains."""
-    return records, state
+    return records, {}
 
 
 class NewestRecordTable:
