@@ -7,6 +7,7 @@ column, and only the two pairs beside each merge are looked up again in a hash t
 
 import heapq
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -170,22 +171,26 @@ class BytePairModel:
 
     def _merge_long_piece(self, piece: np.ndarray) -> None:
         """The same merges, in place and by a heap, for a piece so long that a matrix row would take quadratic time."""
-        ids = np.pad(piece, 1, constant_values=_PAD)
+
+        @cache
+        def rank_of(left: int, right: int) -> int:
+            return self._pairs.find(np.array([left]), np.array([right])).item()
+
+        ids = [_PAD, *piece.tolist(), _PAD]
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
-        ranks = self._pairs.find(ids[:-1], ids[1:]).tolist()
+        ranks = list(map(rank_of, ids, ids[1:]))
         heap = sorted((rank, at) for at, rank in enumerate(ranks) if rank != _NO_MERGE)
         while heap:
             rank, at = heapq.heappop(heap)
             if ranks[at] != rank:
                 continue
             gone = after[at]
-            ids[at], ids[gone], ranks[gone] = self._merged[rank], _PAD, _NO_MERGE
+            ids[at], ids[gone], ranks[gone] = self._merged.item(rank), _PAD, _NO_MERGE
             after[at], before[after[gone]] = after[gone], at
-            around = ids[[before[at], at, after[at]]]
-            for place, rank in zip((before[at], at), self._pairs.find(around[:2], around[1:]).tolist()):
-                ranks[place] = rank
-                if rank != _NO_MERGE:
-                    heapq.heappush(heap, (rank, place))
+            for place in (before[at], at):
+                ranks[place] = rank_of(ids[place], ids[after[place]])
+                if ranks[place] != _NO_MERGE:
+                    heapq.heappush(heap, (ranks[place], place))
         piece[:] = ids[1:-1]
 
 
