@@ -6,7 +6,7 @@ from zlib import crc32
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import bag, corpus
+from tests.llm.corpora import bag, corpus, prose
 from wearwatch.__main__ import main
 from wearwatch.llm import jobs
 
@@ -56,3 +56,14 @@ def test_bytes_that_are_no_utf8_are_read_as_replacement_characters(spark, tmp_pa
     rows.write.parquet(f"{tmp_path}/documents.parquet")
     assert jobs.document_fingerprints(spark, str(tmp_path)).distinct().count() == 1
     assert bag(jobs.word_piece_counts(spark, str(tmp_path)).select("n_words")) == bag([(3,), (3,)])
+
+
+@pytest.mark.parametrize("job", [jobs.shard_manifest, jobs.packing_plan, jobs.near_duplicate_groups])
+def test_lost_shuffle_files_are_recomputed_to_the_same_rows(spark, tmp_path, job):
+    rows = [(number, prose(number % 50, 30)) for number in range(200)] + [(7, NOTICE)] * 100
+    pq.write_table(corpus(spark, rows).toArrow(), tmp_path / "documents.parquet")
+    result = job(spark, str(tmp_path))
+    before = bag(result)
+    engine = spark._jvm.org.apache.spark.SparkEnv.get()
+    engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+    assert bag(result) == before

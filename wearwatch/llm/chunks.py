@@ -7,7 +7,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 _ROW_BYTES = 256
 
 OTHER, LETTER, NUMBER, SPACE, MARK = range(5)
+_SURROGATES = slice(0xD800, 0xE000)
 
 
 def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -68,12 +68,17 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def character_classes() -> np.ndarray:
     """The class of every Unicode code point. It takes a moment to build, so it is sent to tasks ready-made."""
-    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(every), OTHER, np.uint8)
-    for kind, members in {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\p{White_Space}+", MARK: r"\p{M}+"}.items():
-        for run in regex.finditer(members, every):
-            classes[run.start() : run.end()] = kind
-    return classes
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    points[_SURROGATES] = ord("?")
+    every, _ = Characters(pa.array([points.tobytes().decode("utf-32-le")])).cut(np.ones(len(points), bool))
+    every = every.cast(pa.large_string())
+    members = {
+        LETTER: pc.utf8_is_alpha(every),
+        NUMBER: pc.utf8_is_numeric(every),
+        SPACE: pc.match_substring_regex(every, r"[\pZ\t-\r\x85]"),
+        MARK: pc.match_substring_regex(every, r"\pM"),
+    }
+    return np.select([np.asarray(mask) for mask in members.values()], list(members), OTHER).astype(np.uint8)
 
 
 class Characters:

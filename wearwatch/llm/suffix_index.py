@@ -109,7 +109,8 @@ class SuffixIndex:
     """Levels of 1, 2, 4, ... batches in the shared folder. Of n batches, each is rewritten only log n times."""
 
     def __init__(self, spark: SparkSession, buckets: int):
-        self._spark, self._buckets = spark, buckets
+        self._spark = spark
+        self._buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         self.levels: list[Level] = []
 
     def add(self, suffixes: DataFrame) -> DataFrame:
