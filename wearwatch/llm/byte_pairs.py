@@ -86,7 +86,8 @@ class BytePairModel:
         tokens = {number: token for token, number in ids.items()}
         self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)], pa.large_binary())
         self._whole_pieces = whole_pieces
-        self._classes = np.where(character_classes() == MARK, OTHER, character_classes())
+        self._classes = character_classes()
+        self._classes[self._classes == MARK] = OTHER
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""

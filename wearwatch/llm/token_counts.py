@@ -32,7 +32,6 @@ class PieceCounter:
         piece_ends |= {self._insert(_CONTINUING, piece) for piece in continuing}
         self._links: list[int | None] = [None] * len(self._edges)
         self._popped = [0] * len(self._edges)
-        self._classes = character_classes()
         waiting = deque([_INITIAL, _CONTINUING])
         while waiting:
             parent = waiting.popleft()
@@ -70,23 +69,24 @@ class PieceCounter:
                 return 0
         return total
 
-    def count_texts(self, texts: pa.Array) -> dict:
-        """Split a chunk of texts into words and gaps, and run the automaton once for each distinct word."""
-        characters = Characters(texts)
-        kinds = self._classes[characters.points]
-        is_space, starts = kinds == SPACE, kinds == OTHER
-        starts[1:] |= starts[:-1] | (is_space[1:] != is_space[:-1])
-        pieces, offsets = characters.cut(starts)
-        pieces = pieces.dictionary_encode()
-        distinct, which = pieces.dictionary.cast(pa.large_string()), pieces.indices.to_numpy()
-        spelled = Characters(distinct)
-        is_word = self._classes[spelled.points[spelled.offsets[:-1]]] != SPACE
-        counts = np.fromiter(map(self.count, distinct.to_numpy(zero_copy_only=False)), np.int64, len(distinct))
-        return {
-            "n_words": segment_sums(is_word[which], offsets),
-            "n_tokens": segment_sums((is_word * np.maximum(counts, 1))[which], offsets),
-            "n_unknown": segment_sums((is_word & (counts == 0))[which], offsets),
-        }
+
+def _count_chunk(chunk: pa.Array, counter: PieceCounter, classes: np.ndarray) -> dict:
+    """Split a chunk of texts into words and gaps, and run the automaton once for each distinct word."""
+    characters = Characters(chunk)
+    kinds = classes[characters.points]
+    is_space, starts = kinds == SPACE, kinds == OTHER
+    starts[1:] |= starts[:-1] | (is_space[1:] != is_space[:-1])
+    pieces, offsets = characters.cut(starts)
+    pieces = pieces.dictionary_encode()
+    distinct, which = pieces.dictionary.cast(pa.large_string()), pieces.indices.to_numpy()
+    spelled = Characters(distinct)
+    is_word = classes[spelled.points[spelled.offsets[:-1]]] != SPACE
+    counts = np.fromiter(map(counter.count, distinct.to_numpy(zero_copy_only=False)), np.int64, len(distinct))
+    return {
+        "n_words": segment_sums(is_word[which], offsets),
+        "n_tokens": segment_sums((is_word * np.maximum(counts, 1))[which], offsets),
+        "n_unknown": segment_sums((is_word & (counts == 0))[which], offsets),
+    }
 
 
 def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
@@ -96,6 +96,6 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
     Case is kept, and a word may have any length. A word that the vocabulary cannot spell is one unknown token.
     A null or empty text has none of the three.
     """
-    shared = share(docs.sparkSession, counter)
+    shared = share(docs.sparkSession, (counter, character_classes()))
     columns = "n_words long, n_tokens long, n_unknown long"
-    return map_texts(texts(docs), lambda chunk: shared.value.count_texts(chunk), columns, _CHUNK_BYTES)
+    return map_texts(texts(docs), lambda chunk: _count_chunk(chunk, *shared.value), columns, _CHUNK_BYTES)
