@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given. The operators' docstrings say how nulls, repeated rows and empty tables fare.
+the columns that they were given, whatever their names. Texts of any length are read whole, a null id drops no row, and
+an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,31 +15,47 @@ from wearwatch.llm.repeats import remove_repeats
 from wearwatch.llm.simhash import drop_near_duplicates
 from wearwatch.llm.toxicity import drop_toxic
 from wearwatch.llm.vocabularies import read_tokenizer_json, tokenizer_file
+from wearwatch.sources.filesystem import OwnFolder
 from wearwatch.sources.scratch import scratch_path, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labels, and drop the documents that the model rejects."""
+    """Learn toxicity from the folder's labels, and drop the documents that the model rejects.
+
+    A null text is scored as an empty one, and repeated rows share their fate.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir), TOXIC_FROM)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and drop texts that are null, short, repetitive or depleted."""
+    """Remove each source's boilerplate lines, and drop texts that are null, short, repetitive or depleted.
+
+    Rows without a source form one source, and repeated rows count once and share their fate.
+    """
     return apply_quality_rules(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one document with the least id of each group of exact and near copies."""
+    """Keep the one document with the least id of each group of exact and near copies.
+
+    Repeated rows are copies too, as are all null and empty texts. A null id comes last.
+    """
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice. Every row stays, if need be with an empty text."""
+    """Cut out every passage of 400 bytes that occurs twice. Every row stays, if need be with an empty text.
+
+    A null text stays null, a repeated row is a second occurrence, and ``n_chars`` follows a changed text.
+    """
     return remove_repeats(docs, min_length=400)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 1024 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 1024 tokens.
+
+    A null or empty text is just its end token, and repeated rows are each packed.
+    """
     return pack_documents(docs, read_tokenizer_json(tokenizer_file(PACKING_TOKENIZER)), capacity=1024)
 
 
@@ -53,9 +70,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet, and the next stage reads that."""
-    docs = read_documents(spark, sf_dir)
+    docs, earlier = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        folder = OwnFolder(spark, scratch_path(spark, name))
         with scratch_scope(spark):
-            docs = stored(stage(spark, docs, sf_dir), path)
+            docs = stored(stage(spark, docs, sf_dir), f"{folder.path}/rows")
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs
