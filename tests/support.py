@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.plans.sql import statement
-from wearwatch.schema import TABLE_SCHEMAS
+from wearwatch.schema import MODEL_SCHEMA, TABLE_SCHEMAS
 from wearwatch.session import BROADCAST_ROWS, FIT_ROWS, GROUP_ROWS, SQL_DEFAULTS
 
 
@@ -29,6 +29,7 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(shared_folder),
+        "spark.sql.warehouse.dir": str(shared_folder / "warehouse"),
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "5000",
@@ -85,6 +86,12 @@ def run_for_each_test(request: pytest.FixtureRequest, work: Callable[[str], obje
         return {name: pool.submit(work, name) for name in names}
 
 
+def leaves(spark: SparkSession, **values: float) -> DataFrame:
+    """For each machine a model that is a single leaf."""
+    rows = [(machine, [(0, 0, *[None] * 5, value, None, 1.0)]) for machine, value in values.items()]
+    return spark.createDataFrame(rows, MODEL_SCHEMA)
+
+
 def roc_area(rows: pd.DataFrame) -> float:
     """The area under the ROC curve of rows with a label and a prediction; NaN if a label is absent."""
     positives, negatives = (rows.label == 1).sum(), (rows.label == 0).sum()

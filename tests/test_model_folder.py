@@ -5,11 +5,11 @@ from math import exp
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, leaves
 from wearwatch.models.folder import ModelFolder, load_models
 from wearwatch.models.scoring import Scorer
 from wearwatch.plans.scoring import batch_score_history, model_dump_export, model_promotion
-from wearwatch.schema import FEATURES, MODEL_SCHEMA
+from wearwatch.schema import FEATURES
 
 DUMP = """booster[0]:
 0:[f1<1.5] yes=1,no=2,missing=2,gain=8.5,cover=4
@@ -20,12 +20,6 @@ booster[1]
 """
 
 
-def leaves(spark, **values: float):
-    """For each machine a model that is a single leaf."""
-    rows = [(machine, [(0, 0, *[None] * 5, value, None, 1.0)]) for machine, value in values.items()]
-    return spark.createDataFrame(rows, MODEL_SCHEMA)
-
-
 def current(folder: ModelFolder) -> dict[str, float]:
     return dict(folder.models().selectExpr("machine", "element_at(nodes, -1).leaf").collect())
 

@@ -10,8 +10,7 @@ from math import sqrt
 import pytest
 
 from tests.odd_fleet import START, message_text
-from tests.support import run_sql
-from tests.test_model_folder import leaves
+from tests.support import leaves, run_sql
 from wearwatch.functions.times import SECOND
 from wearwatch.models.folder import ModelFolder
 from wearwatch.models.scoring import Scorer
@@ -75,10 +74,10 @@ def wait_until(query, condition: Callable[[], object]) -> None:
 
 
 @pytest.mark.parametrize("features", ["windowed", "expiring"])
-@pytest.mark.parametrize("cuts", [(), (1, 40), (41, 42)])
-def test_a_message_stamped_an_hour_ahead_costs_no_other_machine_a_prediction(site, features, cuts):
+@pytest.mark.parametrize(("place", "cuts"), [(0, ()), (0, (1, 40)), (41, (41, 42))])
+def test_a_message_stamped_an_hour_ahead_costs_no_other_machine_a_prediction(site, features, place, cuts):
     readings = steady("A", range(1, 61))
-    readings.insert(cuts[0] - (cuts[0] == 1) if cuts else 0, ("Z", 1, 3600))
+    readings.insert(place, ("Z", 1, 3600))
     for start, stop in zip((0, *cuts), (*cuts, None)):
         site.send(*readings[start:stop])
         site.serve(features=features, drain=True, flush=stop is None).awaitTermination()
