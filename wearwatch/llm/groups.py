@@ -10,7 +10,7 @@ from wearwatch.operators.skew import Lookup
 
 
 def deal(rows: DataFrame, keys: Sequence[str], group_rows: int, seed: int = 0) -> DataFrame:
-    """Add ``group``, a number from 0, so that groups hold about ``group_rows`` rows.
+    """Add ``group``, a number from 0, so that groups hold about ``group_rows`` rows, and a unique ``serial``.
 
     A hash of the keys picks the group, so the outcome does not depend on how the rows are partitioned. Only where
     repeated keys swell a group beyond twice its size, its rows are dealt again by their stored serial numbers.
@@ -21,4 +21,4 @@ def deal(rows: DataFrame, keys: Sequence[str], group_rows: int, seed: int = 0) -
     sizes = dealt.groupBy("group").agg(F.count("*").alias("crowd"))
     crowded = Lookup(sizes.where(f"crowd > {2 * group_rows}"), ["group"])
     again = F.expr(f"if(crowd IS NULL, group, pmod(xxhash64(serial), {groups}))")
-    return crowded.join(dealt, "left").select(*rows.columns, again.alias("group"))
+    return crowded.join(dealt, "left").select(*numbered.columns, again.alias("group"))

@@ -84,7 +84,7 @@ def pack_documents(
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's tokens before it), ``length``, ``ids_crc32`` (of
     its ids as little-endian 32-bit numbers), ``doc_tokens``, ``ids``, ``sequence_id`` (unique, with gaps) and
-    ``offset``. Without ``keep_ids`` the ids are left out, and the plan is made from a few bytes per piece.
+    ``offset``. The plan is made from a few bytes per piece. The ids join it afterwards, if ``keep_ids`` is set.
 
     A null or empty text is one piece, the end token. Pieces of equal length go in order of id and start. Repeated rows
     are each packed.
@@ -99,9 +99,12 @@ def pack_documents(
         sequence_id = (group["group"].to_numpy() << 32) + sequence
         return group.drop_columns("group").append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
 
-    groups = deal(pieces, identity, group_pieces, seed).repartition(shuffle_partitions(docs.sparkSession), "group")
-    placed = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
-    return groups.groupBy("group").applyInArrow(first_fit_decreasing, placed)
+    dealt = deal(pieces, identity, group_pieces, seed)
+    groups = dealt.drop("ids").repartition(shuffle_partitions(docs.sparkSession), "group").groupBy("group")
+    plan = groups.applyInArrow(first_fit_decreasing, f"{_PIECE}, serial long, sequence_id long, offset long")
+    if keep_ids:
+        plan = dealt.select("serial", "ids").join(plan.hint("shuffle_hash"), "serial")
+    return plan.select(*pieces.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
