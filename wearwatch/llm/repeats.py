@@ -8,6 +8,7 @@ compared.
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,17 @@ _WINDOW_BYTES_AT_ONCE = 4 * 2**20
 _BAND_WINDOWS = 16
 
 
+class Phrase(NamedTuple):
+    """A repeat within both limits, such as a licence line or a saying, is too short to count as a copied passage."""
+
+    max_words: int = 0
+    max_bytes: int = 0
+
+    def fits(self, repeat: bytes) -> bool:
+        """Words are parted by ASCII white space, and a part of a word counts as one."""
+        return len(repeat) <= self.max_bytes and len(repeat.split()) <= self.max_words
+
+
 def _beside_texts(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Hash the narrow side of the join, so that the texts stream past it and are never sorted."""
     return texts.join(findings.hint("shuffle_hash"), ROW_KEY, how)
@@ -164,10 +176,11 @@ def _repeated_spans(docs: DataFrame, min_length: int, batches: int, task_variant
         return stored(stored(listed).selectExpr(*ROW_KEY, spans), path)
 
 
-def _kept_runs(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
-    for text, removed in zip(texts.cast(pa.large_binary()), spans.to_pylist()):
+def _kept_runs(texts: pa.Array, spans: pa.Array, spared: Phrase = Phrase()) -> Iterator[list[bytes]]:
+    for text, repeated in zip(texts.cast(pa.large_binary()), spans.to_pylist()):
         text = text.as_py() or b""
-        edges = [0, *(edge for span in removed or () for edge in span.values()), len(text)]
+        removed = [span for span in repeated or () if not spared.fits(text[span["start"] : span["end"]])]
+        edges = [0, *(edge for span in removed for edge in span.values()), len(text)]
         yield [text[start:end] for start, end in batched(edges, 2)]
 
 
@@ -193,15 +206,17 @@ def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4, task_
     )
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4, task_variants: int = 256) -> DataFrame:
-    """All rows with all their columns, and each text without the spans of ``find_repeats``.
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, batches: int = 4, task_variants: int = 256, spared: Phrase = Phrase()
+) -> DataFrame:
+    """All rows with all their columns, and each text without the spans of ``find_repeats`` that are not ``spared``.
 
     A character that a span cuts in two goes with the span. A text that is repeated as a whole becomes empty.
     """
 
     @F.arrow_udf("string")
     def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        decoded = ("".join(run.decode(errors="ignore") for run in runs) for runs in _kept_runs(texts, spans))
+        decoded = ("".join(run.decode(errors="ignore") for run in runs) for runs in _kept_runs(texts, spans, spared))
         return pa.array(decoded, pa.string())
 
     rows = _beside_texts(keyed_rows(docs), _repeated_spans(docs, min_length, batches, task_variants), "left")
