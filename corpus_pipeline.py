@@ -11,7 +11,7 @@ from wearwatch.llm.corpus import read_documents, stored
 from wearwatch.llm.jobs import PACKING_TOKENIZER, TOXIC_FROM, toxicity_model
 from wearwatch.llm.packing import pack_documents
 from wearwatch.llm.quality import apply_quality_rules
-from wearwatch.llm.repeats import remove_repeats
+from wearwatch.llm.repeats import Phrase, remove_repeats
 from wearwatch.llm.simhash import drop_near_duplicates
 from wearwatch.llm.toxicity import drop_toxic
 from wearwatch.llm.vocabularies import read_tokenizer_json, tokenizer_file
@@ -44,11 +44,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice. Every row stays, if need be with an empty text.
+    """Cut out repeated passages of over 50 words or of 400 bytes. Every row stays, if need be with an empty text.
 
-    A null text stays null, a repeated row is a second occurrence, and ``n_chars`` follows a changed text.
+    Fifty words of prose take only about 300 bytes, so repeats are sought from 200 bytes on, and those that turn out to
+    be mere phrases stay. A null text stays null, a repeated row is a second occurrence, and ``n_chars`` follows a
+    changed text.
     """
-    return remove_repeats(docs, min_length=400)
+    return remove_repeats(docs, min_length=200, spared=Phrase(max_words=50, max_bytes=399))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
