@@ -3,6 +3,9 @@
 Besides a weight, each term has a short vector, and every two terms of a text add the product of their vectors to the
 log-odds (Rendle, "Factorization Machines", 2010). The model can thus learn that an insult is toxic beside the mention
 of a group and harmless elsewhere, which no sum of weights can express.
+
+Terms are words and their stems. One that occurs again in a text is a further term, so that a stray hit in a long text
+can weigh less than a habit.
 """
 
 from collections.abc import Iterator
@@ -54,7 +57,7 @@ class TermHasher:
         self._powers = self._inverses = np.zeros(0, np.uint64)
 
     def __call__(self, chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of the text and the hash of every occurrence of a term."""
+        """The number of the text and the hash of every word and stem. It is even, and the next one means "again"."""
         characters = Characters(pc.utf8_lower(chunk))
         points, is_letter = characters.points, self._is_letter[characters.points]
         if len(self._powers) < len(points):
@@ -72,7 +75,15 @@ class TermHasher:
             long = np.flatnonzero(ends - starts >= letters)
             owners.append(text_of[long])
             hashes.append(~((sums[starts[long] + letters] - before[long]) * inverse[long]))
-        return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
+        return np.concatenate(owners), np.concatenate(hashes).view(np.int64) << 1
+
+
+def _once_and_again(text_of: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted pairs of a text and a term: 2n where the text has the number n, and also 2n + 1 where it has it again."""
+    pairs = np.sort(text_of << 32 | 2 * numbers)
+    pairs += np.diff(pairs, prepend=-1) == 0
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _row_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -88,14 +99,17 @@ class FactorizationMachine:
         self.terms, self.values, self._hasher = terms, values.astype(np.float32), TermHasher()
         self.bias, self.weights = np.zeros(1, np.float32), np.zeros(len(terms), np.float32)
         self.vectors = np.random.default_rng(seed).normal(0, 0.05, (len(terms), factors)).astype(np.float32)
+        self._known, known_as = np.unique(terms & ~1, return_inverse=True)
+        self._term_numbers = np.full(2 * len(self._known), -1, np.int32)
+        self._term_numbers[2 * known_as + (terms & 1)] = np.arange(len(terms))
 
     def features(self, chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the known terms of all texts, text after text, and how many each text has."""
         text_of, hashes = self._hasher(chunk)
-        term = pc.index_in(hashes, pa.array(self.terms)).fill_null(-1).to_numpy()
-        pairs = np.sort(text_of[term >= 0] << 32 | term[term >= 0])
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        return pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(chunk))
+        known_as = pc.index_in(hashes, pa.array(self._known)).fill_null(-1).to_numpy()
+        text_of, found = _once_and_again(text_of[known_as >= 0], known_as[known_as >= 0])
+        term = self._term_numbers[found]
+        return term[term >= 0], np.bincount(text_of[term >= 0], minlength=len(chunk))
 
     def _forward(self, terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All pairs of a text add up to half the square of its summed vectors, less each vector's own square."""
@@ -154,12 +168,12 @@ def _count_terms(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 2 * _CHUNK_BYTES):
             text_of, hashes = hasher.value(chunk["text"])
-            terms = pc.dictionary_encode(hashes)
-            pairs = np.sort(text_of << 32 | terms.indices.to_numpy())
-            pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-            term, is_toxic = pairs & 0xFFFFFFFF, chunk["label"].to_numpy()[pairs >> 32] == 1
-            counts = [np.bincount(part, minlength=len(terms.dictionary)) for part in (term, term[is_toxic])]
-            yield pa.record_batch([terms.dictionary, *counts], ["term", "total", "toxic"])
+            numbered = pc.dictionary_encode(hashes)
+            text_of, term = _once_and_again(text_of, numbered.indices.to_numpy())
+            terms = np.add.outer(numbered.dictionary.to_numpy(), [0, 1]).ravel()
+            is_toxic = chunk["label"].to_numpy()[text_of] == 1
+            total, toxic = (np.bincount(part, minlength=len(terms)) for part in (term, term[is_toxic]))
+            yield pa.record_batch({"term": terms, "total": total, "toxic": toxic}).filter(total > 0)
 
     partial = examples.mapInArrow(count, "term long, total long, toxic long")
     return partial.groupBy("term").agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic")).where("total > 1")
