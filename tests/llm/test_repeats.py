@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpora import assert_columns_untouched, bag, corpus, odd_rows, physical_plan, prose
 from tests.support import as_if_huge
+from wearwatch.llm.corpus_index import CorpusIndex
 from wearwatch.llm.repeats import find_repeats, remove_repeats
 from wearwatch.llm.suffix_index import SuffixIndex, sample_suffixes
 
@@ -65,6 +66,44 @@ def test_levels_merge_geometrically_and_later_batches_still_find_earlier_ones(sp
     assert matches.count() > 0
 
 
+def crash(*arguments):
+    raise InterruptedError
+
+
+def test_a_batch_whose_matches_were_not_saved_can_be_added_again(spark, tmp_path, monkeypatch):
+    index, rows = CorpusIndex(spark, str(tmp_path)), [(number, prose("same", 90)) for number in (1, 2)]
+    index.add("first", corpus(spark, rows[:1]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("wearwatch.sources.versions.write_parquet", crash)
+        index.add("second", corpus(spark, rows[1:]))
+    index.add("second", corpus(spark, rows[1:]))
+    assert {row.key_id for row in index.matches().collect()} == {1, 2}
+
+
+def test_later_runs_add_to_a_stored_index_even_after_a_crash(spark, tmp_path, monkeypatch):
+    folder, passage = f"{tmp_path}/today's index", ascii_passage("shared", 700)
+    days = {
+        "first": [(1, f"<{passage[:500]}>"), (2, f"[{passage}]"), (3, prose(3, 90))],
+        "empty": [],
+        "third": [(4, f"({passage[250:]})"), (3, prose(3, 90)), (None, None), (5, prose(5, 90))],
+    }
+    index = CorpusIndex(spark, folder)
+    for day in ("first", "empty"):
+        index.add(day, corpus(spark, days[day]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("wearwatch.llm.suffix_index.stored", crash)
+        index.add("third", corpus(spark, days["third"]))
+    for day, rows in days.items():
+        CorpusIndex(spark, folder).add(day, corpus(spark, rows))
+    index, rows = CorpusIndex(spark, folder), [row for day in days.values() for row in day]
+    assert index.names == list(days) and [level.batches for level in index.arrays.levels] == [2, 1]
+    older, newer = (level.suffixes for level in index.arrays.levels)
+    assert "Exchange" not in physical_plan(older.hint("merge").join(newer, "prefix"))
+    assert found(corpus(spark, rows), index=index) == bag(by_counting_every_window(rows, 400))
+    with pytest.raises(ValueError, match="400 bytes"):
+        CorpusIndex(spark, folder, 200)
+
+
 def test_removal_keeps_every_row_and_leaves_valid_text(spark):
     passage = ascii_passage("shared", 500)
     # The two letters after the passage begin with the same byte, so the repeat ends inside them.

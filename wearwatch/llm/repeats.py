@@ -21,6 +21,7 @@ from xxhash import xxh3_128_digest
 from wearwatch.functions.arrays import group_numbers, ranges, whole_groups
 from wearwatch.llm.chunks import byte_strings, chunks, flat_bytes, offsets_of
 from wearwatch.llm.corpus import DOC_ID, ROW_KEY, ROW_KEY_SQL, TEXT, keyed_rows, shuffle_partitions, stored, with_text
+from wearwatch.llm.corpus_index import CorpusIndex
 from wearwatch.llm.suffix_index import SuffixIndex, sample_suffixes, sort_depth
 from wearwatch.operators.skew import Lookup
 from wearwatch.sources.scratch import scratch_path, scratch_scope
@@ -46,6 +47,10 @@ def _beside_texts(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return texts.join(findings.hint("shuffle_hash"), ROW_KEY, how)
 
 
+def _by_row(matches: DataFrame) -> DataFrame:
+    return matches.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("position", "first_window", "windows")).alias("places"))
+
+
 def _long_matches(docs: DataFrame, min_length: int, batches: int) -> DataFrame:
     """For each row key, its ``places`` with a long match. The input's splits are dealt out into the batches."""
     spark = docs.sparkSession
@@ -55,8 +60,7 @@ def _long_matches(docs: DataFrame, min_length: int, batches: int) -> DataFrame:
         suffixes, index = stored(sampled, partition_by="batch"), SuffixIndex(spark, shuffle_partitions(spark))
         filled = sorted(row.batch for row in suffixes.select("batch").distinct().collect()) or [0]
         matches = reduce(DataFrame.unionByName, [index.add(suffixes.where(f"batch = {batch}")) for batch in filled])
-        places = F.collect_set(F.struct("position", "first_window", "windows")).alias("places")
-        return stored(matches.groupBy(*ROW_KEY).agg(places), path)
+        return stored(_by_row(matches), path)
 
 
 def _stretches(docs: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
@@ -162,11 +166,16 @@ def _repeated_parts(stretches: DataFrame, min_length: int, task_variants: int, b
     return stored(parts)
 
 
-def _repeated_spans(docs: DataFrame, min_length: int, batches: int, task_variants: int) -> DataFrame:
+def _repeated_spans(
+    docs: DataFrame, min_length: int, batches: int, task_variants: int, index: CorpusIndex | None
+) -> DataFrame:
     """For each row key with repeats, their maximal runs of bytes as ``spans`` in order."""
+    if index and index.min_length != min_length:
+        raise ValueError(f"the index is for repeats of {index.min_length} bytes, not of {min_length}")
     path = scratch_path(docs.sparkSession, "spans")
     with scratch_scope(docs.sparkSession):
-        stretches = stored(_stretches(docs, _long_matches(docs, min_length, batches), min_length))
+        matches = _by_row(index.matches()) if index else _long_matches(docs, min_length, batches)
+        stretches = stored(_stretches(docs, matches, min_length))
         parts = stretches.join(_repeated_parts(stretches, min_length, task_variants), "digest")
         span = f"struct(start + low AS start, start + high + {min_length} AS end)"
         listed = parts.groupBy(*ROW_KEY).agg(F.expr(f"sort_array(collect_set({span})) AS parts"))
@@ -184,13 +193,17 @@ def _kept_runs(texts: pa.Array, spans: pa.Array, spared: Phrase = Phrase()) -> I
         yield [text[start:end] for start, end in batched(edges, 2)]
 
 
-def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4, task_variants: int = 256) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_length: int = 400, batches: int = 4, task_variants: int = 256, index: CorpusIndex | None = None
+) -> DataFrame:
     """``doc_id``, the text's ``n_bytes``, its repeated ``spans`` of UTF-8 bytes, and the ``kept`` bytes outside them.
 
     A byte is repeated if it lies in a window of ``min_length`` bytes that also starts anywhere else, in this document
     or another. Every occurrence goes, the first included, and no window crosses documents. A repeated row is a copy
     like any other. A null or short text has no spans. Neither ``batches`` nor ``task_variants`` (the most distinct
     stretches around one anchor that a task compares) changes the result.
+
+    With an ``index`` to which all the documents have been added, none is indexed again and the result is the same.
     """
 
     @F.arrow_udf("binary")
@@ -198,7 +211,7 @@ def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4, task_
         return pa.array((b"".join(runs) for runs in _kept_runs(texts, spans)), pa.binary())
 
     rows = docs.selectExpr(*ROW_KEY_SQL, f"{DOC_ID} AS doc_id", f"{TEXT} AS text")
-    return _beside_texts(rows, _repeated_spans(docs, min_length, batches, task_variants), "left").select(
+    return _beside_texts(rows, _repeated_spans(docs, min_length, batches, task_variants, index), "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -207,7 +220,12 @@ def find_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4, task_
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, batches: int = 4, task_variants: int = 256, spared: Phrase = Phrase()
+    docs: DataFrame,
+    min_length: int = 400,
+    batches: int = 4,
+    task_variants: int = 256,
+    index: CorpusIndex | None = None,
+    spared: Phrase = Phrase(),
 ) -> DataFrame:
     """All rows with all their columns, and each text without the spans of ``find_repeats`` that are not ``spared``.
 
@@ -219,6 +237,6 @@ def remove_repeats(
         decoded = ("".join(run.decode(errors="ignore") for run in runs) for runs in _kept_runs(texts, spans, spared))
         return pa.array(decoded, pa.string())
 
-    rows = _beside_texts(keyed_rows(docs), _repeated_spans(docs, min_length, batches, task_variants), "left")
+    rows = _beside_texts(keyed_rows(docs), _repeated_spans(docs, min_length, batches, task_variants, index), "left")
     touched = F.expr("if(spans IS NULL, NULL, make_valid_utf8(row.text))")
     return with_text(rows, F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(kept(touched, "spans")))

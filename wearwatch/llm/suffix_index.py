@@ -9,7 +9,7 @@ A level is a table that is bucketed and sorted by those bytes. Two levels theref
 shuffle, whether to be scanned for matches or to be merged into one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -26,8 +26,9 @@ from wearwatch.sources.scratch import scratch_path
 
 # Where a suffix starts, and the run of windows that chose it.
 PLACE = [*ROW_KEY, "position", "first_window", "windows"]
+PLACE_SCHEMA = "key_hash long, key_id long, position int, first_window int, windows int"
 
-_SUFFIX = "prefix binary, key_hash long, key_id long, position int, first_window int, windows int, matched boolean"
+_SUFFIX = f"prefix binary, {PLACE_SCHEMA}, matched boolean"
 _CHUNK_BYTES = 8 * 2**20
 _WINDOWS_AT_ONCE = 2**15
 _SUFFIXES_AT_ONCE = 2**16
@@ -98,19 +99,36 @@ def sample_suffixes(docs: DataFrame, min_length: int) -> DataFrame:
 
 
 class Level(NamedTuple):
-    """The suffix array of some batches: one row per distinct ``prefix``, with its ``place`` unless that has matched."""
+    """The suffix array of some batches, as the bucketed ``table`` in a ``folder``."""
 
     batches: int
-    suffixes: DataFrame
-    folder: OwnFolder
+    table: DataFrame
+    folder: str
+
+    @property
+    def suffixes(self) -> DataFrame:
+        """One row per distinct ``prefix``, with its ``place`` unless that has matched. A merge stores just these."""
+        if self.batches > 1:
+            return self.table
+        return self.table.where("is_first").select("prefix", F.when(~F.col("matched"), F.struct(*PLACE)).alias("place"))
+
+
+def _merge_join(newer: Level, older: Level, how: str) -> DataFrame:
+    others = older.suffixes.toDF("other_prefix", "other_place")
+    return newer.suffixes.hint("merge").join(others, F.expr("prefix = other_prefix"), how)
 
 
 class SuffixIndex:
-    """Levels of 1, 2, 4, ... batches in the shared folder. Of n batches, each is rewritten only log n times."""
+    """Levels of 1, 2, 4, ... batches. Of n batches, each is rewritten only log n times.
+
+    Tables go to the given ``folder``, or else to the shared one. After a merge, ``on_merge`` is called while the merged
+    levels still exist. They are then removed if this object wrote them.
+    """
 
-    def __init__(self, spark: SparkSession, buckets: int):
-        self._spark = spark
-        self._buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    def __init__(self, spark: SparkSession, buckets: int, folder: str | None = None, on_merge: Callable = lambda: None):
+        self._spark, self._folder, self._on_merge = spark, folder, on_merge
+        self._own_folders: dict[str, OwnFolder] = {}
+        self.buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         self.levels: list[Level] = []
 
     def add(self, suffixes: DataFrame) -> DataFrame:
@@ -119,48 +137,60 @@ class SuffixIndex:
         self._merge_equal_levels()
         equal = Window.partitionBy("prefix").orderBy("prefix")
         is_first, is_last = F.lag("matched").over(equal).isNull(), F.lead("matched").over(equal).isNull()
-        dealt = suffixes.where("prefix IS NOT NULL").repartition(self._buckets, "prefix")
+        dealt = suffixes.where("prefix IS NOT NULL").repartition(self.buckets, "prefix")
         matched = F.col("matched") | ~is_first | ~is_last
-        scanned = dealt.select("prefix", *PLACE, is_first.alias("is_first"), matched.alias("matched"))
-        array, folder = self._write(scanned)
-        new = array.where("is_first").select("prefix", F.when(~F.col("matched"), F.struct(*PLACE)).alias("place"))
-        matches = [suffixes.where("prefix IS NULL").select(*PLACE), array.where("matched").select(*PLACE)]
+        new = self._write(1, dealt.select("prefix", *PLACE, is_first.alias("is_first"), matched.alias("matched")))
+        matches = [suffixes.where("prefix IS NULL").select(*PLACE), new.table.where("matched").select(*PLACE)]
         for level in self.levels:
-            both = self._merge_join(new, level.suffixes, "inner")
+            both = _merge_join(new, level, "inner")
             matches.append(both.selectExpr("inline(array_compact(array(place, other_place)))"))
-        self.levels.append(Level(1, new, folder))
-        return stored(reduce(DataFrame.unionByName, matches))
+        found = stored(reduce(DataFrame.unionByName, matches))
+        self.levels.append(new)
+        return found
+
+    def attach(self, batches: int, folder: str, schema: str) -> None:
+        """Take over a level that an earlier index with as many buckets wrote. Older levels come first."""
+        name, layout = _table_name(), f"CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self.buckets} BUCKETS"
+        self._spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION ?", [f"{folder}/level"])
+        self.levels.append(Level(batches, self._detached(name), folder))
 
     def close(self) -> None:
-        """Remove the levels. The matches that ``add`` returned stay readable."""
-        while self.levels:
-            self.levels.pop().folder.remove()
+        """Remove the levels that this object wrote. The matches that ``add`` returned stay readable."""
+        self.levels.clear()
+        self._remove_unused()
 
     def _merge_equal_levels(self) -> None:
         """Merging waits for the next batch, so that none is wasted after the last."""
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             older, newer = self.levels[-2:]
-            merged = self._merge_join(newer.suffixes, older.suffixes, "full").selectExpr(
+            merged = _merge_join(newer, older, "full").selectExpr(
                 "coalesce(prefix, other_prefix) AS prefix",
                 "CASE WHEN other_prefix IS NULL THEN place WHEN prefix IS NULL THEN other_place END AS place",
             )
-            self.levels[-2:] = [Level(2 * newer.batches, *self._write(merged))]
-            older.folder.remove()
-            newer.folder.remove()
-
-    @staticmethod
-    def _merge_join(suffixes: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        renamed = others.toDF("other_prefix", "other_place")
-        return suffixes.hint("merge").join(renamed, F.expr("prefix = other_prefix"), how)
-
-    def _write(self, rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
+            self.levels[-2:] = [self._write(2 * newer.batches, merged)]
+            self._on_merge()
+            self._remove_unused()
+
+    def _remove_unused(self) -> None:
+        for path in self._own_folders.keys() - {level.folder for level in self.levels}:
+            self._own_folders.pop(path).remove()
+
+    def _write(self, batches: int, rows: DataFrame) -> Level:
+        name = _table_name()
+        folder = f"{self._folder}/{name}" if self._folder else scratch_path(self._spark, "suffixes")
+        self._own_folders[folder] = OwnFolder(self._spark, folder)
+        writer = rows.write.bucketBy(self.buckets, "prefix").sortBy("prefix").options(**PARQUET_OPTIONS)
+        with freeing_shuffles(self._spark):
+            writer.saveAsTable(name, "parquet", path=f"{folder}/level")
+        return Level(batches, self._detached(name), folder)
+
+    def _detached(self, name: str) -> DataFrame:
         """Spark buckets only catalog tables. The entry is dropped at once; the DataFrame keeps files and layout."""
-        spark, name = self._spark, f"suffix_level_{uuid4().hex}"
-        folder = OwnFolder(spark, scratch_path(spark, "suffixes"))
-        writer = rows.write.bucketBy(self._buckets, "prefix").sortBy("prefix").options(**PARQUET_OPTIONS)
-        with freeing_shuffles(spark):
-            writer.saveAsTable(name, "parquet", path=f"{folder.path}/level")
         try:
-            return spark.table(name), folder
+            return self._spark.table(name)
         finally:
-            spark.sql(f"DROP TABLE {name}")
+            self._spark.sql(f"DROP TABLE {name}")
+
+
+def _table_name() -> str:
+    return f"suffix_level_{uuid4().hex}"
