@@ -31,6 +31,23 @@ def test_differing_branches_locate_the_edits():
     assert len(changed) <= 4 < len(before.children)
 
 
+@given(st.text("aé .!?。\r", min_size=1, max_size=10))
+def test_sentences_cover_a_long_paragraph(part):
+    text = part * 201 + "\n"
+    (paragraph,) = merkle_tree(text).children[0].children
+    assert "".join(text[leaf.start : leaf.end] for leaf in paragraph.children) == text
+
+
+def test_an_edit_is_located_in_a_text_without_line_ends(spark):
+    sentences = [f"{line} " for line in prose(1, 240).splitlines()]
+    old, new = "".join(sentences), "".join([*sentences[:7], "Changed! ", *sentences[8:]])
+    found = compare_trees(merkle_tree(old), merkle_tree(new))
+    assert [old[span["start"] : span["end"]] for span in found["removed"]] == [sentences[7]]
+    assert [new[span["start"] : span["end"]] for span in found["added"]] == ["Changed! "]
+    (paragraph,) = fingerprint_documents(corpus(spark, [(1, old)])).first().sections[0].paragraphs
+    assert [old[leaf.start : leaf.end] for leaf in paragraph.sentences] == sentences
+
+
 def test_blank_lines_and_headings_end_sections():
     text = "intro\n\nbody\n# Heading"
     sections = [text[section.start : section.end] for section in merkle_tree(text).children]

@@ -1,7 +1,8 @@
 """Document fingerprints: a Merkle tree of sections and paragraphs.
 
 Equal roots mean equal texts. Where roots differ, a comparison descends only into the sections that differ, and the
-paragraphs left over there are the edits.
+paragraphs left over there are the edits. A long paragraph branches once more, into sentences, so that an edit can be
+located in a text without line ends too.
 """
 
 import re
@@ -19,17 +20,20 @@ from wearwatch.llm.chunks import chunks, map_texts
 from wearwatch.llm.corpus import texts
 
 _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
+_SENTENCE = re.compile(r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*")
+_LONG_PARAGRAPH = 200
 _DIGEST_BYTES = 16
 
 # One paragraph in this many ends a section by its content, so that texts without headings have branches too.
 _SECTION_PARAGRAPHS = 8
 
 _SPANS = "array<struct<start: long, end: long>>"
-_SECTIONS = "array<struct<digest: binary, paragraphs: array<struct<digest: binary, start: long, end: long>>>>"
+_NODE = "digest: binary, start: long, end: long"
+_SECTIONS = f"array<struct<digest: binary, paragraphs: array<struct<{_NODE}, sentences: array<struct<{_NODE}>>>>>>"
 
 
 class Node(NamedTuple):
-    """A paragraph, a section or a whole text, from code point ``start`` up to ``end``."""
+    """A sentence, a paragraph, a section or a whole text, from code point ``start`` up to ``end``."""
 
     digest: bytes
     start: int
@@ -42,15 +46,24 @@ def _branch(level: bytes, children: Sequence[Node]) -> Node:
     return Node(digest, children[0].start, children[-1].end, children) if children else Node(digest, 0, 0)
 
 
+def _leaf(match: re.Match) -> Node:
+    return Node(sha256(b"p" + match[0].encode()).digest()[:_DIGEST_BYTES], *match.span())
+
+
+def _paragraph(match: re.Match) -> Node:
+    if len(match[0]) <= _LONG_PARAGRAPH:
+        return _leaf(match)
+    return _branch(b"l", list(map(_leaf, _SENTENCE.finditer(match.string, *match.span()))))
+
+
 def merkle_tree(text: str) -> Node:
     """A paragraph is a line with the line ends after it. A section ends at a blank line, before a ``#`` heading, or
     after a paragraph whose digest says so; an edit therefore never moves the ends of other sections."""
     sections, paragraphs = [], []
     for match in _PARAGRAPH.finditer(text):
-        digest = sha256(b"p" + match[0].encode()).digest()[:_DIGEST_BYTES]
-        paragraphs.append(Node(digest, *match.span()))
+        paragraphs.append(_paragraph(match))
         at_break = match[0].endswith("\n\n") or text.startswith("#", match.end()) or match.end() == len(text)
-        if at_break or digest[0] % _SECTION_PARAGRAPHS == 0:
+        if at_break or paragraphs[-1].digest[0] % _SECTION_PARAGRAPHS == 0:
             sections.append(_branch(b"s", paragraphs))
             paragraphs = []
     return _branch(b"d", sections)
@@ -65,22 +78,27 @@ def _unmatched(nodes: Sequence[Node], others: Sequence[Node]) -> list[Node]:
     return left
 
 
-def _spans(paragraphs: Sequence[Node]) -> list[dict]:
+def _one_level_down(nodes: Sequence[Node]) -> list[Node]:
+    """A leaf stands for itself, and the root of an empty text for nothing."""
+    return [child for node in nodes if node.end for child in node.children or [node]]
+
+
+def _spans(leaves: Sequence[Node]) -> list[dict]:
     spans = []
-    for paragraph in paragraphs:
-        if spans and spans[-1]["end"] == paragraph.start:
-            spans[-1]["end"] = paragraph.end
+    for leaf in leaves:
+        if spans and spans[-1]["end"] == leaf.start:
+            spans[-1]["end"] = leaf.end
         else:
-            spans.append({"start": paragraph.start, "end": paragraph.end})
+            spans.append({"start": leaf.start, "end": leaf.end})
     return spans
 
 
 def compare_trees(old: Node, new: Node) -> dict:
     """The spans ``removed`` from the old text and ``added`` in the new one, and their ``likeness``: the share of both
-    texts' code points that lie outside those spans. A moved paragraph is no edit, and two empty texts are alike."""
+    texts' code points that lie outside those spans. A moved leaf is no edit, and two empty texts are alike."""
     removed, added = _unmatched([old], [new]), _unmatched([new], [old])
-    for _ in ("sections", "paragraphs"):
-        removed, added = ([child for node in nodes for child in node.children] for nodes in (removed, added))
+    for _ in ("sections", "paragraphs", "sentences"):
+        removed, added = _one_level_down(removed), _one_level_down(added)
         removed, added = _unmatched(removed, added), _unmatched(added, removed)
     edited = sum(node.end - node.start for node in (*removed, *added))
     return {"likeness": 1 - edited / max(old.end + new.end, 1), "removed": _spans(removed), "added": _spans(added)}
@@ -93,7 +111,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """
 
     def describe(section: Node) -> dict:
-        return {"digest": section.digest, "paragraphs": [paragraph[:3] for paragraph in section.children]}
+        paragraphs = [(*node[:3], [sentence[:3] for sentence in node.children]) for node in section.children]
+        return {"digest": section.digest, "paragraphs": paragraphs}
 
     def measure(chunk: pa.Array) -> dict:
         trees = [merkle_tree(text) for text in chunk.to_pylist()]
