@@ -9,7 +9,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import as_if_huge, options
+from tests.support import as_if_huge, assert_same_rows, leaves, options
+from wearwatch.models.scoring import Scorer, score_variants
 from wearwatch.operators.features import training_rows
 from wearwatch.operators.machine_log import machine_history
 from wearwatch.plans.features import training_table
@@ -50,6 +51,16 @@ def test_features_are_rolled_and_scored_in_one_trip_to_python(spark, odd_dir):
     assert plan_of(confusion_matrix(spark, odd_dir)).count("MapInArrow") == 1
 
 
+def test_variants_are_broadcast_one_by_one_if_together_they_exceed_the_limit(spark):
+    models = leaves(spark, fold0=-1.0, fold1=0.5, fold2=2.0)
+    rows = spark.range(50).selectExpr("id", "'fold' || nullif(id % 5, 4) AS machine", "rpad(X'', 144) AS features")
+    expected = Scorer(models).score(rows, ["id"])
+    with as_if_huge(spark, broadcast_rows=2):
+        scored = score_variants(rows, models, ["id"])
+        assert "Exchange" not in plan_of(scored)
+        assert_same_rows(scored, expected)
+
+
 def test_scans_read_only_what_is_needed(spark, odd_dir):
     plan = plan_of(telemetry_gaps(spark, odd_dir))
     assert "ReadSchema: struct<datetime:timestamp_ntz,machineid:bigint>" in plan
