@@ -98,3 +98,12 @@ def test_any_number_of_hot_keys_is_salted(spark):
         salted, repeated = skew.salt_hot_keys(rows, lookup, "key")
         groups = salted.join(repeated, ["key", "_salt"]).groupBy("key", "_salt").count().toPandas()
     assert groups["count"].sum() == 60_000 and groups["count"].max() < 20
+
+
+def test_the_copies_of_a_heavy_lookup_row_do_not_outweigh_the_rows_of_its_key(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 AS key", "id")
+    lookup = spark.createDataFrame([(0, 1), (1, 1000)], "key long, nodes int")
+    with as_if_huge(spark, group_rows=1000):
+        salted, repeated = skew.salt_hot_keys(rows, lookup, "key", weight="nodes")
+        assert dict(repeated.groupBy("key").count().collect()) == {0: 160, 1: 10}
+        assert salted.join(repeated, ["key", "_salt"]).count() == 20_000
