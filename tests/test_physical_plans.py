@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import as_if_huge, assert_same_rows, leaves, options
-from wearwatch.models.scoring import Scorer, score_variants
-from wearwatch.operators.features import training_rows
+from wearwatch.models.scoring import Scorer, score_variants, vectors_to_score
+from wearwatch.operators.features import history_vectors, training_rows, with_counters_and_labels
 from wearwatch.operators.machine_log import machine_history
 from wearwatch.plans.features import training_table
 from wearwatch.plans.history import machine_log_flags, telemetry_gaps
@@ -51,6 +51,20 @@ def test_features_are_rolled_and_scored_in_one_trip_to_python(spark, odd_dir):
     assert plan_of(confusion_matrix(spark, odd_dir)).count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("group_rows", [350, 10_000])
+def test_models_beyond_the_limit_join_the_readings_so_that_no_features_are_shuffled(spark, odd_dir, group_rows):
+    names = ["Machine1", "Machine2", "Machine3", "Machine04", "machine5", *(f"Machine{n}" for n in range(100, 130))]
+    models = leaves(spark, **{name: place / 10 for place, name in enumerate(names)}).union(leaves(spark, Machine2=1.0))
+    broadcast, keep = Scorer(models), ["machineid", "tick"]
+    with as_if_huge(spark, group_rows, broadcast_rows=20):
+        history, beyond = with_counters_and_labels(machine_history(read_fleet(spark, odd_dir))), Scorer(models)
+        for selection in ({}, {"where": "label = 1"}, {"last": 1}):
+            [scorer], vectors = vectors_to_score(history, [beyond], keep, **selection)
+            scored = scorer.score(vectors, keep)
+            assert plan_of(scored).count("MapInArrow") == 1
+            assert_same_rows(scored, broadcast.score(history_vectors(history, [*keep, "machine"], **selection), keep))
+
+
 def test_variants_are_broadcast_one_by_one_if_together_they_exceed_the_limit(spark):
     models = leaves(spark, fold0=-1.0, fold1=0.5, fold2=2.0)
     rows = spark.range(50).selectExpr("id", "'fold' || nullif(id % 5, 4) AS machine", "rpad(X'', 144) AS features")

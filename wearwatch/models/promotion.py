@@ -12,7 +12,7 @@ def judge_candidates(rows: DataFrame, candidates: Scorer, deployed: Scorer, cens
 
     Both models score a batch in the same trip to Python, and only counts are shuffled.
     """
-    once = candidates.score(rows, ["machine", "label", "features"], census, name="candidate")
+    once = candidates.score(rows, ["machine", "label", "features", *deployed.model_columns], census, name="candidate")
     twice = deployed.score(once, ["machine", "label", "candidate"], census, name="deployed")
     says = {model: f"int({model} > {DECISION_THRESHOLD})" for model in ("candidate", "deployed")}
     counts = {

@@ -1,6 +1,8 @@
 """Score feature rows, each with the model of its own machine."""
 
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +12,12 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.arrays import feature_columns, feature_matrix, with_matrix
 from wearwatch.models.forest import Forest
-from wearwatch.operators.frames import map_batches, schema_of, union_all, unpivot
-from wearwatch.operators.skew import salt_hot_keys
+from wearwatch.operators.features import select_history
+from wearwatch.operators.frames import aggregate, map_batches, schema_of, union_all, unpivot, with_columns
+from wearwatch.operators.rolling import rolling_vectors
+from wearwatch.operators.skew import key_set, salt_hot_keys
+from wearwatch.operators.timeline import Timeline
+from wearwatch.schema import MACHINE_NAME, MACHINE_PREFIX
 from wearwatch.session import broadcast_rows, share
 from wearwatch.sources.scratch import materialize, scratch_path
 
@@ -23,17 +29,37 @@ class Scorer:
     """A fixed snapshot of a table of models (machine, nodes), for rows with ``machine`` and the 36 features.
 
     The nodes are counted first. Within the broadcast limit they go to every executor, and rows are
-    scored where they are. Beyond it the models stay a table and meet their rows in a shuffle.
+    scored where they are. Beyond it the models stay a table and meet their rows in a shuffle, or else
+    come with the rows in the ``model_columns`` (see ``vectors_to_score``).
     """
 
     def __init__(self, models: DataFrame):
         spark = models.sparkSession
-        self.models, self._forest = models.select("machine", "nodes"), None
-        if models.selectExpr("coalesce(sum(size(nodes.node) + 1), 0)").first()[0] <= broadcast_rows(spark):
+        self.models, self._forest, self.model_columns = models.select("machine", "nodes"), None, ()
+        if _can_broadcast(models):
             self._forest = share(spark, Forest(self.models.toArrow()))
         else:
             self.models = materialize(self.models, scratch_path(spark, "models", scoped=False))
 
+    def along(self, history: Timeline, wanted: str, column: str) -> tuple[Self, Timeline]:
+        """Put each model that is not broadcast on its machine's first wanted row, and give a scorer that expects so.
+
+        A hot machine's rows lie in many tasks, so its model is still broadcast. If even those models exceed the
+        limit, nothing changes.
+        """
+        if self._forest is not None:
+            return self, history
+        hot = history.hot_rows
+        shared = self.models.limit(0) if hot is None else materialize(_models_of(hot, self.models))
+        if not _can_broadcast(shared):
+            return self, history
+        scorer = copy(self)
+        scorer._forest, scorer.model_columns = share(shared.sparkSession, Forest(shared.toArrow())), (column,)
+        machineid = f"try_cast(substring(machine, {len(MACHINE_PREFIX) + 1}) AS bigint)"
+        numbered = with_columns(self.models, {"machineid": machineid}).where(f"machine = {MACHINE_NAME}")
+        whole = aggregate(numbered.repartition("machineid"), ["machineid"], {column: "flatten(collect_list(nodes))"})
+        return scorer, history.join_once(whole, wanted)
+
     def score(
         self, rows: DataFrame, keep: Sequence[str], census: DataFrame | None = None, name: str = "prediction"
     ) -> DataFrame:
@@ -54,7 +80,8 @@ class Scorer:
         self, rows: DataFrame, keep: Sequence[str], function: BatchFunction, schema: str, census: DataFrame | None
     ) -> DataFrame:
         """Call the function on batches of the ``keep`` columns and features, with a forest that holds their models."""
-        shared, needed = self._forest, list(dict.fromkeys([*keep, "machine", *feature_columns(rows.columns)]))
+        shared, carried = self._forest, self.model_columns
+        needed = list(dict.fromkeys([*keep, "machine", *feature_columns(rows.columns), *carried]))
 
         def with_broadcast_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -64,8 +91,17 @@ class Scorer:
             for forest, names, batch in _forests_and_rows(batches):
                 yield function(forest, forest.models_of(names), batch)
 
+        def with_carried_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            arriving = _ArrivingModels()
+            for batch in filter(len, batches):
+                own = arriving.forest(batch["machine"], batch[carried[0]])
+                is_hot = shared.value.models_of(batch["machine"]) < len(shared.value.index)
+                for forest, part in ((own, batch.filter(~is_hot)), (shared.value, batch.filter(is_hot))):
+                    if len(part):
+                        yield function(forest, forest.models_of(part["machine"]), part)
+
         if shared is not None:
-            return map_batches(rows, needed, with_broadcast_models, schema)
+            return map_batches(rows, needed, with_carried_models if carried else with_broadcast_models, schema)
         return _beside_models(rows.selectExpr(*needed), self.models, census).mapInArrow(with_shuffled_models, schema)
 
     def _predict(
@@ -85,6 +121,23 @@ class Scorer:
         return self.apply(rows, keep, predict, schema, census)
 
 
+def vectors_to_score(
+    history: Timeline, scorers: Sequence[Scorer], keep: Sequence[str], **selection
+) -> tuple[list[Scorer], DataFrame]:
+    """Like ``history_vectors``, together with the scorers to use on those rows.
+
+    Features take several times the space of their readings. Models that cannot be broadcast therefore join the
+    readings where these are sorted anyway, and no features are shuffled. The rows must reach the scorers
+    unfiltered and in their order.
+    """
+    (history, wanted), ready = select_history(history, **selection), []
+    for number, scorer in enumerate(scorers):
+        scorer, history = scorer.along(history, wanted, f"_model{number}")
+        ready.append(scorer)
+    carried = [column for scorer in ready for column in scorer.model_columns]
+    return ready, rolling_vectors(history, [*keep, "machine", *carried], wanted)
+
+
 def score_variants(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Like ``Scorer.score``, for stored rows and a handful of large models, such as folds or candidates.
 
@@ -100,6 +153,14 @@ def score_variants(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> D
     return union_all(Scorer(models.where(is_own)).score(rows.where(is_own), keep) for is_own in shares)
 
 
+def _can_broadcast(models: DataFrame) -> bool:
+    return models.selectExpr("coalesce(sum(size(nodes.node) + 1), 0)").first()[0] <= broadcast_rows(models.sparkSession)
+
+
+def _models_of(rows: DataFrame, models: DataFrame) -> DataFrame:
+    return key_set(rows, "machine").join(models, "left_semi")
+
+
 def _beside_models(rows: DataFrame, models: DataFrame, census: DataFrame | None) -> DataFrame:
     """Shuffle rows and models together so that each model directly precedes its machine's rows.
 
@@ -109,18 +170,29 @@ def _beside_models(rows: DataFrame, models: DataFrame, census: DataFrame | None)
     return together.repartition("machine", "_salt").sortWithinPartitions("machine", "_salt", F.isnull("nodes"))
 
 
-def _forests_and_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Forest, pa.Array, pa.RecordBatch]]:
-    """Read a partition of ``_beside_models`` batch by batch as (forest, model name of each row, rows).
+class _ArrivingModels:
+    """The models of a partition in which each model arrives no later than the unbroken run of its rows.
 
     Only the last machine's model can be needed again, so nothing else is kept between batches.
     """
-    held, forest = [], None
+
+    def __init__(self):
+        self._held, self._forest = [], None
+
+    def forest(self, names: pa.Array, nodes: pa.Array) -> Forest:
+        """The models for the next batch, from its model names and its ``nodes``, which are mostly null."""
+        if self._forest is None or nodes.null_count < len(nodes):
+            arrived = pa.table({"machine": names, "nodes": nodes}).filter(nodes.is_valid())
+            models = pa.concat_tables([*self._held, arrived])
+            self._held, self._forest = [models.filter(pc.equal(models["machine"], names[-1]))], Forest(models)
+        return self._forest
+
+
+def _forests_and_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Forest, pa.Array, pa.RecordBatch]]:
+    """Read a partition of ``_beside_models`` batch by batch as (forest, model name of each row, rows)."""
+    arriving = _ArrivingModels()
     for batch in batches:
         text = batch["machine"].type
         names = pc.binary_join_element_wise(batch["machine"], batch["_salt"].cast(text), pa.scalar("/", text))
-        is_row = batch["nodes"].is_null()
-        if forest is None or is_row.false_count:
-            arrived = pa.table({"machine": names, "nodes": batch["nodes"]}).filter(pc.invert(is_row))
-            models = pa.concat_tables([*held, arrived])
-            held, forest = [models.filter(pc.equal(models["machine"], names[-1]))], Forest(models)
+        forest, is_row = arriving.forest(names, batch["nodes"]), batch["nodes"].is_null()
         yield forest, names.filter(is_row), batch.drop_columns(["nodes", "_salt"]).filter(is_row)

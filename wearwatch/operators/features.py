@@ -63,14 +63,20 @@ def with_counters_and_labels(
     return history.derive(prior_event_counters(), failure_labels("tick", lookahead, per_component), named, *recipes)
 
 
-def history_vectors(
-    line: Timeline, keep: Sequence[str], where: str = "true", from_tick: int = WARM_UP, last: int | None = None
-) -> DataFrame:
-    """The ``keep`` columns and the packed ``features`` of a prepared history's rows that meet a condition.
+def select_history(
+    line: Timeline, where: str = "true", from_tick: int = WARM_UP, last: int | None = None
+) -> tuple[Timeline, str]:
+    """The part of a prepared history that some rows' features rest on, and the condition that picks those rows.
 
-    With ``last``, only that many final rows of each machine are computed.
+    With ``last``, only that many final rows of each machine are wanted.
     """
     wanted = f"tick >= {from_tick} AND ({where})"
-    if last is not None:
-        line, wanted = line.trim(f"tick > length - {last + WARM_UP - 1}"), f"{wanted} AND tick > length - {last}"
+    if last is None:
+        return line, wanted
+    return line.trim(f"tick > length - {last + WARM_UP - 1}"), f"{wanted} AND tick > length - {last}"
+
+
+def history_vectors(line: Timeline, keep: Sequence[str], **selection) -> DataFrame:
+    """The ``keep`` columns and the packed ``features`` of the rows that ``select_history`` picks."""
+    line, wanted = select_history(line, **selection)
     return rolling_vectors(line, keep, wanted)

@@ -57,6 +57,15 @@ class _WholeKeys:
     def nearby(self, reach: int, columns: Callable[[str], Mapping[str, str]]) -> Self:
         return self._with(columns(f"OVER ({self._window} ROWS {reach} PRECEDING)"))
 
+    def join_once(self, values: DataFrame, wanted: str) -> Self:
+        """A merge join finds the rows already partitioned and sorted, so it shuffles only the values."""
+        seen = f"count_if({wanted}) OVER ({self._window} ROWS UNBOUNDED PRECEDING)"
+        marked = with_columns(self.table, {"_is_first": f"({wanted}) AND {seen} = 1"})
+        names = {key: f"_joined_{key}" for key in self.keys}
+        matches = " AND ".join(["_is_first", *(f"{key} = {name}" for key, name in names.items())])
+        joined = marked.join(values.withColumnsRenamed(names).hint("merge"), F.expr(matches), "left")
+        return replace(self, table=joined.drop("_is_first", *names.values()))
+
     def in_order(self, reach: int, columns: Sequence[str], wanted: str) -> DataFrame:
         ordered = self.table.sortWithinPartitions(*self.keys, *map(F.asc_nulls_last, self.order))
         return ordered.selectExpr(*columns, f"{wanted} AS _wanted")
@@ -127,6 +136,11 @@ class Timeline:
         """The rows for writing in order. A hot key's rows continue from one partition to the next."""
         return union_all(part.rows_in_ranges() for part in self.parts).sortWithinPartitions(*self.keys, self.position)
 
+    @property
+    def hot_rows(self) -> DataFrame | None:
+        """The rows of the keys that are shared among tasks, or None if there are none."""
+        return next((part.rows() for part in self.parts if isinstance(part, Blocks)), None)
+
     def with_columns(self, columns: Mapping[str, str]) -> Self:
         """Add or replace columns that depend on their own row only. The order columns must stay as they are."""
         return self._each(lambda part: replace(part, table=with_columns(part.table, columns)))
@@ -166,6 +180,13 @@ class Timeline:
         """Add ``columns(over)``: aggregates of input columns over each row and the ``reach`` rows before it."""
         return self._each(lambda part: part.nearby(reach, columns))
 
+    def join_once(self, values: DataFrame, wanted: str) -> Self:
+        """Add the columns of a table with one large row per key, to the first ``wanted`` row of each ordinary key.
+
+        They are null on all other rows, and on all rows of hot keys.
+        """
+        return self._each(lambda part: part.join_once(values, wanted))
+
     def in_order(self, reach: int, columns: Sequence[str], wanted: str) -> DataFrame:
         """Columns for a task to walk through: every ``_wanted`` row comes right after the ``reach`` before it.
 
