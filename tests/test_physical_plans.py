@@ -13,6 +13,7 @@ from tests.support import as_if_huge, assert_same_rows, leaves, options
 from wearwatch.models.scoring import Scorer, score_variants, vectors_to_score
 from wearwatch.operators.features import history_vectors, training_rows, with_counters_and_labels
 from wearwatch.operators.machine_log import machine_history
+from wearwatch.operators.refresh import with_previous_labels
 from wearwatch.plans.features import training_table
 from wearwatch.plans.history import machine_log_flags, telemetry_gaps
 from wearwatch.plans.messages import last_records_per_machine, message_decode
@@ -20,6 +21,7 @@ from wearwatch.plans.scoring import confusion_matrix
 from wearwatch.session import SQL_DEFAULTS, start_session
 from wearwatch.sources.scratch import scratch_path
 from wearwatch.sources.tables import read_fleet
+from wearwatch.sources.tails import TailTable
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -75,6 +77,19 @@ def test_variants_are_broadcast_one_by_one_if_together_they_exceed_the_limit(spa
         assert_same_rows(scored, expected)
 
 
+def test_refreshed_rows_get_their_previous_labels_without_a_shuffle(spark, tmp_path):
+    table = TailTable(spark, str(tmp_path))
+    ticks = spark.range(36, 9100).toDF("tick")
+    table.replace_tails(ticks.where("tick < 9000").selectExpr("1L AS machineid", "*", "int(tick % 333 < 85) AS label"))
+    table.replace_tails(ticks.selectExpr("explode(array(1L, 2L)) AS machineid", "*", "0 AS label"))
+    with as_if_huge(spark, broadcast_rows=10):
+        rows = with_previous_labels(table)
+        assert "Exchange hashpartitioning" not in plan_of(rows)
+        found = {(row.machineid, row.tick): row.previous_label for row in rows.collect()}
+    unknown = {(machine, tick): None for machine in (1, 2) for tick in range(36, 9100)}
+    assert found == unknown | {(1, tick): int(tick % 333 < 85) for tick in range(36, 9000)}
+
+
 def test_scans_read_only_what_is_needed(spark, odd_dir):
     plan = plan_of(telemetry_gaps(spark, odd_dir))
     assert "ReadSchema: struct<datetime:timestamp_ntz,machineid:bigint>" in plan
