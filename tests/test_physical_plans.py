@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import as_if_huge, assert_same_rows, leaves, options
 from wearwatch.models.scoring import Scorer, score_variants, vectors_to_score
+from wearwatch.operators.evaluation import compare_predictions
 from wearwatch.operators.features import history_vectors, training_rows, with_counters_and_labels
 from wearwatch.operators.machine_log import machine_history
 from wearwatch.operators.refresh import with_previous_labels
@@ -19,7 +20,7 @@ from wearwatch.plans.history import machine_log_flags, telemetry_gaps
 from wearwatch.plans.messages import last_records_per_machine, message_decode
 from wearwatch.plans.scoring import confusion_matrix
 from wearwatch.session import SQL_DEFAULTS, start_session
-from wearwatch.sources.scratch import scratch_path
+from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import read_fleet
 from wearwatch.sources.tails import TailTable
 
@@ -90,6 +91,16 @@ def test_refreshed_rows_get_their_previous_labels_without_a_shuffle(spark, tmp_p
     assert found == unknown | {(1, tick): int(tick % 333 < 85) for tick in range(36, 9000)}
 
 
+def test_offline_predictions_are_shuffled_once_to_meet_the_live_ones(spark):
+    rows = spark.range(6).selectExpr("'rig' AS machine", "nullif(id, 0) AS tick", "0.5D AS prediction")
+    live = materialize(rows.selectExpr("machine", "tick + 3 AS tick", "prediction", "localtimestamp() AS instant"))
+    with as_if_huge(spark):
+        pairs = compare_predictions(materialize(rows), live)
+        statuses = sorted(row.status for row in pairs.collect())
+        assert "ReusedExchange" in plan_of(pairs)
+    assert statuses == ["batch_only"] * 4 + ["same"] * 2 + ["stream_only"] * 4
+
+
 def test_scans_read_only_what_is_needed(spark, odd_dir):
     plan = plan_of(telemetry_gaps(spark, odd_dir))
     assert "ReadSchema: struct<datetime:timestamp_ntz,machineid:bigint>" in plan

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wearwatch.functions.numbers import ratio
-from wearwatch.operators.frames import aggregate, unpivot, with_columns
+from wearwatch.operators.frames import aggregate, union_all, unpivot, with_columns
 from wearwatch.operators.scans import before
 from wearwatch.operators.timeline import Timeline
 from wearwatch.schema import DECISION_THRESHOLD
@@ -135,12 +135,17 @@ def roc_area(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def compare_predictions(batch: DataFrame, stream: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Pair offline and live predictions by machine and tick, keeping the rows without a partner."""
-    offline = batch.selectExpr("machine", "tick", "prediction AS batch_prediction", "true AS in_batch")
+    offline = batch.selectExpr("machine", "tick", "prediction AS batch_prediction")
     live = stream.selectExpr("machine", "tick", "instant", "prediction AS stream_prediction")
     # A stuck tick is a hot key, and adaptive execution can split that in these joins but not in a full join.
     keys = ["machine", "tick"]
-    unmatched = offline.join(live.select(*keys).distinct(), keys, "left_anti")
-    pairs = live.join(offline, keys, "left").unionByName(unmatched, allowMissingColumns=True)
+    # Both joins read the same rows, so they share one shuffle. A row with a null key has no partner anyway.
+    has_key = "machine IS NOT NULL AND tick IS NOT NULL"
+    keyed, keyless = offline.where(has_key), offline.where(f"NOT ({has_key})")
+    seen = live.selectExpr(*keys, "true AS in_stream").distinct()
+    unmatched = keyed.join(seen, keys, "left").where("in_stream IS NULL")
+    paired = live.join(keyed.alias("offline"), keys, "left").selectExpr("*", "offline.tick AS in_batch")
+    pairs = union_all([paired, unmatched, keyless])
     status = f"""CASE WHEN instant IS NULL THEN 'batch_only'
                       WHEN in_batch IS NULL THEN 'stream_only'
                       WHEN batch_prediction IS NULL OR stream_prediction IS NULL THEN 'unscored'
