@@ -3,6 +3,7 @@
 import pickle
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -85,11 +86,14 @@ def run_together(spark: SparkSession, *actions: Callable) -> list:
 
 
 class _WithCode:
+    """Arrays travel beside the pickle rather than in it, so that a worker never holds them twice."""
+
     def __init__(self, value):
-        self._pickled = cloudpickle.dumps(value)
+        self._buffers = []
+        self._pickled = cloudpickle.dumps(value, protocol=5, buffer_callback=self._buffers.append)
 
     def __reduce__(self):
-        return pickle.loads, (self._pickled,)
+        return partial(pickle.loads, buffers=self._buffers), (self._pickled,)
 
 
 def share(spark: SparkSession, value) -> Broadcast:
