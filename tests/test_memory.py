@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+from wearwatch.models import growing
+from wearwatch.schema import FEATURES
 from wearwatch.session import _WithCode
 
 
@@ -23,3 +25,8 @@ def test_a_broadcast_array_is_loaded_without_a_second_copy():
     sent = pickle.dumps(_WithCode({"values": values}), pickle.HIGHEST_PROTOCOL)
     np.testing.assert_array_equal(pickle.loads(sent)["values"], values)
     assert peak_bytes(lambda: pickle.loads(sent)) < 1.2 * values.nbytes
+
+
+def test_bin_edges_are_found_without_a_copy_of_all_features():
+    features = np.random.default_rng(0).random((100_000, len(FEATURES)), np.float32)
+    assert peak_bytes(lambda: growing.bin_edges(features)) < features.nbytes / 2
