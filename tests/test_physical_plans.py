@@ -20,6 +20,7 @@ from wearwatch.plans.history import machine_log_flags, telemetry_gaps
 from wearwatch.plans.messages import last_records_per_machine, message_decode
 from wearwatch.plans.scoring import confusion_matrix
 from wearwatch.session import SQL_DEFAULTS, start_session
+from wearwatch.sources.history_files import read_history_lines
 from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import read_fleet
 from wearwatch.sources.tails import TailTable
@@ -101,6 +102,14 @@ def test_offline_predictions_are_shuffled_once_to_meet_the_live_ones(spark):
     assert statuses == ["batch_only"] * 4 + ["same"] * 2 + ["stream_only"] * 4
 
 
+def test_the_lines_of_files_are_numbered_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "machine_1.csv").write_text("time,volt\n1,220\n2,221\n")
+    with as_if_huge(spark, broadcast_rows=10):
+        lines = read_history_lines(spark, str(tmp_path)).select("line_no", "line_text")
+        assert "Exchange hashpartitioning" not in plan_of(lines)
+        assert dict(lines.collect()) == {2: "1,220", 3: "2,221"}
+
+
 def test_scans_read_only_what_is_needed(spark, odd_dir):
     plan = plan_of(telemetry_gaps(spark, odd_dir))
     assert "ReadSchema: struct<datetime:timestamp_ntz,machineid:bigint>" in plan
