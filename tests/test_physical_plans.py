@@ -15,11 +15,14 @@ from wearwatch.operators.evaluation import compare_predictions
 from wearwatch.operators.features import history_vectors, training_rows, with_counters_and_labels
 from wearwatch.operators.machine_log import machine_history
 from wearwatch.operators.refresh import with_previous_labels
+from wearwatch.operators.timeline import Timeline
 from wearwatch.plans.features import training_table
 from wearwatch.plans.history import machine_log_flags, telemetry_gaps
 from wearwatch.plans.messages import last_records_per_machine, message_decode
 from wearwatch.plans.scoring import confusion_matrix
+from wearwatch.schema import SENSORS
 from wearwatch.session import SQL_DEFAULTS, start_session
+from wearwatch.sources.csv_files import read_history_export, write_history_export
 from wearwatch.sources.history_files import read_history_lines
 from wearwatch.sources.scratch import materialize, scratch_path
 from wearwatch.sources.tables import read_fleet
@@ -110,6 +113,22 @@ def test_the_lines_of_files_are_numbered_without_a_shuffle(spark, tmp_path):
         assert dict(lines.collect()) == {2: "1,220", 3: "2,221"}
 
 
+def test_an_export_takes_one_file_and_no_task_per_machine(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    for option in SQL_DEFAULTS:
+        session.conf.unset(option)
+    rows = spark.range(200).selectExpr("id AS machineid", "0 AS flags", *(f"1D AS {sensor}" for sensor in SENSORS))
+    write_history_export(Timeline.of(rows, ["machineid"], ["volt"], "tick"), str(tmp_path))
+    assert len(list(tmp_path.glob("current/machineid=*/*"))) == 200
+    before, tracker = session.conf.getAll, context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    export = read_history_export(session, str(tmp_path))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 100
+    assert export.count() == 200 and session.conf.getAll == before
+
+
 def test_scans_read_only_what_is_needed(spark, odd_dir):
     plan = plan_of(telemetry_gaps(spark, odd_dir))
     assert "ReadSchema: struct<datetime:timestamp_ntz,machineid:bigint>" in plan
