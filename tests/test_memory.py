@@ -5,8 +5,10 @@ import tracemalloc
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
-from wearwatch.models import growing
+from wearwatch.functions.arrays import pack_vectors
+from wearwatch.models import boosting, growing
 from wearwatch.schema import FEATURES
 from wearwatch.session import _WithCode
 
@@ -30,3 +32,12 @@ def test_a_broadcast_array_is_loaded_without_a_second_copy():
 def test_bin_edges_are_found_without_a_copy_of_all_features():
     features = np.random.default_rng(0).random((100_000, len(FEATURES)), np.float32)
     assert peak_bytes(lambda: growing.bin_edges(features)) < features.nbytes / 2
+
+
+def test_a_model_is_binned_from_a_single_copy_of_its_features():
+    features = np.random.default_rng(0).random((100_000, len(FEATURES)), np.float32)
+    lots, results = np.split(features, 25), []
+    batches = (pa.record_batch({"features": pack_vectors(lot.copy()), "label": lot[:, 0] > 0.5}) for lot in lots)
+    assert peak_bytes(lambda: results.extend(boosting._bin_rows(batches))) < 2 * features.nbytes
+    edges = growing.bin_edges(features)
+    np.testing.assert_equal(results, [growing.to_examples(features, features[:, 0] > 0.5, edges), edges])
