@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 from wearwatch.functions.arrays import pack_vectors
-from wearwatch.models import boosting, growing
+from wearwatch.models import boosting, growing, scoring
+from wearwatch.models.forest import stored_model
 from wearwatch.schema import FEATURES
 from wearwatch.session import _WithCode
 
@@ -41,3 +42,16 @@ def test_a_model_is_binned_from_a_single_copy_of_its_features():
     assert peak_bytes(lambda: results.extend(boosting._bin_rows(batches))) < 2 * features.nbytes
     edges = growing.bin_edges(features)
     np.testing.assert_equal(results, [growing.to_examples(features, features[:, 0] > 0.5, edges), edges])
+
+
+def test_a_model_that_arrives_with_its_rows_is_kept_without_a_copy():
+    nodes = [growing.Node(number, 1.0, None, 0, 0, True, 1.0) for number in range(2**15 - 1)]
+    nodes += [growing.Node(number, 1.0, 0.5) for number in range(2**15 - 1, 2**16 - 1)]
+    model = stored_model("rig", {0: nodes}, np.zeros((1, 1), np.float32))["nodes"].combine_chunks()
+    names, rows = pa.array(["other", "rig", "rig"]), pa.nulls(3, model.type)
+    first, arriving = pa.concat_arrays([rows[:1], model, rows[:1]]), scoring._ArrivingModels()
+    before = pa.total_allocated_bytes()
+    assert peak_bytes(lambda: arriving.forest(names, first)) < 2 * model.nbytes
+    assert pa.total_allocated_bytes() - before < model.nbytes / 10
+    forest = arriving.forest(pa.array(["rig", "next", "next"]), first)
+    assert list(forest.index) == ["rig", "next"] and len(forest.leaf) == 2 * len(nodes)

@@ -43,19 +43,20 @@ def stored_model(machine: str, trees: Mapping[int, list[Node]], edges: np.ndarra
 class Forest:
     """The nodes of any number of models, sorted by model, tree and node number.
 
-    It is built from rows of (machine, nodes). A row holds whole trees, and a model may span rows.
+    It is built from rows of (machine, nodes). A row holds whole trees or null, and a model may span rows.
     Nodes refer to each other by their place in the arrays, and a leaf has the feature -1 and leads to itself.
     """
 
     def __init__(self, models: pa.Table | pa.RecordBatch):
         self.index: dict[str, int] = {}
-        row_models = [self.index.setdefault(name, len(self.index)) for name in models["machine"].to_pylist()]
+        names = models["machine"].filter(models["nodes"].is_valid())
+        row_models = [self.index.setdefault(name, len(self.index)) for name in names.to_pylist()]
         nodes = pc.list_flatten(models["nodes"])
 
         def field(name: str) -> np.ndarray:
             return pc.struct_field(nodes, name).fill_null(0).to_numpy(zero_copy_only=False)
 
-        sizes = pc.list_value_length(models["nodes"]).to_numpy(zero_copy_only=False)
+        sizes = pc.list_value_length(models["nodes"]).drop_null().to_numpy(zero_copy_only=False)
         model = np.repeat(np.array(row_models, np.int32), sizes)
         order = np.lexsort((field("node"), field("tree"), model))
         self.model, self.tree, self.number = model[order], field("tree")[order], field("node")[order]
@@ -66,8 +67,9 @@ class Forest:
         self.roots = np.flatnonzero(self.number == 0)
         self._first_root = np.searchsorted(self.model[self.roots], np.arange(len(self.index) + 2))
         tree_key = np.cumsum(self.number == 0, dtype=np.int64) << 32
-        children = [tree_key + field(child)[order] for child in ("yes_node", "no_node", "missing_node")]
-        self.children = np.searchsorted(tree_key + self.number, np.column_stack(children)).astype(np.int32)
+        keys, self.children = tree_key + self.number, np.empty((len(order), 3), np.int32)
+        for side, child in enumerate(("yes_node", "no_node", "missing_node")):
+            self.children[:, side] = keys.searchsorted(tree_key + field(child)[order])
         self.children[self.feature < 0] = np.flatnonzero(self.feature < 0)[:, None]
 
     def models_of(self, machines: pa.Array) -> np.ndarray:

@@ -173,7 +173,8 @@ def _beside_models(rows: DataFrame, models: DataFrame, census: DataFrame | None)
 class _ArrivingModels:
     """The models of a partition in which each model arrives no later than the unbroken run of its rows.
 
-    Only the last machine's model can be needed again, so nothing else is kept between batches.
+    Only the last machine's model can be needed again, so nothing else is kept between batches. A model can be
+    as large as its machine's history, so its nodes are read where they arrived and never copied.
     """
 
     def __init__(self):
@@ -182,9 +183,10 @@ class _ArrivingModels:
     def forest(self, names: pa.Array, nodes: pa.Array) -> Forest:
         """The models for the next batch, from its model names and its ``nodes``, which are mostly null."""
         if self._forest is None or nodes.null_count < len(nodes):
-            arrived = pa.table({"machine": names, "nodes": nodes}).filter(nodes.is_valid())
-            models = pa.concat_tables([*self._held, arrived])
-            self._held, self._forest = [models.filter(pc.equal(models["machine"], names[-1]))], Forest(models)
+            models = pa.concat_tables([*self._held, pa.table({"machine": names, "nodes": nodes})])
+            is_last = pc.and_(pc.equal(models["machine"], names[-1]), models["nodes"].is_valid())
+            first = pc.index(is_last, True).as_py()
+            self._held, self._forest = [models.slice(first)] if first >= 0 else [], Forest(models)
         return self._forest
 
 
