@@ -6,6 +6,8 @@ import pytest
 
 from tests.llm.corpora import assert_columns_untouched, bag, corpus, odd_rows, physical_plan, prose
 from tests.support import as_if_huge
+from wearwatch.llm.chunks import chunks
+from wearwatch.llm.corpus import small_batches
 from wearwatch.llm.corpus_index import CorpusIndex
 from wearwatch.llm.repeats import find_repeats, remove_repeats
 from wearwatch.llm.suffix_index import SuffixIndex, sample_suffixes
@@ -66,6 +68,14 @@ def test_levels_merge_geometrically_and_later_batches_still_find_earlier_ones(sp
     assert matches.count() > 0
 
 
+def test_matches_do_not_take_a_file_for_each_bucket(spark):
+    index = SuffixIndex(spark, 16)
+    for batch in range(2):
+        matches = index.add(sample_suffixes(corpus(spark, [(batch, prose("same", 3000))], 1), 400))
+    assert {row.key_id for row in matches.collect()} == {0, 1}
+    assert len(matches.inputFiles()) <= 4
+
+
 def crash(*arguments):
     raise InterruptedError
 
@@ -115,5 +125,44 @@ def test_removal_keeps_every_row_and_leaves_valid_text(spark):
     assert_columns_untouched(cleaned, docs)
 
 
+def test_a_large_partition_reaches_python_a_few_mb_at_a_time(spark, tmp_path, monkeypatch):
+    def checked_chunks(batches, chunk_bytes):
+        for batch in batches:
+            if batch.nbytes > 3 * 2**20:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            yield from chunks([batch], chunk_bytes)
+
+    for module in ("suffix_index", "repeats"):
+        monkeypatch.setattr(f"wearwatch.llm.{module}.chunks", checked_chunks)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    # Made up for the test: 6 MB of random hex digits, in which every text comes twice.
+    docs = corpus(session, [(number, random.Random(number % 150).randbytes(10_000).hex()) for number in range(300)], 1)
+    assert found(docs) == bag((number, 20_000, ((0, 20_000),), b"") for number in range(300))
+    index = CorpusIndex(session, str(tmp_path))
+    index.add("all", docs)
+    assert {row.key_id for row in index.matches().collect()} == set(range(300))
+
+
+def test_batch_limits_end_with_their_block_and_leave_a_lower_row_limit(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    with pytest.raises(InterruptedError), small_batches(session):
+        crash()
+    assert session.conf.getAll == before
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", 8)
+    with small_batches(session):
+        assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "8"
+
+
+def test_spans_are_cut_out_without_python_even_inside_a_character(spark):
+    passage = ascii_passage("shared", 500)
+    # The letters before the passage end with the same byte, and those after it begin with the same byte.
+    result = find_repeats(corpus(spark, [(1, f"₩{passage}é!"), (2, f"©{passage}è?"), (3, None), (4, "é")]))
+    assert "EvalPython" not in physical_plan(result)
+    kept = {row.doc_id: bytes(row.kept) for row in result.collect()}
+    assert kept == {1: b"\xe2\x82\xa9!", 2: b"\xc2\xa8?", 3: b"", 4: "é".encode()}
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert find_repeats(corpus(spark, [])).count() == 0

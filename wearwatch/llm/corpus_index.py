@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.llm.corpus import shuffle_partitions, stored
+from wearwatch.llm.corpus import shuffle_partitions, small_batches, stored
 from wearwatch.llm.suffix_index import PLACE_SCHEMA, SuffixIndex, sample_suffixes
 from wearwatch.sources import filesystem
 from wearwatch.sources.scratch import scratch_scope
@@ -36,7 +36,7 @@ class CorpusIndex:
         """Index a batch of documents, unless one of this name is there already."""
         if name in self.names:
             return
-        with scratch_scope(self._spark):
+        with scratch_scope(self._spark), small_batches(self._spark):
             matches = self.arrays.add(stored(sample_suffixes(docs, self.min_length)))
             try:
                 self._publish([*self.names, name], matches=matches)

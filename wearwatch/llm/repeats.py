@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +20,17 @@ from xxhash import xxh3_128_digest
 
 from wearwatch.functions.arrays import group_numbers, ranges, whole_groups
 from wearwatch.llm.chunks import byte_strings, chunks, flat_bytes, offsets_of
-from wearwatch.llm.corpus import DOC_ID, ROW_KEY, ROW_KEY_SQL, TEXT, keyed_rows, shuffle_partitions, stored, with_text
+from wearwatch.llm.corpus import (
+    DOC_ID,
+    ROW_KEY,
+    ROW_KEY_SQL,
+    TEXT,
+    keyed_rows,
+    shuffle_partitions,
+    small_batches,
+    stored,
+    with_text,
+)
 from wearwatch.llm.corpus_index import CorpusIndex
 from wearwatch.llm.suffix_index import SuffixIndex, sample_suffixes, sort_depth
 from wearwatch.operators.skew import Lookup
@@ -57,7 +67,8 @@ def _long_matches(docs: DataFrame, min_length: int, batches: int) -> DataFrame:
     path = scratch_path(spark, "matches")
     with scratch_scope(spark):
         sampled = sample_suffixes(docs, min_length).withColumn("batch", F.spark_partition_id() % batches)
-        suffixes, index = stored(sampled, partition_by="batch"), SuffixIndex(spark, shuffle_partitions(spark))
+        # A file holds one batch, so its statistics let readers skip it. A folder per batch would make each task sort.
+        suffixes, index = stored(sampled), SuffixIndex(spark, shuffle_partitions(spark))
         filled = sorted(row.batch for row in suffixes.select("batch").distinct().collect()) or [0]
         matches = reduce(DataFrame.unionByName, [index.add(suffixes.where(f"batch = {batch}")) for batch in filled])
         return stored(_by_row(matches), path)
@@ -163,7 +174,7 @@ def _repeated_parts(stretches: DataFrame, min_length: int, task_variants: int, b
         parts = parts.union(_compare_by_shuffle(many, min_length))
     elif crowded.size:
         parts = parts.union(_compare_in_bands(many, min_length, task_variants))
-    return stored(parts)
+    return stored(parts.hint("rebalance", "digest"))
 
 
 def _repeated_spans(
@@ -173,7 +184,7 @@ def _repeated_spans(
     if index and index.min_length != min_length:
         raise ValueError(f"the index is for repeats of {index.min_length} bytes, not of {min_length}")
     path = scratch_path(docs.sparkSession, "spans")
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(docs.sparkSession), small_batches(docs.sparkSession):
         matches = _by_row(index.matches()) if index else _long_matches(docs, min_length, batches)
         stretches = stored(_stretches(docs, matches, min_length))
         parts = stretches.join(_repeated_parts(stretches, min_length, task_variants), "digest")
@@ -185,7 +196,19 @@ def _repeated_spans(
         return stored(stored(listed).selectExpr(*ROW_KEY, spans), path)
 
 
-def _kept_runs(texts: pa.Array, spans: pa.Array, spared: Phrase = Phrase()) -> Iterator[list[bytes]]:
+def _kept_bytes() -> Column:
+    """The bytes of ``text`` outside its ``spans``.
+
+    The outer ``transform`` names the bytes once, or else each run would copy the whole text. Runs are joined in hex,
+    since Spark joins only strings and a span may cut a character in two.
+    """
+    starts, ends = "concat(array(0L), spans.end)", "concat(spans.start, array(bigint(length(data))))"
+    runs = f"zip_with({starts}, {ends}, (low, high) -> hex(substring(data, low + 1, high - low)))"
+    joined = f"transform(array(binary(text)), data -> unhex(array_join({runs}, '')))[0]"
+    return F.expr(f"if(size(spans) = 0, binary(text), {joined})")
+
+
+def _kept_runs(texts: pa.Array, spans: pa.Array, spared: Phrase) -> Iterator[list[bytes]]:
     for text, repeated in zip(texts.cast(pa.large_binary()), spans.to_pylist()):
         text = text.as_py() or b""
         removed = [span for span in repeated or () if not spared.fits(text[span["start"] : span["end"]])]
@@ -205,17 +228,10 @@ def find_repeats(
 
     With an ``index`` to which all the documents have been added, none is indexed again and the result is the same.
     """
-
-    @F.arrow_udf("binary")
-    def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array((b"".join(runs) for runs in _kept_runs(texts, spans)), pa.binary())
-
     rows = docs.selectExpr(*ROW_KEY_SQL, f"{DOC_ID} AS doc_id", f"{TEXT} AS text")
-    return _beside_texts(rows, _repeated_spans(docs, min_length, batches, task_variants, index), "left").select(
-        "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        F.coalesce("spans", F.array()).alias("spans"),
-        kept("text", "spans").alias("kept"),
+    rows = _beside_texts(rows, _repeated_spans(docs, min_length, batches, task_variants, index), "left")
+    return rows.withColumn("spans", F.coalesce("spans", F.array())).select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", _kept_bytes().alias("kept")
     )
 
 
